@@ -1,0 +1,67 @@
+"""Which versions of its inputs a derived table reflects, and what has changed in them since."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from tillhouse.storage.tables import VersionedTable
+
+
+@dataclass(frozen=True)
+class Change:
+    """The difference between two versions of a table, at the level of folders.
+
+    `removed` and `added` are the rows of the folders that were replaced and written. Rows that
+    were merely copied along with their partition are in both.
+    """
+
+    before: VersionedTable
+    after: VersionedTable
+    removed: DataFrame
+    added: DataFrame
+
+    @property
+    def is_empty(self) -> bool:
+        return set(self.before.folders) == set(self.after.folders)
+
+
+def built_from(inputs: Sequence[VersionedTable]) -> dict[str, Any]:
+    """The notes to commit with a table that now reflects `inputs`."""
+    return {"inputs": {table.spec.name: table.version for table in inputs}}
+
+
+def is_up_to_date(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> bool:
+    return derived.notes.get("inputs") == built_from(inputs)["inputs"]
+
+
+def changes_for(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> list[Change] | None:
+    """What each input has gone through since `derived` was last built from it.
+
+    None means that `derived` must be built in full: it never was, or it is so far behind that
+    the replaced folders have been cleared away.
+    """
+    seen = derived.notes.get("inputs") or {}
+    if any(table.spec.name not in seen for table in inputs):
+        return None
+    changes = []
+    for after in inputs:
+        before = after.at(seen[after.spec.name])
+        try:
+            removed = before.read_unshared(after)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        changes.append(Change(before, after, removed, after.read_unshared(before)))
+    return changes
+
+
+def rows_added_for(derived: VersionedTable, source: VersionedTable) -> DataFrame:
+    """The rows of a growing `source` that `derived` may not reflect yet."""
+    seen = derived.notes.get("inputs") or {}
+    return source.read_unshared(source.at(seen.get(source.spec.name, 0)))

@@ -1,0 +1,247 @@
+"""The two kinds of stored table. In both, a write that stops midway is never seen by readers."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.conform import conform, no_rows
+from tillhouse.operators.quality import QualityError, build_rules, checks_for, violation_counts
+from tillhouse.storage.files import Files, file_stream
+from tillhouse.storage.spec import Days, TableSpec, period_start
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Spread = Callable[[DataFrame], DataFrame]
+"""Decides which rows go to which writing task, and thereby into which file."""
+
+
+class SchemaMismatchError(ValueError):
+    """A table's declaration drops or retypes a column that the stored table has."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the table after this one opened it. Run the job again."""
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+        self.spark = spark
+        self.root = root
+        self.spec = spec
+        self._files = Files(spark, root)
+
+    def create(self) -> None:
+        """Record the schema of a missing table, or check an existing one. Columns may be added."""
+        path = f"{self.root}/_schema.json"
+        if not self._files.exists(path):
+            self._files.write_json(path, dict(self.spec.columns))
+        stored = self._files.read_json(path)
+        changed = [name for name, kind in stored.items() if self.spec.columns.get(name) != kind]
+        if changed:
+            raise SchemaMismatchError(f"{self.spec.name} is stored with another {', '.join(changed)}")
+
+    def _write(
+        self, rows: DataFrame, path: str, spread: Spread | None = None, sort_by: Sequence[str] = ()
+    ) -> int:
+        """Write a new folder at `path`, unless there are no rows, and return how many there are.
+
+        Rows are counted and required columns checked by the writing job itself.
+        """
+        rows = conform(rows, self.spec.columns)
+        partition = [self.spec.partition_column] if self.spec.partition_by else []
+        if partition:
+            rows = rows.withColumn(partition[0], self.spec.partition_value())
+        if spread:
+            rows = spread(rows)
+        elif partition:
+            # Gathers small dates into one file each and splits oversized ones over several tasks.
+            rows = rows.hint("rebalance", *partition)
+
+        seen = Observation()
+        not_null = checks_for(build_rules(self.spec.required))
+        rows = rows.observe(seen, F.count("*").alias("rows"), *violation_counts(not_null))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition, *sort_by)
+
+        with self._files.draft(self.root) as draft:
+            rows.write.partitionBy(*partition).parquet(draft)
+            violations = dict(seen.get)
+            written = violations.pop("rows")
+            if any(violations.values()):
+                raise QualityError(self.spec.name, violations)
+            if written:
+                self._files.publish(draft, path)
+        return written
+
+
+class AppendOnlyTable(_Table):
+    """A table that grows by named loads, one folder each, and can be read as a stream.
+
+    `history` names Parquet data that already holds earlier rows of the table. It is read where
+    it lies and never written to.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, history: str | None = None
+    ) -> None:
+        super().__init__(spark, root, spec)
+        self._loads = f"{root}/loads"
+        self._history = history
+
+    @property
+    def is_empty(self) -> bool:
+        return self._history is None and not self._files.names(self._loads)
+
+    def append(self, rows: DataFrame, load: str | None = None) -> int:
+        """Add rows and return their number. A `load` that is already stored adds nothing."""
+        path = f"{self._loads}/{load or uuid4().hex}"
+        return 0 if self._files.exists(path) else self._write(rows, path)
+
+    def read(self) -> DataFrame:
+        paths = [path for path in (self._history, self._loads) if path and self._files.exists(path)]
+        if not paths:
+            return no_rows(self.spark, self.spec.columns)
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """Stream the rows. Without a limit, every load arrives whole within one batch."""
+        self._files.make_folder(self._loads)
+        reader = file_stream(self.spark, max_bytes_per_batch).schema(self.spec.ddl)
+        paths = [self._loads]
+        if self._history:
+            # A file stream takes a single file only when it is named by a pattern.
+            folder, _, name = self._history.rstrip("/").rpartition("/")
+            paths.append(f"{folder or '.'}/{{{name}}}")
+        return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+
+
+class VersionedTable(_Table):
+    """A table whose partitions can be replaced.
+
+    Every write goes to a new folder and then adds a small version file that lists the folders
+    now making up the table. That file also carries `notes`, in which jobs record how far they
+    have got, so progress and data change together. Replaced folders stay where they are.
+
+    An instance shows the version it was opened at, plus its own writes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, version: int | None = None
+    ) -> None:
+        super().__init__(spark, root, spec)
+        if version is None:
+            numbers = (name.removesuffix(".json") for name in self._files.names(f"{root}/versions"))
+            version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        state = self._files.read_json(self._version_path(version)) if version else {}
+        self.version = version
+        self.folders: list[str] = state.get("folders", [])
+        self.notes: dict[str, Any] = state.get("notes", {})
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.folders
+
+    def at(self, version: int) -> VersionedTable:
+        """The table as an earlier version had it; version 0 is empty."""
+        return VersionedTable(self.spark, self.root, self.spec, version)
+
+    def partitions(self, folders: Iterable[str] | None = None) -> set[date | None]:
+        """The first days of the partitions that the table, or some of its `folders`, hold."""
+        return {self._partition_of(f) for f in (self.folders if folders is None else folders)}
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """All rows, or the partitions that hold `days`; other folders are not even listed."""
+        return self._read(self._folders_for(days))
+
+    def read_unshared(self, other: VersionedTable) -> DataFrame:
+        """The rows in folders that `other`, another version of this table, does not have."""
+        return self._read(sorted(set(self.folders) - set(other.folders)))
+
+    def read_shared(self, other: VersionedTable) -> DataFrame:
+        """The rows in folders that both versions have."""
+        return self._read(sorted(set(self.folders) & set(other.folders)))
+
+    def size(self, days: Days | None = None) -> int:
+        """The stored bytes of what `read` returns."""
+        return sum(self._files.size(f"{self.root}/data/{f}") for f in self._folders_for(days))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Days | None = None,
+        *,
+        notes: Mapping[str, Any] | None = None,
+        spread: Spread | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> int:
+        """Put `rows` in place of the table, or of the partitions that hold `days`; count them."""
+        write = f"write={uuid4().hex}"
+        written = self._write(rows, f"{self.root}/data/{write}", spread, sort_by)
+        added = [write] if written else []
+        if self.spec.partition_by:
+            names = self._files.names(f"{self.root}/data/{write}")
+            added = [f"{write}/{name}" for name in names if "=" in name]
+        self._commit(sorted(set(self.folders) - set(self._folders_for(days))) + added, notes)
+        return written
+
+    def append(
+        self, rows: DataFrame, *, notes: Mapping[str, Any] | None = None, spread: Spread | None = None
+    ) -> int:
+        """Add rows beside the stored ones and count them."""
+        return self.replace(rows, days=(), notes=notes, spread=spread)
+
+    def annotate(self, notes: Mapping[str, Any] | None) -> None:
+        """Update the notes and leave the rows as they are."""
+        self._commit(self.folders, notes)
+
+    def expired_folders(self, retention: timedelta, now: datetime | None = None) -> list[str]:
+        """The folders that were replaced more than `retention` ago and may now be cleared away."""
+        cutoff = (now or datetime.now(UTC)) - retention
+        replaced, live = set(), set()
+        for version in range(1, self.version + 1):
+            state = self._files.read_json(self._version_path(version))
+            if datetime.fromisoformat(state["committed_at"]) > cutoff:
+                break
+            replaced |= live - set(state["folders"])
+            live = set(state["folders"])
+        return list(filter(self._files.exists, (f"{self.root}/data/{f}" for f in sorted(replaced))))
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}.json"
+
+    def _partition_of(self, folder: str) -> date | None:
+        value = folder.rpartition("=")[2]
+        is_dated = self.spec.partition_by and value != _NULL_PARTITION
+        return date.fromisoformat(value) if is_dated else None
+
+    def _folders_for(self, days: Days | None) -> list[str]:
+        if days is None:
+            return self.folders
+        wanted = {period_start(day, self.spec.grain) for day in days}
+        return [folder for folder in self.folders if self._partition_of(folder) in wanted]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.spec.columns)
+        data = f"{self.root}/data"
+        reader = self.spark.read.schema(f"{self.spec.ddl}, write string").option("basePath", data)
+        return reader.parquet(*(f"{data}/{f}" for f in folders)).select(*self.spec.columns)
+
+    def _commit(self, folders: list[str], notes: Mapping[str, Any] | None) -> None:
+        notes = {**self.notes, **(notes or {})}
+        if set(folders) == set(self.folders) and notes == self.notes:
+            return
+        state = {"committed_at": datetime.now(UTC).isoformat(), "folders": folders, "notes": notes}
+        try:
+            self._files.write_json(self._version_path(self.version + 1), state)
+        except FileExistsError as error:
+            message = f"{self.spec.name} has changed since version {self.version}"
+            raise ConcurrentWriteError(message) from error
+        self.version, self.folders, self.notes = self.version + 1, folders, notes

@@ -1,0 +1,49 @@
+"""Upserts into stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.conform import conform
+from tillhouse.operators.merge import merge_upsert, require_unique_keys
+from tillhouse.session import cached
+from tillhouse.storage.spec import distinct_days
+from tillhouse.storage.tables import VersionedTable
+
+
+def upsert(
+    table: VersionedTable,
+    batch: DataFrame,
+    precedence: Sequence[str] = (),
+    *,
+    check_keys: bool = True,
+    notes: Mapping[str, Any] | None = None,
+) -> int:
+    """Merge `batch` into `table` by its key, in one commit, and return the batch's row count.
+
+    See `merge_upsert` for `precedence`. A batch that repeats a key is refused; callers that have
+    just deduplicated it can save that check. Only the partitions that the batch's keys enter or
+    leave are rewritten. Finding the latter takes one scan of the stored key column.
+    """
+    keys = list(table.spec.keys)
+    batch = conform(batch, table.spec.columns)
+    if table.is_empty and not check_keys:
+        return table.replace(batch, notes=notes)
+
+    with cached(batch):
+        # Counting fills the cache, so the joins below are planned on the batch's true size.
+        size = batch.count()
+        if size == 0:
+            table.annotate(notes)
+            return 0
+        if check_keys:
+            require_unique_keys(batch, keys)
+        days = None
+        if table.spec.partition_by:
+            displaced = table.read().join(batch.select(*keys), keys, "left_semi")
+            days = distinct_days(batch.unionByName(displaced), table.spec.partition_value())
+        table.replace(merge_upsert(table.read(days), batch, keys, precedence), days, notes=notes)
+    return size

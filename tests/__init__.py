@@ -1 +1,5 @@
 """Tests of the tillhouse library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.workflow import WorkflowError
 from tillhouse.queries.sql import duckdb_sql
 from tillhouse.sources.systems import SOURCE_COLUMNS
+from tillhouse.storage.files import Files
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -67,6 +72,30 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def data_files(rows: DataFrame) -> set[Path]:
+    """The files that a DataFrame is going to read."""
+    return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stop_before_publishing(path_part: str) -> Iterator[None]:
+    """Expect the block to die just before it makes anything visible whose path has `path_part`."""
+    publish = Files.publish
+
+    def publish_or_stop(files: Files, draft: str, path: str) -> None:
+        if path_part in path:
+            raise Stopped(path)
+        publish(files, draft, path)
+
+    with mock.patch.object(Files, "publish", publish_or_stop):
+        with pytest.raises((Stopped, WorkflowError), match=path_part):
+            yield
+
+
 def stated_result(name: str, data_dir: Path) -> pa.Table:
     """What DuckDB gives for the SQL statement of a query."""
     return run_sql(duckdb_sql(name), data_dir)

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.comparison import any_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.session import cached, run_together
 from tillhouse.storage.scratch import materialize
@@ -35,7 +36,8 @@ def learn_segments(orders: DataFrame, cutoff: date, segments: int = 5) -> DataFr
             sum_or_zero("amount").alias("total_revenue"),
         )
     )
-    if customers.isEmpty():
+    varies = customers.agg(any_of(F.min(name) < F.max(name) for name in _MEASURES)).first()[0]
+    if not varies:
         return customers.withColumn("segment", F.lit(0))
 
     logs = customers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))

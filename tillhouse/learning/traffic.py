@@ -1,8 +1,8 @@
 """Accounts that browse like machines or shared terminals.
 
 There are no labels, so the model learns what ordinary accounts look like and scores each account
-by how far it lies above them. It measures intensity, not volume: a loyal customer comes often,
-but does not fill a day the way a script or a queue of strangers does.
+by how far it lies above them. Volume alone is not enough: a loyal customer comes often, but does
+not fill a day the way a script or a queue of strangers does.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from tillhouse.functions.time import HOUR, time_slot
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-SIGNALS = ("events_per_day", "hours_per_day", "peak_day_events", "peak_day_hours", "peak_hour_events")
+DAILY_AVERAGES = ("events_per_day", "hours_per_day")
+SIGNALS = ("active_hours", *DAILY_AVERAGES, "peak_day_events", "peak_day_hours", "peak_hour_events")
+# An average over this many days counts half. One busy day says little about an account's habits.
+HALF_TRUST_DAYS = 5
 # A signal is counted in units of the distance from the median account to the 95th percentile,
 # on a log scale. An account is flagged when two of its signals are this many units out.
 FLAG_FROM = 2.25
@@ -34,6 +37,8 @@ def score_accounts(events: DataFrame) -> DataFrame:
     for signal, quantiles in zip(SIGNALS, ordinary, strict=True):
         median, high = quantiles or (0.0, 0.0)
         distance = (F.log(signal) - median) / max(high - median, LEAST_UNIT)
+        if signal in DAILY_AVERAGES:
+            distance *= F.col("active_days") / (F.col("active_days") + HALF_TRUST_DAYS)
         distances.append(F.struct(distance.alias("distance"), F.lit(signal).alias("signal")))
     ranked = F.sort_array(F.array(*distances), asc=False)
     score = ranked[1]["distance"]
@@ -64,6 +69,7 @@ def _signals(events: DataFrame) -> DataFrame:
     return days.groupBy("customer_id").agg(
         F.sum("events").alias("event_count"),
         F.count("*").alias("active_days"),
+        F.sum("hours").alias("active_hours"),
         F.avg("events").alias("events_per_day"),
         F.avg("hours").alias("hours_per_day"),
         F.max("events").alias("peak_day_events"),

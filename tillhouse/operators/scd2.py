@@ -111,9 +111,11 @@ def integrity_findings(dimension: DataFrame, key: str) -> DataFrame:
     start, end, current = F.col(START), F.col(END), F.col(CURRENT)
     covers = end.isNull() | (end > start)
     at_start = F.col("_edge") == 0
-    edges = dimension.select("*", F.posexplode(F.array(start, F.when(covers, end))).alias("_edge", "_day"))
+    # A version that covers nothing is counted on a null day, which takes no part in the sweep.
+    days = F.array(F.when(covers, start), F.when(covers, end))
     per_day = (
-        edges.where(F.col("_day").isNotNull())
+        dimension.select("*", F.posexplode(days).alias("_edge", "_day"))
+        .where(at_start | F.col("_day").isNotNull())
         .groupBy(key, "_day")
         .agg(
             F.count_if(at_start).alias("version_count"),

@@ -95,11 +95,10 @@ def join_within(
     """Pair rows of equal keys whose `later_time` is from `earlier_time` to `within` after it.
 
     Each earlier row probes only its own slot and the next, so the work follows the number of
-    rows that are close in time, not the square of a key's rows. A probe that finds nothing gives
-    a row with nulls for `later`'s columns.
+    rows that are close in time, not the square of a key's rows.
     """
     own = time_slot(earlier_time, within)
     probes = earlier.withColumn("_slot", F.explode(F.array(own, own + 1)))
     slotted = later.withColumn("_slot", time_slot(later_time, within))
     close = F.col(later_time).between(F.col(earlier_time), shifted(earlier_time, within))
-    return lookup(probes, slotted, [*keys, "_slot"], condition=close).drop("_slot")
+    return lookup(probes, slotted, [*keys, "_slot"], "inner", condition=close).drop("_slot")

@@ -68,9 +68,8 @@ class Shop:
 
     def lakehouse(self) -> Lakehouse:
         """A new lakehouse that has the shop's Bronze orders and events, read where they lie."""
-        history = {f.bronze.name: self.source.path(_RAW_VERSIONS[f]) for f in (ORDERS, CLICKSTREAM)}
         root = new_scratch_path(self.spark, "lakehouse")
-        return Lakehouse(self.spark, root, self.config, history=history)
+        return Lakehouse(self.spark, root, self.config, history=self.source.bronze_history())
 
     def merge_loads(self, lake: Lakehouse, which: Column, *feeds: Feed) -> None:
         """Merge the raw rows of some loads into the feeds' stored tables."""

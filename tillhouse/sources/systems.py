@@ -56,6 +56,13 @@ class ParquetSource:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def bronze_history(self) -> dict[str, str]:
+        """The existing Bronze tables, as the `history` of a lakehouse that carries them on."""
+        return {
+            catalog.BRONZE_ORDERS.name: self.path("bronze_orders"),
+            catalog.BRONZE_CLICKSTREAM.name: self.path("bronze_clickstream"),
+        }
+
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
         if table in SOURCE_COLUMNS:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import BRONZE_CLICKSTREAM, BRONZE_ORDERS, CHECKOUT_MATCHES, CHECKOUT_SIGNALS
@@ -66,11 +66,7 @@ def _match(signals: DataFrame) -> DataFrame:
         return rows.select(key, *_PURCHASE, F.col("happened_at").alias(time)).distinct()
 
     checkouts, orders = side("event_id", "event_timestamp"), side("order_id", "ordered_at")
-    probed = join_within(checkouts, orders, _PURCHASE, "event_timestamp", "ordered_at", MATCH_WINDOW)
-    # A checkout probes twice, and a probe that found nothing matters only if both did.
-    return (
-        probed.withColumn("found", F.count("order_id").over(Window.partitionBy(*_CHECKOUT)))
-        .where(F.col("order_id").isNotNull() | (F.col("found") == 0))
-        .groupBy(*_CHECKOUT, "order_id")
-        .agg(F.min("ordered_at").alias("ordered_at"))
-    )
+    pairs = join_within(checkouts, orders, _PURCHASE, "event_timestamp", "ordered_at", MATCH_WINDOW)
+    matched = pairs.groupBy(*_CHECKOUT, "order_id").agg(F.min("ordered_at").alias("ordered_at"))
+    unmatched = checkouts.join(pairs.select(*_CHECKOUT).distinct(), _CHECKOUT, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

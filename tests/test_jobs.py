@@ -22,7 +22,7 @@ from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.plans.access import Grants
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.sources.systems import SOURCE_COLUMNS, ParquetSource
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.silver import merge_batch
 
 JAN, FEB, MAR = (date(2026, month, 10) for month in (1, 2, 3))

@@ -17,8 +17,9 @@ from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.operators.quality import QualityError
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.spec import TableSpec
-from tillhouse.storage.tables import ConcurrentWriteError, SchemaMismatchError
+from tillhouse.storage.table import SchemaMismatchError
 from tillhouse.storage.upsert import upsert
+from tillhouse.storage.versioned import ConcurrentWriteError
 
 COLUMNS = {"id": "string", "day": "date", "value": "int"}
 DAILY = TableSpec("gold.daily", COLUMNS, keys=("id",), required=("id",), partition_by="day")

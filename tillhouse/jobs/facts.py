@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT_CLICKSTREAM, FACT_ORDERS, SILVER_CUSTOMERS, SILVER_ORDERS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import unmatched_rows
+from tillhouse.operators.merge import row_balance
 from tillhouse.plans.orders import order_fact
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.lineage import Change, built_from, changes_for, is_up_to_date
@@ -20,8 +21,8 @@ _FROM_SILVER = [name for name in FACT_ORDERS.columns if name != "region"]
 def update_order_fact(lake: Lakehouse) -> int:
     """Upsert the orders that Silver has changed since the last run, and return their number.
 
-    Those are the orders with new values and all orders of customers with a new region. Only the
-    dates that they enter or leave are rewritten.
+    Those are the orders with new values and all orders of customers with a new region. Dates
+    that they neither enter nor leave keep their files.
     """
     fact = lake.table(FACT_ORDERS)
     orders, customers = inputs = lake.table(SILVER_ORDERS), lake.table(SILVER_CUSTOMERS)
@@ -40,14 +41,15 @@ def read_events_between(lake: Lakehouse, first: date, last: date) -> DataFrame:
 
 
 def _changed_orders(orders: Change, customers: Change) -> DataFrame:
-    rewritten, replaced = orders.added.select(*_FROM_SILVER), orders.removed.select(*_FROM_SILVER)
-    edited = lookup(rewritten, replaced, _FROM_SILVER, "left_anti", match_nulls=True)
+    balance = row_balance(orders.removed.select(*_FROM_SILVER), orders.added.select(*_FROM_SILVER))
+    edited = balance.where(F.col("surplus") > 0).drop("surplus")
     if customers.is_empty:
         return edited
 
     before, after = (
-        rows.select("customer_id", "region").dropna() for rows in (customers.removed, customers.added)
+        rows.select("customer_id", "region").dropna()
+        for rows in (customers.removed, customers.added)
     )
-    moved = unmatched_rows(before, after).select("customer_id")
-    relocated = lookup(orders.after.read().select(*_FROM_SILVER), moved, ["customer_id"], "left_semi")
-    return edited.unionByName(relocated).distinct()
+    moved = row_balance(before, after).select("customer_id")
+    present = orders.after.read().select(*_FROM_SILVER)
+    return edited.unionByName(lookup(present, moved, ["customer_id"], "left_semi")).distinct()

@@ -10,7 +10,7 @@ from functools import partial
 from tillhouse.catalog import TABLES
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 
 
 def compact_tables(lake: Lakehouse) -> dict[str, int]:
@@ -41,8 +41,7 @@ def compact(table: VersionedTable, cluster_by: Sequence[str], target_file_bytes:
     # Many small dates are worth several tasks even if together they would not fill one file.
     least_tasks = min(len(days), table.spark.sparkContext.defaultParallelism)
     tasks = max(math.ceil(table.size(days) / target_file_bytes), least_tasks)
-    return table.replace(
-        table.read(days),
+    return table.rearrange(
         days,
         spread=lambda rows: rows.repartitionByRange(tasks, *ranges),
         sort_by=order,

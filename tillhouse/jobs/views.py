@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import unmatched_rows
+from tillhouse.operators.merge import row_balance
 from tillhouse.plans.views import View
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.lineage import Change, built_from, changes_for, is_up_to_date
-from tillhouse.storage.spec import distinct_days, period_start
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.storage.spec import period_start
+from tillhouse.storage.versioned import VersionedTable
 
 
 def read_view(lake: Lakehouse, view: View) -> DataFrame:
@@ -29,9 +29,9 @@ def replace_view(lake: Lakehouse, view: View, *inputs: DataFrame) -> int:
 def refresh_view(lake: Lakehouse, view: View) -> int:
     """Bring a view level with its stored inputs, and return the number of groups recomputed.
 
-    Only groups that a member has entered, left or changed in are recomputed, from the fact's
-    partitions for their periods. They are counted afresh, because distinct counts cannot be
-    adjusted by a difference. A group that has no member left disappears.
+    The inputs' changes tell which groups a member has entered, left or changed in. Only those
+    are recomputed, from the fact's partitions for their periods. They are counted afresh, because
+    distinct counts cannot be adjusted by a difference. A group without members disappears.
     """
     stored = lake.table(view.table)
     inputs = [lake.table(spec) for spec in view.inputs]
@@ -45,31 +45,35 @@ def refresh_view(lake: Lakehouse, view: View) -> int:
     fact, *dimensions = inputs
     groups = list(view.table.keys)
     with cached(_changed_members(view, *changes).select(*groups).distinct()) as touched:
-        periods = distinct_days(touched, view.table.day_of(view.period))
+        # One row per day or month, so the calendar bounds what is fetched.
+        periods = dict(touched.groupBy(view.table.day_of(view.period)).count().collect())
         if not periods:
             stored.annotate(built_from(inputs))
             return 0
-        days = periods | {d for d in fact.partitions() if period_start(d, view.grain) in periods}
+        days = {*periods, *(d for d in fact.partitions() if period_start(d, view.grain) in periods)}
         members = view.members(fact.read(days), *(table.read() for table in dimensions))
         fresh = view.aggregate(lookup(members, touched, groups, "left_semi", match_nulls=True))
         kept = lookup(stored.read(), touched, groups, "left_anti", match_nulls=True)
         stored.replace(kept.unionByName(_stamped(fresh, stored)), notes=built_from(inputs))
-        return touched.count()
+    return sum(periods.values())
 
 
 def _changed_members(view: View, fact: Change, products: Change | None = None) -> DataFrame:
-    if products is None:
-        return unmatched_rows(view.members(fact.removed), view.members(fact.added))
-
-    before, after = fact.removed, fact.added
-    if not products.is_empty:
-        # A new product version can move facts that have not changed themselves.
-        revised = unmatched_rows(products.removed, products.added).select("product_id").distinct()
-        exposed = lookup(fact.after.read_shared(fact.before), revised, ["product_id"], "left_semi")
-        before, after = before.unionByName(exposed), after.unionByName(exposed)
-    return unmatched_rows(
-        view.members(before, products.before.read()), view.members(after, products.after.read())
-    )
+    """The members that the view had before or has now, but not both."""
+    if products is None or products.is_empty:
+        dimensions = [] if products is None else [products.after.read()]
+        gained = view.members(fact.added, *dimensions)
+        if not fact.has_removed:
+            return gained
+        return row_balance(view.members(fact.removed, *dimensions), gained)
+
+    # First the fact changes under the old versions, then the versions change under the new fact.
+    then, now = products.before.read(), products.after.read()
+    revised = row_balance(products.removed, products.added).select("product_id").distinct()
+    exposed = lookup(fact.after.read(), revised, ["product_id"], "left_semi")
+    lost = view.members(fact.removed.unionByName(exposed), then)
+    gained = view.members(fact.added, then).unionByName(view.members(exposed, now))
+    return row_balance(lost, gained)
 
 
 def _stamped(rows: DataFrame, stored: VersionedTable) -> DataFrame:

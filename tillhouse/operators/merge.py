@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import differs
@@ -41,6 +41,31 @@ def merge_upsert(
     return latest_per_key(both, keys, [*precedence, "_stored"]).drop("_stored")
 
 
+def upsert_pairs(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str] = (),
+    ignoring: Sequence[str] = (),
+) -> DataFrame:
+    """What `merge_upsert` would change: each `new` row with the `old` one it replaces, or null.
+
+    Both sides must have each key once. Without `precedence`, a row that differs from the stored
+    one in nothing but the `ignoring` columns is no change.
+    """
+    keys = list(keys)
+    old, new = F.col("old"), F.col("new")
+    if precedence:
+        wins = _fields(new, precedence) > _fields(old, precedence)
+    else:
+        wins = differs(old, new, (name for name in batch.columns if name not in ignoring))
+    # A small batch is broadcast for this filter, so only the rows that it names are shuffled.
+    contested = target.join(batch.select(*keys), keys, "left_semi").select(*target.columns)
+    offered = batch.select(*keys, F.struct("*").alias("new"))
+    paired = offered.join(contested.select(*keys, F.struct("*").alias("old")), keys, "left")
+    return paired.where(old.isNull() | wins).select(old, new)
+
+
 def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with the `merge_action` that a plain upsert takes on it: insert, update or keep."""
     stored = target.select(*keys, F.lit(True).alias("_stored"))
@@ -53,31 +78,46 @@ def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return stored.join(offered, list(keys), "full").select(*keys, action.alias("merge_action"))
 
 
-def pair_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Line up two states of a keyed table as the structs `old` and `new`, null where absent."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        values = [column for column in rows.columns if column not in keys]
-        return rows.select(*keys, F.struct(*values).alias(name))
-
-    return side(before, "old").join(side(after, "new"), list(keys), "full")
-
-
 def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ: `old`, `new` and a `change_type` of insert, update or delete."""
-    old, new = F.col("old"), F.col("new")
     values = [column for column in after.columns if column not in keys]
-    change_type = (
-        F.when(old.isNull(), "insert")
-        .when(new.isNull(), "delete")
-        .when(differs(old, new, values), "update")
+    olds = before.select(*keys, F.struct(*values).alias("old"))
+    news = after.select(*keys, F.struct(*values).alias("new"))
+    paired = olds.join(news, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return paired.withColumn("change_type", _change_type())
+
+
+def net_changes(removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `table_changes`, but from the rows that any number of writes removed and added."""
+    row = F.struct(*(column for column in added.columns if column not in keys))
+    surplus = F.col("surplus")
+    paired = (
+        row_balance(removed, added)
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(surplus < 0, row)).alias("old"),
+            F.max(F.when(surplus > 0, row)).alias("new"),
+        )
+    )
+    return paired.withColumn("change_type", _change_type())
+
+
+def row_balance(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that the sides hold unequally often, with the `surplus` of `after`."""
+    signed = before.withColumn("surplus", F.lit(-1)).unionByName(
+        after.withColumn("surplus", F.lit(1))
     )
-    paired = pair_by_key(before, after, keys).withColumn("change_type", change_type)
-    return paired.where(F.col("change_type").isNotNull())
+    balance = signed.groupBy(*after.columns).agg(F.sum("surplus").alias("surplus"))
+    return balance.where(F.col("surplus") != 0)
 
 
-def unmatched_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows that the two sides do not hold equally often. Needs no key."""
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign"))
-    return balance.where(F.col("_sign") != 0).drop("_sign")
+def _fields(row: Column, names: Sequence[str]) -> Column:
+    return F.struct(*(row[name].alias(name) for name in names))
+
+
+def _change_type() -> Column:
+    return (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
+    )

@@ -16,7 +16,7 @@ from tillhouse.jobs.pulls import refresh_marketing_spend
 from tillhouse.plans.orders import label_fact_changes
 from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, loads, stack
 from tillhouse.session import run_together
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.silver import merge_new_rows
 
 

@@ -5,23 +5,27 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.time import from_micros
+
 
 class Files:
     """The Hadoop file system that holds `location`, with the cluster's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri_path(self, path: str) -> str:
-        """The absolute form of `path`, without scheme and authority."""
-        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+        """The absolute, percent-encoded form of `path`, without scheme and authority."""
+        return self._fs.makeQualified(self._path(path)).toUri().getRawPath()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -31,14 +35,31 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return sorted(e.getPath().getName() for e in self._fs.listStatus(self._path(folder)))
+        # Joining the paths in the JVM takes one round trip instead of several per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._list(folder))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(path.rpartition("/")[2] for path in (listing or "").splitlines())
+
+    def modification_times(self, folder: str) -> dict[str, datetime]:
+        """The names of a folder's entries, each with the time of its last change."""
+        return {
+            entry.getPath().getName(): from_micros(entry.getModificationTime() * 1000)
+            for entry in self._list(folder) or ()
+        }
 
     def size(self, folder: str) -> int:
         """The bytes in all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    @contextmanager
+    def draft(self, parent: str) -> Iterator[str]:
+        """A new hidden path to write to. It is removed unless the block publishes it."""
+        path = f"{parent}/_draft-{uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name in one step. Never replaces anything."""
         target = self._path(path)
@@ -48,15 +69,6 @@ class Files:
                 raise FileExistsError(path)
             raise OSError(f"Could not rename {draft} to {path}")
 
-    @contextmanager
-    def draft(self, parent: str) -> Iterator[str]:
-        """A new hidden path to write to. What is not published by the end of the block is removed."""
-        path = f"{parent}/_draft-{uuid4().hex}"
-        try:
-            yield path
-        finally:
-            self._fs.delete(self._path(path), True)
-
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:
@@ -74,6 +86,10 @@ class Files:
                 stream.close()
             self.publish(draft, path)
 
+    def _list(self, folder: str) -> Any:
+        path = self._path(folder)
+        return self._fs.listStatus(path) if self._fs.exists(path) else None
+
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that picks up every file below a folder exactly once."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import Config, load_config
 from tillhouse.session import tune
+from tillhouse.storage.append_only import AppendOnlyTable
 from tillhouse.storage.spec import TableSpec
-from tillhouse.storage.tables import AppendOnlyTable, VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 
 
 class Lakehouse:

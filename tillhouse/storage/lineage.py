@@ -9,25 +9,39 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.operators.merge import net_changes
+from tillhouse.storage.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class Change:
-    """The difference between two versions of a table, at the level of folders.
+    """The rows that a table lost and gained on the way from `before` to `after`.
 
-    `removed` and `added` are the rows of the folders that were replaced and written. Rows that
-    were merely copied along with their partition are in both.
+    A row that came and went in between, or was copied along with its partition, is on both
+    sides; what counts is the balance. Compaction is no change at all.
     """
 
     before: VersionedTable
     after: VersionedTable
     removed: DataFrame
     added: DataFrame
+    has_removed: bool
+    has_added: bool
 
     @property
     def is_empty(self) -> bool:
-        return set(self.before.folders) == set(self.after.folders)
+        return not (self.has_removed or self.has_added)
+
+    def by_key(self) -> DataFrame:
+        """The change feed of a keyed table: each changed key with `old`, `new` and its type."""
+        return net_changes(self.removed, self.added, self.after.spec.keys)
+
+
+def change_since(table: VersionedTable, version: int) -> Change:
+    """What `table` has gone through after `version`."""
+    removed, added = table.changed_folders(version)
+    sides = table.read_folders(removed), table.read_folders(added)
+    return Change(table.at(version), table, *sides, bool(removed), bool(added))
 
 
 def built_from(inputs: Sequence[VersionedTable]) -> dict[str, Any]:
@@ -36,6 +50,7 @@ def built_from(inputs: Sequence[VersionedTable]) -> dict[str, Any]:
 
 
 def is_up_to_date(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> bool:
+    """Whether `derived` reflects exactly these versions of its inputs."""
     return derived.notes.get("inputs") == built_from(inputs)["inputs"]
 
 
@@ -43,25 +58,20 @@ def changes_for(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> li
     """What each input has gone through since `derived` was last built from it.
 
     None means that `derived` must be built in full: it never was, or it is so far behind that
-    the replaced folders have been cleared away.
+    the changes have been cleared away.
     """
     seen = derived.notes.get("inputs") or {}
     if any(table.spec.name not in seen for table in inputs):
         return None
-    changes = []
-    for after in inputs:
-        before = after.at(seen[after.spec.name])
-        try:
-            removed = before.read_unshared(after)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        changes.append(Change(before, after, removed, after.read_unshared(before)))
-    return changes
+    try:
+        return [change_since(table, seen[table.spec.name]) for table in inputs]
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def rows_added_for(derived: VersionedTable, source: VersionedTable) -> DataFrame:
     """The rows of a growing `source` that `derived` may not reflect yet."""
-    seen = derived.notes.get("inputs") or {}
-    return source.read_unshared(source.at(seen.get(source.spec.name, 0)))
+    changes = changes_for(derived, [source])
+    return source.read() if changes is None else changes[0].added

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.conform import conform
-from tillhouse.operators.merge import merge_upsert, require_unique_keys
+from tillhouse.operators.merge import require_unique_keys, upsert_pairs
 from tillhouse.session import cached
-from tillhouse.storage.spec import distinct_days
-from tillhouse.storage.tables import VersionedTable
+from tillhouse.storage.versioned import Notes, VersionedTable
 
 
 def upsert(
@@ -19,14 +17,18 @@ def upsert(
     batch: DataFrame,
     precedence: Sequence[str] = (),
     *,
+    ignoring: Sequence[str] = (),
     check_keys: bool = True,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes = None,
 ) -> int:
     """Merge `batch` into `table` by its key, in one commit, and return the batch's row count.
 
-    See `merge_upsert` for `precedence`. A batch that repeats a key is refused; callers that have
-    just deduplicated it can save that check. Only the partitions that the batch's keys enter or
-    leave are rewritten. Finding the latter takes one scan of the stored key column.
+    See `upsert_pairs` for `precedence` and `ignoring`. A batch that repeats a key is refused;
+    callers that have just deduplicated it can save that check.
+
+    A key may be stored under any date, so the table's key column is scanned once. Apart from
+    that the work follows the batch: only folders with one of its keys are read, only those that
+    lose a row are rewritten, and a batch that changes nothing writes no data.
     """
     keys = list(table.spec.keys)
     batch = conform(batch, table.spec.columns)
@@ -41,9 +43,6 @@ def upsert(
             return 0
         if check_keys:
             require_unique_keys(batch, keys)
-        days = None
-        if table.spec.partition_by:
-            displaced = table.read().join(batch.select(*keys), keys, "left_semi")
-            days = distinct_days(batch.unionByName(displaced), table.spec.partition_value())
-        table.replace(merge_upsert(table.read(days), batch, keys, precedence), days, notes=notes)
+        stored = table.read_located(table.folders_holding(batch))
+        table.apply(upsert_pairs(stored, batch, keys, precedence, ignoring), notes=notes)
     return size

@@ -78,12 +78,17 @@ def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return stored.join(offered, list(keys), "full").select(*keys, action.alias("merge_action"))
 
 
-def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ: `old`, `new` and a `change_type` of insert, update or delete."""
+def pair_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Line up two states of a keyed table as the structs `old` and `new`, null where absent."""
     values = [column for column in after.columns if column not in keys]
     olds = before.select(*keys, F.struct(*values).alias("old"))
     news = after.select(*keys, F.struct(*values).alias("new"))
-    paired = olds.join(news, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return olds.join(news, list(keys), "full")
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ: `old`, `new` and a `change_type` of insert, update or delete."""
+    paired = pair_by_key(before, after, keys).where(~F.col("old").eqNullSafe(F.col("new")))
     return paired.withColumn("change_type", _change_type())
 
 

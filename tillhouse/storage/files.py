@@ -19,8 +19,7 @@ class Files:
     """The Hadoop file system that holds `location`, with the cluster's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri_path(self, path: str) -> str:
@@ -35,16 +34,13 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        # Joining the paths in the JVM takes one round trip instead of several per entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._list(folder))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in (listing or "").splitlines())
+        return sorted(entry.getPath().getName() for entry in self._list(folder))
 
     def modification_times(self, folder: str) -> dict[str, datetime]:
         """The names of a folder's entries, each with the time of its last change."""
         return {
             entry.getPath().getName(): from_micros(entry.getModificationTime() * 1000)
-            for entry in self._list(folder) or ()
+            for entry in self._list(folder)
         }
 
     def size(self, folder: str) -> int:
@@ -88,7 +84,7 @@ class Files:
 
     def _list(self, folder: str) -> Any:
         path = self._path(folder)
-        return self._fs.listStatus(path) if self._fs.exists(path) else None
+        return self._fs.listStatus(path) if self._fs.exists(path) else ()
 
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:

@@ -17,32 +17,85 @@ from tests.support import arrow_table, at
 from tillhouse.sources.systems import SOURCE_COLUMNS
 
 ORDERS = [*(f"o{n}" for n in range(60)), "", "O1", "o1 ", None]
-CUSTOMERS = ["kiosk"] * 4 + ["c1", "c2", "C2", "c3", "c4", "c5", "", "\uff5e", "\U0001f600", None]
+EVENTS = [*(f"e{n}" for n in range(400)), "", None, None]
+PAYMENTS = [*(f"y{n}" for n in range(120)), None]
+CUSTOMERS = ["kiosk"] * 4 + ["c1", "c2", "C2", "c3", "c4", "c5", "", "～", "\U0001f600", None]
+ACCOUNTS = [*CUSTOMERS, *(f"k{n}" for n in range(40))]
 PRODUCTS = ["p1"] * 4 + ["p2", "p3", "p4", "P4", "p5", "", None]
+PRODUCT_NAMES = ["red kite", "red kite", "red kite", "Red kite", "hose", None]
 REGIONS = ["north", "north", "North", "west", "west ", "coast", "all", "", None]
+SEGMENTS = ["new", "loyal", None]
 CATEGORIES = ["Toys", "Toys", "Toys", "Toys ", "toys", "Garden", "", None]
 AMOUNTS = [10.0, 10.0, 19.99, 0.07, 0.0, 1234.56, -10.0, None]
 STATUSES = ["pending"] * 3 + ["paid", "shipped", "PAID", "", None]
-EVENT_TYPES = ["page_view", "add_to_cart", "checkout"] * 2 + ["remove_from_cart", "CHECKOUT", "", None]
+FUNNEL_STEPS = ["page_view", "add_to_cart", "checkout"]
+EVENT_TYPES = FUNNEL_STEPS * 2 + ["remove_from_cart", "CHECKOUT", "", None]
+FILES = ["a.json", "b.json", "B.json"]
+
+ODD_EMAILS = [" U1@Shop.example ", "x", "\U0001f600"]
+EMAILS = [f"u{n}@shop.example" for n in range(150)] + ODD_EMAILS + [None] * 40
+PHONES = [*(f"555-01{n:02d}" for n in range(100)), "(555) 0101", "12345", *["n/a", None] * 40]
+PRINCIPALS = ["privacy_officer", "regional_analyst", "finance_lead", "contractor", "a", "b", "c"]
+GROUP_LISTS = [None, [], ["pii-authorized"], ["global-access", None], ["Global-Access"]]
+REGION_LISTS = [None, [], ["north", "west", "north"], ["coast", None, "all"], [""]]
+
 READABLE_DATES = [
-    "2026-01-05", "2026-03-31", "2026-04-01", "2026-4-13", " 2026-04-13 ", "2026-04-20T09:30:00Z",
-    "2026-05-31 noon", "2026-06-01", "2026-06-08", "2026-07-22", "2026-07-23", "2025-12-31",
+    "2026-01-05",
+    "2026-03-31",
+    "2026-04-01",
+    "2026-4-13",
+    " 2026-04-13 ",
+    "2026-04-20T09:30:00Z",
+    "2026-05-31 noon",
+    "2026-06-01",
+    "2026-06-08",
+    "2026-07-22",
+    "2026-07-23",
+    "2025-12-31",
 ]
 UNREADABLE_DATES = ["2026-02-30", "2026-03", "13/04/2026", "\t2026-04-13", "", None]
-SNAPSHOT_DATES = [date(2026, 1, 5), date(2026, 4, 6), date(2026, 4, 13), date(2026, 6, 1), date(2026, 6, 8), date(2026, 7, 20)]
-LOADS = [at(f"2026-{day}") for day in ("03-31", "04-01", "04-02", "05-02", "06-23", "06-24", "07-02")]
+SNAPSHOT_DATES = [
+    date.fromisoformat(f"2026-{day}")
+    for day in ("01-05", "04-06", "04-13", "06-01", "06-08", "07-20")
+]
+LOADS = [
+    at(f"2026-{day}") for day in ("03-31", "04-01", "04-02", "05-02", "06-23", "06-24", "07-02")
+]
 WATERMARK = at("2026-03-23 00:30:00")
-
-_OFFSETS = [timedelta(minutes=minutes) for minutes in (-90, -30, 0, 15, 30, 60, 120, 1440, 1470, 10_080)]
 TIMES = [
-    *(at("2026-03-23") + offset + timedelta(microseconds=n) for offset in _OFFSETS for n in (0, 0, 1, -1)),
+    *(
+        at("2026-03-23") + timedelta(minutes=minutes, microseconds=microseconds)
+        for minutes in (-90, -30, 0, 15, 30, 60, 120, 1440, 1470, 10_080)
+        for microseconds in (0, 0, 1, -1)
+    ),
     at("1969-12-31 23:59:59.5"),
     at("1970-01-01"),
     None,
 ]
-BROKEN_LINES = ["", " \t", "null", "[]", '[{"order_id":"o1"}]', "{}", '{"event_id":"e1"', "timed out", '{"order_id":"o1"} {"event_id":"e1"}', "{'order_id':'o1'}"]
-ODD_VALUES = [7, -3, 2.5, True, None, "19.99", 'a "quoted"\\ \u00e9\n', [1, "b"], {"z": 1, "a": None}]
-ODD_TIMES = ["2026-03-23T02:00:00+02:00", "2026-03-22T19:00:00.5-05:30", "2026-03-23T00:00:00", "2026-02-30T00:00:00Z", "2026-03-23T24:00:00Z", "2026-03-23T00:00:00.1234567Z"]
+
+BROKEN_LINES = [
+    "",
+    " \t",
+    "null",
+    "[]",
+    '[{"order_id":"o1"}]',
+    "{}",
+    '{"event_id":"e1"',
+    "timed out",
+    '{"order_id":"o1"} {"event_id":"e1"}',
+    "{'order_id':'o1'}",
+]
+ODD_KEYS = ["cust_id", "Event_ID", "a.b", "depth"]
+ODD_VALUES = [7, -3, 2.5, True, None, "19.99", 'a "quoted"\\ é\n', [1, "b"], {"z": 1, "a": None}]
+ODD_TIMES = [
+    "2026-03-23T02:00:00+02:00",
+    "2026-03-22T19:00:00.5-05:30",
+    "2026-03-23T00:00:00",
+    "2026-02-30T00:00:00Z",
+    "2026-03-23T24:00:00Z",
+    "2026-03-23T00:00:00.1234567Z",
+]
+ODD_FILE_NAMES = ["plain", "a b+c%20", "x=1 [é]"]
 
 
 def write_shop(folder: Path, tables: dict[str, list]) -> Path:
@@ -60,24 +113,23 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         rows = [tuple(chance.choice(pool) for pool in pools) for _ in range(count)]
         return rows + chance.sample(rows, count // 10)
 
-    order = ORDERS, [*CUSTOMERS, "gone"], [*PRODUCTS, "gone"], READABLE_DATES * 2 + UNREADABLE_DATES, AMOUNTS, STATUSES, TIMES
-    event = [*(f"e{n}" for n in range(400)), "", None, None], CUSTOMERS, EVENT_TYPES, PRODUCTS, TIMES
-    files = ["a.json", "b.json", "B.json"]
-    accounts = [*CUSTOMERS, *(f"k{n}" for n in range(40))]
-    emails = [*(f"u{n}@shop.example" for n in range(150)), " U1@Shop.example ", "x", "\U0001f600", *[None] * 40]
-    phones = [*(f"555-01{n:02d}" for n in range(100)), "(555) 0101", "12345", *["n/a", None] * 40]
-    names = ["red kite", "red kite", "red kite", "Red kite", "hose", None]
-    lists = [None, [], ["pii-authorized"], ["global-access", None], ["Global-Access"]]
-    region_lists = [None, [], ["north", "west", "north"], ["coast", None, "all"], [""]]
-    principals = ["privacy_officer", "regional_analyst", "finance_lead", "contractor", "a", "b", "c"]
+    dates = READABLE_DATES * 2 + UNREADABLE_DATES
+    days = [*SNAPSHOT_DATES, None]
+    order = ORDERS, [*CUSTOMERS, "gone"], [*PRODUCTS, "gone"], dates, AMOUNTS, STATUSES, TIMES
+    event = EVENTS, CUSTOMERS, EVENT_TYPES, PRODUCTS, TIMES
+    customer = ACCOUNTS, ["Ann", "Bo", None], EMAILS, PHONES, REGIONS, SEGMENTS, TIMES
+    payment = PAYMENTS, [*ORDERS, "gone"], AMOUNTS, ["card", "cash", None], [*TIMES[:6], None]
+    spend = ["m1", "m2", None], days, ["web", "Web", None], [*AMOUNTS, 0.004]
+    product = PRODUCTS, PRODUCT_NAMES, CATEGORIES, [*TIMES[:3], None]
+    version = PRODUCTS[:-1], PRODUCT_NAMES, CATEGORIES, SNAPSHOT_DATES, days, [True, False]
 
     # The first loads are sound, so that the strict gate has something to let through.
-    bronze_orders = [
+    bronze = [
         row
-        for row in draw(500, *order, files, LOADS)
+        for row in draw(500, *order, FILES, LOADS)
         if row[-1] > LOADS[2] or (row[1] is not None and (row[4] or 0) >= 0)
     ]
-    present = draw(50, [*ORDERS, "new1", "new2"], *order[1:]) + [row[:7] for row in bronze_orders[:40]]
+    present = draw(50, [*ORDERS, "new1", "new2"], *order[1:]) + [row[:7] for row in bronze[:40]]
     return {
         "erp_orders": list({row[0]: row for row in present if row[0] is not None}.values()),
         "ingestion_watermarks": [
@@ -85,15 +137,19 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("retired", "2025-01-01 00:00:00.000001", WATERMARK),
         ],
         "order_landing": _landed(chance, "erp/orders", "erp_orders", draw(80, *order)),
-        "clickstream_landing": _landed(chance, "clickstream", "bronze_clickstream", draw(120, *event)),
-        "bronze_orders": bronze_orders,
-        "bronze_clickstream": draw(600, *event, files, LOADS),
-        "customer_feed": draw(120, accounts, ["Ann", "Bo", None], emails, phones, REGIONS, ["new", "loyal", None], TIMES, LOADS),
-        "payment_feed": draw(150, [*(f"y{n}" for n in range(120)), None], [*ORDERS, "gone"], AMOUNTS, ["card", "cash", None], TIMES[:6] + [None], LOADS[:3]),
-        "ad_spend_pulls": draw(80, ["m1", "m2", None], [*SNAPSHOT_DATES, None], ["web", "Web", None], [*AMOUNTS, 0.004], LOADS[:2]),
-        "product_snapshots": draw(70, PRODUCTS, names, CATEGORIES, TIMES[:3] + [None], SNAPSHOT_DATES),
-        "stored_dim_product": draw(25, PRODUCTS[:-1], names, CATEGORIES, SNAPSHOT_DATES, [*SNAPSHOT_DATES, None], [True, False]),
-        "principal_access": [(name, chance.choice(lists), chance.choice(region_lists)) for name in principals],
+        "clickstream_landing": _landed(
+            chance, "clickstream", "bronze_clickstream", draw(120, *event)
+        ),
+        "bronze_orders": bronze,
+        "bronze_clickstream": draw(600, *event, FILES, LOADS),
+        "customer_feed": draw(120, *customer, LOADS),
+        "payment_feed": draw(150, *payment, LOADS[:3]),
+        "ad_spend_pulls": draw(80, *spend, LOADS[:2]),
+        "product_snapshots": draw(70, *product, SNAPSHOT_DATES),
+        "stored_dim_product": draw(25, *version),
+        "principal_access": [
+            (name, chance.choice(GROUP_LISTS), chance.choice(REGION_LISTS)) for name in PRINCIPALS
+        ],
     }
 
 
@@ -106,7 +162,12 @@ def _landed(chance: random.Random, folder: str, table: str, rows: list[tuple]) -
         sound_time = record[time_field] and record[time_field].isoformat()
         record[time_field] = chance.choice([sound_time] * 18 + ODD_TIMES)
         if chance.random() < 0.6:
-            record[chance.choice([*record, "cust_id", "Event_ID", "a.b", "depth"])] = chance.choice(ODD_VALUES)
+            record[chance.choice([*record, *ODD_KEYS])] = chance.choice(ODD_VALUES)
         lines.append(json.dumps(record, ensure_ascii=chance.random() < 0.5))
-    files = [(f"{folder}/2026-07-0{day}/{name}.json", LOADS[-day]) for day, name in enumerate(["plain", "a b+c%20", "x=1 [\u00e9]"], 1)]
-    return [(files[n % 3][0], n // 3 + 1, line, files[n % 3][1]) for n, line in enumerate(lines)]
+
+    landed = []
+    for number, line in enumerate(lines):
+        earlier_lines, file = divmod(number, len(ODD_FILE_NAMES))
+        path = f"{folder}/2026-07-0{file + 1}/{ODD_FILE_NAMES[file]}.json"
+        landed.append((path, earlier_lines + 1, line, LOADS[-file - 1]))
+    return landed

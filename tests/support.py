@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.workflow import WorkflowError
+from tillhouse.jobs.tasks import WorkflowError
 from tillhouse.queries.sql import duckdb_sql
 from tillhouse.sources.systems import SOURCE_COLUMNS
 from tillhouse.storage.files import Files

@@ -89,7 +89,8 @@ def test_hot_keys(spark, shop):
     found = rows_of(estimates.approx_hot_keys(spark, str(shop)))
     for table in ("bronze_orders", "bronze_clickstream"):
         for column in ("customer_id", "product_id"):
-            counts = Counter(pq.read_table(shop / f"{table}.parquet")[column].drop_null().to_pylist())
+            values = pq.read_table(shop / f"{table}.parquet")[column]
+            counts = Counter(values.drop_null().to_pylist())
             total = counts.total()
             reported = {row[2]: row[3:] for row in found if row[:2] == (table, column)}
             assert {key for key, n in counts.items() if n >= 0.01 * total} <= set(reported)
@@ -100,7 +101,8 @@ def test_hot_keys(spark, shop):
 
 def test_hot_keys_among_more_values_than_the_summary_tracks(spark):
     number = F.col("id")
-    key = F.when(number % 100 == 0, "hot").when(number % 250 == 1, "warm").otherwise(number.cast("string"))
+    frequent = F.when(number % 100 == 0, "hot").when(number % 250 == 1, "warm")
+    key = frequent.otherwise(number.cast("string"))
     found = rows_of(hot_keys(spark.range(1_000_000).select(key.alias("key")), ["key"]))
     assert found == [("key", "hot", pytest.approx(10_000, abs=500), 1_000_000)]
 
@@ -110,6 +112,7 @@ def test_column_profile(spark, shop):
     for table in ("bronze_orders", "bronze_clickstream", "customer_feed"):
         for column, values in pq.read_table(shop / f"{table}.parquet").to_pydict().items():
             blanks = sum(isinstance(value, str) and not value.strip(" ") for value in values)
-            exact.append((table, column, len(values), values.count(None), blanks, len(set(values) - {None})))
+            distinct = len(set(values) - {None})
+            exact.append((table, column, len(values), values.count(None), blanks, distinct))
     found = rows_of(estimates.approx_bronze_profile(spark, str(shop)))
     assert_counts_close(found, sorted(exact), estimated=1)

@@ -21,7 +21,8 @@ def evaluate(spark, expression, kind, cases):
 
 def test_read_day(spark):
     day = date(2026, 3, 8)
-    readable = ["2026-03-08", "2026-3-8", "  2026-03-08 ", "2026-03-08T23:00:00-05:00", "2026-03-08 x\ny"]
+    readable = ["2026-03-08", "2026-3-8", "  2026-03-08 "]
+    readable += ["2026-03-08T23:00:00-05:00", "2026-03-08T", "2026-03-08 x\ny"]
     unreadable = [
         "2026", "2026-03", "26-03-08", "02026-03-08", "2026-03-008", "2026-02-29", "0000-01-01",
         "08/03/2026", "2026-03-08x", "2026-03-08\n", "\t2026-03-08", "+2026-03-08", "", None,
@@ -53,12 +54,14 @@ def test_days_hours_and_months_are_utc(spark):
 
 
 def test_cents_undo_binary_fractions(spark):
-    evaluate(spark, lambda _: cents("value"), "double", {19.99: 1999, 0.07: 7, -4.35: -435, None: None})
+    amounts = {19.99: 1999, 0.07: 7, -4.35: -435, None: None}
+    evaluate(spark, lambda _: cents("value"), "double", amounts)
 
 
 def test_masks(spark):
     # The addresses and numbers are made up for the test.
-    emails = {"ann@shop.example": "an", "a": "a", "": "", " b@x": " b", "\U0001f600éx": "\U0001f600é"}
+    smile = "\U0001f600"
+    emails = {"ann@shop.example": "an", "a": "a", "": "", " b@x": " b", f"{smile}éx": f"{smile}é"}
     masked = {email: f"{start}***@masked.com" for email, start in emails.items()}
     evaluate(spark, mask_email, "string", masked | {None: None})
     evaluate(spark, mask_phone, "string", dict.fromkeys(["555-0100", None], "***-***-****"))

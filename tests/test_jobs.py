@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import date
-from unittest import mock
+import shutil
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import LOADS, SNAPSHOT_DATES, awkward_tables, write_shop
-from tests.support import assert_same_result, at, data_files, frame, rows_of, stated_result, stop_before_publishing
+from tests.support import (
+    assert_same_result,
+    at,
+    data_files,
+    frame,
+    rows_of,
+    stated_result,
+    stop_before_publishing,
+)
 from tillhouse import Lakehouse, catalog, load_config
 from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.jobs.dimensions import apply_newest_snapshot, update_product_dimension
 from tillhouse.jobs.facts import read_events_between, update_order_fact
 from tillhouse.jobs.history import publish_order_changes
+from tillhouse.jobs.maintenance import compact_tables, expired_folders
 from tillhouse.jobs.pulls import load_pulls, refresh_marketing_spend, resync_orders
-from tillhouse.jobs.serving import read_as, register_views
+from tillhouse.jobs.serving import read_as, register_functions, register_views
 from tillhouse.jobs.views import read_view, refresh_view
 from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.plans.access import Grants
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.sources.systems import SOURCE_COLUMNS, ParquetSource
-from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.silver import merge_batch
 
 JAN, FEB, MAR = (date(2026, month, 10) for month in (1, 2, 3))
@@ -61,7 +69,9 @@ def trading(lake):
 
 
 class TestPulls:
-    @pytest.mark.parametrize(("feed", "table"), [(CUSTOMERS, "customer_feed"), (PAYMENTS, "payment_feed")])
+    @pytest.mark.parametrize(
+        ("feed", "table"), [(CUSTOMERS, "customer_feed"), (PAYMENTS, "payment_feed")]
+    )
     def test_each_pull_is_loaded_once_in_any_order(self, lake, shop, source, feed, table):
         pulls = source.read(table)
         first = load_pulls(lake, feed, pulls.where(F.col("ingestion_timestamp") > LOADS[0]))
@@ -81,7 +91,8 @@ class TestPulls:
 
         refresh_marketing_spend(lake, pulls)
         assert lake.read(catalog.BRONZE_AD_SPEND).count() == pulls.count()
-        assert_same_result(lake.read(catalog.FACT_MARKETING_SPEND), stated_result("fact_marketing_spend", shop))
+        expected = stated_result("fact_marketing_spend", shop)
+        assert_same_result(lake.read(catalog.FACT_MARKETING_SPEND), expected)
 
     def test_a_resync_overrides_newer_rows_but_refuses_repeated_keys(self, spark, lake):
         merge(lake, ORDERS, order("a", "c1", JAN, version=1))
@@ -98,9 +109,11 @@ class TestProductDimension:
         for numbers in arrivals:
             dates = [SNAPSHOT_DATES[n] for n in numbers]
             arrived += dates
-            assert update_product_dimension(lake, archive.where(F.col("snapshot_date").isin(arrived))) == dates
+            known = archive.where(F.col("snapshot_date").isin(arrived))
+            assert update_product_dimension(lake, known) == dates
         assert update_product_dimension(lake, archive) == []
-        assert_same_result(lake.read(catalog.DIM_PRODUCT), stated_result("dim_product_history", shop))
+        expected = stated_result("dim_product_history", shop)
+        assert_same_result(lake.read(catalog.DIM_PRODUCT), expected)
 
     def test_applying_a_snapshot_again_inserts_nothing(self, lake, shop, source):
         inputs = source.read("product_snapshots"), source.read("stored_dim_product")
@@ -132,16 +145,19 @@ class TestFacts:
         assert data_files(fact.read([FEB])) == february
 
     def test_a_new_region_reaches_old_orders(self, trading):
-        merge(trading, CUSTOMERS, customer("c1", None, 1), customer("c2", "south", 1), customer("c3", "west"))
+        news = customer("c1", None, 1), customer("c2", "south", 1), customer("c3", "west")
+        merge(trading, CUSTOMERS, *news)
         assert update_order_fact(trading) == 2
         regions = rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "region")
         assert regions == [("a", None), ("b", "south"), ("c", "west")]
 
     def test_a_range_read_opens_only_its_dates(self, lake):
-        merge(lake, CLICKSTREAM, ("timeless",), *((str(d), None, None, None, at(str(d))) for d in (JAN, FEB, MAR)))
+        timed = [(str(day), None, None, None, at(str(day))) for day in (JAN, FEB, MAR)]
+        merge(lake, CLICKSTREAM, ("timeless",), *timed)
         events = read_events_between(lake, JAN, FEB)
         assert rows_of(events, "event_date") == [(JAN,), (FEB,)]
-        assert {f.parent.name for f in data_files(events)} == {f"event_date={d}" for d in (JAN, FEB)}
+        opened = {file.parent.name for file in data_files(events)}
+        assert opened == {f"event_date={JAN}", f"event_date={FEB}"}
 
 
 class TestViews:
@@ -162,7 +178,8 @@ class TestViews:
     def test_a_new_product_version_moves_unchanged_orders(self, spark, trading):
         snapshots = [("p", "kite", "Toys", None, JAN), ("p", "kite", None, None, MAR)]
         for known, recomputed in ((1, 3), (2, 2)):
-            update_product_dimension(trading, frame(spark, SOURCE_COLUMNS["product_snapshots"], snapshots[:known]))
+            archive = frame(spark, SOURCE_COLUMNS["product_snapshots"], snapshots[:known])
+            update_product_dimension(trading, archive)
             assert refresh_view(trading, CATEGORY_REVENUE) == recomputed
         assert rows_of(read_view(trading, CATEGORY_REVENUE), "month", "category") == [
             (at("2026-01-01"), "Toys"),
@@ -176,15 +193,20 @@ class TestViews:
             refresh_view(lake, CART_FUNNEL)
         assert rows_of(read_view(lake, CART_FUNNEL)) == [(JAN, None, 1, 1)]
 
+    def test_compaction_makes_no_group_stale(self, trading):
+        refresh_view(trading, REGION_REVENUE)
+        assert compact_tables(trading)[catalog.FACT_ORDERS.name] == 3
+        assert refresh_view(trading, REGION_REVENUE) == 0
+
     def test_a_view_whose_old_inputs_are_gone_is_rebuilt(self, trading):
         refresh_view(trading, REGION_REVENUE)
-        cleared = trading.table(catalog.FACT_ORDERS)
-        cleared.folders.append("write=expired/order_date=2026-01-01")
         merge(trading, ORDERS, order("a", "c1", JAN, 9.0, version=1))
         update_order_fact(trading)
-        with mock.patch.object(VersionedTable, "at", return_value=cleared):
-            assert refresh_view(trading, REGION_REVENUE) == 3
-        assert rows_of(read_view(trading, REGION_REVENUE), "total_revenue") == [(1.0,), (1.0,), (9.0,)]
+        for folder in expired_folders(trading, datetime.now(UTC) + timedelta(days=8)):
+            shutil.rmtree(folder)
+        assert refresh_view(trading, REGION_REVENUE) == 3
+        revenues = rows_of(read_view(trading, REGION_REVENUE), "total_revenue")
+        assert revenues == [(1.0,), (1.0,), (9.0,)]
 
 
 def test_the_change_feed_grows_by_the_new_loads_only(lake, shop, source):
@@ -204,8 +226,24 @@ def test_readers_see_masked_and_filtered_tables_and_no_raw_layer(spark, trading)
     assert contacts == [("an***@masked.com", "***-***-****")] * 2
 
     officer = Grants("officer", personal_data=True, all_regions=True)
-    assert rows_of(read_as(trading, catalog.SILVER_CUSTOMERS, officer), "phone") == [("555-0100",)] * 2
+    phones = rows_of(read_as(trading, catalog.SILVER_CUSTOMERS, officer), "phone")
+    assert phones == [("555-0100",)] * 2
     assert read_as(trading, catalog.FACT_ORDERS, officer).count() == 3
     assert read_as(trading, catalog.FACT_ORDERS, Grants("visitor")).isEmpty()
     with pytest.raises(PermissionError):
         read_as(trading, catalog.BRONZE_CUSTOMERS, officer)
+
+
+@pytest.mark.parametrize(
+    ("grants", "expected"),
+    [
+        (Grants("visitor"), ("an***@masked.com", "***-***-****", False, False)),
+        (Grants("clerk", True, regions=frozenset(["it's"])), ("ann@x", None, True, False)),
+        (Grants("lead", all_regions=True), ("an***@masked.com", "***-***-****", True, True)),
+    ],
+)
+def test_sql_functions_follow_the_grants(spark, grants, expected):
+    register_functions(spark, grants)
+    # The address is made up for the test.
+    calls = "mask_email('ann@x'), mask_phone(NULL), may_see_region(:region), may_see_region(NULL)"
+    assert spark.sql(f"SELECT {calls}", args={"region": "it's"}).first() == expected

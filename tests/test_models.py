@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_result, at, frame, rows_of, stated_result
+from tests.support import assert_same_result, at, frame, in_order, rows_of, stated_result
 from tillhouse.learning import categories, forecast, traffic
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.repeat_purchase import predict_repeat_purchase
@@ -104,7 +104,8 @@ class TestRecommendations:
         may = date(2026, 5, 1)
         bought = [("all", "a"), ("all", "b"), ("all", "c"), ("one", "a"), ("one", "a"), ("x", None)]
         orders = frame(spark, ORDER, [(*pair, may) for pair in bought])
-        events = frame(spark, EVENT, [("one", "unsold", may), ("browser", "a", may), (None, "a", may)])
+        seen = [("one", "unsold"), ("browser", "a"), (None, "a")]
+        events = frame(spark, EVENT, [(*pair, may) for pair in seen])
         found = recommend_products(orders, events, JUNE)
         assert rows_of(found, "customer_id", "product_id") == [("one", "b"), ("one", "c")]
 
@@ -142,7 +143,8 @@ class TestSegments:
 
     def test_equal_customers_share_a_segment(self, spark):
         orders = frame(spark, ORDER, [("c1", None, JUNE, None), ("c2", None, JUNE, 0.0)])
-        assert rows_of(learn_segments(orders, JULY)) == [("c1", 30, 1, 0.0, 0), ("c2", 30, 1, 0.0, 0)]
+        found = rows_of(learn_segments(orders, JULY))
+        assert found == [("c1", 30, 1, 0.0, 0), ("c2", 30, 1, 0.0, 0)]
 
 
 class TestCategories:
@@ -180,11 +182,13 @@ class TestCategories:
                 return prior * math.prod(1 + n / (categories.SMOOTHING * prior) for n in counts)
 
             sizes = Counter(category for _, category in others)
-            return max((score(category, size), category) for category, size in sizes.items())[1]
+            scores = [(score(category, size), category) for category, size in sizes.items()]
+            best, category = max(scores)
+            return category, pytest.approx(best / sum(value for value, _ in scores))
 
         found = categories.suggest_categories(frame(spark, PRODUCT, products))
-        expected = [(product_id, retrained(product_id, name)) for product_id, name, _ in products]
-        assert rows_of(found, "product_id", "suggested_category") == expected
+        expected = [(product_id, *retrained(product_id, name)) for product_id, name, _ in products]
+        assert rows_of(found, "product_id", "suggested_category", "confidence") == expected
 
     def test_the_only_example_gets_no_suggestion(self, spark):
         products = frame(spark, PRODUCT, [("1", "kite", "Toys"), ("2", "hose", None)])
@@ -197,7 +201,7 @@ class TestCategories:
 class TestForecast:
     def test_beats_the_recent_mean(self, spark, large_shop):
         fact = stated_result("fact_orders", large_shop).to_pandas().fillna({"region": "none"})
-        found = models.revenue_forecast(spark, str(large_shop)).toPandas().fillna({"region": "none"})
+        found = models.revenue_forecast(spark, str(large_shop)).fillna("none").toPandas()
         past = fact[fact.order_date < JUNE]
         assert len(found) == 14 * past.region.nunique()
 
@@ -234,12 +238,26 @@ class TestTraffic:
         assert busiest.automation_score == found.automation_score.max()
         assert found.is_automated.mean() < 0.005
 
+    def test_the_funnel_loses_the_flagged_accounts_and_nothing_else(self, spark, data_root):
+        shop = data_root / "sf0.01"
+        scores = models.automated_traffic_detection(spark, str(shop)).where("is_automated")
+        flagged = {name for (name,) in rows_of(scores, "customer_id")}
+        events = stated_result("fact_clickstream", shop)
+        users = defaultdict(list)
+        for day, kind, user in rows_of(events, "event_date", "event_type", "customer_id"):
+            if user not in flagged:
+                users[day, kind].append(user)
+        expected = [(*group, len(set(ids) - {None}), len(ids)) for group, ids in users.items()]
+        found = models.cart_funnel_without_automated(spark, str(shop))
+        assert flagged and rows_of(found) == in_order(expected)
+
     def test_finds_scripts_among_real_accounts(self, spark, small_shop):
         # Two made-up scripts: one polls around the clock, one scrapes in a single burst.
         start = at("2026-03-01")
         polls = [("poller", start + timedelta(minutes=20 * n)) for n in range(300)]
         burst = [("scraper", start + timedelta(seconds=n)) for n in range(900)]
-        scripts = frame(spark, EVENT, [(who, "p", time.date(), time) for who, time in polls + burst])
+        visits = [(who, "p", time.date(), time) for who, time in polls + burst]
+        scripts = frame(spark, EVENT, visits)
         events = small_shop.events().select(scripts.columns).unionByName(scripts)
 
         scores = traffic.score_accounts(events)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, in_order, rows_of
@@ -18,7 +19,8 @@ from tillhouse.plans.orders import clean_and_dedup
 
 VERSIONED = "id string, version int, value string"
 OBSERVED = "id string, kind string, day date"
-DIMENSION = "id string, kind string, effective_start_date date, effective_end_date date, is_current boolean"
+VALIDITY = "effective_start_date date, effective_end_date date, is_current boolean"
+DIMENSION = f"id string, kind string, {VALIDITY}"
 JAN, FEB, MAR, APR = (date(2026, month, 1) for month in range(1, 5))
 HISTORY = "id", "day", ["kind"]
 
@@ -26,7 +28,14 @@ HISTORY = "id", "day", ["kind"]
 class TestConform:
     def test_casts_what_fits_and_nulls_the_rest(self, spark):
         rows = frame(spark, "extra int, id bigint, amount string", [(0, 7, "1.5"), (0, 8, "1,5")])
-        assert rows_of(conform(rows, {"id": "string", "amount": "double"})) == [("7", 1.5), ("8", None)]
+        typed = conform(rows, {"id": "string", "amount": "double"})
+        assert rows_of(typed) == [("7", 1.5), ("8", None)]
+
+    def test_only_optional_columns_may_be_missing(self, spark):
+        rows, columns = frame(spark, "id string", [("a",)]), {"id": "string", "note": "string"}
+        assert rows_of(conform(rows, columns, optional=["id", "note"])) == [("a", None)]
+        with pytest.raises(AnalysisException, match="note"):
+            conform(rows, columns)
 
     def test_an_alias_fills_in_but_never_overrides(self, spark):
         rows = frame(spark, "customer_id string, cust_id string", [("a", "b"), (None, "c")])
@@ -35,22 +44,25 @@ class TestConform:
 
 class TestDedup:
     def test_the_choice_does_not_depend_on_row_order(self, spark):
-        rows = [("a", 2, "x"), ("a", 2, "y"), ("a", 2, None), ("a", 1, "z"), ("a", None, "z"), ("b", None, None)]
+        tied = [("a", 2, "x"), ("a", 2, "y"), ("a", 2, None)]
+        rows = [*tied, ("a", 1, "z"), ("a", None, "z"), ("b", None, None)]
         for ordering in (rows, rows[::-1] * 2):
             found = latest_per_key(frame(spark, VERSIONED, ordering), ["id"], ["version"])
             assert rows_of(found) == [("a", 2, "y"), ("b", None, None)]
 
     def test_only_loads_that_change_the_winner_are_traced(self, spark):
         rows = [("a", 2, "x", 1), ("a", 1, "late", 2), ("a", 2, "x", 3), ("a", 3, "y", 4)]
-        traced = winners_over_time(frame(spark, f"{VERSIONED}, load int", rows), ["id"], ["version", "load"], "load")
-        assert rows_of(traced.selectExpr("load", "old.value AS old", "new.value AS new", "replaced_at")) == [
-            (1, None, "x", 4),
-            (4, "x", "y", None),
-        ]
+        versions = frame(spark, f"{VERSIONED}, load int", rows)
+        traced = winners_over_time(versions, ["id"], ["version", "load"], "load")
+        values = traced.selectExpr("load", "old.value AS old", "new.value AS new", "replaced_at")
+        assert rows_of(values) == [(1, None, "x", 4), (4, "x", "y", None)]
 
 
 class TestCleanAndDedup:
-    COLUMNS = "order_id string, cust_id string, order_date string, order_status string, updated_at timestamp"
+    COLUMNS = (
+        "order_id string, cust_id string, order_date string, order_status string,"
+        " updated_at timestamp"
+    )
 
     def clean(self, spark, *rows):
         cleaned = clean_and_dedup(frame(spark, self.COLUMNS, rows))
@@ -68,7 +80,8 @@ class TestCleanAndDedup:
 
     def test_no_older_version_steps_in_for_a_bad_date(self, spark):
         old = [(order, "c", "2026-01-01", "paid", at("2026-01-01")) for order in "ab"]
-        new = [("a", "c", None, "paid", at("2026-01-02")), ("b", "c", "soon", "paid", at("2026-01-02"))]
+        later = at("2026-01-02")
+        new = [("a", "c", None, "paid", later), ("b", "c", "soon", "paid", later)]
         assert self.clean(spark, *old, *new) == [("b", "c", None, "paid")]
 
 
@@ -90,7 +103,8 @@ class TestQuality:
     def test_enforce_names_the_rules_and_their_counts(self, checked):
         rows, checks = checked
         quality.enforce(quality.accepted(rows, checks), checks, "Orders")
-        with pytest.raises(quality.QualityError, match=r"null_id \(2 rows\), min_amount \(1 rows\)"):
+        message = r"null_id \(2 rows\), min_amount \(1 rows\)"
+        with pytest.raises(quality.QualityError, match=message):
             quality.enforce(rows, checks, "Orders")
 
     def test_an_unknown_bound_is_refused(self):
@@ -147,22 +161,27 @@ class TestSlowlyChangingDimensions:
 
         versions = []
         for day in (JAN, FEB, MAR, APR, APR):
-            applied = scd2.apply_snapshot(frame(spark, DIMENSION, versions), observed.where(F.col("day") == day), *HISTORY)
+            snapshot = observed.where(F.col("day") == day)
+            applied = scd2.apply_snapshot(frame(spark, DIMENSION, versions), snapshot, *HISTORY)
             versions = rows_of(applied.drop("is_inserted"))
         assert versions == self.VERSIONS
 
     def test_absence_can_close_a_version(self, spark):
         observed = frame(spark, OBSERVED, self.OBSERVATIONS)
-        changes = snapshots.snapshot_changes(observed, snapshots.snapshot_calendar(observed, "day"), *HISTORY)
+        calendar = snapshots.snapshot_calendar(observed, "day")
+        changes = snapshots.snapshot_changes(observed, calendar, *HISTORY)
         assert rows_of(snapshots.versions_from_changes(changes, "id", "day").where("id = 'b'")) == [
             ("b", "y", JAN, FEB, False),
             ("b", "y", MAR, APR, False),
         ]
 
     def test_a_fact_on_a_change_day_matches_one_version(self, spark):
-        versions = frame(spark, DIMENSION, [("a", "old", FEB, MAR), ("a", "new", MAR), (None, "x", JAN)])
-        facts = frame(spark, "id string, day date", [("a", JAN), ("a", MAR), ("a", date.max), (None, MAR)])
-        assert rows_of(joins.point_in_time_join(facts, versions, "id", "day", "left"), "id", "day", "kind") == [
+        periods = [("a", "old", FEB, MAR), ("a", "new", MAR), (None, "x", JAN)]
+        versions = frame(spark, DIMENSION, periods)
+        days = [("a", JAN), ("a", MAR), ("a", date.max), (None, MAR)]
+        facts = frame(spark, "id string, day date", days)
+        matched = joins.point_in_time_join(facts, versions, "id", "day", "left")
+        assert rows_of(matched, "id", "day", "kind") == [
             (None, MAR, None),
             ("a", JAN, None),
             ("a", MAR, "new"),
@@ -180,12 +199,34 @@ class TestSlowlyChangingDimensions:
             ("ended", "x", JAN, FEB, True),
             ("ended", "x", APR, MAR, False),
         ]
-        assert rows_of(scd2.integrity_findings(frame(spark, DIMENSION, self.VERSIONS + faulty), "id")) == [
+        dimension = frame(spark, DIMENSION, self.VERSIONS + faulty)
+        assert rows_of(scd2.integrity_findings(dimension, "id")) == [
             ("ended", 2, 1, 1, 1, 0, 0),
             ("gap", 3, 1, 0, 1, 0, (APR - FEB).days),
             ("piled", 4, 4, 0, 0, 6, 0),
         ]
 
+    def test_a_repair_leaves_sound_keys_alone_and_nothing_to_find(self, spark):
+        faulty = [
+            ("gap", "x", JAN, FEB, False),
+            ("gap", "never", FEB, FEB, False),
+            ("gap", "x", MAR, None, True),
+            ("hollow", "x", MAR, JAN, False),
+            ("piled", "short", JAN, FEB, True),
+            ("piled", "long", JAN, None, False),
+            ("piled", "next", MAR, APR, True),
+        ]
+        dimension = frame(spark, DIMENSION, self.VERSIONS + faulty * 2)
+        repaired = scd2.repair_history(dimension, "id", ["kind"])
+        assert scd2.integrity_findings(repaired, "id").isEmpty()
+        assert rows_of(repaired) == [
+            *self.VERSIONS,
+            ("gap", "x", JAN, None, True),
+            ("hollow", "x", MAR, None, True),
+            ("piled", "long", JAN, MAR, False),
+            ("piled", "next", MAR, None, True),
+        ]
+
 
 class TestSequences:
     GAP = timedelta(minutes=30)
@@ -195,16 +236,28 @@ class TestSequences:
     def scattered(seed):
         """Times on a coarse grid around the epoch, so that gaps of exactly the limit are common."""
         chance = random.Random(seed)
-        return sorted({
-            (chance.choice("aab"), at("1969-12-31") + timedelta(minutes=10 * chance.randrange(300), microseconds=chance.randrange(2)))
-            for _ in range(250)
-        })
-
-    def test_with_previous_equals_a_plain_lag(self, spark):
-        rows = self.scattered(1)
-        expected = [(*row, last[1] if last[0] == row[0] else None) for last, row in pairwise([("", None), *rows])]
-        found = sequences.with_previous(frame(spark, self.TIMED, rows), "id", "time", ["time"])
-        assert rows_of(found.selectExpr("id", "time", "previous.time AS before")) == expected
+        rows = set()
+        for _ in range(250):
+            key, minutes = chance.choice("aab"), 10 * chance.randrange(300)
+            offset = timedelta(minutes=minutes, microseconds=chance.randrange(2))
+            rows.add((key, at("1969-12-31") + offset))
+        return sorted(rows)
+
+    @pytest.mark.parametrize("slot_hours", [0.25, 1, 6])
+    def test_state_changes_equal_a_walk_through_the_rows(self, spark, slot_hours):
+        chance = random.Random(0)
+        rows = [(*row, chance.choice(["x", "x", "y", None])) for row in self.scattered(1)]
+        expected, entered = [], {}
+        for key, time, state in rows:
+            if key not in entered or entered[key]["state"] != state:
+                before = entered.get(key, {})
+                expected.append((key, time, before.get("state"), before.get("time")))
+                entered[key] = {"state": state, "time": time}
+
+        states = frame(spark, f"{self.TIMED}, state string", rows)
+        found = sequences.state_changes(states, "id", "time", "state", timedelta(hours=slot_hours))
+        flat = found.selectExpr("id", "time", "previous.state", "previous.time AS since")
+        assert rows_of(flat) == expected
 
     def test_sessions_equal_a_walk_through_the_events(self, spark):
         rows, expected = self.scattered(2), []
@@ -212,28 +265,32 @@ class TestSequences:
             continues = last[0] == row[0] and row[1] - last[1] <= self.GAP
             expected.append((*row, expected[-1][2] if continues else row[1]))
         events = frame(spark, self.TIMED, rows)
-        sessions = sequences.merge_spans(sequences.activity_spans(events, "id", "time", self.GAP), "id", self.GAP)
+        spans = sequences.activity_spans(events, "id", "time", self.GAP)
+        sessions = sequences.merge_spans(spans, "id", self.GAP)
         found = sequences.join_sessions(events, sessions, "id", "time", self.GAP)
         assert rows_of(found, "id", "time", "session_start") == expected
 
     def test_join_within_equals_checking_all_pairs(self, spark):
         earlier, later = self.scattered(3), self.scattered(4)
-        expected = [(a, t, u) for a, t in earlier for b, u in later if a == b and t <= u <= t + self.GAP]
-        found = sequences.join_within(
-            frame(spark, self.TIMED, earlier), frame(spark, "id string, then timestamp", later), ["id"], "time", "then", self.GAP
-        )
+        expected = [
+            (a, t, u) for a, t in earlier for b, u in later if a == b and t <= u <= t + self.GAP
+        ]
+        sides = frame(spark, self.TIMED, earlier), frame(spark, "id string, then timestamp", later)
+        found = sequences.join_within(*sides, ["id"], "time", "then", self.GAP)
         assert rows_of(found) == expected
 
 
 class TestRanking:
     def test_a_full_ranking_has_no_gaps_despite_many_ties(self, spark):
         items = [(group, f"item{n}", n % 4) for group in "ab" for n in range(300)]
-        ranked = ranking.full_ranking(frame(spark, "team string, item string, score int", items), "team", "score", "item", "place")
+        scored = frame(spark, "team string, item string, score int", items)
+        ranked = ranking.full_ranking(scored, "team", "score", "item", "place")
         expected = [(group, n + 1, 3 - n // 75) for group in "ab" for n in range(300)]
         assert rows_of(ranked, "team", "place", "score") == expected
 
     def test_counting_runs_across_blocks(self, spark):
-        counted = ranking.count_up_to(frame(spark, "last int", [(1,), (20_001,)]), F.col("last"), "n")
+        limits = frame(spark, "last int", [(1,), (20_001,)])
+        counted = ranking.count_up_to(limits, F.col("last"), "n")
         assert rows_of(counted) == [(1, 1), *((20_001, n) for n in range(1, 20_002))]
 
 

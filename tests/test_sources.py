@@ -20,7 +20,12 @@ from tillhouse.feeds import CLICKSTREAM, ORDERS, PAYMENTS
 from tillhouse.functions.time import EPOCH
 from tillhouse.queries.ingestion import clickstream_schema_evolution
 from tillhouse.sources import schema_drift
-from tillhouse.sources.extract import extract_all, extract_changes, extract_with_lookback, read_extract
+from tillhouse.sources.extract import (
+    extract_all,
+    extract_changes,
+    extract_with_lookback,
+    read_extract,
+)
 from tillhouse.sources.landing import parse_lines
 from tillhouse.sources.systems import JdbcSource, ParquetSource
 from tillhouse.sources.watermarks import advance_watermark, read_watermark
@@ -30,6 +35,14 @@ TODAY = date(2026, 7, 22)
 NOON = at("2026-07-21 12:00:00.000001")
 FIRST = ("o1", "", None, " 2026-7-21 ", 0.1 + 0.2, 'say "é"\n', NOON - timedelta(hours=1))
 SECOND = ("o2", "c2", "p2", "", None, None, NOON)
+JSON_KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    dict: "object",
+    list: "array",
+}
 
 
 @pytest.fixture
@@ -47,11 +60,21 @@ def land(lake, path: str, *lines: str) -> Path:
     return file
 
 
+def text_or_none(value):
+    return value if isinstance(value, str) else None
+
+
+def in_one_spelling(json_text: str) -> str:
+    return json.dumps(json.loads(json_text, parse_int=float), sort_keys=True)
+
+
 class TestExtracts:
     def test_values_reach_bronze_unchanged(self, lake, source_with):
         payment = ("y1", "o1", -1e-7, None, NOON)
-        runs = extract_all(lake, source_with(erp_orders=[FIRST, SECOND], payment_feed=[payment]), TODAY)
-        assert {r.source_name: r.rows_extracted for r in runs} == {"orders": 2, "customers": 0, "payments": 1}
+        source = source_with(erp_orders=[FIRST, SECOND], payment_feed=[payment])
+        runs = extract_all(lake, source, TODAY)
+        extracted = {run.source_name: run.rows_extracted for run in runs}
+        assert extracted == {"orders": 2, "customers": 0, "payments": 1}
         assert runs[0].folder.startswith(f"{lake.landing_root}/erp/orders/2026-07-22/")
         assert not Path(lake.landing_folder("customers")).exists()
 
@@ -77,11 +100,12 @@ class TestExtracts:
         assert read_watermark(lake, "orders") == NOON
         assert load_landed_files(lake, ORDERS) == 2
 
-    def test_the_look_back_finds_late_commits_without_moving_the_mark_back(self, spark, lake, source_with):
+    def test_the_look_back_finds_late_commits_and_keeps_the_mark(self, spark, lake, source_with):
         advance_watermark(lake, "orders", NOON)
         too_old = ("o0", *[None] * 5, NOON - timedelta(hours=2, microseconds=1))
         source = source_with(erp_orders=[too_old, FIRST, SECOND])
-        run = extract_with_lookback(lake, source, "orders", TODAY, frame(spark, ORDERS.fields, [SECOND] * 2))
+        known = frame(spark, ORDERS.fields, [SECOND] * 2)
+        run = extract_with_lookback(lake, source, "orders", TODAY, known)
         assert rows_of(read_extract(lake, run)) == [FIRST]
         advance_watermark(lake, "orders", NOON.replace(microsecond=0))
         assert read_watermark(lake, "orders") == NOON
@@ -91,7 +115,8 @@ class TestExtracts:
         span = frame(spark, "lo timestamp, hi timestamp", [(FIRST[-1], NOON)])
         table = frame(spark, ORDERS.fields, [FIRST, SECOND, in_flight])
         with mock.patch.object(DataFrameReader, "load", side_effect=[span, table]) as load:
-            rows = JdbcSource(spark, "jdbc:made-up", connections=4).read_since("orders", "updated_at", EPOCH)
+            database = JdbcSource(spark, "jdbc:made-up", connections=4)
+            rows = database.read_since("orders", "updated_at", EPOCH)
         assert rows_of(rows) == [FIRST, SECOND]
         assert load.call_args.kwargs == {
             "dbtable": "orders",
@@ -119,13 +144,17 @@ class TestLandedLines:
             '{"order_id":"a","amount":"1.5"}': "bad_amount",
             '{"order_id":"a","amount":true}': "bad_amount",
         }
-        lines = frame(spark, "raw_line string, text string", [(text, text) for text in [*reasons, "", " \t"]])
+        texts = [(text, text) for text in [*reasons, "", " \t"]]
+        lines = frame(spark, "raw_line string, text string", texts)
         assert dict(rows_of(parse_lines(lines, ORDERS), "text", "reason")) == reasons
 
     def test_a_field_that_does_not_fit_spares_the_others(self, spark):
-        line = '{"amount": [1], "order_id": 12, "cust_id": true, "product_id": {"z": 1, "a": [2.5]}}'
+        line = json.dumps(
+            {"amount": [1], "order_id": 12, "cust_id": True, "product_id": {"z": 1, "a": [2.5]}}
+        )
         parsed = parse_lines(frame(spark, "raw_line string", [(line,)]), ORDERS)
-        assert rows_of(parsed, *ORDERS.fields) == [("12", "true", '{"z":1,"a":[2.5]}', None, None, None, None)]
+        expected = ("12", "true", '{"z":1,"a":[2.5]}', None, None, None, None)
+        assert rows_of(parsed, *ORDERS.fields) == [expected]
 
 
 class TestBronzeSweep:
@@ -142,8 +171,10 @@ class TestBronzeSweep:
             ("clickstream/2026-07-01/a b+c%.json", None),
             ("clickstream/2026-07-01/a b+c%.json", "e1"),
         ]
-        assert rows_of(bronze.agg(F.min("ingestion_timestamp"))) == [(EPOCH + timedelta(seconds=1e9),)]
-        quarantined = rows_of(lake.read(catalog.QUARANTINED_LINES), "source_name", "reason", "raw_line")
+        first_load = bronze.agg(F.min("ingestion_timestamp"))
+        assert rows_of(first_load) == [(EPOCH + timedelta(seconds=1e9),)]
+        quarantine = lake.read(catalog.QUARANTINED_LINES)
+        quarantined = rows_of(quarantine, "source_name", "reason", "raw_line")
         assert quarantined == [("clickstream", "not_json_object", "cut off {")]
 
     def test_a_sweep_that_stops_midway_is_finished_by_the_next(self, lake):
@@ -156,17 +187,20 @@ class TestBronzeSweep:
 
     def test_a_new_load_is_later_than_all_stored_ones(self, spark, lake):
         future = at("2999-01-01")
-        lake.append_only(ORDERS.bronze).append(frame(spark, ORDERS.bronze.columns, [{"ingestion_timestamp": future}]))
+        earlier_load = frame(spark, ORDERS.bronze.columns, [{"ingestion_timestamp": future}])
+        lake.append_only(ORDERS.bronze).append(earlier_load)
         land(lake, "erp/orders/2026-07-01/a.json", '{"order_id":"o1"}')
         load_landed_files(lake, ORDERS)
-        assert rows_of(lake.read(ORDERS.bronze).where(F.col("ingestion_timestamp") > future), "order_id") == [("o1",)]
+        later = lake.read(ORDERS.bronze).where(F.col("ingestion_timestamp") > future)
+        assert rows_of(later, "order_id") == [("o1",)]
 
 
 class TestSchemaDrift:
     @pytest.mark.parametrize("shop", ["sample", "awkward"])
     def test_every_undeclared_value_survives(self, spark, data_root, tmp_path, shop):
-        folder = data_root / "sf0.01" if shop == "sample" else write_shop(tmp_path, awkward_tables(2))
-        kinds = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
+        folder = data_root / "sf0.01"
+        if shop == "awkward":
+            folder = write_shop(tmp_path, awkward_tables(2))
         expected = []
         for line in pq.read_table(folder / "clickstream_landing.parquet").to_pylist():
             try:
@@ -174,14 +208,14 @@ class TestSchemaDrift:
             except (ValueError, AttributeError):
                 continue
             expected += [
-                (line["file_path"], name, kinds[type(v)], v if isinstance(v, str) else None, json.dumps(v, sort_keys=True))
+                (line["file_path"], name, JSON_KINDS[type(v)], text_or_none(v), json.dumps(v))
                 for name, v in members
                 if name not in CLICKSTREAM.fields and v is not None
             ]
         found = rows_of(clickstream_schema_evolution(spark, str(folder)).drop("event_id"))
 
         def by_value(rows):
-            return in_order((*row, json.dumps(json.loads(text, parse_int=float), sort_keys=True)) for *row, text in rows)
+            return in_order((*row, in_one_spelling(text)) for *row, text in rows)
 
         assert expected and by_value(found) == by_value(expected)
 
@@ -191,9 +225,11 @@ class TestSchemaDrift:
             '{"event_id":"e2","depth":0.5,"variant":"b","huge":9223372036854775808,"ok":true}',
             '{"event_id":"e3","whole":1,"whole":2,"one":1.0}',
         ]
-        archive = frame(spark, "raw_line string, landed_at timestamp", [(line, NOON) for line in lines])
+        landed = [(line, NOON) for line in lines]
+        archive = frame(spark, "raw_line string, landed_at timestamp", landed)
         schema_drift.store_inferred_schema(lake, archive)
-        assert rows_of(lake.read(catalog.INFERRED_EVENT_FIELDS), "field_name", "inferred_type", "value_count") == [
+        inferred = lake.read(catalog.INFERRED_EVENT_FIELDS)
+        assert rows_of(inferred, "field_name", "inferred_type", "value_count") == [
             ("depth", "double", 2),
             ("event_id", "string", 3),
             ("huge", "double", 2),

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, rows_of
-from tillhouse.jobs.maintenance import compact
+from tests.support import data_files, frame, rows_of, stop_before_publishing
+from tillhouse.jobs.maintenance import compact, unused_since
 from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.operators.quality import QualityError
+from tillhouse.storage.lineage import CHANGES, change_since
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.table import SchemaMismatchError
@@ -108,6 +109,32 @@ class TestUpsert:
         assert data_files(table.read([LATER, None])) == untouched
         assert table.partitions() == {TUE, LATER, None}
 
+    def test_new_keys_go_beside_the_stored_files(self, table, rows):
+        stored = data_files(table.read())
+        upsert(table, rows(("new", MON, 1), ROWS[0]))
+        assert data_files(table.read()) > stored
+
+    def test_a_batch_that_loses_everywhere_adds_no_version(self, table, rows):
+        assert upsert(table, rows(("a", TUE, 0), ("b", MON, None)), precedence=["value"]) == 2
+        assert table.version == 1
+
+    def test_a_stop_before_the_commit_leaves_the_old_table(self, lake, table, rows):
+        with stop_before_publishing("versions"):
+            upsert(table, rows(("a", TUE, 2), ("new", MON, 2)))
+        assert rows_of(lake.read(DAILY)) == ROWS
+
+    def test_the_change_feed_nets_out_several_writes(self, table, rows):
+        upsert(table, rows(("a", MON, 2), ("b", TUE, 2), ("new", MON, 2)))
+        compact(table, ["value"], 2**28)
+        upsert(table, rows(("a", MON, 1), ("new", MON, 3)))
+        table.replace(rows(), [LATER])
+        feed = change_since(table, 1).by_key(["value"])
+        assert rows_of(feed.selectExpr("id", "change_type", "old.value AS old", "new.value")) == [
+            ("b", "update", 1, 2),
+            ("c", "delete", 1, None),
+            ("new", "insert", None, 3),
+        ]
+
     def test_an_empty_batch_adds_no_version(self, table, rows):
         assert upsert(table, rows()) == 0
         assert table.version == 1
@@ -143,7 +170,12 @@ class TestUpkeep:
     def test_replaced_folders_expire_only_after_the_retention(self, table, rows, config):
         (replaced,) = data_files(table.read([MON]))
         upsert(table, rows(("a", MON, 2)))
-        now = datetime.now(UTC)
-        assert table.expired_folders(config.retention, now + timedelta(hours=167)) == []
-        assert table.expired_folders(config.retention, now + timedelta(hours=169)) == [str(replaced.parent)]
+        (changes,) = Path(table.root, CHANGES).iterdir()
+
+        def expired_after(hours):
+            now = datetime.now(UTC) + timedelta(hours=hours)
+            return unused_since(table, now - config.retention)
+
+        assert expired_after(167) == []
+        assert expired_after(169) == [str(changes), str(replaced.parent)]
         assert replaced.exists()

@@ -1,4 +1,4 @@
-"""Streams must not care how rows are split into batches, in what order they come, or about stops."""
+"""Streams must not care about batch boundaries, the order of rows, or stops."""
 
 from __future__ import annotations
 
@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import LOADS, awkward_tables, write_shop
-from tests.support import assert_same_result, at, frame, rows_of, stated_result, stop_before_publishing
+from tests.support import (
+    assert_same_result,
+    at,
+    frame,
+    rows_of,
+    stated_result,
+    stop_before_publishing,
+)
 from tillhouse import Lakehouse, catalog
 from tillhouse.feeds import CLICKSTREAM, ORDERS
 from tillhouse.jobs.dimensions import update_product_dimension
@@ -27,7 +34,10 @@ SWEEPS = {
     "fact_clickstream": (lambda lake: merge_new_rows(lake, CLICKSTREAM), catalog.FACT_CLICKSTREAM),
     "stream_funnel_hourly": (live_views.keep_hourly_funnel, catalog.MV_HOURLY_FUNNEL),
     "stream_category_activity": (live_views.keep_category_activity, catalog.MV_CATEGORY_ACTIVITY),
-    "stream_order_status_totals": (live_views.keep_order_status_totals, catalog.MV_ORDER_STATUS_TOTALS),
+    "stream_order_status_totals": (
+        live_views.keep_order_status_totals,
+        catalog.MV_ORDER_STATUS_TOTALS,
+    ),
     "stream_sessions": (keep_sessions, catalog.SESSIONS),
     "stream_checkout_order_match": (keep_checkout_matches, catalog.CHECKOUT_MATCHES),
 }
@@ -53,11 +63,14 @@ def shop(tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SWEEPS)
-def test_shuffled_batches_and_a_stop_give_the_same_result(spark, tmp_path, config, tables, shop, name):
+def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, config, tables, shop, name):
     sweep, spec = SWEEPS[name]
     lake = Lakehouse(spark, str(tmp_path), replace(config, max_bytes_per_batch=1))
     update_product_dimension(lake, ParquetSource(spark, str(shop)).read("product_snapshots"))
-    orders, events = (random.Random(0).sample(tables[t], len(tables[t])) for t in ("bronze_orders", "bronze_clickstream"))
+    orders, events = (
+        random.Random(0).sample(rows, len(rows))
+        for rows in (tables["bronze_orders"], tables["bronze_clickstream"])
+    )
 
     def deliver(part):
         arrive(lake, ORDERS, *orders[part])
@@ -80,7 +93,8 @@ def test_shuffled_batches_and_a_stop_give_the_same_result(spark, tmp_path, confi
 
 class TestSilverOrders:
     def test_bad_and_stale_versions_leave_the_stored_row_alone(self, lake):
-        arrive(lake, ORDERS, ("o", "c", "p", "2026-03-01", 5.0, "paid", at("2026-03-02"), "f", LOADS[0]))
+        good = ("o", "c", "p", "2026-03-01", 5.0, "paid", at("2026-03-02"), "f", LOADS[0])
+        arrive(lake, ORDERS, good)
         assert merge_new_rows(lake, ORDERS) == 1
         before = rows_of(lake.read(ORDERS.target))
         stale = ("o", "c", "p", "2026-01-01", 5.0, "pending", at("2026-03-01"), "f", LOADS[1])
@@ -103,14 +117,16 @@ class TestGate:
             for load in LOADS:
                 arrive(lake, ORDERS, *(row for row in tables["bronze_orders"] if row[-1] == load))
                 merge_until_bad_load(lake)
-        silver = lake.read(ORDERS.target).select(*ORDERS.fields, F.lit(rejection.value.load).alias("failed_load"))
+        failed_load = F.lit(rejection.value.load).alias("failed_load")
+        silver = lake.read(ORDERS.target).select(*ORDERS.fields, failed_load)
         assert_same_result(silver, stated_result("silver_orders_fail_loud", shop))
 
     def test_a_restart_stops_again_and_relaxed_rules_resume(self, spark, lake):
         def order(order_id, amount, load):
             return order_id, "c", "p", "2026-03-01", amount, "paid", None, "f", LOADS[load]
 
-        arrive(lake, ORDERS, order("a", 1.0, 0), order("b", -1.0, 1), order("c", 1.0, 1), order("d", 1.0, 2))
+        bad_load = order("b", -1.0, 1), order("c", 1.0, 1)
+        arrive(lake, ORDERS, order("a", 1.0, 0), *bad_load, order("d", 1.0, 2))
         for _ in range(2):
             with pytest.raises(LoadRejectedError, match=r"2026-04-01.*min_amount \(1 rows\)"):
                 merge_until_bad_load(lake)
@@ -124,22 +140,26 @@ class TestGate:
 
 def test_a_late_event_joins_two_sessions_across_a_month_end(lake):
     midnight, gap = at("2026-04-01"), timedelta(minutes=30)
-    arrive(lake, CLICKSTREAM, ("e1", "c", "add_to_cart", "p", midnight - gap), ("e2", "c", None, "p", midnight + gap))
+    before = ("e1", "c", "add_to_cart", "p", midnight - gap)
+    after = ("e2", "c", None, "p", midnight + gap)
+    arrive(lake, CLICKSTREAM, before, after)
     keep_sessions(lake)
     assert lake.read(catalog.SESSIONS).count() == 2
     arrive(lake, CLICKSTREAM, ("e1", "c", "search", None, midnight))
     keep_sessions(lake)
-    assert rows_of(lake.read(catalog.SESSIONS)) == [("c", midnight - gap, midnight + gap, 2, 1, True, False)]
+    joined = ("c", midnight - gap, midnight + gap, 2, 1, True, False)
+    assert rows_of(lake.read(catalog.SESSIONS)) == [joined]
 
 
 def test_a_late_order_after_midnight_claims_the_waiting_checkout(lake):
     checked_out, ordered = at("2026-03-31 23:45"), at("2026-04-01 00:15")
     arrive(lake, CLICKSTREAM, ("e", "c", "checkout", "p", checked_out))
     keep_checkout_matches(lake)
-    assert rows_of(lake.read(catalog.CHECKOUT_MATCHES)) == [("e", "c", "p", checked_out, None, None)]
+    checkout = ("e", "c", "p", checked_out)
+    assert rows_of(lake.read(catalog.CHECKOUT_MATCHES)) == [(*checkout, None, None)]
     arrive(lake, ORDERS, ("o", "c", "p", None, None, "pending", ordered))
     keep_checkout_matches(lake)
-    assert rows_of(lake.read(catalog.CHECKOUT_MATCHES)) == [("e", "c", "p", checked_out, "o", ordered)]
+    assert rows_of(lake.read(catalog.CHECKOUT_MATCHES)) == [(*checkout, "o", ordered)]
 
 
 def test_a_newer_version_empties_its_former_status_group(lake):

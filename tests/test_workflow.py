@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.awkward_shop import awkward_tables, write_shop
-from tests.support import assert_same_result, run_sql, stated_result, stop_before_publishing
+from tests.support import (
+    assert_same_result,
+    rows_of,
+    run_sql,
+    stated_result,
+    stop_before_publishing,
+)
 from tillhouse import Lakehouse, catalog
 from tillhouse.cli import main
 from tillhouse.feeds import CLICKSTREAM, ORDERS
+from tillhouse.jobs.tasks import Task, WorkflowError, run_tasks
 from tillhouse.jobs.views import read_view
-from tillhouse.jobs.workflow import Task, WorkflowError, run_tasks, run_workflow
+from tillhouse.jobs.workflow import run_workflow
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.queries import all_queries
 from tillhouse.queries.sql import duckdb_sql
+from tillhouse.sources.extract import read_extract
 from tillhouse.sources.landing import restore_landing_files
 from tillhouse.sources.systems import ParquetSource
 from tillhouse.sources.watermarks import adopt_watermarks
+from tillhouse.streaming.gate import LoadRejectedError
 
 TODAY = date(2026, 7, 22)
+AFTER_RUN = {"order_rows": "order_rows_after_run", "event_rows": "event_rows_after_run"}
+# The tasks that a daily run leaves out, each with its table and the statement of its rows.
+OPTIONAL_TASKS = {
+    "refresh_hourly_funnel": (catalog.MV_HOURLY_FUNNEL, "stream_funnel_hourly"),
+    "refresh_category_activity": (catalog.MV_CATEGORY_ACTIVITY, "stream_category_activity"),
+    "refresh_order_status": (catalog.MV_ORDER_STATUS_TOTALS, "stream_order_status_totals"),
+    "sessions": (catalog.SESSIONS, "stream_sessions"),
+    "checkout_matches": (catalog.CHECKOUT_MATCHES, "stream_checkout_order_match"),
+    "revenue_cube": (catalog.REVENUE_CUBE, "revenue_dashboard_cube"),
+    "customer_profiles": (catalog.CUSTOMER_PROFILES, "customer_profile"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +49,22 @@ def shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=5))
 
 
-def test_a_failed_task_blocks_its_dependents_and_nothing_else(lake):
+@pytest.fixture(scope="module")
+def source(spark, shop):
+    return ParquetSource(spark, str(shop))
+
+
+@pytest.fixture
+def morning(spark, tmp_path, source):
+    """The lakehouse as a run finds it: with history, watermarks and waiting files."""
+    lake = Lakehouse(spark, str(tmp_path), history=source.bronze_history())
+    adopt_watermarks(lake, source.read("ingestion_watermarks"))
+    restore_landing_files(lake, ORDERS, source.read("order_landing"))
+    restore_landing_files(lake, CLICKSTREAM, source.read("clickstream_landing"))
+    return lake
+
+
+def test_a_failed_task_blocks_its_dependents_and_nothing_else(spark):
     ran = []
     tasks = {
         "broken": Task(lambda: 1 / 0),
@@ -38,19 +74,13 @@ def test_a_failed_task_blocks_its_dependents_and_nothing_else(lake):
         "unasked": Task(lambda: ran.append("unasked")),
     }
     with pytest.raises(WorkflowError) as failure:
-        run_tasks(lake, tasks, ["grandchild"])
+        run_tasks(spark, tasks, ["grandchild"])
     assert list(failure.value.failed) == ["broken"]
     assert failure.value.blocked == ["child", "grandchild"]
     assert ran == ["sound"]
 
 
-def test_a_run_that_keeps_stopping_ends_with_the_same_views(spark, tmp_path, shop):
-    source = ParquetSource(spark, str(shop))
-    lake = Lakehouse(spark, str(tmp_path), history=source.bronze_history())
-    adopt_watermarks(lake, source.read("ingestion_watermarks"))
-    restore_landing_files(lake, ORDERS, source.read("order_landing"))
-    restore_landing_files(lake, CLICKSTREAM, source.read("clickstream_landing"))
-
+def test_a_run_that_keeps_stopping_ends_with_the_same_views(morning, tmp_path, shop, source):
     for step in (
         "ingestion_watermarks/versions",
         "bronze/orders/loads",
@@ -59,15 +89,35 @@ def test_a_run_that_keeps_stopping_ends_with_the_same_views(spark, tmp_path, sho
         "mv_revenue_by_region_month/versions",
     ):
         with stop_before_publishing(step):
-            run_workflow(lake, source, TODAY)
-    run_workflow(lake, source, TODAY)
+            run_workflow(morning, source, TODAY)
+    run_workflow(morning, source, TODAY)
 
     tables = set(tmp_path.rglob("*.parquet"))
-    run_workflow(lake, source, TODAY)
+    run_workflow(morning, source, TODAY)
     assert set(tmp_path.rglob("*.parquet")) == tables
     for view in (CATEGORY_REVENUE, REGION_REVENUE, CART_FUNNEL):
-        sql = duckdb_sql(view.name, order_rows="order_rows_after_run", event_rows="event_rows_after_run")
-        assert_same_result(read_view(lake, view), run_sql(sql, shop))
+        sql = duckdb_sql(view.name, **AFTER_RUN)
+        assert_same_result(read_view(morning, view), run_sql(sql, shop))
+
+
+def test_the_optional_tasks_can_share_a_run(morning, shop, source):
+    reported = run_workflow(morning, source, TODAY, ["compact", *OPTIONAL_TASKS])
+    assert all(reported["compact"].values())
+    for spec, statement in OPTIONAL_TASKS.values():
+        expected = run_sql(duckdb_sql(statement, **AFTER_RUN), shop)
+        assert_same_result(morning.read(spec).select(expected.column_names), expected)
+
+
+def test_a_cautious_run_looks_back_and_stops_at_bad_orders(morning, shop, source):
+    morning.config = replace(morning.config, look_back=True, stop_at_bad_orders=True)
+    extract = run_workflow(morning, source, TODAY, ["extract_orders"])["extract_orders"]
+    landed = rows_of(read_extract(morning, extract), "updated_at")
+    assert landed[0][0] < extract.previous_watermark < landed[-1][0]
+
+    with pytest.raises(WorkflowError) as failure:
+        run_workflow(morning, source, TODAY, ["refresh_order_status"])
+    assert isinstance(failure.value.failed["silver_orders"], LoadRejectedError)
+    assert failure.value.blocked == ["refresh_order_status"]
 
 
 class TestCommandLine:
@@ -77,7 +127,7 @@ class TestCommandLine:
 
     def test_run_builds_the_named_tasks(self, spark, tmp_path, shop):
         tasks = ["silver_payments", "fact_marketing_spend", "dim_customer", "compact"]
-        main(["run", *tasks, "--lake", str(tmp_path), "--sources", str(shop), "--carry-on"])
+        main(["run", *tasks, f"--lake={tmp_path}", f"--sources={shop}", f"--carry-on={shop}"])
         lake = Lakehouse(spark, str(tmp_path))
         for name, spec in {
             "silver_payments": catalog.SILVER_PAYMENTS,
@@ -88,6 +138,17 @@ class TestCommandLine:
             expected = stated_result(name, shop)
             assert_same_result(lake.read(spec).select(expected.column_names), expected)
 
+    def test_sql_shows_what_the_principal_may_see(self, spark, tmp_path, shop):
+        places = [f"--lake={tmp_path / 'lake'}", f"--sources={shop}"]
+        output = str(tmp_path / "answer")
+        columns = "customer_id, email, phone"
+        main(["run", "silver_customers", *places])
+        question = f"SELECT {columns} FROM silver_customers"
+        main(["sql", question, *places, "--principal=visitor", "--output", output])
+        everyone = duckdb_sql("customers_masked_view")
+        expected = f"SELECT {columns} FROM ({everyone}) WHERE principal_name = 'visitor'"
+        assert_same_result(spark.read.parquet(output), run_sql(expected, shop))
+
     def test_query_writes_its_result(self, spark, tmp_path, shop):
         output = str(tmp_path / "report")
         main(["query", "dq_report", "--data", str(shop), "--output", output])

@@ -49,13 +49,23 @@ LINEAGE = {"source_file_path": "string", **LOAD}
 # Cleaned tables keep the load time because it decides ties against rows that arrive later.
 _PROCESSED = {**LOAD, "processed_timestamp": "timestamp"}
 _VALIDITY = {"effective_start_date": "date", "effective_end_date": "date", "is_current": "boolean"}
+_TYPED_ORDER = {**ORDER_FIELDS, "order_date": "date"}
 _REVENUE = {"total_revenue": "double", "order_count": "bigint"}
 _LINE = {"file_path": "string", "line_no": "bigint"}
+_FAULT = {"reason": "string", "raw_line": "string"}
 
 # An archive of landed files, one row per line.
 LANDED_LINE_FIELDS = {**_LINE, "raw_line": "string", "landed_at": "timestamp"}
 
 
+def _bronze(name: str, columns: dict[str, str], **from_files: str) -> TableSpec:
+    """Rows from files have more columns. A faulty line keeps its text and the `reason`."""
+    optional = {**from_files, **_FAULT}
+    return TableSpec(
+        f"bronze.{name}", {**columns, **optional}, optional=tuple(optional), append_only=True
+    )
+
+
 def _quarantine(name: str, columns: dict[str, str]) -> TableSpec:
     return TableSpec(f"quarantine.{name}", {**columns, "failed_rules": "string"}, append_only=True)
 
@@ -88,14 +98,12 @@ INFERRED_EVENT_FIELDS = TableSpec(
 
 # Bronze: everything that was received, uncleaned.
 
-BRONZE_ORDERS = TableSpec("bronze.orders", {**ORDER_FIELDS, **LINEAGE}, append_only=True)
-BRONZE_CLICKSTREAM = TableSpec(
-    "bronze.clickstream_events",
-    {**EVENT_FIELDS, **LINEAGE, "extra_fields": "map<string, string>"},
-    append_only=True,
+BRONZE_ORDERS = _bronze("orders", {**ORDER_FIELDS, **LINEAGE})
+BRONZE_CLICKSTREAM = _bronze(
+    "clickstream_events", {**EVENT_FIELDS, **LINEAGE}, extra_fields="map<string, string>"
 )
-BRONZE_CUSTOMERS = TableSpec("bronze.customers", {**CUSTOMER_FIELDS, **LOAD}, append_only=True)
-BRONZE_PAYMENTS = TableSpec("bronze.payments", {**PAYMENT_FIELDS, **LOAD}, append_only=True)
+BRONZE_CUSTOMERS = _bronze("customers", {**CUSTOMER_FIELDS, **LOAD}, source_file_path="string")
+BRONZE_PAYMENTS = _bronze("payments", {**PAYMENT_FIELDS, **LOAD}, source_file_path="string")
 BRONZE_AD_SPEND = TableSpec("bronze.ad_spend", {**AD_SPEND_FIELDS, **LOAD}, append_only=True)
 
 # Quarantine: rows and lines that were set aside, with their reasons.
@@ -106,20 +114,17 @@ QUARANTINED_CUSTOMERS = _quarantine("customers", {**CUSTOMER_FIELDS, **LOAD})
 QUARANTINED_PAYMENTS = _quarantine("payments", {**PAYMENT_FIELDS, **LOAD})
 QUARANTINED_AD_SPEND = _quarantine("ad_spend", {**AD_SPEND_FIELDS, **LOAD})
 QUARANTINED_LINES = TableSpec(
-    "quarantine.landed_lines",
-    {"source_name": "string", "reason": "string", "raw_line": "string", **LINEAGE},
-    append_only=True,
+    "quarantine.landed_lines", {"source_name": "string", **_FAULT, **LINEAGE}, append_only=True
 )
 
 # Screening: the outcome of checking a whole input on demand. Each check replaces the last.
 
-ACCEPTED_ORDERS = TableSpec("screening.accepted_orders", BRONZE_ORDERS.columns)
+ACCEPTED_ORDERS = TableSpec("screening.accepted_orders", {**ORDER_FIELDS, **LINEAGE})
 REJECTED_ORDERS = TableSpec("screening.quarantined_orders", QUARANTINED_ORDERS.columns)
 SOUND_ORDER_LINES = TableSpec("screening.order_lines", {**_LINE, **ORDER_FIELDS})
 SOUND_EVENT_LINES = TableSpec("screening.event_lines", {**_LINE, **EVENT_FIELDS})
 FAULTY_LINES = TableSpec(
-    "screening.quarantined_lines",
-    {"source_name": "string", **_LINE, "reason": "string", "raw_line": "string"},
+    "screening.quarantined_lines", {"source_name": "string", **_LINE, **_FAULT}
 )
 
 # Silver: typed and validated rows. Updates mostly concern recent rows, so partitioning by month
@@ -127,18 +132,18 @@ FAULTY_LINES = TableSpec(
 
 SILVER_ORDERS = TableSpec(
     "silver.orders",
-    {**ORDER_FIELDS, "order_date": "date", **_PROCESSED},
+    {**_TYPED_ORDER, **_PROCESSED},
     keys=("order_id",),
     required=("order_id", "customer_id", "order_date"),
     partition_by="order_date",
     grain="month",
 )
 REPLAYED_ORDERS = TableSpec(
-    "silver.orders_replayed", {**ORDER_FIELDS, "order_date": "date", **LINEAGE}, keys=("order_id",)
+    "silver.orders_replayed", {**_TYPED_ORDER, **LINEAGE}, keys=("order_id",)
 )
 ORDER_CHANGES = TableSpec(
     "silver.order_changes",
-    {"commit_timestamp": "timestamp", "change_type": "string", **ORDER_FIELDS, "order_date": "date"},
+    {"commit_timestamp": "timestamp", "change_type": "string", **_TYPED_ORDER},
     append_only=True,
 )
 SILVER_CUSTOMERS = TableSpec(
@@ -255,6 +260,11 @@ MV_ORDER_STATUS_TOTALS = _view(
     {"order_date": "date", "order_status": "string"},
     {"order_count": "bigint", "amount_cents": "bigint"},
 )
+MV_FUNNEL_SKETCHES = _view(
+    "mv_funnel_sketches",
+    {"event_date": "date", "event_type": "string"},
+    {"event_count": "bigint", "users": "binary"},
+)
 
 SESSIONS = TableSpec(
     "gold.sessions",
@@ -314,10 +324,5 @@ CUSTOMER_PROFILES = TableSpec(
     },
     keys=("customer_id",),
 )
-FUNNEL_SKETCHES = TableSpec(
-    "gold.funnel_sketches",
-    {"event_date": "date", "event_type": "string", "event_count": "bigint", "users": "binary"},
-    keys=("event_date", "event_type"),
-)
 
 TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

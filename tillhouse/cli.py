@@ -1,25 +1,32 @@
-"""The command line: run the workflow on a lakehouse, or one query on a folder of raw tables."""
+"""The command line: maintain and read a lakehouse, or run one query on a folder of raw tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import load_config
 from tillhouse.functions.time import utc_today
 from tillhouse.jobs.maintenance import expired_folders
+from tillhouse.jobs.serving import register_functions, register_views
 from tillhouse.jobs.workflow import run_workflow
+from tillhouse.plans.access import read_grants
 from tillhouse.queries import all_queries
 from tillhouse.session import build_session
-from tillhouse.sources.systems import ParquetSource
+from tillhouse.sources.systems import JdbcSource, ParquetSource, Source
 from tillhouse.sources.watermarks import adopt_watermarks
 from tillhouse.storage.lakehouse import Lakehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments` name, by default those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -31,29 +38,37 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True)
 
-    on_lake = argparse.ArgumentParser(add_help=False)
-    on_lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
-    on_lake.add_argument("--config", help="TOML file that overrides default settings")
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
+    lake.add_argument("--config", help="TOML file that overrides default settings")
+    sources = argparse.ArgumentParser(add_help=False)
+    sources.add_argument("--sources", required=True, help="folder of raw tables, or a JDBC URL")
+    sources.add_argument("--jdbc-options", type=Path, help="TOML file with user, password, driver")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result; otherwise a preview is shown")
 
-    run = commands.add_parser("run", parents=[on_lake], help="run the daily workflow")
+    run = commands.add_parser("run", parents=[lake, sources], help="run the daily workflow")
     run.add_argument("tasks", nargs="*", help="tasks to run in place of the configured ones")
-    run.add_argument("--sources", required=True, help="folder of raw Parquet tables")
     run.add_argument("--landing", help="root folder of arriving JSON files")
     run.add_argument("--run-date", type=date.fromisoformat, default=utc_today())
     run.add_argument(
         "--carry-on",
-        action="store_true",
-        help="build on the Bronze tables and watermarks in the sources; give it on every run or none",
+        metavar="FOLDER",
+        help="existing Bronze tables and watermarks to build on; give it on every run or on none",
     )
     run.set_defaults(command=_run)
 
-    expired = commands.add_parser("expired", parents=[on_lake], help="list folders past retention")
+    sql = commands.add_parser("sql", parents=[lake, sources, output], help="query Gold as a reader")
+    sql.add_argument("statement")
+    sql.add_argument("--principal", help="whose grants apply; by default the Spark user's")
+    sql.set_defaults(command=_sql)
+
+    expired = commands.add_parser("expired", parents=[lake], help="list folders past retention")
     expired.set_defaults(command=_expired)
 
-    query = commands.add_parser("query", help="run one query")
+    query = commands.add_parser("query", parents=[output], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of raw Parquet tables")
-    query.add_argument("--output", help="new folder for the result; otherwise a preview is shown")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the queries").set_defaults(command=_list)
@@ -62,17 +77,28 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    source = ParquetSource(spark, options.sources)
+    earlier = ParquetSource(spark, options.carry_on) if options.carry_on else None
     lake = Lakehouse(
         spark,
         options.lake,
         load_config(options.config),
         landing_root=options.landing,
-        history=source.bronze_history() if options.carry_on else None,
+        history=earlier.bronze_history() if earlier else None,
     )
-    if options.carry_on:
-        adopt_watermarks(lake, source.read("ingestion_watermarks"))
-    run_workflow(lake, source, options.run_date, options.tasks)
+    if earlier:
+        adopt_watermarks(lake, earlier.read("ingestion_watermarks"))
+    run_workflow(lake, _source(spark, options), options.run_date, options.tasks)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    lake = Lakehouse(spark, options.lake, load_config(options.config))
+    principal = options.principal or spark.sparkContext.sparkUser()
+    access = _source(spark, options).read("principal_access")
+    (grants,) = read_grants(access, [principal], lake.config)
+    register_views(lake, grants)
+    register_functions(spark, grants)
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def _expired(options: argparse.Namespace) -> None:
@@ -82,13 +108,24 @@ def _expired(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    query = all_queries()[options.name]
+    _deliver(query(build_session(options.master), options.data), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if not options.sources.startswith("jdbc:"):
+        return ParquetSource(spark, options.sources)
+    settings = options.jdbc_options.read_text("utf-8") if options.jdbc_options else ""
+    return JdbcSource(spark, options.sources, tomllib.loads(settings))
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)

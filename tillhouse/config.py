@@ -38,11 +38,13 @@ class Config:
     personal_data_group: str
     all_regions_group: str
     workflow_targets: tuple[str, ...]
+    look_back: bool
+    stop_at_bad_orders: bool
 
 
 def load_config(overrides: str | Path | None = None) -> Config:
     """Return the default settings, overlaid with the TOML file at `overrides` if there is one."""
-    values = tomllib.loads(resources.files(__package__).joinpath("defaults.toml").read_text("utf-8"))
+    values = tomllib.loads((resources.files(__package__) / "defaults.toml").read_text("utf-8"))
     if overrides is not None:
         values = _overlay(values, tomllib.loads(Path(overrides).read_text("utf-8")))
     return Config(
@@ -57,6 +59,8 @@ def load_config(overrides: str | Path | None = None) -> Config:
         personal_data_group=values["access"]["personal_data_group"],
         all_regions_group=values["access"]["all_regions_group"],
         workflow_targets=tuple(values["workflow"]["targets"]),
+        look_back=values["workflow"]["look_back"],
+        stop_at_bad_orders=values["workflow"]["stop_at_bad_orders"],
     )
 
 

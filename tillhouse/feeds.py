@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.config import Config
@@ -66,7 +67,7 @@ ORDERS = Feed(
     bronze=catalog.BRONZE_ORDERS,
     quarantine=catalog.QUARANTINED_ORDERS,
     target=catalog.SILVER_ORDERS,
-    readings=lambda: {"order_date": read_day("order_date")},
+    readings=lambda: {"order_date": read_day(F.col("order_date"))},
     aliases={"cust_id": "customer_id"},
 )
 CLICKSTREAM = Feed(

@@ -23,3 +23,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def differs(left: Column, right: Column, fields: Iterable[str]) -> Column:
     """True if two structs disagree in any of `fields`. Null equals null and nothing else."""
     return any_of(~left[field].eqNullSafe(right[field]) for field in fields)
+
+
+def differing_fields(left: Column, right: Column, fields: Iterable[str]) -> Column:
+    """The names of the `fields` in which two structs disagree, joined by commas."""
+    return F.concat_ws(",", *(F.when(differs(left, right, [field]), field) for field in fields))

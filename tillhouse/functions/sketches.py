@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 LOG2_REGISTERS = 14
 
 
+def sketch_input(column: str) -> Column:
+    """A column as hashes, which admits every type and the empty string that a sketch would skip."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
 def distinct_sketch(column: str) -> Column:
     """Aggregate the non-null values of a column of any type into a HyperLogLog sketch."""
-    # Hashing first admits every type, and the empty string, which the sketch would skip.
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, LOG2_REGISTERS)
+    return F.hll_sketch_agg(sketch_input(column), LOG2_REGISTERS)
 
 
 def merged_estimate(sketch: Column | str) -> Column:

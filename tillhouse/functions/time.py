@@ -13,7 +13,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # The calendar has no year 0000, although Spark would accept one.
-_DAY_TEXT = r"^ *((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|\z)"
+_DAY_TEXT = r"^ *(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|\z)"
 _INSTANT_TEXT = (
     r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -34,6 +34,7 @@ def from_micros(value: int) -> datetime:
 
 
 def utc_today() -> date:
+    """Today's date in UTC."""
     return datetime.now(UTC).date()
 
 
@@ -72,13 +73,13 @@ def month_start(day: Column | str) -> Column:
     return midnight(F.trunc(day, "month"))
 
 
-def read_day(text: Column | str) -> Column:
+def read_day(text: Column) -> Column:
     """Read year-month-day text as a date; null unless it names a real day.
 
     Spaces around it, unpadded months and days, and anything after a space or `T` are tolerated.
     A plain cast would also take `2026` and `2026-03` as days.
     """
-    return F.regexp_extract(text, _DAY_TEXT, 1).try_cast("date")
+    return F.when(text.rlike(_DAY_TEXT), text.try_cast("date"))
 
 
 def read_instant(text: Column) -> Column:

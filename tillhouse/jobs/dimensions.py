@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import DIM_CUSTOMER, DIM_LISTED_PRODUCT, DIM_PRODUCT
 from tillhouse.operators import scd2
+from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import (
     PRODUCT,
@@ -17,9 +18,8 @@ from tillhouse.plans.dimensions import (
     listed_product_history,
     product_observations,
 )
-from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.spec import distinct_days
+from tillhouse.storage.versioned import VersionedTable
 
 
 def update_product_dimension(lake: Lakehouse, snapshots: DataFrame) -> list[date]:
@@ -60,13 +60,24 @@ def apply_newest_snapshot(
     It assumes nothing about the existing rows and repairs none of them.
     """
     table = lake.table(DIM_PRODUCT)
-    stored = inherited if inherited is not None and table.is_empty else table.read()
+    stored = _stored_or(inherited, table)
     run_date = snapshots.agg(F.max(SNAPSHOT)).first()[0]
     newest = product_observations(snapshots.where(F.col(SNAPSHOT) == F.lit(run_date)))
     tracked = lake.config.tracked_attributes["dim_product"]
-    with cached(scd2.apply_snapshot(stored, newest, PRODUCT, SNAPSHOT, tracked)) as versions:
-        table.replace(versions)
-        return versions.where("is_inserted").count()
+    versions = scd2.apply_snapshot(stored, newest, PRODUCT, SNAPSHOT, tracked)
+    seen = Observation()
+    table.replace(versions.observe(seen, F.count_if("is_inserted").alias("inserted")))
+    return seen.get["inserted"]
+
+
+def repair_product_dimension(lake: Lakehouse, inherited: DataFrame | None = None) -> int:
+    """Rid the dimension of overlaps, gaps and wrong flags, and return its rows afterwards.
+
+    An `inherited` dimension is used while none is stored.
+    """
+    table = lake.table(DIM_PRODUCT)
+    tracked = lake.config.tracked_attributes["dim_product"]
+    return table.replace(scd2.repair_history(_stored_or(inherited, table), PRODUCT, tracked))
 
 
 def rebuild_listed_products(lake: Lakehouse, snapshots: DataFrame) -> int:
@@ -80,3 +91,7 @@ def rebuild_customer_dimension(lake: Lakehouse, feed: DataFrame) -> int:
     Building from the whole feed lets a late row take its place by its own `updated_at`.
     """
     return lake.table(DIM_CUSTOMER).replace(customer_history(feed, lake.config))
+
+
+def _stored_or(inherited: DataFrame | None, table: VersionedTable) -> DataFrame:
+    return inherited if inherited is not None and table.is_empty else table.read()

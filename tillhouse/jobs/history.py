@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import BRONZE_ORDERS, ORDER_CHANGES, REPLAYED_ORDERS
+from tillhouse.operators.fetch import latest_instant
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.orders import LOAD, change_feed, order_timeline, orders_as_of
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.spec import latest_instant
 
 
 def publish_order_changes(lake: Lakehouse) -> int:
@@ -20,7 +20,7 @@ def publish_order_changes(lake: Lakehouse) -> int:
     if feed.is_empty:
         return feed.append(change_feed(order_timeline(bronze, lake.config)))
 
-    is_new = F.col(LOAD) > latest_instant(feed.read(), "commit_timestamp")
+    is_new = F.col(LOAD) > latest_instant(feed.read_last_load(), "commit_timestamp")
     touched = bronze.where(is_new).select("order_id").distinct()
     versions = lookup(bronze, touched, ["order_id"], "left_semi")
     return feed.append(change_feed(order_timeline(versions, lake.config).where(is_new)))

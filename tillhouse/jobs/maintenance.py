@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from tillhouse.catalog import TABLES
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.versioned import VersionedTable
+from tillhouse.storage.lineage import CHANGES
+from tillhouse.storage.versioned import DATA, VersionedTable
 
 
 def compact_tables(lake: Lakehouse) -> dict[str, int]:
@@ -29,24 +30,26 @@ def compact(table: VersionedTable, cluster_by: Sequence[str], target_file_bytes:
     Files hold sorted, disjoint ranges of `cluster_by`, so Parquet statistics let a search for one
     value skip the others. The table's key comes last in that order, which lets a value with a
     large share of the rows span several files instead of filling one task.
+
+    No row is recorded as removed or added, so whatever is built from the table stays valid.
     """
-    last_compacted = table.at(table.notes.get("compacted_in", 0))
+    last_compacted = table.describe(table.notes.get("compacted_in", 0))
     days = table.partitions(set(table.folders) - set(last_compacted.folders))
     if not days:
         return 0
 
-    spec = table.spec
-    order = list(dict.fromkeys([*cluster_by, *spec.keys]))
-    ranges = [spec.partition_column, *order] if spec.partition_by else order
     # Many small dates are worth several tasks even if together they would not fill one file.
     least_tasks = min(len(days), table.spark.sparkContext.defaultParallelism)
     tasks = max(math.ceil(table.size(days) / target_file_bytes), least_tasks)
-    return table.rearrange(
-        days,
-        spread=lambda rows: rows.repartitionByRange(tasks, *ranges),
-        sort_by=order,
-        notes={"compacted_in": table.version + 1},
+
+    spec = table.spec
+    order = list(dict.fromkeys([*cluster_by, *(spec.keys or spec.columns)]))
+    ranges = [spec.partition_column, *order] if spec.partition_by else order
+    written, new = table.store(
+        table.read(days), lambda rows: rows.repartitionByRange(tasks, *ranges), order
     )
+    table.commit(table.folders_for(days), new, notes={"compacted_in": table.version + 1})
+    return written
 
 
 def expired_folders(lake: Lakehouse, now: datetime | None = None) -> list[str]:
@@ -54,5 +57,27 @@ def expired_folders(lake: Lakehouse, now: datetime | None = None) -> list[str]:
 
     No job deletes them. Hand the list to whatever clears storage in your deployment.
     """
-    versioned = (lake.table(spec) for spec in TABLES.values() if not spec.append_only)
-    return [path for t in versioned for path in t.expired_folders(lake.config.retention, now)]
+    cutoff = (now or datetime.now(UTC)) - lake.config.retention
+    tables = (lake.table(spec) for spec in TABLES.values() if not spec.append_only)
+    return [folder for table in tables for folder in unused_since(table, cutoff)]
+
+
+def unused_since(table: VersionedTable, cutoff: datetime) -> list[str]:
+    """The folders that no version in use after `cutoff` needs, abandoned writes included."""
+    needed: set[str] = set()
+    for version in map(table.describe, range(table.version, 0, -1)):
+        needed.update(version.folders)
+        if datetime.fromisoformat(version.committed_at) <= cutoff:
+            break
+        needed.update(version.removed, version.added)
+
+    partly_needed = {folder.rpartition("/")[0] for folder in needed}
+    candidates: set[str] = set()
+    for area in (DATA, CHANGES):
+        for name, written_at in table.files.modification_times(f"{table.root}/{area}").items():
+            write = f"{area}/{name}"
+            if write in partly_needed:
+                candidates.update(table.subfolders(write))
+            elif written_at <= cutoff:
+                candidates.add(write)
+    return [f"{table.root}/{folder}" for folder in sorted(candidates - needed)]

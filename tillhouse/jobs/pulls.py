@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.feeds import ORDERS, Feed
 from tillhouse.operators import quality
+from tillhouse.operators.fetch import earliest_instant, latest_instant
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.finance import clean_ad_spend, daily_channel_spend
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.spec import latest_instant
 from tillhouse.storage.upsert import upsert
 from tillhouse.streaming.silver import merge_new_rows
 
@@ -25,8 +25,7 @@ def load_pulls(lake: Lakehouse, feed: Feed, pulls: DataFrame) -> int:
     A pull is all rows with one `ingestion_timestamp`. Pulls may come in any order.
     """
     bronze = lake.append_only(feed.bronze)
-    stored = bronze.read().select(_PULL).distinct()
-    appended = bronze.append(lookup(pulls, stored, [_PULL], "left_anti"))
+    appended = bronze.append(pulls if bronze.is_empty else _unseen(pulls, bronze.read()))
     merge_new_rows(lake, feed)
     return appended
 
@@ -35,11 +34,12 @@ def resync_orders(lake: Lakehouse, present: DataFrame) -> int:
     """Overwrite Silver orders with the valid ones among the source's `present` rows; count them.
 
     This repairs edits that no watermark extract can see, so the source wins whatever its
-    `updated_at`. Nothing is deleted, and a source that has an order twice is refused.
+    `updated_at`. Orders that already agree are not written again, nothing is deleted, and a
+    source that has an order twice is refused.
     """
-    now = F.current_timestamp()
-    rows = ORDERS.valid_rows(present, lake.config)
-    return upsert(lake.table(ORDERS.target), rows.withColumns({_PULL: now, "processed_timestamp": now}))
+    stamps = dict.fromkeys([_PULL, "processed_timestamp"], F.current_timestamp())
+    rows = ORDERS.valid_rows(present, lake.config).withColumns(stamps)
+    return upsert(lake.table(ORDERS.target), rows, ignoring=list(stamps))
 
 
 def refresh_marketing_spend(lake: Lakehouse, pulls: DataFrame) -> int:
@@ -49,12 +49,20 @@ def refresh_marketing_spend(lake: Lakehouse, pulls: DataFrame) -> int:
         return 0
     pull = pulls.where(F.col(_PULL) == pulled_at)
     load = f"pull-{pulled_at:%Y%m%dT%H%M%S%f}"
-    checks = quality.checks_for(lake.config.rules["ad_spend"])
+    rejected = quality.rejected(pull, quality.checks_for(lake.config.rules["ad_spend"]))
     silver = lake.table(catalog.SILVER_AD_SPEND)
     run_together(
         lake.spark,
         lambda: lake.append_only(catalog.BRONZE_AD_SPEND).append(pull, load),
-        lambda: lake.append_only(catalog.QUARANTINED_AD_SPEND).append(quality.rejected(pull, checks), load),
+        lambda: lake.append_only(catalog.QUARANTINED_AD_SPEND).append(rejected, load),
         lambda: silver.replace(clean_ad_spend(pull, lake.config)),
     )
     return lake.table(catalog.FACT_MARKETING_SPEND).replace(daily_channel_spend(silver.read()))
+
+
+def _unseen(pulls: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The rows of the pulls that Bronze lacks. Of older pulls, only the pull time is read."""
+    stored = bronze.select(_PULL).distinct()
+    first = earliest_instant(pulls.select(_PULL).distinct().join(stored, _PULL, "left_anti"), _PULL)
+    is_recent = F.col(_PULL) >= F.lit(first)
+    return lookup(pulls.where(is_recent), stored.where(is_recent), [_PULL], "left_anti")

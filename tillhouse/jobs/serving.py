@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.functions.masking import EMAIL_MASK, EMAIL_VISIBLE_CHARACTERS, PHONE_MASK
 from tillhouse.plans.access import Grants, mask_personal_data, restrict_regions
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.spec import TableSpec
@@ -21,6 +22,13 @@ REGIONAL = (
     catalog.REVENUE_CUBE,
     catalog.CUSTOMER_PROFILES,
 )
+_SQL_FUNCTIONS = (
+    "mask_email(email STRING) RETURNS STRING"
+    f" RETURN if(:cleared, email, left(email, {EMAIL_VISIBLE_CHARACTERS}) || '{EMAIL_MASK}')",
+    f"mask_phone(phone STRING) RETURNS STRING RETURN if(:cleared, phone, '{PHONE_MASK}')",
+    "may_see_region(region STRING) RETURNS BOOLEAN"
+    " RETURN :all_regions OR array_contains(:regions, region) IS TRUE",
+)
 
 
 def read_as(lake: Lakehouse, spec: TableSpec, grants: Grants) -> DataFrame:
@@ -40,3 +48,14 @@ def register_views(lake: Lakehouse, grants: Grants) -> list[str]:
     for name, spec in views.items():
         read_as(lake, spec, grants).createOrReplaceTempView(name)
     return list(views)
+
+
+def register_functions(spark: SparkSession, grants: Grants) -> None:
+    """Offer the same rules to SQL as `mask_email`, `mask_phone` and `may_see_region`."""
+    values = {
+        "cleared": grants.personal_data,
+        "all_regions": grants.all_regions,
+        "regions": sorted(grants.regions),
+    }
+    for definition in _SQL_FUNCTIONS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}", args=values)

@@ -48,7 +48,7 @@ def refresh_view(lake: Lakehouse, view: View) -> int:
         # One row per day or month, so the calendar bounds what is fetched.
         periods = dict(touched.groupBy(view.table.day_of(view.period)).count().collect())
         if not periods:
-            stored.annotate(built_from(inputs))
+            stored.commit(notes=built_from(inputs))
             return 0
         days = {*periods, *(d for d in fact.partitions() if period_start(d, view.grain) in periods)}
         members = view.members(fact.read(days), *(table.read() for table in dimensions))

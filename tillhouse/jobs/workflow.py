@@ -6,121 +6,114 @@ run that stopped anywhere is finished by starting it again.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
-
 from tillhouse import catalog
 from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.jobs.dimensions import rebuild_customer_dimension, update_product_dimension
 from tillhouse.jobs.facts import update_order_fact
+from tillhouse.jobs.history import publish_order_changes
 from tillhouse.jobs.maintenance import compact_tables
+from tillhouse.jobs.marts import rebuild_mart
 from tillhouse.jobs.pulls import load_pulls, refresh_marketing_spend
+from tillhouse.jobs.tasks import Task, run_tasks
 from tillhouse.jobs.views import refresh_view
-from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
-from tillhouse.sources.extract import extract_changes
+from tillhouse.plans import views
+from tillhouse.sources.extract import ExtractResult, extract_changes, extract_with_lookback
 from tillhouse.sources.systems import Source
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming.bronze import load_landed_files
+from tillhouse.streaming.checkouts import keep_checkout_matches
+from tillhouse.streaming.gate import merge_until_bad_load
+from tillhouse.streaming.live_views import sweep_events
+from tillhouse.streaming.sessions import update_sessions
 from tillhouse.streaming.silver import merge_new_rows
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Task:
-    run: Callable[[], Any]
-    needs: tuple[str, ...] = ()
-
-
-class WorkflowError(RuntimeError):
-    """Some tasks `failed`; the `blocked` ones depend on them and were not started."""
-
-    def __init__(self, failed: Mapping[str, BaseException], blocked: Iterable[str]) -> None:
-        self.failed = dict(failed)
-        self.blocked = sorted(blocked)
-        causes = "; ".join(f"{name}: {error}" for name, error in failed.items())
-        super().__init__(f"Failed: {causes}. Blocked: {', '.join(self.blocked) or 'nothing'}")
 
+def run_workflow(
+    lake: Lakehouse, source: Source, run_date: date, targets: Sequence[str] = ()
+) -> dict[str, Any]:
+    """Create missing tables and run the `targets`, by default the configured ones.
 
-class _BlockedError(Exception):
-    pass
+    Returns what each task reported, or raises `WorkflowError`.
+    """
+    targets = targets or lake.config.workflow_targets
+    tasks = _loading_tasks(lake, source, run_date) | _serving_tasks(lake)
+    # Compaction rewrites tables that other tasks write, so it waits for the rest of the run.
+    others = [name for name in targets if name != "compact"]
+    tasks["compact"] = Task(
+        partial(compact_tables, lake), ["fact_orders", "fact_clickstream", *others]
+    )
+    lake.create_tables(catalog.TABLES.values())
+    return run_tasks(lake.spark, tasks, targets)
 
 
-def shop_tasks(lake: Lakehouse, source: Source, run_date: date) -> dict[str, Task]:
-    """Every task that a run can be asked for."""
+def _loading_tasks(lake: Lakehouse, source: Source, run_date: date) -> dict[str, Task]:
+    """From the sources through Bronze and Silver to the dimensions and facts."""
     return {
-        "extract_orders": Task(lambda: extract_changes(lake, source, ORDERS.name, run_date)),
-        "bronze_orders": Task(lambda: load_landed_files(lake, ORDERS), ("extract_orders",)),
-        "bronze_clickstream": Task(lambda: load_landed_files(lake, CLICKSTREAM)),
-        "silver_orders": Task(lambda: merge_new_rows(lake, ORDERS), ("bronze_orders",)),
+        "extract_orders": Task(partial(_extract_orders, lake, source, run_date)),
+        "bronze_orders": Task(partial(load_landed_files, lake, ORDERS), ["extract_orders"]),
+        "bronze_clickstream": Task(partial(load_landed_files, lake, CLICKSTREAM)),
+        "silver_orders": Task(partial(_merge_orders, lake), ["bronze_orders"]),
         "silver_customers": Task(lambda: load_pulls(lake, CUSTOMERS, source.read("customer_feed"))),
         "silver_payments": Task(lambda: load_pulls(lake, PAYMENTS, source.read("payment_feed"))),
-        "dim_product": Task(lambda: update_product_dimension(lake, source.read("product_snapshots"))),
+        "silver_events": Task(partial(sweep_events, lake), ["bronze_clickstream"]),
+        "dim_product": Task(
+            lambda: update_product_dimension(lake, source.read("product_snapshots"))
+        ),
         "dim_customer": Task(
             lambda: rebuild_customer_dimension(lake, lake.read(CUSTOMERS.bronze)),
-            ("silver_customers",),
+            ["silver_customers"],
         ),
         "fact_orders": Task(
-            lambda: update_order_fact(lake), ("silver_orders", "silver_customers", "dim_product")
+            partial(update_order_fact, lake), ["silver_orders", "silver_customers", "dim_product"]
         ),
         "fact_clickstream": Task(
-            lambda: merge_new_rows(lake, CLICKSTREAM), ("bronze_clickstream", "dim_product")
+            partial(merge_new_rows, lake, CLICKSTREAM), ["bronze_clickstream", "dim_product"]
         ),
         "fact_marketing_spend": Task(
             lambda: refresh_marketing_spend(lake, source.read("ad_spend_pulls"))
         ),
-        "refresh_category_revenue": Task(
-            lambda: refresh_view(lake, CATEGORY_REVENUE), ("fact_orders",)
+    }
+
+
+def _serving_tasks(lake: Lakehouse) -> dict[str, Task]:
+    """The tables that dashboards, analysts and other systems read."""
+
+    def view(definition: views.View, *needs: str) -> Task:
+        return Task(partial(refresh_view, lake, definition), needs)
+
+    return {
+        "refresh_category_revenue": view(views.CATEGORY_REVENUE, "fact_orders"),
+        "refresh_region_revenue": view(views.REGION_REVENUE, "fact_orders"),
+        "refresh_cart_funnel": view(views.CART_FUNNEL, "fact_clickstream"),
+        "refresh_funnel_sketches": view(views.FUNNEL_SKETCHES, "fact_clickstream"),
+        "refresh_hourly_funnel": view(views.HOURLY_FUNNEL, "silver_events"),
+        "refresh_category_activity": view(views.CATEGORY_ACTIVITY, "silver_events", "dim_product"),
+        "refresh_order_status": view(views.ORDER_STATUS_TOTALS, "silver_orders"),
+        "sessions": Task(partial(update_sessions, lake), ["silver_events"]),
+        "checkout_matches": Task(
+            partial(keep_checkout_matches, lake), ["bronze_orders", "bronze_clickstream"]
+        ),
+        "order_changes": Task(partial(publish_order_changes, lake), ["silver_orders"]),
+        "revenue_cube": Task(partial(rebuild_mart, lake, catalog.REVENUE_CUBE), ["fact_orders"]),
+        "customer_profiles": Task(
+            partial(rebuild_mart, lake, catalog.CUSTOMER_PROFILES),
+            ["silver_customers", "silver_orders", "fact_clickstream"],
         ),
-        "refresh_region_revenue": Task(lambda: refresh_view(lake, REGION_REVENUE), ("fact_orders",)),
-        "refresh_cart_funnel": Task(lambda: refresh_view(lake, CART_FUNNEL), ("fact_clickstream",)),
-        "compact": Task(lambda: compact_tables(lake), ("fact_orders", "fact_clickstream")),
     }
 
 
-def run_workflow(
-    lake: Lakehouse, source: Source, run_date: date, targets: Iterable[str] | None = None
-) -> dict[str, Any]:
-    """Create missing tables and run the `targets`, by default the configured ones.
+def _extract_orders(lake: Lakehouse, source: Source, run_date: date) -> ExtractResult:
+    if lake.config.look_back:
+        return extract_with_lookback(lake, source, ORDERS.name, run_date, lake.read(ORDERS.bronze))
+    return extract_changes(lake, source, ORDERS.name, run_date)
 
-    Returns what each task reported, or raises `WorkflowError`.
-    """
-    lake.create_tables(catalog.TABLES.values())
-    return run_tasks(lake, shop_tasks(lake, source, run_date), targets or lake.config.workflow_targets)
-
-
-def run_tasks(lake: Lakehouse, tasks: Mapping[str, Task], targets: Iterable[str]) -> dict[str, Any]:
-    """Run the `targets` and all they need, each as soon as its needs have succeeded."""
-    targets = list(targets)
-    if unknown := [name for name in targets if name not in tasks]:
-        raise ValueError(f"Unknown tasks: {', '.join(unknown)}. Choose from {', '.join(tasks)}")
-    started: dict[str, Future] = {}
-
-    def run_after(name: str, needs: list[Future]) -> Any:
-        if any(need.exception() for need in needs):
-            raise _BlockedError(name)
-        result = tasks[name].run()
-        log.info("%s: %s", name, result)
-        return result
-
-    def start(name: str) -> Future:
-        if name not in started:
-            needs = [start(need) for need in tasks[name].needs]
-            started[name] = pool.submit(inheritable_thread_target(lake.spark)(run_after), name, needs)
-        return started[name]
-
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        for target in targets:
-            start(target)
-
-    errors = {name: future.exception() for name, future in started.items() if future.exception()}
-    failed = {name: error for name, error in errors.items() if not isinstance(error, _BlockedError)}
-    if failed:
-        raise WorkflowError(failed, errors.keys() - failed.keys()) from next(iter(failed.values()))
-    return {name: future.result() for name, future in started.items()}
+
+def _merge_orders(lake: Lakehouse) -> int:
+    if lake.config.stop_at_bad_orders:
+        return merge_until_bad_load(lake)
+    return merge_new_rows(lake, ORDERS)

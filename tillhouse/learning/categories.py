@@ -7,55 +7,71 @@ model that never saw it, in a single pass and without folds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 # Every word is credited with this many imaginary products, spread like the categories themselves.
 SMOOTHING = 10.0
 
+_WORD = r"[\p{L}\p{M}]+"
 # A word that every name has, and that stands for a category's plain frequency.
 _ANY_WORD = ""
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
-    """Each product's `suggested_category` and the model's `confidence` in it.
+    """Each product's `suggested_category`, and its probability under the model as `confidence`.
 
     A category that shares no word with a name is scored by its frequency alone, so of those only
     the commonest can win. Scoring the two commonest and the ones that share a word is therefore
     exact, whichever product is left out, and avoids pairing every product with every category.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    named = materialize(products.select("product_id", "category", F.coalesce(words, F.array()).alias("words")))
-    examples = named.where(F.col("category").isNotNull()).withColumnRenamed("category", "candidate")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+    named = products.select("product_id", "category", F.coalesce(words, F.array()).alias("words"))
+    seen = Observation()
+    named = materialize(named.observe(seen, F.count("category").alias("examples")))
+
+    scores = _scores(named, _word_counts(named), seen.get["examples"])
+    return named.drop("words").join(_most_probable(scores), "product_id", "left")
+
 
+def _word_counts(named: DataFrame) -> DataFrame:
+    """The `count` of names with each `word` in each `candidate` category of a given `size`."""
+    examples = named.where(F.col("category").isNotNull()).withColumnRenamed("category", "candidate")
     sizes = examples.groupBy("candidate").agg(F.count("*").alias("size"))
     commonest = sizes.orderBy(F.desc("size"), F.desc("candidate")).limit(2)
-    mentions = examples.select("candidate", F.explode("words").alias("word")).groupBy("word", "candidate").count()
-    model = lookup(mentions, sizes, ["candidate"]).unionByName(
+    mentions = examples.select("candidate", F.explode("words").alias("word"))
+    return lookup(mentions.groupBy("word", "candidate").count(), sizes, ["candidate"]).unionByName(
         commonest.withColumn("word", F.lit(_ANY_WORD)), allowMissingColumns=True
     )
 
+
+def _scores(named: DataFrame, counts: DataFrame, examples: int) -> DataFrame:
+    """The `prior` and the log `score` of each product's candidates, leaving the product out."""
     own = F.col("candidate").eqNullSafe(F.col("category")).cast("int")
-    others = examples.count() - F.col("category").isNotNull().cast("int")
+    others = examples - F.col("category").isNotNull().cast("int")
     lift = F.log1p((F.col("count") - own) / (SMOOTHING * F.col("prior")))
-    asked = named.select("product_id", "category", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))
-    scores = (
-        lookup(asked, model, ["word"], "inner", condition=F.col("size") > own)
+    asked = named.withColumn("word", F.explode(F.array_append("words", _ANY_WORD)))
+    return (
+        lookup(asked, counts, ["word"], "inner", condition=F.col("size") > own)
         .withColumn("prior", (F.col("size") - own) / others)
-        .groupBy("product_id", "candidate")
-        .agg((F.log(F.max("prior")) + F.coalesce(F.sum(lift), F.lit(0.0))).alias("score"))
+        .groupBy("product_id", "candidate", "prior")
+        .agg((F.log("prior") + sum_or_zero(lift)).alias("score"))
     )
 
+
+def _most_probable(scores: DataFrame) -> DataFrame:
+    # The categories that were not scored weigh what is left of the priors.
+    unscored = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("score"))
     odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("product_id")))
-    suggestions = (
+    return (
         scores.withColumn("odds", odds)
         .groupBy("product_id")
         .agg(
             F.max(F.struct("odds", "candidate"))["candidate"].alias("suggested_category"),
-            (1 / F.sum("odds")).alias("confidence"),
+            (1 / (F.sum("odds") + unscored)).alias("confidence"),
         )
     )
-    return named.drop("words").join(suggestions, "product_id", "left")

@@ -13,35 +13,38 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import count_up_to, full_ranking, top_per_group
 from tillhouse.storage.scratch import materialize
 
 TASTE_GROUPS = 24
-PASSES = 3
+PASSES = 2
 # Every group is credited with this many imaginary interests, spread like the whole shop's.
 SMOOTHING = 1000.0
 
 _PAIR = ["customer_id", "product_id"]
 
 
-def recommend_products(orders: DataFrame, events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_products(
+    orders: DataFrame, events: DataFrame, cutoff: date, count: int = 10
+) -> DataFrame:
     """For each buyer before `cutoff`, their group's favourite products that they have not bought.
 
     Only products that someone has bought are offered. `score` is the log of the product's share
     in the group's interest.
     """
     interests = materialize(_interests(orders, events, cutoff))
-    start = F.pmod(F.xxhash64("customer_id"), F.lit(TASTE_GROUPS)).cast("int")
-    grouped = interests.withColumn("taste", start)
+
+    def by_taste(customers: DataFrame) -> DataFrame:
+        return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"], "inner")
+
+    customers = _first_tastes(interests)
     for _ in range(PASSES):
-        tastes = materialize(_TasteModel(grouped).reassign(grouped))
-        grouped = lookup(interests, tastes.drop("purchases"), ["customer_id"], "inner")
-    charts = full_ranking(_TasteModel(grouped).scores(), "taste", "score", "product_id", "position")
+        customers = materialize(_likeliest_tastes(by_taste(customers)))
+    charts = _charts(by_taste(customers))
 
     # However many of a chart's top places a buyer already owns, this depth leaves enough others.
-    buyers = tastes.where(F.col("purchases") > 0)
+    buyers = customers.where(F.col("purchases") > 0)
     places = count_up_to(buyers, F.col("purchases") + count, "position")
     offers = lookup(places, charts, ["taste", "position"], "inner").join(
         interests.where("bought"), _PAIR, "left_anti"
@@ -51,51 +54,82 @@ def recommend_products(orders: DataFrame, events: DataFrame, cutoff: date, count
 
 
 def _interests(orders: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer and product that met before `cutoff`, and whether it came to a purchase."""
+    """Each customer and product that met before `cutoff`: how often, and whether it was bought."""
     bought = orders.where(F.col("order_date") < cutoff).select(*_PAIR, F.lit(True).alias("bought"))
     seen = events.where(F.col("event_date") < cutoff).select(*_PAIR, F.lit(False).alias("bought"))
-    return bought.unionByName(seen).dropna().groupBy(*_PAIR).agg(F.bool_or("bought").alias("bought"))
+    return (
+        bought.unionByName(seen)
+        .dropna()
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("meetings"), F.bool_or("bought").alias("bought"))
+    )
 
 
-class _TasteModel:
-    """How many customers of each taste group are interested in each product."""
+def _first_tastes(interests: DataFrame) -> DataFrame:
+    """Start customers who keep returning to the same product in the same group.
 
-    def __init__(self, grouped: DataFrame) -> None:
-        groups = range(TASTE_GROUPS)
-        products = grouped.groupBy("product_id").agg(
-            F.array(*(F.count_if(F.col("taste") == group) for group in groups)).alias("fans"),
-            F.count("*").alias("all_fans"),
-            F.bool_or("bought").alias("sells"),
-        )
-        seen = Observation()
-        totals = (sum_or_zero(F.col("fans")[group]).alias(str(group)) for group in groups)
-        self._products = materialize(products.observe(seen, *totals))
-        self._sizes = list(seen.get.values())
-
-    def reassign(self, grouped: DataFrame) -> DataFrame:
-        """Each customer's likeliest group, judged without their own part in its counts."""
-        fits = [
-            F.sum(self._log_share(group, (F.col("taste") == group).cast("int")))
-            for group in range(TASTE_GROUPS)
-        ]
-        customers = (
-            lookup(grouped, self._products, ["product_id"], "inner")
-            .groupBy("customer_id")
-            .agg(F.array(*fits).alias("fits"), F.count_if("bought").alias("purchases"))
+    Groups drawn at random grow more alike the larger the shop is, and would need ever more passes
+    to come apart. These differ from the start.
+    """
+    favourite = F.max(F.struct("meetings", F.xxhash64(*_PAIR), "product_id"))["product_id"]
+    taste = F.pmod(F.xxhash64(favourite), F.lit(TASTE_GROUPS)).cast("int")
+    return interests.groupBy("customer_id").agg(taste.alias("taste"))
+
+
+def _likeliest_tastes(grouped: DataFrame) -> DataFrame:
+    """Each customer's likeliest group, judged without their own part in its counts."""
+    customers = (
+        lookup(grouped, _appeal(grouped), ["product_id"], "inner")
+        .groupBy("customer_id", "taste")
+        .agg(
+            _per_group("sum(log_shares[{group}])").alias("fits"),
+            F.sum(F.log1p(-1 / F.get("weights", "taste"))).alias("own_part"),
+            F.count_if("bought").alias("purchases"),
         )
+    )
+
+    def without_own_part(fit: Column, group: Column) -> Column:
         # Fewer digits keep the order of floating-point addition from deciding between equals.
-        fits = F.transform("fits", lambda fit: F.round(fit, 6))
-        best = (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
-        return customers.select("customer_id", best.alias("taste"), "purchases")
-
-    def scores(self) -> DataFrame:
-        """A coarse `score` for every group and product that sells."""
-        shares = (F.round(self._log_share(group, F.lit(0)), 2) for group in range(TASTE_GROUPS))
-        return self._products.where("sells").select(
-            "product_id", F.posexplode(F.array(*shares)).alias("taste", "score")
-        )
+        return F.round(fit + F.when(group == F.col("taste"), F.col("own_part")).otherwise(0), 6)
 
-    def _log_share(self, group: int, left_out: Column) -> Column:
-        imagined = F.col("all_fans") * (SMOOTHING / max(sum(self._sizes), 1))
-        fans = F.col("fans")[group] - left_out + imagined
-        return F.log(fans / (self._sizes[group] + SMOOTHING))
+    best = F.array_position("fits", F.array_max("fits")) - 1
+    return customers.withColumn("fits", F.transform("fits", without_own_part)).select(
+        "customer_id", best.cast("int").alias("taste"), "purchases"
+    )
+
+
+def _charts(grouped: DataFrame) -> DataFrame:
+    """For every group, all products that sell, by `position` of their coarse `score`."""
+    scores = (
+        _appeal(grouped)
+        .where("sells")
+        .select("product_id", F.posexplode("log_shares").alias("taste", "score"))
+        .withColumn("score", F.round("score", 2))
+    )
+    return full_ranking(scores, "taste", "score", "product_id", "position")
+
+
+def _appeal(grouped: DataFrame) -> DataFrame:
+    """Each product's smoothed fans (`weights`) and `log_shares` of the interest, group by group."""
+    seen = Observation()
+    products = materialize(
+        grouped.groupBy("product_id")
+        .agg(
+            _per_group("count_if(taste = {group})").alias("fans"),
+            F.count("*").alias("all_fans"),
+            F.bool_or("bought").alias("sells"),
+        )
+        .observe(seen, _per_group("coalesce(sum(fans[{group}]), 0)").alias("sizes"))
+    )
+    sizes = seen.get["sizes"]
+    imagined = F.col("all_fans") * (SMOOTHING / max(sum(sizes), 1))
+    totals = F.lit([size + SMOOTHING for size in sizes])
+    return products.select(
+        "product_id", "sells", F.transform("fans", lambda fans: fans + imagined).alias("weights")
+    ).withColumn("log_shares", F.zip_with("weights", totals, lambda own, all_: F.log(own / all_)))
+
+
+def _per_group(aggregate: str) -> Column:
+    """An array of one SQL aggregate for each taste `{group}`."""
+    terms = (aggregate.format(group=group) for group in range(TASTE_GROUPS))
+    return F.expr(f"array({', '.join(terms)})")

@@ -43,11 +43,11 @@ def learn_segments(orders: DataFrame, cutoff: date, segments: int = 5) -> DataFr
     logs = customers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(logs).transform(logs)
+    trainers = [
+        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        for seed in range(STARTS)
+    ]
     with cached(points.select("features")) as training:
-        trainers = (
-            KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-            for seed in range(STARTS)
-        )
         models = run_together(orders.sparkSession, *(partial(t.fit, training) for t in trainers))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("segment")
     return best.transform(points).select("customer_id", *_MEASURES, "segment")

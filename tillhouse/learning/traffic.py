@@ -64,7 +64,11 @@ def _signals(events: DataFrame) -> DataFrame:
         .groupBy("customer_id", "event_date", hour)
         .count()
         .groupBy("customer_id", "event_date")
-        .agg(F.sum("count").alias("events"), F.count("*").alias("hours"), F.max("count").alias("peak"))
+        .agg(
+            F.sum("count").alias("events"),
+            F.count("*").alias("hours"),
+            F.max("count").alias("peak"),
+        )
     )
     return days.groupBy("customer_id").agg(
         F.sum("events").alias("event_count"),

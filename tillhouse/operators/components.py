@@ -20,14 +20,14 @@ from tillhouse.storage.scratch import materialize
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Label each `node` that has an edge to another with a `component`, one of its members."""
     links = edges.select(F.col(one).alias("node"), F.col(other).alias("neighbour"))
+    links_left = F.count_if(F.col("component") != F.col("neighbour_component")).alias("links_left")
     passes = []
     for seed in count():
-        apart = F.col("component") != F.col("neighbour_component")
         seen = Observation()
         # Each pass is written to shared storage, which cuts the lineage and outlives executors.
-        merged = materialize(_merge_neighbours(links, seed).observe(seen, F.count_if(apart).alias("n")))
+        merged = materialize(_merge_neighbours(links, seed).observe(seen, links_left))
         passes.append(merged.select("node", "component").distinct())
-        if seen.get["n"] == 0:
+        if seen.get["links_left"] == 0:
             break
         links = merged.selectExpr("component AS node", "neighbour_component AS neighbour")
 
@@ -49,7 +49,10 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
         .select(F.inline(F.array(F.struct(node, neighbour), reverse)))
         .distinct()
     )
-    draws = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), end.alias("id")) for end in (node, neighbour))
+    draws = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), end.alias("id"))
+        for end in (node, neighbour)
+    )
     choices = both_ways.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("component"))
     theirs = choices.selectExpr("node AS neighbour", "component AS neighbour_component")
     return lookup(lookup(both_ways, choices, ["node"]), theirs, ["neighbour"]).drop("neighbour")

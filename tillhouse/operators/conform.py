@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types in the text form that Spark's readers take as a schema."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str], optional: Sequence[str] = ()) -> DataFrame:
     """Select `columns` in order with their declared types; a value that does not fit is null.
 
-    A missing column is an error: it means that the source changed, not that a row is dirty.
+    A missing column is an error unless it is `optional`: it means that the source changed, not
+    that a row is dirty.
     """
-    return rows.selectExpr(*(f"try_cast(`{n}` AS {kind}) AS `{n}`" for n, kind in columns.items()))
+    values = {name: f"`{name}`" for name in columns}
+    values |= {name: "NULL" for name in optional if name not in rows.columns}
+    return rows.selectExpr(
+        *(f"try_cast({values[name]} AS {kind}) AS `{name}`" for name, kind in columns.items())
+    )
 
 
 def resolve_aliases(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import differs
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup, point_in_time_join
 
 START, END, CURRENT = "effective_start_date", "effective_end_date", "is_current"
@@ -102,6 +103,20 @@ def apply_snapshot(
     )
 
 
+def repair_history(dimension: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Turn a dimension with defects into a sound one, trusting its start dates over its ends.
+
+    Of the versions that start together, the one that lasts longest stands. Versions that cover
+    no day are dropped unless their key has no other. Each one left lasts until the next that
+    differs in a `tracked` value, and the last is open.
+    """
+    ranked = dimension.withColumn("_is_open", F.col(END).isNull())
+    longest = latest_per_key(ranked, [key, START], ["_is_open", END, CURRENT])
+    is_usable = _covers_a_day() == F.bool_or(_covers_a_day()).over(Window.partitionBy(key))
+    usable = longest.withColumn("_is_usable", is_usable).where("_is_usable")
+    return build_history(usable.drop("_is_open", "_is_usable", END, CURRENT), key, START, tracked)
+
+
 def integrity_findings(dimension: DataFrame, key: str) -> DataFrame:
     """One row per key whose versions would lose or double facts in a point-in-time join.
 
@@ -109,7 +124,7 @@ def integrity_findings(dimension: DataFrame, key: str) -> DataFrame:
     counted, never formed: versions that start together overlap each other and all still open.
     """
     start, end, current = F.col(START), F.col(END), F.col(CURRENT)
-    covers = end.isNull() | (end > start)
+    covers = _covers_a_day()
     at_start = F.col("_edge") == 0
     # A version that covers nothing is counted on a null day, which takes no part in the sweep.
     days = F.array(F.when(covers, start), F.when(covers, end))
@@ -130,14 +145,19 @@ def integrity_findings(dimension: DataFrame, key: str) -> DataFrame:
     by_day = Window.partitionBy(key).orderBy("_day")
     opened = F.col("_opened")
     active = F.sum(opened - F.col("_closed")).over(by_day)
+    among_opened = F.shiftright(opened * (opened - 1), 1)
     swept = per_day.withColumns(
         {
-            "overlapping_pairs": opened * (active - opened) + F.shiftright(opened * (opened - 1), 1),
+            "overlapping_pairs": opened * (active - opened) + among_opened,
             "gap_days": F.when(active == 0, F.datediff(F.lead("_day").over(by_day), "_day")),
         }
     )
 
     defects = ["flag_mismatches", "empty_versions", "overlapping_pairs", "gap_days"]
-    totals = (sum_or_zero(name).alias(name) for name in ["version_count", "current_count", *defects])
-    findings = swept.groupBy(key).agg(*totals)
+    figures = ["version_count", "current_count", *defects]
+    findings = swept.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in figures))
     return findings.where((F.col("current_count") != 1) | (F.greatest(*defects) > 0))
+
+
+def _covers_a_day() -> Column:
+    return F.col(END).isNull() | (F.col(END) > F.col(START))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import HOUR, shifted, time_slot
@@ -18,25 +18,44 @@ from tillhouse.operators.joins import lookup
 SESSION_START, SESSION_END = "session_start", "session_end"
 
 
-def with_previous(
-    rows: DataFrame, key: str, time: str, columns: Sequence[str], slot: timedelta = HOUR
+def state_changes(
+    rows: DataFrame, key: str, time: str, state: str, slot: timedelta = HOUR
 ) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the key's preceding row; null for its first.
+    """The rows at which a key enters a new `state`, each with the `previous` such row's values.
 
-    `time` must be non-null and unique within a key. Rows find their predecessor within their
-    slot; only the first and last row of each slot are brought together to link the slots.
+    `previous` is a struct of `state` and `time`, null for a key's first state. `time` must be
+    non-null and unique within a key.
+
+    Changes are found within each slot. That leaves open whether a slot's first row only continues
+    the slot before, and with it when the state before its second began. So these two and the
+    slot's last change are the only rows that meet the key's other slots.
     """
-    values = F.struct(*columns)
+    values = F.struct(state, time)
     in_slot = Window.partitionBy(key, "_slot").orderBy(time)
-    is_edge = F.col("previous").isNull() | F.lead(time).over(in_slot).isNull()
     across_slots = Window.partitionBy(key, "_inner_slot").orderBy(time)
-    from_earlier_slot = F.lag(values).over(across_slots)
-    return (
+    position = F.col("_position")
+    is_inner = (position > 2) & F.lead(time).over(in_slot).isNotNull()
+
+    def repeats_state(window: WindowSpec) -> Column:
+        return F.struct(state).eqNullSafe(F.lag(F.struct(state)).over(window))
+
+    within_slots = (
         rows.withColumn("_slot", time_slot(time, slot))
-        .withColumn("previous", F.lag(values).over(in_slot))
-        .withColumn("_inner_slot", F.when(~is_edge, F.col("_slot")))
-        .withColumn("previous", F.coalesce("previous", from_earlier_slot))
-        .drop("_slot", "_inner_slot")
+        .withColumn("_repeats", repeats_state(in_slot))
+        .where(~F.col("_repeats"))
+        .withColumn("_position", F.row_number().over(in_slot))
+        .withColumns(
+            {
+                "previous": F.when(position > 2, F.lag(values).over(in_slot)),
+                "_inner_slot": F.when(is_inner, F.col("_slot")),
+            }
+        )
+    )
+    return (
+        within_slots.withColumn("_repeats", (position == 1) & repeats_state(across_slots))
+        .where(~F.col("_repeats"))
+        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across_slots)))
+        .select(*rows.columns, "previous")
     )
 
 

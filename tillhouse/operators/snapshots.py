@@ -46,7 +46,9 @@ def snapshot_changes(
     old, new = F.col("old"), F.col("new")
     arrival = F.when(old.isNull(), "insert").when(differs(old, new, tracked), "update")
     departure = F.when(F.col("gone_on").isNotNull(), "delete")
-    changes = F.array(change(day, arrival, old, new), change("gone_on", departure, new, F.lit(None)))
+    changes = F.array(
+        change(day, arrival, old, new), change("gone_on", departure, new, F.lit(None))
+    )
     return linked.select(key, F.inline(changes)).where(F.col("change_type").isNotNull())
 
 

@@ -46,7 +46,8 @@ def mask_personal_data(rows: DataFrame, grants: Grants) -> DataFrame:
     """Mask the `email` and `phone` columns, unless the principal is cleared for them."""
     if grants.personal_data:
         return rows
-    return rows.withColumns({name: mask(name) for name, mask in _MASKS.items() if name in rows.columns})
+    masked = {name: mask(name) for name, mask in _MASKS.items() if name in rows.columns}
+    return rows.withColumns(masked)
 
 
 def restrict_regions(rows: DataFrame, grants: Grants) -> DataFrame:
@@ -56,7 +57,9 @@ def restrict_regions(rows: DataFrame, grants: Grants) -> DataFrame:
     return rows.where(F.col("region").isin(*sorted(grants.regions)))
 
 
-def revenue_per_principal(region_revenue: DataFrame, access: DataFrame, config: Config) -> DataFrame:
+def revenue_per_principal(
+    region_revenue: DataFrame, access: DataFrame, config: Config
+) -> DataFrame:
     """Monthly revenue as the region filter shows it to every principal.
 
     The fact gives each customer one region, so even distinct customers add up across regions.
@@ -78,4 +81,5 @@ def revenue_per_principal(region_revenue: DataFrame, access: DataFrame, config:
         .groupBy("scope", "month")
         .agg(*totals)
     )
-    return lookup(readers, by_scope, ["scope"], "inner").groupBy("principal_name", "month").agg(*totals)
+    visible = lookup(readers, by_scope, ["scope"], "inner")
+    return visible.groupBy("principal_name", "month").agg(*totals)

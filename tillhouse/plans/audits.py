@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_FIELDS
@@ -12,29 +12,68 @@ from tillhouse.config import Config
 from tillhouse.feeds import ORDERS
 from tillhouse.functions.comparison import any_of
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.time import utc_day
+from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.merge import table_changes
 from tillhouse.operators.quality import checks_for
 from tillhouse.plans.orders import LOAD, clean_each_load
 
+# A day's volume is unusual if it is off by this factor from that of this many earlier weeks.
+UNUSUAL_FACTOR = 2
+COMPARED_WEEKS = 4
+
 
 def file_audit(bronze: DataFrame, key: str, record_time: str) -> DataFrame:
     """What each landing file delivered. A `load_count` above 1 means it was loaded again."""
-    # Both distinct counts then read this smaller set instead of a copy of every row each.
-    per_key = bronze.groupBy("source_file_path", LOAD, key).agg(
+    file = "source_file_path"
+    per_load = bronze.groupBy(file, LOAD).agg(
         F.count("*").alias("rows"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
         F.min(record_time).alias("oldest"),
         F.max(record_time).alias("newest"),
     )
-    return per_key.groupBy("source_file_path").agg(
-        F.sum("rows").alias("row_count"),
-        F.count_distinct(LOAD).alias("load_count"),
-        F.min(LOAD).alias("first_loaded"),
-        F.max(LOAD).alias("last_loaded"),
-        F.count_distinct(key).alias("distinct_keys"),
-        sum_or_zero(F.when(F.col(key).isNull(), F.col("rows"))).alias("null_key_rows"),
-        F.min("oldest").alias("oldest_record"),
-        F.max("newest").alias("newest_record"),
+    # This is the only shuffle that grows with the rows, so it carries nothing but file and key.
+    keys = bronze.groupBy(file).agg(F.count_distinct(key).alias("keys"))
+    return (
+        per_load.unionByName(keys, allowMissingColumns=True)
+        .groupBy(file)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count(LOAD).alias("load_count"),
+            F.min(LOAD).alias("first_loaded"),
+            F.max(LOAD).alias("last_loaded"),
+            F.sum("keys").alias("distinct_keys"),
+            F.sum("null_keys").alias("null_key_rows"),
+            F.min("oldest").alias("oldest_record"),
+            F.max("newest").alias("newest_record"),
+        )
+    )
+
+
+def load_health(bronze: DataFrame) -> DataFrame:
+    """Every day from a table's first load to its last, with a `finding` if it looks wrong.
+
+    A day has had `no_load`, or a `low_volume` or `high_volume` against `usual_rows`: the median
+    of the same weekday in the weeks before. Row checks cannot see rows that never came.
+    """
+    daily = (
+        bronze.groupBy(LOAD)
+        .count()
+        .groupBy(utc_day(LOAD).alias("load_date"))
+        .agg(F.count("*").alias("load_count"), F.sum("count").alias("row_count"))
+    )
+    span = daily.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days"))
+    days = span.select(F.explode("days").alias("load_date")).join(daily, "load_date", "left")
+
+    weekdays = Window.partitionBy(F.weekday("load_date")).orderBy("load_date")
+    median = F.percentile("row_count", 0.5).over(weekdays.rowsBetween(-COMPARED_WEEKS, -1))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    finding = (
+        F.when(F.col("load_count") == 0, "no_load")
+        .when(rows * UNUSUAL_FACTOR < usual, "low_volume")
+        .when(rows > usual * UNUSUAL_FACTOR, "high_volume")
     )
+    return days.fillna(0).withColumn("usual_rows", median).withColumn("finding", finding)
 
 
 def gate_preview(bronze: DataFrame, config: Config) -> DataFrame:
@@ -72,6 +111,28 @@ def row_accounting(bronze: DataFrame, config: Config) -> DataFrame:
     )
 
 
+def held_back_orders(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
+    """The orders that Silver lacks, or has in an outdated version, because a row was rejected.
+
+    Most of a quarantine needs no attention, as a valid version has since taken the bad one's
+    place. This is the rest, each order with its latest rejected row's reasons and origin.
+    """
+    rejected = quarantine.where(F.col(ORDERS.key).isNotNull()).select(
+        ORDERS.key, "failed_rules", "updated_at", "source_file_path", LOAD
+    )
+    latest = latest_per_key(rejected, [ORDERS.key], ["updated_at", LOAD])
+    standing = silver.select(ORDERS.key, F.struct("updated_at").alias("standing"))
+    finding = F.when(F.col("standing").isNull(), "missing_in_silver").when(
+        F.struct("updated_at") > F.col("standing"), "outdated_in_silver"
+    )
+    return (
+        latest.join(standing, ORDERS.key, "left")
+        .withColumns({"silver_updated_at": F.col("standing.updated_at"), "finding": finding})
+        .where(F.col("finding").isNotNull())
+        .drop("standing")
+    )
+
+
 def reconcile_with_source(source_orders: DataFrame, silver: DataFrame) -> DataFrame:
     """The orders on which Silver and the order system disagree, and the likely cause.
 
@@ -118,7 +179,8 @@ def orphans(
         pointers(payments, "payment", ["order_id"]),
     ]
     existing = [ids(customers, "customer_id"), ids(products, "product_id"), ids(orders, "order_id")]
-    counted = reduce(DataFrame.unionByName, pointing).dropna().groupBy("origin", "column", "id").count()
+    all_pointers = reduce(DataFrame.unionByName, pointing).dropna()
+    counted = all_pointers.groupBy("origin", "column", "id").count()
     missing = counted.join(reduce(DataFrame.unionByName, existing), ["column", "id"], "left_anti")
     return missing.select(
         F.concat_ws("_", "origin", F.substring_index("column", "_", 1)).alias("relation"),

@@ -97,7 +97,7 @@ def identity_groups(feed: DataFrame) -> DataFrame:
 
 
 def _contacts(versions: DataFrame) -> DataFrame:
-    """Each account's usable contacts in one spelling. The `@` keeps addresses apart from numbers."""
+    """Each account's usable contacts in one spelling. The `@` tells addresses from numbers."""
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     digits = F.regexp_replace("phone", "[^0-9]", "")
     usable = F.array(

@@ -44,7 +44,9 @@ def listed_product_history(snapshots: DataFrame, config: Config) -> DataFrame:
 
 def customer_history(feed: DataFrame, config: Config) -> DataFrame:
     """All versions of all customers, from the last state of each day, without contact details."""
-    dated = feed.dropna(subset=[CUSTOMERS.key, "updated_at"]).withColumn("day", utc_day("updated_at"))
+    dated = feed.dropna(subset=[CUSTOMERS.key, "updated_at"]).select(
+        CUSTOMERS.key, *CUSTOMERS.precedence, utc_day("updated_at").alias("day")
+    )
     states = latest_per_key(dated, [CUSTOMERS.key, "day"], CUSTOMERS.precedence).select(
         CUSTOMERS.key, "name", "region", "customer_segment", "day"
     )

@@ -7,22 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
 from tillhouse.functions.time import SECOND, floor_divide, micros, month_start, utc_day
+from tillhouse.operators.conform import literal_rows
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 # Counters of the frequent-items summary. Counts are off by less than 0.05% of the rows.
 TRACKED_KEYS = 10_000
-
-
-def funnel_sketches(events: DataFrame) -> DataFrame:
-    """Per day and type, the number of events and a mergeable sketch of their `users`."""
-    return (
-        events.where(F.col("event_date").isNotNull())
-        .groupBy("event_date", "event_type")
-        .agg(F.count("*").alias("event_count"), distinct_sketch("customer_id").alias("users"))
-    )
+# Summaries of a whole table are merged in two levels, with at most this many in between. In one
+# level, a single task would have to merge those of every input partition.
+MERGE_GROUPS = 1024
 
 
 def funnel_by_period(sketches: DataFrame) -> DataFrame:
@@ -32,7 +28,10 @@ def funnel_by_period(sketches: DataFrame) -> DataFrame:
         sketches.withColumns(starts)
         .unpivot(["event_type", "event_count", "users"], list(starts), "grain", "period_start")
         .groupBy("grain", "period_start", "event_type")
-        .agg(F.sum("event_count").alias("event_count"), merged_estimate("users").alias("approx_users"))
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            merged_estimate("users").alias("approx_users"),
+        )
     )
 
 
@@ -48,7 +47,8 @@ def active_customers(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     )
     age = F.col("age")
     estimates = (
-        merged_estimate(F.when(age < span, F.col("users"))).alias(f"active_{span}d") for span in spans
+        merged_estimate(F.when(age < span, F.col("users"))).alias(f"active_{span}d")
+        for span in spans
     )
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
@@ -88,18 +88,19 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0075) ->
     share, every value with 1% of the rows is reported and none with less than 0.5%.
     """
     most = int(2 / share)
-    summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("total_rows"),
-            F.expr(f"approx_top_k(`{name}`, {most}, {max(most, TRACKED_KEYS)})"
-                   f" FILTER (WHERE `{name}` IS NOT NULL)").alias("frequent"),
-        )
-        for name in columns
-    )
+    tracked = max(most, TRACKED_KEYS)
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {most})"
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        rows.withColumn("merge_group", _merge_group())
+        .unpivot("merge_group", list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "merge_group")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary"),
+        )
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(frequent).alias("frequent"))
         .select("column_name", F.inline("frequent").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= share * F.col("total_rows"))
     )
@@ -107,17 +108,37 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0075) ->
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Exact null and blank counts and an estimate of the distinct values of every column."""
-    profiles = (
-        F.struct(
+
+    def summary(name: str, kind: str) -> Column:
+        is_blank = F.trim(name) == "" if kind == "string" else F.lit(False)
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)).alias("blank_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            F.count_if(F.col(name).isNull()).alias("nulls"),
+            F.count_if(is_blank).alias("blanks"),
+            distinct_sketch(name).alias("sketch"),
+        )
+
+    summaries = rows.groupBy(_merge_group()).agg(
+        F.count("*").alias("rows"),
+        F.array(*(summary(name, kind) for name, kind in rows.dtypes)).alias("summaries"),
+    )
+    # Listing the columns as well gives an empty table its rows of zeros.
+    names = literal_rows(rows.sparkSession, [[n] for n in rows.columns], {"column_name": "string"})
+    return (
+        summaries.select("rows", F.inline("summaries"))
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            sum_or_zero("rows").alias("row_count"),
+            sum_or_zero("nulls").alias("null_count"),
+            sum_or_zero("blanks").alias("blank_count"),
+            merged_estimate("sketch").alias("approx_distinct"),
         )
-        for name, kind in rows.dtypes
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
 
 
 def _quantiles(column: str, levels: Mapping[str, float]) -> list[Column]:

@@ -17,7 +17,7 @@ from tillhouse.operators.conform import resolve_aliases
 from tillhouse.operators.dedup import latest_per_key, winners_over_time
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import pair_by_key
-from tillhouse.operators.sequences import with_previous
+from tillhouse.operators.sequences import state_changes
 
 LOAD = "ingestion_timestamp"
 ORDER_VALUES = [name for name in ORDER_FIELDS if name != ORDERS.key]
@@ -101,12 +101,10 @@ def status_transitions(bronze: DataFrame, config: Config) -> DataFrame:
     valid = ORDERS.valid_rows(bronze.select(*ORDER_FIELDS, LOAD), config).dropna(subset=state)
     versions = latest_per_key(valid, [ORDERS.key, "updated_at"], ORDERS.precedence)
 
-    stays = (
-        with_previous(versions.select(ORDERS.key, *state), ORDERS.key, "updated_at", state)
-        .where(~F.col("order_status").eqNullSafe(F.col("previous.order_status")))
-        .drop("previous")
+    changes = state_changes(
+        versions.select(ORDERS.key, *state), ORDERS.key, "updated_at", "order_status"
     )
-    moves = with_previous(stays, ORDERS.key, "updated_at", state).where("previous IS NOT NULL")
+    moves = changes.where(F.col("previous").isNotNull())
     hours = (F.unix_micros("updated_at") - F.unix_micros("previous.updated_at")) / micros(HOUR)
     return moves.groupBy(
         F.col("previous.order_status").alias("from_status"),

@@ -65,16 +65,31 @@ def dashboard_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4, 2 and 1 for the columns that are summed over, which tells totals from
     groups whose value is null.
+
+    The fact gives each customer one region, so distinct customers add up across regions. Only
+    the four subsets with region are therefore counted from the orders.
     """
-    dimensions = ["category", "region", "month"]
     orders = with_category(fact, products, "order_date", "left").withColumn("month", _month())
-    cube = orders.cube(*dimensions).agg(
+    subsets = [["region", *rest] for rest in ([], ["category"], ["month"], ["category", "month"])]
+    regional = orders.groupingSets(subsets, "category", "region", "month").agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("amount").alias("total_revenue"),
         F.count("*").alias("order_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    return cube.select("rolled_up", *dimensions, "total_revenue", "order_count", "unique_customers")
+
+    all_regions = F.col("all_regions")
+    measures = ("total_revenue", "order_count", "unique_customers")
+    return (
+        regional.withColumn("all_regions", F.explode(F.lit([False, True])))
+        .groupBy(
+            (F.col("rolled_up") + F.when(all_regions, 2).otherwise(0)).alias("rolled_up"),
+            "category",
+            F.when(~all_regions, F.col("region")).alias("region"),
+            "month",
+        )
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
 
 
 def top_products(orders: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -89,7 +104,9 @@ def top_products(orders: DataFrame, products: DataFrame, count: int = 10) -> Dat
     )
     best_first = [F.desc("revenue_cents"), F.asc("product_id")]
     best = top_per_group(sales, ["category", "month"], best_first, count, "revenue_rank")
-    return best.select("category", "month", "revenue_rank", "product_id", "revenue_cents", "order_count")
+    return best.select(
+        "category", "month", "revenue_rank", "product_id", "revenue_cents", "order_count"
+    )
 
 
 def daily_trend(fact: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.money import cents
+from tillhouse.functions.sketches import LOG2_REGISTERS, sketch_input
 from tillhouse.functions.time import month_start, utc_hour
 from tillhouse.plans.dimensions import with_category
 from tillhouse.storage.spec import Grain, TableSpec
@@ -42,6 +43,7 @@ class View:
         return [self.fact, catalog.DIM_PRODUCT] if self.uses_products else [self.fact]
 
     def aggregate(self, members: DataFrame) -> DataFrame:
+        """The measures of the groups that `members` belong to."""
         measures = (F.expr(sql).alias(name) for name, sql in self.measures.items())
         return members.groupBy(*self.table.keys).agg(*measures)
 
@@ -52,7 +54,8 @@ class View:
 
 def _orders_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     matched = with_category(orders, products, "order_date")
-    return matched.select("category", month_start("order_date").alias("month"), "order_id", "amount")
+    month = month_start("order_date").alias("month")
+    return matched.select("category", month, "order_id", "amount")
 
 
 def _orders_by_region(orders: DataFrame) -> DataFrame:
@@ -68,6 +71,11 @@ def _events_by_day(events: DataFrame) -> DataFrame:
     return events.select("event_date", "event_type", "event_id", "customer_id")
 
 
+def _events_to_sketch(events: DataFrame) -> DataFrame:
+    dated = _events_by_day(events).where(F.col("event_date").isNotNull())
+    return dated.withColumn("customer_id", sketch_input("customer_id"))
+
+
 def _events_by_hour(events: DataFrame) -> DataFrame:
     hour = utc_hour("event_timestamp").alias("hour_start")
     return events.select(hour, "event_type", "event_id", "customer_id")
@@ -82,9 +90,10 @@ def _events_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
 # counts distinct orders without a shuffle on order_id.
 _REVENUE = {"total_revenue": "sum(amount)", "order_count": "count(*)"}
 
+# Silver orders are the order fact without region, so customers who move cause no work here.
 CATEGORY_REVENUE = View(
     table=catalog.MV_REVENUE_BY_CATEGORY,
-    fact=catalog.FACT_ORDERS,
+    fact=catalog.SILVER_ORDERS,
     members=_orders_by_category,
     measures=_REVENUE,
     period="month",
@@ -106,6 +115,13 @@ CART_FUNNEL = View(
     measures={"unique_users": "count(DISTINCT customer_id)", "event_count": "count(*)"},
     period="event_date",
 )
+FUNNEL_SKETCHES = View(
+    table=catalog.MV_FUNNEL_SKETCHES,
+    fact=catalog.FACT_CLICKSTREAM,
+    members=_events_to_sketch,
+    measures={"event_count": "count(*)", "users": f"hll_sketch_agg(customer_id, {LOG2_REGISTERS})"},
+    period="event_date",
+)
 HOURLY_FUNNEL = View(
     table=catalog.MV_HOURLY_FUNNEL,
     fact=catalog.SILVER_EVENTS,

@@ -21,7 +21,8 @@ def customers_masked_view(
     shop = Shop(spark, data_dir)
     customers = shop.customers().select("customer_id", "name", "email", "phone", "region")
     readers = access.read_grants(shop.raw("principal_access"), principals, shop.config)
-    return stack("principal_name", {r.principal: access.mask_personal_data(customers, r) for r in readers})
+    seen = {reader.principal: access.mask_personal_data(customers, reader) for reader in readers}
+    return stack("principal_name", seen)
 
 
 def fact_orders_row_filter(
@@ -33,7 +34,8 @@ def fact_orders_row_filter(
     shop = Shop(spark, data_dir)
     fact = materialize(shop.order_fact())
     readers = access.read_grants(shop.raw("principal_access"), principals, shop.config)
-    return stack("principal_name", {r.principal: access.restrict_regions(fact, r) for r in readers})
+    seen = {reader.principal: access.restrict_regions(fact, reader) for reader in readers}
+    return stack("principal_name", seen)
 
 
 def secured_revenue_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:

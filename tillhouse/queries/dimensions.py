@@ -24,7 +24,7 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the newest snapshot to the inherited dimension: close what changed, open what is new."""
+    """Apply the newest snapshot to the inherited dimension: close old versions, open new ones."""
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     jobs.apply_newest_snapshot(lake, shop.raw("product_snapshots"), shop.raw("stored_dim_product"))
@@ -58,6 +58,14 @@ def dim_product_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity_findings(Shop(spark, data_dir).raw("stored_dim_product"), PRODUCT)
 
 
+def dim_product_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inherited dimension without its overlaps, gaps, repeats and wrong flags."""
+    shop = Shop(spark, data_dir)
+    lake = shop.empty_lakehouse()
+    jobs.repair_product_dimension(lake, shop.raw("stored_dim_product"))
+    return lake.read(DIM_PRODUCT)
+
+
 def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the inserts, updates and deletes between consecutive product snapshots."""
     shop = Shop(spark, data_dir)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import FUNNEL_SKETCHES
+from tillhouse.jobs.views import read_view, replace_view
 from tillhouse.plans import estimates
+from tillhouse.plans.views import FUNNEL_SKETCHES
 from tillhouse.queries.shop import Shop, stack
 
 
 def approx_cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and event type; estimate users by day, week and month from those."""
     shop = Shop(spark, data_dir)
-    sketches = shop.empty_lakehouse().table(FUNNEL_SKETCHES)
-    sketches.replace(estimates.funnel_sketches(shop.events()))
-    return estimates.funnel_by_period(sketches.read())
+    lake = shop.empty_lakehouse()
+    replace_view(lake, FUNNEL_SKETCHES, shop.events())
+    return estimates.funnel_by_period(read_view(lake, FUNNEL_SKETCHES))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT_CLICKSTREAM, FACT_MARKETING_SPEND, FACT_ORDERS, LOAD
@@ -16,6 +16,7 @@ from tillhouse.jobs.pulls import refresh_marketing_spend
 from tillhouse.plans.orders import label_fact_changes
 from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, loads, stack
 from tillhouse.session import run_together
+from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.silver import merge_new_rows
 
@@ -51,7 +52,10 @@ def fact_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_clickstream_range_read(
-    spark: SparkSession, data_dir: str, first: date = date(2026, 3, 23), last: date = date(2026, 3, 29)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 3, 23),
+    last: date = date(2026, 3, 29),
 ) -> DataFrame:
     """Store the whole clickstream fact, then read a range of days without touching the others."""
     lake = Shop(spark, data_dir).lakehouse()
@@ -68,7 +72,7 @@ def fact_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact both facts from small files into few that are clustered by customer; list all rows."""
+    """Compact both facts from small files into few, clustered by customer; list all rows."""
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     run_together(
@@ -78,12 +82,21 @@ def weekly_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compact_tables(lake)
 
-    shared = ["customer_id", "product_id"]
-    no_amount = F.lit(None).cast("double")
-    orders = lake.read(FACT_ORDERS).select("order_id", "order_date", *shared, "order_status", "amount")
-    events = lake.read(FACT_CLICKSTREAM).select("event_id", "event_date", *shared, "event_type", no_amount)
-    names = ["row_id", "partition_date", *shared, "kind", "amount"]
-    return stack("table_name", {"fact_orders": orders.toDF(*names), "fact_clickstream": events.toDF(*names)})
+    def listing(spec: TableSpec, kind: str, amount: Column) -> DataFrame:
+        return lake.read(spec).select(
+            F.col(*spec.keys).alias("row_id"),
+            F.col(spec.partition_by).alias("partition_date"),
+            "customer_id",
+            "product_id",
+            F.col(kind).alias("kind"),
+            amount.cast("double").alias("amount"),
+        )
+
+    listings = {
+        "fact_orders": listing(FACT_ORDERS, "order_status", F.col("amount")),
+        "fact_clickstream": listing(FACT_CLICKSTREAM, "event_type", F.lit(None)),
+    }
+    return stack("table_name", listings)
 
 
 def _store_in_small_files(table: VersionedTable, rows: DataFrame) -> None:

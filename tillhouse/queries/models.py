@@ -11,8 +11,9 @@ from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.repeat_purchase import predict_repeat_purchase
 from tillhouse.learning.segments import learn_segments
-from tillhouse.learning.traffic import score_accounts
+from tillhouse.learning.traffic import score_accounts, without_automated
 from tillhouse.operators.scd2 import current_versions
+from tillhouse.plans.views import CART_FUNNEL
 from tillhouse.queries.shop import Shop
 
 # Unless told otherwise, models learn from what happened before this day and predict from it on.
@@ -50,3 +51,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account on how much it browses like a machine or a shared terminal."""
     return score_accounts(Shop(spark, data_dir).events())
+
+
+def cart_funnel_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distinct users and events by type, without the accounts that browse like machines."""
+    events = Shop(spark, data_dir).events()
+    return CART_FUNNEL.compute(without_automated(events, score_accounts(events)))

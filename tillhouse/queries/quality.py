@@ -24,7 +24,8 @@ def dq_split(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     screen_orders(lake, shop.raw("bronze_orders"))
-    rows = lake.read(REJECTED_ORDERS).unionByName(lake.read(ACCEPTED_ORDERS), allowMissingColumns=True)
+    good, bad = lake.read(ACCEPTED_ORDERS), lake.read(REJECTED_ORDERS)
+    rows = good.unionByName(bad, allowMissingColumns=True)
     accepted = F.col("failed_rules").isNull().alias("accepted")
     return rows.select(*ACCEPTED_ORDERS.columns, accepted, "failed_rules")
 
@@ -45,12 +46,26 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {t: audits.file_audit(shop.raw(t), *tables[t]) for t in tables})
 
 
+def bronze_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what reached Bronze on each day, and flag missing loads and unusual volumes."""
+    shop = Shop(spark, data_dir)
+    tables = ("bronze_orders", "bronze_clickstream", "customer_feed", "payment_feed")
+    return stack("table_name", {table: audits.load_health(shop.raw(table)) for table in tables})
+
+
 def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each load's order rows as rejected, superseded or present in Silver."""
     shop = Shop(spark, data_dir)
     return audits.row_accounting(shop.raw("bronze_orders"), shop.config)
 
 
+def orders_held_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that are missing or outdated in Silver because a version was rejected."""
+    shop = Shop(spark, data_dir)
+    quarantine = ORDERS.rejected_rows(shop.raw("bronze_orders"), shop.config)
+    return audits.held_back_orders(quarantine, shop.orders())
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the deletes, silent edits and undelivered changes between the source and Silver."""
     shop = Shop(spark, data_dir)

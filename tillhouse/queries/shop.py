@@ -39,27 +39,35 @@ class Shop:
         self.config = load_config()
 
     def raw(self, table: str) -> DataFrame:
+        """A raw table as it is stored."""
         return self.source.read(table)
 
     def orders(self) -> DataFrame:
+        """The rows of Silver orders."""
         return self._latest(ORDERS)
 
     def events(self) -> DataFrame:
+        """The rows of the clickstream fact."""
         return self._latest(CLICKSTREAM)
 
     def customers(self) -> DataFrame:
+        """The rows of Silver customers."""
         return self._latest(CUSTOMERS)
 
     def payments(self) -> DataFrame:
+        """The rows of Silver payments."""
         return self._latest(PAYMENTS)
 
     def order_fact(self) -> DataFrame:
+        """The rows of the order fact."""
         return order_fact(self.orders(), self.customers())
 
     def product_versions(self) -> DataFrame:
+        """The rows of the product dimension."""
         return product_history(self.raw("product_snapshots"), self.config)
 
     def customer_versions(self) -> DataFrame:
+        """The rows of the customer dimension."""
         return customer_history(self.raw("customer_feed"), self.config)
 
     def empty_lakehouse(self) -> Lakehouse:
@@ -73,7 +81,10 @@ class Shop:
 
     def merge_loads(self, lake: Lakehouse, which: Column, *feeds: Feed) -> None:
         """Merge the raw rows of some loads into the feeds' stored tables."""
-        jobs = (partial(merge_batch, lake, f, self.raw(_RAW_VERSIONS[f]).where(which)) for f in feeds)
+        jobs = (
+            partial(merge_batch, lake, feed, self.raw(_RAW_VERSIONS[feed]).where(which))
+            for feed in feeds
+        )
         run_together(self.spark, *jobs)
 
     def _latest(self, feed: Feed) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_CHANGES, REPLAYED_ORDERS, SILVER_ORDERS
 from tillhouse.feeds import CUSTOMERS, ORDERS, PAYMENTS
-from tillhouse.functions.comparison import differs
+from tillhouse.functions.comparison import differing_fields, differs
 from tillhouse.jobs.history import publish_order_changes, replay_orders
 from tillhouse.jobs.pulls import load_pulls, resync_orders
 from tillhouse.operators.merge import merge_actions
 from tillhouse.plans.orders import ORDER_VALUES, clean_and_dedup
-from tillhouse.queries.shop import Shop
+from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, loads
+from tillhouse.storage.lineage import change_since
 from tillhouse.streaming.gate import LoadRejectedError, merge_until_bad_load
 from tillhouse.streaming.silver import merge_batch, merge_new_rows
 
@@ -55,7 +56,7 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_clean_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all of Bronze as one batch: each order's latest row, valid or not, with a typed date."""
+    """Clean Bronze as one batch: each order's latest row, valid or not, with a typed date."""
     return clean_and_dedup(Shop(spark, data_dir).raw("bronze_orders")).select(*ORDERS.fields)
 
 
@@ -78,6 +79,30 @@ def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(ORDER_CHANGES)
 
 
+def customers_change_feed(
+    spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
+) -> DataFrame:
+    """Read from stored Silver which customers the new pulls changed, and in which columns.
+
+    Contact details are named when they change, but never shown.
+    """
+    shop = Shop(spark, data_dir)
+    lake = shop.empty_lakehouse()
+    shop.merge_loads(lake, loads(new_from, new=False), CUSTOMERS)
+    last_read = lake.table(CUSTOMERS.target).version
+    shop.merge_loads(lake, loads(new_from, new=True), CUSTOMERS)
+
+    values = [name for name in CUSTOMERS.fields if name != CUSTOMERS.key]
+    changes = change_since(lake.table(CUSTOMERS.target), last_read).by_key(values)
+    changed = differing_fields(F.col("old"), F.col("new"), values).alias("changed_columns")
+    shown = (
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("region", "customer_segment")
+        for side in ("old", "new")
+    )
+    return changes.select(CUSTOMERS.key, "change_type", changed, *shown)
+
+
 def silver_orders_replay_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 4, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -13,7 +13,8 @@ gaps AS (
 pairs AS (
     SELECT a.product_id FROM covering AS a
     JOIN covering AS b
-        ON b.product_id = a.product_id AND a.id < b.id AND a.opens < b.closes AND b.opens < a.closes),
+        ON b.product_id = a.product_id AND a.id < b.id
+        AND a.opens < b.closes AND b.opens < a.closes),
 findings AS (
     SELECT product_id, count(*) AS version_count, count(*) FILTER (is_current) AS current_count,
         count(*) FILTER (is_current <> (effective_end_date IS NULL)) AS flag_mismatches,

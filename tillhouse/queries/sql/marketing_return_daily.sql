@@ -1,5 +1,6 @@
 WITH spending AS (
-    SELECT spend_date AS report_date, sum(spend) AS spent FROM ${fact_marketing_spend} GROUP BY ALL),
+    SELECT spend_date AS report_date, sum(spend) AS spent
+    FROM ${fact_marketing_spend} GROUP BY ALL),
 orders AS (
     SELECT *, order_date AS report_date,
         order_date = min(order_date) OVER (PARTITION BY customer_id) AS is_first

@@ -61,9 +61,10 @@ def mv_category_incremental_refresh(
 
     def load(lake: Lakehouse, new: bool) -> None:
         snapshots = archive if new else archive.where(F.col("snapshot_date") < new_snapshots_from)
-        shop.merge_loads(lake, loads(new_from, new), ORDERS)
         run_together(
-            spark, lambda: update_product_dimension(lake, snapshots), lambda: update_order_fact(lake)
+            spark,
+            lambda: shop.merge_loads(lake, loads(new_from, new), ORDERS),
+            lambda: update_product_dimension(lake, snapshots),
         )
 
     return _refreshed(shop, CATEGORY_REVENUE, load)

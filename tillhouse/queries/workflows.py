@@ -69,14 +69,19 @@ def orders_source_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: merge_new_rows(lake, ORDERS),
         lambda: load_pulls(lake, CUSTOMERS, shop.raw("customer_feed")),
     )
-    update_order_fact(lake)
+
+    def bring_to_bronze() -> None:
+        extract_changes(lake, shop.source, ORDERS.name, utc_today())
+        load_landed_files(lake, ORDERS)
+
+    # The starting fact is built from Silver, which the new rows have not reached yet.
+    run_together(spark, lambda: update_order_fact(lake), bring_to_bronze)
     before = lake.read(FACT_ORDERS)
 
-    extract_changes(lake, shop.source, ORDERS.name, utc_today())
-    load_landed_files(lake, ORDERS)
     merge_new_rows(lake, ORDERS)
     update_order_fact(lake)
-    return label_fact_changes(before, lake.read(FACT_ORDERS)).replace("moved", "updated", "change_type")
+    changes = label_fact_changes(before, lake.read(FACT_ORDERS))
+    return changes.replace("moved", "updated", "change_type")
 
 
 def clickstream_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

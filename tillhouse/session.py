@@ -15,8 +15,13 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch can span hundreds of dates; its files should not all queue in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Date folders hold few files, so a listing task should take several of them.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A cached batch should have as many partitions as its size calls for, not a fixed number.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Up to about a year of date folders, listing them is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Sketches are small, so a task can hold this many of them rather than sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Parquet keeps min/max statistics for this encoding, but not for INT96.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that a JSON object repeats takes its last value instead of spoiling the line.

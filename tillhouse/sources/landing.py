@@ -60,7 +60,7 @@ def stream_landed_lines(lake: Lakehouse, feed: Feed) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's `source_name`, typed fields and a `reason` to each `raw_line` that is not blank.
+    """Add `source_name`, the feed's typed fields and a `reason` to each non-blank `raw_line`.
 
     A field that is missing or does not fit its type is null and leaves the others intact.
     `reason` is null for a sound line, else the first of `not_json_object`, `missing_key`,
@@ -77,8 +77,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     record = F.col("_record")
     raw = {name: record[name] for name in feed.fields}
     raw |= {name: F.coalesce(record[name], record[alias]) for alias, name in feed.aliases.items()}
-    times = {n: read_instant(raw[n]) for n, kind in feed.fields.items() if kind == "timestamp"}
-    numbers = {n: json_lines.read_number(raw[n]) for n, kind in feed.fields.items() if kind == "double"}
+    kinds = feed.fields.items()
+    times = {name: read_instant(raw[name]) for name, kind in kinds if kind == "timestamp"}
+    numbers = {name: json_lines.read_number(raw[name]) for name, kind in kinds if kind == "double"}
 
     reason = F.when(record.isNull(), "not_json_object").when(raw[feed.key].isNull(), "missing_key")
     for name, value in times.items():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
+from tillhouse.operators.conform import as_ddl
 
 SOURCE_COLUMNS = {
     "erp_orders": catalog.ORDER_FIELDS,
@@ -19,9 +20,9 @@ SOURCE_COLUMNS = {
     "clickstream_landing": catalog.LANDED_LINE_FIELDS,
     "bronze_orders": {**catalog.ORDER_FIELDS, **catalog.LINEAGE},
     "bronze_clickstream": {**catalog.EVENT_FIELDS, **catalog.LINEAGE},
-    "customer_feed": catalog.BRONZE_CUSTOMERS.columns,
-    "payment_feed": catalog.BRONZE_PAYMENTS.columns,
-    "ad_spend_pulls": catalog.BRONZE_AD_SPEND.columns,
+    "customer_feed": {**catalog.CUSTOMER_FIELDS, **catalog.LOAD},
+    "payment_feed": {**catalog.PAYMENT_FIELDS, **catalog.LOAD},
+    "ad_spend_pulls": {**catalog.AD_SPEND_FIELDS, **catalog.LOAD},
     "product_snapshots": {
         **catalog.PRODUCT_FIELDS,
         "updated_at": "timestamp",
@@ -66,7 +67,7 @@ class ParquetSource:
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
         if table in SOURCE_COLUMNS:
-            reader = reader.schema(", ".join(map(" ".join, SOURCE_COLUMNS[table].items())))
+            reader = reader.schema(as_ddl(SOURCE_COLUMNS[table]))
         return reader.parquet(self.path(table))
 
     def read_since(self, table: str, column: str, since: datetime) -> DataFrame:

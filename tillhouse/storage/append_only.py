@@ -30,12 +30,12 @@ class AppendOnlyTable(Table):
 
     @property
     def is_empty(self) -> bool:
-        return self._history is None and not self._files.names(self._loads)
+        return self._history is None and not self.files.names(self._loads)
 
     def append(self, rows: DataFrame, load: str | None = None) -> int:
         """Add rows and return their number. A `load` that is already stored adds nothing."""
         path = f"{self._loads}/{load or uuid4().hex}"
-        return 0 if self._files.exists(path) else self._write(rows, path)
+        return 0 if self.files.exists(path) else self._write(rows, path)
 
     def read(self) -> DataFrame:
         """All rows, those of the history included."""
@@ -47,7 +47,7 @@ class AppendOnlyTable(Table):
 
     def read_last_load(self) -> DataFrame:
         """The rows that were appended last; the history for as long as none have been."""
-        times = self._files.modification_times(self._loads)
+        times = self.files.modification_times(self._loads)
         if not times:
             return self._read([self._history])
         last = max(times.values())
@@ -55,7 +55,7 @@ class AppendOnlyTable(Table):
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Stream the rows. Without a limit, every load arrives whole within one batch."""
-        self._files.make_folder(self._loads)
+        self.files.make_folder(self._loads)
         reader = file_stream(self.spark, max_bytes_per_batch).schema(self.spec.ddl)
         paths = [self._loads]
         if self._history:
@@ -65,7 +65,7 @@ class AppendOnlyTable(Table):
         return reduce(DataFrame.unionByName, map(reader.parquet, paths))
 
     def _read(self, candidates: Iterable[str | None]) -> DataFrame:
-        paths = [path for path in candidates if path and self._files.exists(path)]
+        paths = [path for path in candidates if path and self.files.exists(path)]
         if not paths:
             return no_rows(self.spark, self.spec.columns)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)

@@ -54,9 +54,11 @@ class Lakehouse:
             self._open(spec).create()
 
     def landing_folder(self, feed_name: str) -> str:
+        """Where a feed's JSON files arrive, in one folder per run date."""
         return f"{self.landing_root}/{self.config.landing_folders[feed_name]}"
 
     def checkpoint_folder(self, stream_name: str) -> str:
+        """Where a stream remembers what it has read."""
         return f"{self.root}/checkpoints/{stream_name}"
 
     def _open(self, spec: TableSpec) -> AppendOnlyTable | VersionedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -10,7 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.merge import net_changes
-from tillhouse.storage.versioned import VersionedTable
+from tillhouse.storage.versioned import DATA, VersionedTable
+
+# Where an upsert leaves the rows that it replaced and wrote, beside a table's data.
+CHANGES = "changes"
 
 
 @dataclass(frozen=True)
@@ -32,16 +36,36 @@ class Change:
     def is_empty(self) -> bool:
         return not (self.has_removed or self.has_added)
 
-    def by_key(self) -> DataFrame:
-        """The change feed of a keyed table: each changed key with `old`, `new` and its type."""
-        return net_changes(self.removed, self.added, self.after.spec.keys)
+    def by_key(self, columns: Sequence[str]) -> DataFrame:
+        """The keys that changed in `columns`, with those as `old` and `new`, and `change_type`."""
+        keys = self.after.spec.keys
+        removed, added = (rows.select(*keys, *columns) for rows in (self.removed, self.added))
+        return net_changes(removed, added, keys)
 
 
 def change_since(table: VersionedTable, version: int) -> Change:
     """What `table` has gone through after `version`."""
-    removed, added = table.changed_folders(version)
-    sides = table.read_folders(removed), table.read_folders(added)
-    return Change(table.at(version), table, *sides, bool(removed), bool(added))
+    balance: Counter[str] = Counter()
+    for step in map(table.describe, range(version + 1, table.version + 1)):
+        balance.subtract(step.removed)
+        balance.update(step.added)
+    removed, added = sorted(-balance), sorted(+balance)
+    return Change(
+        before=table.at(version),
+        after=table,
+        removed=read_changed_rows(table, removed),
+        added=read_changed_rows(table, added),
+        has_removed=bool(removed),
+        has_added=bool(added),
+    )
+
+
+def read_changed_rows(table: VersionedTable, folders: Sequence[str]) -> DataFrame:
+    """The rows in folders that versions name as removed or added: data, or an upsert's changes."""
+    rows = table.read_folders([folder for folder in folders if folder.startswith(DATA)])
+    if staged := [f"{table.root}/{folder}" for folder in folders if folder.startswith(CHANGES)]:
+        rows = rows.unionByName(table.spark.read.schema(table.spec.ddl).parquet(*staged))
+    return rows
 
 
 def built_from(inputs: Sequence[VersionedTable]) -> dict[str, Any]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import from_micros, utc_day
+from tillhouse.functions.time import utc_day
+from tillhouse.operators.conform import as_ddl
 
 Grain = Literal["day", "month"]
 Days = Iterable[date | None]
@@ -18,7 +19,9 @@ Days = Iterable[date | None]
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """`columns` maps names to Spark SQL types; `required` columns are never null.
+    """`columns` maps names to Spark SQL types.
+
+    `required` columns are never null. `optional` ones are null if a writer does not have them.
 
     Tables are partitioned only by the day or month of a date or timestamp column. The calendar
     therefore bounds the number of partitions, and jobs may hold lists of them.
@@ -28,13 +31,14 @@ class TableSpec:
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     partition_by: str | None = None
     grain: Grain = "day"
     append_only: bool = False
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return as_ddl(self.columns)
 
     @property
     def partition_column(self) -> str | None:
@@ -57,14 +61,3 @@ class TableSpec:
 def period_start(day: date | None, grain: Grain) -> date | None:
     """The first day of the day or month that holds `day`."""
     return day.replace(day=1) if day is not None and grain == "month" else day
-
-
-def distinct_days(rows: DataFrame, day: Column) -> set[date | None]:
-    """Fetch the distinct values of a date expression, a set that the calendar keeps small."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
-
-
-def latest_instant(rows: DataFrame, column: str) -> datetime | None:
-    """Fetch the greatest value of a timestamp column; None if there is none."""
-    value = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if value is None else from_micros(value)

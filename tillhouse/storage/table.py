@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,17 @@ class Table:
         self.spark = spark
         self.root = root
         self.spec = spec
-        self._files = Files(spark, root)
+        self.files = Files(spark, root)
 
     def create(self) -> None:
         """Record the schema of a missing table, or check an existing one. Columns may be added."""
         path = f"{self.root}/_schema.json"
-        if not self._files.exists(path):
-            self._files.write_json(path, dict(self.spec.columns))
-            return
-        stored = self._files.read_json(path)
+        if not self.files.exists(path):
+            # Another job may be creating the same table.
+            with suppress(FileExistsError):
+                self.files.write_json(path, dict(self.spec.columns))
+                return
+        stored = self.files.read_json(path)
         changed = [name for name, kind in stored.items() if self.spec.columns.get(name) != kind]
         if changed:
             columns = ", ".join(changed)
@@ -49,7 +52,7 @@ class Table:
         Rows are counted and required columns checked by the writing job itself. The folder gets
         its name only after that, so a write that stops or fails is never seen.
         """
-        rows = conform(rows, self.spec.columns)
+        rows = conform(rows, self.spec.columns, self.spec.optional)
         partition = [self.spec.partition_column] if self.spec.partition_by else []
         if partition:
             rows = rows.withColumn(partition[0], self.spec.partition_value())
@@ -65,12 +68,12 @@ class Table:
         if sort_by:
             rows = rows.sortWithinPartitions(*partition, *sort_by)
 
-        with self._files.draft(self.root) as draft:
+        with self.files.draft(self.root) as draft:
             rows.write.partitionBy(*partition).parquet(draft)
             violations = dict(seen.get)
             written = violations.pop("rows")
             if any(violations.values()):
                 raise QualityError(self.spec.name, violations)
             if written:
-                self._files.publish(draft, path)
+                self.files.publish(draft, path)
         return written

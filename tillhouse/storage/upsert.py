@@ -1,15 +1,35 @@
-"""Upserts into stored tables."""
+"""Upserts into stored tables, as three Spark jobs.
+
+1. Scan the table's key column for the folders that hold a key of the batch.
+2. Join the batch to those folders, and write the rows that change to `changes/<id>/`.
+3. Rewrite the folders that lose a row. Elsewhere, new rows simply go into new files.
+
+The rows written in step 2 stay behind as the table's change feed; see `tillhouse.storage.lineage`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import require_unique_keys, upsert_pairs
 from tillhouse.session import cached
-from tillhouse.storage.versioned import Notes, VersionedTable
+from tillhouse.storage.lineage import CHANGES, read_changed_rows
+from tillhouse.storage.versioned import Notes, VersionedTable, folder_at
+
+
+@dataclass(frozen=True)
+class _Staged:
+    """The folders with the rows to remove and to add, and the `origins` of those to remove."""
+
+    removed: Sequence[str] = ()
+    added: Sequence[str] = ()
+    origins: Sequence[str] = ()
 
 
 def upsert(
@@ -24,25 +44,67 @@ def upsert(
     """Merge `batch` into `table` by its key, in one commit, and return the batch's row count.
 
     See `upsert_pairs` for `precedence` and `ignoring`. A batch that repeats a key is refused;
-    callers that have just deduplicated it can save that check.
-
-    A key may be stored under any date, so the table's key column is scanned once. Apart from
-    that the work follows the batch: only folders with one of its keys are read, only those that
-    lose a row are rewritten, and a batch that changes nothing writes no data.
+    callers that have just deduplicated it can save that check. A batch that changes nothing
+    writes no data.
     """
-    keys = list(table.spec.keys)
+    keys = table.spec.keys
     batch = conform(batch, table.spec.columns)
     if table.is_empty and not check_keys:
         return table.replace(batch, notes=notes)
 
+    staged = _Staged()
     with cached(batch):
         # Counting fills the cache, so the joins below are planned on the batch's true size.
         size = batch.count()
-        if size == 0:
-            table.annotate(notes)
-            return 0
-        if check_keys:
-            require_unique_keys(batch, keys)
-        stored = table.read_located(table.folders_holding(batch))
-        table.apply(upsert_pairs(stored, batch, keys, precedence, ignoring), notes=notes)
+        if size:
+            if check_keys:
+                require_unique_keys(batch, keys)
+            stored = table.read_folders(_folders_holding(table, batch), located=True)
+            staged = _stage(table, upsert_pairs(stored, batch, keys, precedence, ignoring))
+
+    new = _rewrite(table, staged) if staged.added else []
+    table.commit(staged.origins, new, notes=notes, removed=staged.removed, added=staged.added)
     return size
+
+
+def _folders_holding(table: VersionedTable, batch: DataFrame) -> list[str]:
+    """The folders that may have a key of `batch`. A key can be stored under any date.
+
+    Only hashes of the keys are compared. A collision names a folder too many, never too few.
+    """
+    if len(table.folders) <= 1:
+        return table.folders
+    key = F.xxhash64(*table.spec.keys).alias("key")
+    stored = table.read_folders(table.folders, located=True).select(key, "place")
+    places = stored.join(batch.select(key), "key", "left_semi").select("place").distinct()
+    # One row per folder, however many rows the table has.
+    return sorted(folder_at(row["place"]) for row in places.collect())
+
+
+def _stage(table: VersionedTable, pairs: DataFrame) -> _Staged:
+    """Write the `old` and `new` rows of `pairs` to two folders, in one pass."""
+    seen = Observation()
+    folder = f"{CHANGES}/{uuid4().hex}"
+    (
+        pairs.observe(seen, F.collect_set("old.place").alias("places"))
+        .select(F.col("old").dropFields("place").alias("removed"), F.col("new").alias("added"))
+        .unpivot([], ["removed", "added"], "side", "row")
+        .where(F.col("row").isNotNull())
+        .select("side", "row.*")
+        .write.partitionBy("side")
+        .parquet(f"{table.root}/{folder}")
+    )
+    if not table.subfolders(folder):
+        return _Staged()
+    origins = sorted(map(folder_at, seen.get["places"]))
+    removed = [f"{folder}/side=removed"] if origins else []
+    return _Staged(removed, [f"{folder}/side=added"], origins)
+
+
+def _rewrite(table: VersionedTable, staged: _Staged) -> list[str]:
+    """Store the added rows and what is left of the origins; return the new folders."""
+    keys = list(table.spec.keys)
+    replaced = read_changed_rows(table, staged.removed).select(*keys)
+    kept = table.read_folders(staged.origins).join(replaced, keys, "left_anti")
+    _, folders = table.store(kept.unionByName(read_changed_rows(table, staged.added)))
+    return folders

@@ -1,33 +1,30 @@
 """Tables whose rows can be replaced, such as Silver and Gold.
 
 Spark cannot overwrite Parquet data in one step, nor while reading it. So every write goes to a
-new folder, and a small version file then lists the folders that make up the table:
+new folder, and a small version file then names the folders that make up the table:
 
-    data/write=<id>/<partition column>=<day>/    rows
-    changes/<id>/side=removed, side=added/       the rows that one upsert replaced and wrote
+    data/write=<id>/<partition column>=<day>/    rows, as Spark wrote them
     versions/<number>.json                       see `Version`
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from datetime import UTC, date, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.functions.time import EPOCH
-from tillhouse.operators.conform import no_rows
+from tillhouse.operators.conform import as_ddl, no_rows
 from tillhouse.storage.spec import Days, TableSpec, period_start
 from tillhouse.storage.table import Spread, Table
 
 Notes = Mapping[str, Any] | None
 
+DATA = "data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -58,9 +55,9 @@ class VersionedTable(Table):
     ) -> None:
         super().__init__(spark, root, spec)
         if version is None:
-            numbers = (name.removesuffix(".json") for name in self._files.names(f"{root}/versions"))
+            numbers = (name.removesuffix(".json") for name in self.files.names(f"{root}/versions"))
             version = max((int(number) for number in numbers if number.isdigit()), default=0)
-        state = self._load(version)
+        state = self.describe(version)
         self.version, self.folders, self.notes = version, state.folders, state.notes
 
     @property
@@ -71,199 +68,106 @@ class VersionedTable(Table):
         """The table as an earlier version had it; version 0 is empty."""
         return VersionedTable(self.spark, self.root, self.spec, version)
 
+    def describe(self, version: int) -> Version:
+        """The contents of one version file."""
+        if version == 0:
+            return Version()
+        return Version(**self.files.read_json(self._version_path(version)))
+
     def partitions(self, folders: Iterable[str] | None = None) -> set[date | None]:
         """The first days of the partitions that the table, or some of its `folders`, hold."""
         return {self._partition_of(f) for f in (self.folders if folders is None else folders)}
 
+    def folders_for(self, days: Days | None) -> list[str]:
+        """The folders of the partitions that hold `days`; None stands for all."""
+        if days is None:
+            return self.folders
+        wanted = {period_start(day, self.spec.grain) for day in days}
+        return [folder for folder in self.folders if self._partition_of(folder) in wanted]
+
     def size(self, days: Days | None = None) -> int:
         """The stored bytes of what `read` returns."""
-        return sum(self._files.size(f"{self.root}/{f}") for f in self._folders_for(days))
+        return sum(self.files.size(f"{self.root}/{folder}") for folder in self.folders_for(days))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or the partitions that hold `days`; other folders are not even listed."""
-        return self.read_folders(self._folders_for(days))
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in the given folders of data or of changes."""
-        data = [folder for folder in folders if folder.startswith("data/")]
-        logs = [f"{self.root}/{folder}" for folder in folders if folder.startswith("changes/")]
-        parts = [self.read_located(data).drop("folder")] if data or not logs else []
-        if logs:
-            parts.append(self.spark.read.schema(self.spec.ddl).parquet(*logs))
-        return reduce(DataFrame.unionByName, parts)
-
-    def read_located(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in the given data folders, each with the `folder` that it lies in."""
-        place = {"write": "string"}
+        return self.read_folders(self.folders_for(days))
+
+    def read_folders(self, folders: Sequence[str], *, located: bool = False) -> DataFrame:
+        """The rows in some folders. `located` adds `place`, which `folder_at` turns into a name."""
+        levels = {"write": "string"}
         if self.spec.partition_by:
-            place[self.spec.partition_column] = "date"
-        columns = {**self.spec.columns, **place}
+            levels[self.spec.partition_column] = "date"
+        columns = {**self.spec.columns, **levels}
         if folders:
-            reader = self.spark.read.schema(", ".join(f"`{n}` {t}" for n, t in columns.items()))
             paths = (f"{self.root}/{folder}" for folder in folders)
-            rows = reader.option("basePath", f"{self.root}/data").parquet(*paths)
+            reader = self.spark.read.schema(as_ddl(columns))
+            rows = reader.option("basePath", f"{self.root}/{DATA}").parquet(*paths)
         else:
             rows = no_rows(self.spark, columns)
-        kept = (f"`{name}`" for name in self.spec.columns)
-        return rows.selectExpr(*kept, f"struct({', '.join(place)}) AS folder")
-
-    def folders_holding(self, rows: DataFrame) -> list[str]:
-        """The folders that may have a key of `rows`, from one scan of the key columns.
-
-        Only hashes of the keys are compared. A collision names a folder too many, never too few.
-        """
-        if len(self.folders) <= 1:
-            return self.folders
-        key = F.xxhash64(*self.spec.keys).alias("key")
-        stored = self.read_located(self.folders).select(key, "folder")
-        found = stored.join(rows.select(key), "key", "left_semi").select("folder").distinct()
-        return sorted(self._folder_name(row["folder"]) for row in found.collect())
-
-    def changed_folders(self, since: int) -> tuple[list[str], list[str]]:
-        """The folders with the rows that were removed, and those added, after version `since`."""
-        balance: Counter[str] = Counter()
-        for version in map(self._load, range(since + 1, self.version + 1)):
-            balance.subtract(version.removed)
-            balance.update(version.added)
-        return sorted(-balance), sorted(+balance)
+        place = [f"struct({', '.join(levels)}) AS place"] if located else []
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *place)
 
     def replace(self, rows: DataFrame, days: Days | None = None, *, notes: Notes = None) -> int:
         """Put `rows` in place of the table, or of the partitions that hold `days`; count them."""
-        old = self._folders_for(days)
-        written, new = self._store(rows)
-        self._commit(old, new, notes, removed=old, added=new)
+        old = self.folders_for(days)
+        written, new = self.store(rows)
+        self.commit(old, new, notes=notes, removed=old, added=new)
         return written
 
     def append(self, rows: DataFrame, *, notes: Notes = None, spread: Spread | None = None) -> int:
         """Add rows beside the stored ones and count them."""
-        written, new = self._store(rows, spread)
-        self._commit([], new, notes, added=new)
-        return written
-
-    def apply(self, pairs: DataFrame, *, notes: Notes = None) -> None:
-        """Store the `new` row of each pair, in place of its `old` one if there is one.
-
-        `old` must come from `read_located`. Only the folders that lose a row are rewritten;
-        elsewhere new rows simply go into new files.
-        """
-        old, removed, added = self._log_changes(pairs)
-        if not added:
-            self.annotate(notes)
-            return
-        keys = list(self.spec.keys)
-        replaced = self.read_folders(removed).select(*keys)
-        kept = self.read_folders(old).join(replaced, keys, "left_anti")
-        _, new = self._store(kept.unionByName(self.read_folders(added)))
-        self._commit(old, new, notes, removed=removed, added=added)
-
-    def rearrange(
-        self, days: Days, spread: Spread, sort_by: Sequence[str], *, notes: Notes = None
-    ) -> int:
-        """Rewrite some partitions with the rows that they have, which is no change to readers."""
-        old = self._folders_for(days)
-        written, new = self._store(self.read_folders(old), spread, sort_by)
-        self._commit(old, new, notes)
+        written, new = self.store(rows, spread)
+        self.commit(new=new, notes=notes, added=new)
         return written
 
-    def annotate(self, notes: Notes) -> None:
-        """Update the notes and leave the rows as they are."""
-        self._commit([], [], notes)
-
-    def expired_folders(self, retention: timedelta, now: datetime | None = None) -> list[str]:
-        """The folders that no version of the last `retention` needs, abandoned writes included."""
-        cutoff = (now or datetime.now(UTC)) - retention
-        needed: set[str] = set()
-        for version in map(self._load, range(self.version, 0, -1)):
-            needed.update(version.folders)
-            if datetime.fromisoformat(version.committed_at) <= cutoff:
-                break
-            needed.update(version.removed, version.added)
-
-        partly_needed = {folder.rpartition("/")[0] for folder in needed}
-        expired = []
-        for area in ("data", "changes"):
-            for name, written_at in self._files.modification_times(f"{self.root}/{area}").items():
-                write = f"{area}/{name}"
-                if write in partly_needed:
-                    expired += self._subfolders(write)
-                elif written_at <= cutoff:
-                    expired.append(write)
-        return [f"{self.root}/{folder}" for folder in sorted(set(expired) - needed)]
-
-    def _store(
+    def store(
         self, rows: DataFrame, spread: Spread | None = None, sort_by: Sequence[str] = ()
     ) -> tuple[int, list[str]]:
-        """Write rows that no version refers to yet; return their number and their folders."""
-        write = f"data/write={uuid4().hex}"
+        """Write rows that no reader sees before `commit`; return their number and their folders."""
+        write = f"{DATA}/write={uuid4().hex}"
         written = self._write(rows, f"{self.root}/{write}", spread, sort_by)
         if not written:
             return 0, []
-        return written, self._subfolders(write) if self.spec.partition_by else [write]
-
-    def _log_changes(self, pairs: DataFrame) -> tuple[list[str], list[str], list[str]]:
-        """Write both sides of `pairs`; return where the old rows came from, and the two logs."""
-        seen = Observation()
-        values = (F.col("row")[name].alias(name) for name in self.spec.columns)
-        sides = (
-            pairs.observe(seen, F.collect_set("old.folder").alias("folders"))
-            .select(F.col("old").dropFields("folder").alias("removed"), F.col("new").alias("added"))
-            .unpivot([], ["removed", "added"], "side", "row")
-            .where(F.col("row").isNotNull())
-            .select("side", *values)
-        )
-        log = f"changes/{uuid4().hex}"
-        sides.write.partitionBy("side").parquet(f"{self.root}/{log}")
-        written = self._subfolders(log)
-        if not written:
-            return [], [], []
-        origins = sorted(map(self._folder_name, seen.get["folders"]))
-        return origins, [f"{log}/side=removed"] if origins else [], [f"{log}/side=added"]
+        return written, self.subfolders(write) if self.spec.partition_by else [write]
 
-    def _commit(
+    def commit(
         self,
-        old: Sequence[str],
-        new: Sequence[str],
-        notes: Notes,
+        old: Sequence[str] = (),
+        new: Sequence[str] = (),
         *,
+        notes: Notes = None,
         removed: Sequence[str] = (),
         added: Sequence[str] = (),
     ) -> None:
-        """Make the `new` folders visible in place of the `old` ones, in one step."""
+        """In one step, show the `new` folders in place of the `old` ones and update the notes."""
         notes = {**self.notes, **(notes or {})}
         if not old and not new and notes == self.notes:
             return
         folders = sorted(set(self.folders).difference(old).union(new))
         state = Version(folders, list(removed), list(added), notes, datetime.now(UTC).isoformat())
         try:
-            self._files.write_json(self._version_path(self.version + 1), asdict(state))
+            self.files.write_json(self._version_path(self.version + 1), asdict(state))
         except FileExistsError as error:
             message = f"{self.spec.name} has changed since version {self.version}"
             raise ConcurrentWriteError(message) from error
         self.version, self.folders, self.notes = self.version + 1, folders, notes
 
-    def _load(self, version: int) -> Version:
-        if version == 0:
-            return Version()
-        return Version(**self._files.read_json(self._version_path(version)))
+    def subfolders(self, folder: str) -> list[str]:
+        """The partition folders that Spark wrote inside one of the table's folders."""
+        names = self.files.names(f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if "=" in name]
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
-    def _subfolders(self, folder: str) -> list[str]:
-        names = self._files.names(f"{self.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if "=" in name]
-
-    def _folder_name(self, place: Row) -> str:
-        levels = (f"{name}={value or _NULL_PARTITION}" for name, value in place.asDict().items())
-        return "/".join(["data", *levels])
-
     def _partition_of(self, folder: str) -> date | None:
         value = folder.rpartition("=")[2]
         is_dated = self.spec.partition_by and value != _NULL_PARTITION
         return date.fromisoformat(value) if is_dated else None
 
-    def _folders_for(self, days: Days | None) -> list[str]:
-        if days is None:
-            return self.folders
-        wanted = {period_start(day, self.spec.grain) for day in days}
-        return [folder for folder in self.folders if self._partition_of(folder) in wanted]
+
+def folder_at(place: Row) -> str:
+    """The name of the folder that a `place` from `VersionedTable.read_folders` stands for."""
+    levels = (f"{name}={value or _NULL_PARTITION}" for name, value in place.asDict().items())
+    return "/".join([DATA, *levels])

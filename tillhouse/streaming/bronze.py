@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import QUARANTINED_LINES
 from tillhouse.feeds import Feed
 from tillhouse.functions.time import SECOND
-from tillhouse.session import cached
+from tillhouse.operators.fetch import latest_instant
 from tillhouse.sources.landing import parse_lines, stream_landed_lines, undeclared_fields
 from tillhouse.storage.append_only import AppendOnlyTable
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.spec import latest_instant
 from tillhouse.streaming.sweep import drain
 
 
@@ -36,15 +35,18 @@ def load_landed_files(lake: Lakehouse, feed: Feed, *, stamp_arrival: bool = Fals
         lines = lines.withColumn("ingestion_timestamp", loaded_at).drop("landed_at")
         if "extra_fields" in feed.bronze.columns:
             lines = lines.withColumn("extra_fields", undeclared_fields(F.col("raw_line"), feed))
-        with cached(parse_lines(lines, feed)) as rows:
-            quarantine.append(rows.where(F.col("reason").isNotNull()), load)
-            return bronze.append(rows, load)
+        loaded = bronze.append(parse_lines(lines, feed), load)
+        faulty = bronze.read_load(load).where(F.col("reason").isNotNull())
+        quarantine.append(faulty.withColumn("source_name", F.lit(feed.name)), load)
+        return loaded
 
     return sum(drain(lake, feed.bronze.name, stream_landed_lines(lake, feed), load_batch))
 
 
 def _next_load_time(bronze: AppendOnlyTable) -> datetime:
-    """Now, but after every stored load even if the clock is behind: load order breaks ties."""
+    """Now, but after the previous load even if the clock is behind: load order breaks ties."""
     now = datetime.now(UTC)
-    newest = None if bronze.is_empty else latest_instant(bronze.read(), "ingestion_timestamp")
+    if bronze.is_empty:
+        return now
+    newest = latest_instant(bronze.read_last_load(), "ingestion_timestamp")
     return now if newest is None else max(now, newest + SECOND)

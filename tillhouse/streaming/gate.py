@@ -57,7 +57,7 @@ def merge_until_bad_load(lake: Lakehouse) -> int:
         return merged
 
     # No limit on the batch size, or a load could be split and judged in halves.
-    bronze = lake.append_only(ORDERS.bronze).read_stream()
+    bronze = lake.append_only(ORDERS.bronze).read_stream().select(*ORDERS.fields, LOAD)
     return sum(drain(lake, f"{ORDERS.target.name}_gated", bronze, merge_batch))
 
 

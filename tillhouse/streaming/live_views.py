@@ -14,7 +14,7 @@ from tillhouse.streaming.silver import merge_new_rows
 from tillhouse.streaming.sweep import accumulate
 
 
-def sweep_events(lake: Lakehouse, catch_up: Callable[[], object]) -> None:
+def sweep_events(lake: Lakehouse, catch_up: Callable[[], object] = lambda: None) -> None:
     """File new Bronze events under the day they happened, calling `catch_up` after each batch.
 
     Distinct counts cannot be added up, so a group that gains a row has to be counted again.

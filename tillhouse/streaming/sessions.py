@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import SESSIONS, SILVER_EVENTS
 from tillhouse.functions.time import utc_day
+from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import (
     SESSION_END,
@@ -20,7 +21,6 @@ from tillhouse.operators.sequences import (
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.lineage import built_from, is_up_to_date, rows_added_for
-from tillhouse.storage.spec import distinct_days
 from tillhouse.streaming.live_views import sweep_events
 
 # A visit ends when the customer has been silent for longer than this.
@@ -44,7 +44,9 @@ def update_sessions(lake: Lakehouse) -> None:
         days = distinct_days(
             changed, F.explode(F.sequence(utc_day(SESSION_START), utc_day(SESSION_END)))
         )
-        members = join_sessions(events.read(days), changed, _CUSTOMER, "event_timestamp", SESSION_GAP)
+        members = join_sessions(
+            events.read(days), changed, _CUSTOMER, "event_timestamp", SESSION_GAP
+        )
         kept = join_sessions(
             sessions.read(days), changed, _CUSTOMER, SESSION_START, SESSION_GAP, "left_anti"
         )

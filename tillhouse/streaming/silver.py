@@ -25,7 +25,7 @@ def merge_new_rows(
         return merged
 
     bronze = lake.append_only(feed.bronze).read_stream(lake.config.max_bytes_per_batch)
-    return sum(drain(lake, feed.target.name, bronze.drop("extra_fields"), handle))
+    return sum(drain(lake, feed.target.name, bronze.drop(*feed.bronze.optional), handle))
 
 
 def merge_batch(lake: Lakehouse, feed: Feed, raw: DataFrame, load: str | None = None) -> int:
@@ -37,9 +37,10 @@ def merge_batch(lake: Lakehouse, feed: Feed, raw: DataFrame, load: str | None =
     """
     latest = feed.latest_rows(raw, lake.config)
     stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
+    rejected = feed.rejected_rows(raw, lake.config)
     merged, _ = run_together(
         lake.spark,
         lambda: upsert(lake.table(feed.target), stamped, feed.precedence, check_keys=False),
-        lambda: lake.append_only(feed.quarantine).append(feed.rejected_rows(raw, lake.config), load),
+        lambda: lake.append_only(feed.quarantine).append(rejected, load),
     )
     return merged

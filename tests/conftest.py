@@ -40,4 +40,5 @@ def config():
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    """An empty lakehouse, in a folder whose name has to be escaped in a URI."""
+    return Lakehouse(spark, str(tmp_path / "lake é+1"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.tasks import WorkflowError
+from tillhouse.queries import all_queries
 from tillhouse.queries.sql import duckdb_sql
 from tillhouse.sources.systems import SOURCE_COLUMNS
 from tillhouse.storage.files import Files
@@ -96,6 +98,27 @@ def stop_before_publishing(path_part: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def running_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: Path
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the queries that the selected tests of a module name in their parameter `name`.
+
+    On small data a query leaves most cores idle, so several of them run at a time.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, str(data_dir)).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def stated_result(name: str, data_dir: Path) -> pa.Table:
     """What DuckDB gives for the SQL statement of a query."""
     return run_sql(duckdb_sql(name), data_dir)
@@ -108,9 +131,9 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by the order in which they were added."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = rows_of(found), rows_of(expected)
     for found_row, expected_row in zip(found_rows, expected_rows):

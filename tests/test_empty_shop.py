@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_shop import write_shop
+from tests.support import running_queries
 from tillhouse.queries import all_queries
 
 # These report one row per rule, source or column, whether or not there is any data.
@@ -12,10 +13,12 @@ FIXED_ROWS = {"dq_report": 4, "sources_watermark_advance": 3, "approx_bronze_pro
 
 
 @pytest.fixture(scope="module")
-def shop(tmp_path_factory):
-    return str(write_shop(tmp_path_factory.mktemp("empty"), {}))
+def results(request, spark, tmp_path_factory):
+    shop = write_shop(tmp_path_factory.mktemp("empty"), {})
+    with running_queries(request, spark, shop) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_runs_on_empty_tables(spark, shop, name):
-    assert len(all_queries()[name](spark, shop).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -110,6 +110,22 @@ class TestSilverOrders:
             ("1 March", "null_customer_id,null_order_date,min_amount")
         ]
 
+    def test_history_may_be_a_folder_that_takes_several_batches(
+        self, spark, tmp_path, config, shop
+    ):
+        history = str(tmp_path / "history")
+        ParquetSource(spark, str(shop)).read("bronze_orders").repartition(3).write.parquet(history)
+        lake = Lakehouse(
+            spark,
+            str(tmp_path / "lake"),
+            replace(config, max_bytes_per_batch=1),
+            history={ORDERS.bronze.name: history},
+        )
+        merge_new_rows(lake, ORDERS)
+        assert lake.table(ORDERS.target).version == 3
+        expected = stated_result("silver_orders", shop)
+        assert_same_result(stored(lake, ORDERS.target, expected), expected)
+
 
 class TestGate:
     def test_sweeping_load_by_load_stops_where_one_sweep_would(self, lake, tables, shop):

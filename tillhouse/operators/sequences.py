@@ -110,14 +110,15 @@ def join_within(
     earlier_time: str,
     later_time: str,
     within: timedelta,
+    how: str = "inner",
 ) -> DataFrame:
     """Pair rows of equal keys whose `later_time` is from `earlier_time` to `within` after it.
 
-    Each earlier row probes only its own slot and the next, so the work follows the number of
-    rows that are close in time, not the square of a key's rows.
+    Each later row is offered only to its own slot and the one before, so the work follows the
+    number of rows that are close in time, not the square of a key's rows.
     """
-    own = time_slot(earlier_time, within)
-    probes = earlier.withColumn("_slot", F.explode(F.array(own, own + 1)))
-    slotted = later.withColumn("_slot", time_slot(later_time, within))
+    own = time_slot(later_time, within)
+    offered = later.withColumn("_slot", F.explode(F.array(own - 1, own)))
+    slotted = earlier.withColumn("_slot", time_slot(earlier_time, within))
     close = F.col(later_time).between(F.col(earlier_time), shifted(earlier_time, within))
-    return lookup(probes, slotted, [*keys, "_slot"], "inner", condition=close).drop("_slot")
+    return lookup(slotted, offered, [*keys, "_slot"], how, condition=close).drop("_slot")

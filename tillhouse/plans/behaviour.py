@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.comparison import all_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.time import DAY, month_start, shifted
 from tillhouse.operators.joins import lookup
@@ -29,7 +30,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     checkout.
     """
     visit = ["customer_id", "event_date"]
-    timed = events.dropna(subset=["customer_id", "event_timestamp"])
+    timed = events.where(all_of(F.col(name).isNotNull() for name in visit))
     viewers = (
         timed.groupBy(*visit)
         .agg(
@@ -39,12 +40,12 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_view").isNotNull())
     )
+    has_carted = F.col("last_add") >= F.col("first_view")
     started = viewers.groupBy("event_date").agg(
-        F.count("*").alias("viewed"),
-        F.count_if(F.col("last_add") >= F.col("first_view")).alias("carted"),
+        F.count("*").alias("viewed"), F.count_if(has_carted).alias("carted")
     )
 
-    buyers = viewers.where(F.col("last_checkout") >= F.col("first_view"))
+    buyers = viewers.where(has_carted & (F.col("last_checkout") >= F.col("first_view")))
     in_order = F.col("event_timestamp").between(F.col("first_view"), F.col("last_checkout"))
     finished = (
         lookup(timed.where(_is("add_to_cart")), buyers, visit, "left_semi", condition=in_order)

@@ -100,6 +100,10 @@ def weekly_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_in_small_files(table: VersionedTable, rows: DataFrame) -> None:
-    """Write every date as two unsorted files, as two loads would leave it."""
-    half = F.hash(*table.spec.keys) > 0
-    table.append(rows, spread=lambda rows: rows.repartition(table.spec.partition_column, half))
+    """Write each date in two unsorted parts, as two loads would leave it."""
+
+    def in_two_parts(dated: DataFrame) -> DataFrame:
+        halves = dated.withColumn("half", F.hash(*table.spec.keys) > 0)
+        return halves.hint("rebalance", table.spec.partition_column, "half").drop("half")
+
+    table.append(rows, spread=in_two_parts)

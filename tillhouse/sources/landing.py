@@ -11,7 +11,8 @@ from tillhouse.functions.time import read_instant
 from tillhouse.storage.files import Files, file_stream
 from tillhouse.storage.lakehouse import Lakehouse
 
-_RESTORED = r"/delivery=(-?[0-9]+)_([^/]*)/[^/]+$"
+# A restored file is the folder `delivery=<arrival in microseconds>_<its first path, escaped>`.
+_RESTORED = "delivery="
 
 
 def restore_landing_files(lake: Lakehouse, feed: Feed, lines: DataFrame) -> None:
@@ -42,16 +43,20 @@ def stream_landed_lines(lake: Lakehouse, feed: Feed) -> DataFrame:
     folder = lake.landing_folder(feed.name)
     files = Files(lake.spark, folder)
     files.make_folder(folder)
-    absolute = _unescape(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
-    relative = F.substr(absolute, F.lit(len(files.uri_path(lake.landing_root).rstrip("/")) + 2))
+    root = f"{files.uri_path(lake.landing_root).rstrip('/')}/"
+    uri = F.col("_metadata.file_path")
+    path = _unescape(F.substr(uri, F.instr(uri, root) + len(root)))
     lines = (
         file_stream(lake.spark, lake.config.max_bytes_per_batch)
         .text(folder)
-        .select("value", relative.alias("path"), "_metadata.file_modification_time")
+        .select("value", path.alias("path"), "_metadata.file_modification_time")
+        .withColumn("parent", F.substring_index(F.substring_index("path", "/", -2), "/", 1))
     )
 
-    arrival = F.timestamp_micros(F.regexp_extract("path", _RESTORED, 1).try_cast("long"))
-    first_path = F.when(arrival.isNotNull(), _unescape(F.regexp_extract("path", _RESTORED, 2)))
+    parent = F.col("parent")
+    delivery = F.when(parent.startswith(_RESTORED), F.substr(parent, F.lit(len(_RESTORED) + 1)))
+    arrival = F.timestamp_micros(F.substring_index(delivery, "_", 1).try_cast("long"))
+    first_path = _unescape(F.substr(delivery, F.instr(delivery, "_") + 1))
     return lines.select(
         F.col("value").alias("raw_line"),
         F.coalesce(arrival, "file_modification_time").alias("landed_at"),

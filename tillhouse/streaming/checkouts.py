@@ -66,7 +66,7 @@ def _match(signals: DataFrame) -> DataFrame:
         return rows.select(key, *_PURCHASE, F.col("happened_at").alias(time)).distinct()
 
     checkouts, orders = side("event_id", "event_timestamp"), side("order_id", "ordered_at")
-    pairs = join_within(checkouts, orders, _PURCHASE, "event_timestamp", "ordered_at", MATCH_WINDOW)
-    matched = pairs.groupBy(*_CHECKOUT, "order_id").agg(F.min("ordered_at").alias("ordered_at"))
-    unmatched = checkouts.join(pairs.select(*_CHECKOUT).distinct(), _CHECKOUT, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    pairs = join_within(
+        checkouts, orders, _PURCHASE, "event_timestamp", "ordered_at", MATCH_WINDOW, "left"
+    )
+    return pairs.groupBy(*_CHECKOUT, "order_id").agg(F.min("ordered_at").alias("ordered_at"))

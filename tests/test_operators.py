@@ -190,6 +190,23 @@ class TestSlowlyChangingDimensions:
         inclusive = joins.inclusive_version_join(facts, versions, "id", "day", today=APR)
         assert rows_of(inclusive, "day", "kind") == [(MAR, "new"), (MAR, "old")]
 
+    def test_a_revision_dates_from_the_first_day_with_another_answer(self, spark):
+        before = [(key, "x", FEB) for key in ("closed", "earlier", "moved", "same", "split")]
+        after = [
+            ("closed", "x", FEB, APR),
+            ("earlier", "x", JAN),
+            ("moved", "x", FEB, MAR),
+            ("moved", None, MAR),
+            ("new", "x", APR),
+            ("same", "x", FEB),
+            ("same", "hollow", APR, JAN),
+            ("split", "x", FEB, MAR),
+            ("split", "x", MAR),
+        ]
+        sides = frame(spark, DIMENSION, before), frame(spark, DIMENSION, after)
+        revised = dict(rows_of(scd2.revised_keys(*sides, "id", ["kind"])))
+        assert revised == {"closed": APR, "earlier": JAN, "moved": MAR, "new": APR}
+
     def test_the_audit_counts_overlaps_and_gaps(self, spark):
         faulty = [
             *[("piled", "x", JAN, None, True)] * 4,

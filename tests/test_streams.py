@@ -178,6 +178,29 @@ def test_a_late_order_after_midnight_claims_the_waiting_checkout(lake):
     assert rows_of(lake.read(catalog.CHECKOUT_MATCHES)) == [(*checkout, "o", ordered)]
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(spark, lake):
+    # The outer two are in the years 0 and 10000 once they are in UTC.
+    times = ["0001-01-01T00:00+01:00", "0001-01-01T00:00Z", "9999-12-31T23:50-01:00"]
+    checkouts = frame(spark, "event_id string", [(time,) for time in times]).selectExpr(
+        "event_id",
+        "'checkout' AS event_type",
+        "'p' AS product_id",
+        """to_timestamp(event_id, "yyyy-MM-dd'T'HH:mmXXX") AS event_timestamp""",
+        "'f' AS source_file_path",
+    )
+    for load, customer in zip(LOADS, ["first", "second"]):
+        resent = {"customer_id": F.lit(customer), "ingestion_timestamp": F.lit(load)}
+        lake.append_only(CLICKSTREAM.bronze).append(checkouts.withColumns(resent))
+        merge_new_rows(lake, CLICKSTREAM)
+        live_views.keep_hourly_funnel(lake)
+        keep_sessions(lake)
+        keep_checkout_matches(lake)
+
+    assert rows_of(lake.read(CLICKSTREAM.target), "customer_id") == [("second",)] * 3
+    assert rows_of(lake.read(catalog.MV_HOURLY_FUNNEL), "unique_users") == [(2,)] * 3
+    assert lake.read(catalog.SESSIONS).count() == lake.read(catalog.CHECKOUT_MATCHES).count() == 6
+
+
 def test_a_newer_version_empties_its_former_status_group(lake):
     for status, day in (("pending", "2026-03-01"), ("paid", "2026-04-02")):
         arrive(lake, ORDERS, ("o", "c", "p", day, 19.99, status, at(day)))

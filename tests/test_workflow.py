@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables, write_shop
 from tests.support import (
     assert_same_result,
+    at,
     rows_of,
     run_sql,
     stated_result,
@@ -32,18 +35,34 @@ from tillhouse.streaming.gate import LoadRejectedError
 
 TODAY = date(2026, 7, 22)
 AFTER_RUN = {"order_rows": "order_rows_after_run", "event_rows": "event_rows_after_run"}
-# The tasks that a daily run leaves out, each with its table and the statement of its rows.
-OPTIONAL_TASKS = {
+# Tasks, each with its table and the statement of that table's rows.
+SERVING_TASKS = {
+    "refresh_category_revenue": (catalog.MV_REVENUE_BY_CATEGORY, "mv_revenue_by_category_month"),
+    "refresh_region_revenue": (catalog.MV_REVENUE_BY_REGION, "mv_revenue_by_region_month"),
+    "refresh_cart_funnel": (catalog.MV_CART_FUNNEL, "mv_cart_funnel_daily"),
     "refresh_hourly_funnel": (catalog.MV_HOURLY_FUNNEL, "stream_funnel_hourly"),
     "refresh_category_activity": (catalog.MV_CATEGORY_ACTIVITY, "stream_category_activity"),
     "refresh_order_status": (catalog.MV_ORDER_STATUS_TOTALS, "stream_order_status_totals"),
     "sessions": (catalog.SESSIONS, "stream_sessions"),
     "checkout_matches": (catalog.CHECKOUT_MATCHES, "stream_checkout_order_match"),
+    "order_changes": (catalog.ORDER_CHANGES, "orders_change_feed"),
     "revenue_cube": (catalog.REVENUE_CUBE, "revenue_dashboard_cube"),
     "customer_profiles": (catalog.CUSTOMER_PROFILES, "customer_profile"),
 }
 
 
+@dataclass(frozen=True)
+class SourceUntil(ParquetSource):
+    """The pulls and snapshots that existed before `moment`, and no orders to extract."""
+
+    moment: datetime
+
+    def read(self, table):
+        rows = super().read(table)
+        arrival = {"ingestion_timestamp", "snapshot_date"}.intersection(rows.columns)
+        return rows.where(F.col(*arrival) < self.moment) if arrival else rows.limit(0)
+
+
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=5))
@@ -100,12 +119,21 @@ def test_a_run_that_keeps_stopping_ends_with_the_same_views(morning, tmp_path, s
         assert_same_result(read_view(morning, view), run_sql(sql, shop))
 
 
-def test_the_optional_tasks_can_share_a_run(morning, shop, source):
-    reported = run_workflow(morning, source, TODAY, ["compact", *OPTIONAL_TASKS])
-    assert all(reported["compact"].values())
-    for spec, statement in OPTIONAL_TASKS.values():
-        expected = run_sql(duckdb_sql(statement, **AFTER_RUN), shop)
-        assert_same_result(morning.read(spec).select(expected.column_names), expected)
+def test_months_of_runs_and_compactions_end_where_one_run_would(spark, lake, data_root):
+    shop = data_root / "sf0.01"
+    loaded_at = F.col("ingestion_timestamp")
+    moments = map(at, ["2020-01-01", "2026-03-10", "2026-06-20 13:00", "2026-08-01"])
+    for since, until in pairwise(moments):
+        source = SourceUntil(spark, str(shop), until)
+        for feed in (ORDERS, CLICKSTREAM):
+            loads = source.read(f"bronze_{feed.name}").where(loaded_at >= since)
+            lake.append_only(feed.bronze).append(loads)
+        reported = run_workflow(lake, source, until.date(), ["compact", *SERVING_TASKS])
+        assert all(reported["compact"].values())
+
+    for spec, statement in SERVING_TASKS.values():
+        expected = stated_result(statement, shop)
+        assert_same_result(lake.read(spec).select(expected.column_names), expected)
 
 
 def test_a_cautious_run_looks_back_and_stops_at_bad_orders(morning, shop, source):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -33,6 +34,27 @@ def from_micros(value: int) -> datetime:
     return EPOCH + timedelta(microseconds=value)
 
 
+def day_number(day: date) -> int:
+    """The number of days from the epoch to `day`."""
+    return (day - EPOCH.date()).days
+
+
+def from_day_number(number: int) -> date:
+    """The day `number` days after the epoch, or the nearest one that Python can name."""
+    return EPOCH.date() + min(max(number, day_number(date.min)), day_number(date.max)) * DAY
+
+
+def with_neighbours(days: Iterable[date], *offsets: int) -> set[date]:
+    """The `days`, and those that lie each of the `offsets` away from one of them."""
+    return {from_day_number(day_number(day) + offset) for day in days for offset in (0, *offsets)}
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a non-null date is one of `days`, naming it as `from_day_number` would."""
+    first, last = (F.lit(day_number(end)) for end in (date.min, date.max))
+    return F.least(F.greatest(F.unix_date(day), first), last).isin(*map(day_number, days))
+
+
 def utc_today() -> date:
     """Today's date in UTC."""
     return datetime.now(UTC).date()

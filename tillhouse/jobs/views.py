@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.fetch import distinct_days, rows_per_day
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import row_balance
+from tillhouse.operators.scd2 import revised_keys
+from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.plans.views import View
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
@@ -45,8 +50,7 @@ def refresh_view(lake: Lakehouse, view: View) -> int:
     fact, *dimensions = inputs
     groups = list(view.table.keys)
     with cached(_changed_members(view, *changes).select(*groups).distinct()) as touched:
-        # One row per day or month, so the calendar bounds what is fetched.
-        periods = dict(touched.groupBy(view.table.day_of(view.period)).count().collect())
+        periods = rows_per_day(touched, view.table.day_of(view.period))
         if not periods:
             stored.commit(notes=built_from(inputs))
             return 0
@@ -60,21 +64,26 @@ def refresh_view(lake: Lakehouse, view: View) -> int:
 
 def _changed_members(view: View, fact: Change, products: Change | None = None) -> DataFrame:
     """The members that the view had before or has now, but not both."""
-    if products is None or products.is_empty:
-        dimensions = [] if products is None else [products.after.read()]
-        gained = view.members(fact.added, *dimensions)
-        if not fact.has_removed:
-            return gained
-        return row_balance(view.members(fact.removed, *dimensions), gained)
-
-    # First the fact changes under the old versions, then the versions change under the new fact.
-    then, now = products.before.read(), products.after.read()
-    revised = row_balance(products.removed, products.added).select("product_id").distinct()
-    exposed = lookup(fact.after.read(), revised, ["product_id"], "left_semi")
-    lost = view.members(fact.removed.unionByName(exposed), then)
-    gained = view.members(fact.added, then).unionByName(view.members(exposed, now))
+    then = [products.before.read()] if products else []
+    lost, gained = view.members(fact.removed, *then), view.members(fact.added, *then)
+    if products and not products.is_empty:
+        # The fact has changed under the old versions; now the versions change under the new fact.
+        exposed = _exposed_facts(fact.after, products)
+        lost = lost.unionByName(view.members(exposed, *then))
+        gained = gained.unionByName(view.members(exposed, products.after.read()))
+    elif not fact.has_removed:
+        return gained
     return row_balance(lost, gained)
 
 
+def _exposed_facts(fact: VersionedTable, products: Change) -> DataFrame:
+    """The facts whose category may have changed. Those before the first revision are not read."""
+    revised = revised_keys(products.removed, products.added, PRODUCT, ["category"])
+    days = distinct_days(revised, F.col("revised_from"))
+    first = period_start(min(days, default=date.max), fact.spec.grain)
+    recent = fact.read(day for day in fact.partitions() if day is not None and day >= first)
+    return lookup(recent, revised, [PRODUCT], "left_semi")
+
+
 def _stamped(rows: DataFrame, stored: VersionedTable) -> DataFrame:
     return rows.withColumn("refreshed_in", F.lit(stored.version + 1).cast("long"))

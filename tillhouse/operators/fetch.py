@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import from_micros
+from tillhouse.functions.time import from_day_number, from_micros
+
+
+def rows_per_day(rows: DataFrame, day: Column) -> dict[date | None, int]:
+    """The row count for each value of a date expression, of which the calendar allows only few.
+
+    Days beyond the years 1 to 9999, which Python cannot name, count as its first or last.
+    """
+    counts: Counter[date | None] = Counter()
+    for number, count in rows.select(day.alias("d")).groupBy(F.unix_date("d")).count().collect():
+        counts[None if number is None else from_day_number(number)] += count
+    return counts
 
 
 def distinct_days(rows: DataFrame, day: Column) -> set[date | None]:
-    """The distinct values of a date expression, a set that the calendar keeps small."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+    """The days that `rows_per_day` finds."""
+    return set(rows_per_day(rows, day))
 
 
 def earliest_instant(rows: DataFrame, column: str) -> datetime | None:

@@ -16,6 +16,7 @@ from tillhouse.functions.comparison import differs
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup, point_in_time_join
+from tillhouse.operators.merge import row_balance
 
 START, END, CURRENT = "effective_start_date", "effective_end_date", "is_current"
 
@@ -61,6 +62,26 @@ def contradicted_keys(
     return compared.where(~F.col("_seen").eqNullSafe(F.col("_known"))).select(key).distinct()
 
 
+def revised_keys(
+    before: DataFrame, after: DataFrame, key: str, attributes: Sequence[str]
+) -> DataFrame:
+    """The keys for which two dimensions give other `attributes`, and from which day on.
+
+    That day is `revised_from`. A version puts its attributes in force on its start and withdraws
+    them on its end, so one that merely continues another cancels out against it.
+    """
+
+    def edges(versions: DataFrame, edge: str) -> DataFrame:
+        counted = versions.where(_covers_a_day() & F.col(edge).isNotNull())
+        return counted.select(key, *attributes, F.col(edge).alias("_day"))
+
+    balance = row_balance(
+        edges(before, START).unionByName(edges(after, END)),
+        edges(after, START).unionByName(edges(before, END)),
+    )
+    return balance.groupBy(key).agg(F.min("_day").alias("revised_from"))
+
+
 def close_changed(
     dimension: DataFrame, snapshot: DataFrame, key: str, day: str, tracked: Sequence[str]
 ) -> DataFrame:

@@ -27,7 +27,8 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per day, the customers who viewed a page, then added to the cart, then checked out.
 
     Such a sequence exists exactly if an addition lies between the day's first view and its last
-    checkout.
+    checkout. The last addition mostly decides that; only if it came after the last checkout are
+    the earlier ones looked at.
     """
     visit = ["customer_id", "event_date"]
     timed = events.where(all_of(F.col(name).isNotNull() for name in visit))
@@ -40,20 +41,29 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_view").isNotNull())
     )
-    has_carted = F.col("last_add") >= F.col("first_view")
-    started = viewers.groupBy("event_date").agg(
-        F.count("*").alias("viewed"), F.count_if(has_carted).alias("carted")
-    )
 
-    buyers = viewers.where(has_carted & (F.col("last_checkout") >= F.col("first_view")))
-    in_order = F.col("event_timestamp").between(F.col("first_view"), F.col("last_checkout"))
-    finished = (
-        lookup(timed.where(_is("add_to_cart")), buyers, visit, "left_semi", condition=in_order)
+    def in_order(addition: str) -> Column:
+        return F.col(addition).between(F.col("first_view"), F.col("last_checkout"))
+
+    days = viewers.groupBy("event_date").agg(
+        F.count("*").alias("viewed"),
+        F.count_if(F.col("last_add") >= F.col("first_view")).alias("carted"),
+        F.count_if(in_order("last_add")).alias("by_last_add"),
+    )
+    undecided = viewers.where(F.col("last_add") > F.col("last_checkout"))
+    additions = timed.where(_is("add_to_cart"))
+    by_earlier_add = (
+        lookup(additions, undecided, visit, "left_semi", condition=in_order("event_timestamp"))
         .groupBy("event_date")
-        .agg(F.count_distinct("customer_id").alias("checked_out"))
+        .agg(F.count_distinct("customer_id").alias("by_earlier_add"))
+    )
+
+    checked_out = F.col("by_last_add") + F.zeroifnull("by_earlier_add")
+    return (
+        days.join(by_earlier_add, "event_date", "left")
+        .select("event_date", "viewed", "carted", checked_out.alias("checked_out"))
+        .withColumn("conversion", F.col("checked_out") / F.col("viewed"))
     )
-    days = started.join(finished, "event_date", "left").fillna(0)
-    return days.withColumn("conversion", F.col("checked_out") / F.col("viewed"))
 
 
 def abandoned_carts(events: DataFrame) -> DataFrame:

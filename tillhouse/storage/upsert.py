@@ -20,7 +20,7 @@ from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import require_unique_keys, upsert_pairs
 from tillhouse.session import cached
 from tillhouse.storage.lineage import CHANGES, read_changed_rows
-from tillhouse.storage.versioned import Notes, VersionedTable, folder_at
+from tillhouse.storage.versioned import Notes, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def _folders_holding(table: VersionedTable, batch: DataFrame) -> list[str]:
     stored = table.read_folders(table.folders, located=True).select(key, "place")
     places = stored.join(batch.select(key), "key", "left_semi").select("place").distinct()
     # One row per folder, however many rows the table has.
-    return sorted(folder_at(row["place"]) for row in places.collect())
+    return sorted(name for (name,) in places.select(table.folder_at(F.col("place"))).collect())
 
 
 def _stage(table: VersionedTable, pairs: DataFrame) -> _Staged:
@@ -86,7 +86,7 @@ def _stage(table: VersionedTable, pairs: DataFrame) -> _Staged:
     seen = Observation()
     folder = f"{CHANGES}/{uuid4().hex}"
     (
-        pairs.observe(seen, F.collect_set("old.place").alias("places"))
+        pairs.observe(seen, F.collect_set(table.folder_at(F.col("old.place"))).alias("origins"))
         .select(F.col("old").dropFields("place").alias("removed"), F.col("new").alias("added"))
         .unpivot([], ["removed", "added"], "side", "row")
         .where(F.col("row").isNotNull())
@@ -96,7 +96,7 @@ def _stage(table: VersionedTable, pairs: DataFrame) -> _Staged:
     )
     if not table.subfolders(folder):
         return _Staged()
-    origins = sorted(map(folder_at, seen.get["places"]))
+    origins = sorted(seen.get["origins"])
     removed = [f"{folder}/side=removed"] if origins else []
     return _Staged(removed, [f"{folder}/side=added"], origins)
 

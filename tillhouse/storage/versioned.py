@@ -15,7 +15,8 @@ from datetime import UTC, date, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.time import EPOCH
 from tillhouse.operators.conform import as_ddl, no_rows
@@ -108,6 +109,14 @@ class VersionedTable(Table):
         place = [f"struct({', '.join(levels)}) AS place"] if located else []
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *place)
 
+    def folder_at(self, place: Column) -> Column:
+        """The name of the folder that a row's `place` stands for; null stays null."""
+        name = F.concat(F.lit(f"{DATA}/write="), place["write"])
+        if column := self.spec.partition_column:
+            day = F.coalesce(place[column].cast("string"), F.lit(_NULL_PARTITION))
+            name = F.concat(name, F.lit(f"/{column}="), day)
+        return name
+
     def replace(self, rows: DataFrame, days: Days | None = None, *, notes: Notes = None) -> int:
         """Put `rows` in place of the table, or of the partitions that hold `days`; count them."""
         old = self.folders_for(days)
@@ -163,11 +172,9 @@ class VersionedTable(Table):
 
     def _partition_of(self, folder: str) -> date | None:
         value = folder.rpartition("=")[2]
-        is_dated = self.spec.partition_by and value != _NULL_PARTITION
-        return date.fromisoformat(value) if is_dated else None
-
-
-def folder_at(place: Row) -> str:
-    """The name of the folder that a `place` from `VersionedTable.read_folders` stands for."""
-    levels = (f"{name}={value or _NULL_PARTITION}" for name, value in place.asDict().items())
-    return "/".join([DATA, *levels])
+        if not self.spec.partition_by or value == _NULL_PARTITION:
+            return None
+        # Spark's calendar is longer than Python's; its outer days go with the nearest known one.
+        if value.startswith("+"):
+            return period_start(date.max, self.spec.grain)
+        return date.fromisoformat(max(value, date.min.isoformat()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import BRONZE_CLICKSTREAM, BRONZE_ORDERS, CHECKOUT_MATCHES, CHECKOUT_SIGNALS
-from tillhouse.functions.time import DAY, shifted, utc_day
+from tillhouse.functions.time import is_among, shifted, utc_day, with_neighbours
 from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.sequences import join_within
 from tillhouse.storage.lakehouse import Lakehouse
@@ -42,8 +42,8 @@ def update_matches(lake: Lakehouse) -> None:
 
     reach = F.array(utc_day("happened_at"), utc_day(shifted("happened_at", -MATCH_WINDOW)))
     days = distinct_days(rows_added_for(matches, signals), F.explode(reach))
-    nearby = signals.read(day for day in signals.partitions() if day in days or day - DAY in days)
-    is_affected = utc_day("event_timestamp").isin(*days)
+    nearby = signals.read(with_neighbours(days, +1))
+    is_affected = is_among(utc_day("event_timestamp"), days)
     rows = matches.read(days).where(~is_affected).unionByName(_match(nearby).where(is_affected))
     matches.replace(rows, days, notes=built_from([signals]))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import SESSIONS, SILVER_EVENTS
-from tillhouse.functions.time import utc_day
+from tillhouse.functions.time import is_among, utc_day, with_neighbours
 from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import (
@@ -21,6 +21,7 @@ from tillhouse.operators.sequences import (
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.lineage import built_from, is_up_to_date, rows_added_for
+from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.live_views import sweep_events
 
 # A visit ends when the customer has been silent for longer than this.
@@ -40,10 +41,8 @@ def update_sessions(lake: Lakehouse) -> None:
     if is_up_to_date(sessions, [events]):
         return
 
-    with cached(_changed_visits(sessions.read(), rows_added_for(sessions, events))) as changed:
-        days = distinct_days(
-            changed, F.explode(F.sequence(utc_day(SESSION_START), utc_day(SESSION_END)))
-        )
+    with cached(_changed_visits(sessions, rows_added_for(sessions, events))) as changed:
+        days = distinct_days(changed, F.explode(_days_of_visit()))
         members = join_sessions(
             events.read(days), changed, _CUSTOMER, "event_timestamp", SESSION_GAP
         )
@@ -53,17 +52,30 @@ def update_sessions(lake: Lakehouse) -> None:
         sessions.replace(kept.unionByName(_summarise(members)), days, notes=built_from([events]))
 
 
-def _changed_visits(stored: DataFrame, new_events: DataFrame) -> DataFrame:
+def _changed_visits(sessions: VersionedTable, new_events: DataFrame) -> DataFrame:
     """The bounds of the visits that hold a new event, found without reading older events."""
     known_events = new_events.where(F.col(_CUSTOMER).isNotNull())
     spans = activity_spans(known_events, _CUSTOMER, "event_timestamp", SESSION_GAP)
-    active = spans.select(_CUSTOMER).distinct()
-    earlier = lookup(stored.select(*spans.columns), active, [_CUSTOMER], "left_semi")
-    both = spans.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    visits = merge_spans(both, _CUSTOMER, SESSION_GAP, F.bool_or("is_new").alias("is_new"))
+    spans = spans.withColumn("is_new", F.lit(True))
+    if not sessions.is_empty:
+        earlier = _visits_near(sessions.read(), known_events)
+        spans = spans.unionByName(earlier, allowMissingColumns=True)
+    visits = merge_spans(spans, _CUSTOMER, SESSION_GAP, F.bool_or("is_new").alias("is_new"))
     return visits.where("is_new").drop("is_new")
 
 
+def _visits_near(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The bounds of the visits by the customers of `events` on their days or next to them."""
+    days = with_neighbours(distinct_days(events, F.col("event_date")), -1, +1)
+    nearby = stored.where(F.exists(_days_of_visit(), lambda day: is_among(day, days)))
+    bounds = nearby.select(_CUSTOMER, SESSION_START, SESSION_END)
+    return lookup(bounds, events.select(_CUSTOMER).distinct(), [_CUSTOMER], "left_semi")
+
+
+def _days_of_visit() -> Column:
+    return F.sequence(utc_day(SESSION_START), utc_day(SESSION_END))
+
+
 def _summarise(members: DataFrame) -> DataFrame:
     event_type = F.col("event_type")
     return members.groupBy(_CUSTOMER, SESSION_START, SESSION_END).agg(

@@ -90,7 +90,7 @@ def _likeliest_tastes(grouped: DataFrame) -> DataFrame:
 
     def without_own_part(fit: Column, group: Column) -> Column:
         # Fewer digits keep the order of floating-point addition from deciding between equals.
-        return F.round(fit + F.when(group == F.col("taste"), F.col("own_part")).otherwise(0), 6)
+        return _coarse(fit + F.when(group == F.col("taste"), F.col("own_part")).otherwise(0), 6)
 
     best = F.array_position("fits", F.array_max("fits")) - 1
     return customers.withColumn("fits", F.transform("fits", without_own_part)).select(
@@ -104,7 +104,7 @@ def _charts(grouped: DataFrame) -> DataFrame:
         _appeal(grouped)
         .where("sells")
         .select("product_id", F.posexplode("log_shares").alias("taste", "score"))
-        .withColumn("score", F.round("score", 2))
+        .withColumn("score", _coarse(F.col("score"), 2))
     )
     return full_ranking(scores, "taste", "score", "product_id", "position")
 
@@ -129,6 +129,11 @@ def _appeal(grouped: DataFrame) -> DataFrame:
     ).withColumn("log_shares", F.zip_with("weights", totals, lambda own, all_: F.log(own / all_)))
 
 
+def _coarse(value: Column, digits: int) -> Column:
+    """Like `round`, but without its detour through decimal numbers."""
+    return F.rint(value * 10**digits) / 10**digits
+
+
 def _per_group(aggregate: str) -> Column:
     """An array of one SQL aggregate for each taste `{group}`."""
     terms = (aggregate.format(group=group) for group in range(TASTE_GROUPS))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached
+from tillhouse.storage.scratch import materialize
 
 HORIZON_DAYS = 30
 # The features count a customer's orders in these numbers of days before the cutoff.
@@ -23,11 +23,29 @@ def predict_repeat_purchase(orders: DataFrame, cutoff: date) -> DataFrame:
     A logistic regression is trained on the same question asked one horizon earlier, whose answer
     was known by the cutoff. Later orders only fill in `ordered_again`.
     """
-    history = orders.where(F.col("order_date") < cutoff)
-    with cached(_customers_at(history, cutoff - timedelta(days=HORIZON_DAYS))) as examples:
-        probability = _train(examples)
-    return _customers_at(orders, cutoff).select(
-        "customer_id", "past_orders", probability.alias("probability"), "ordered_again"
+    customers = materialize(
+        orders.groupBy("customer_id").agg(
+            _standing_at(cutoff - timedelta(days=HORIZON_DAYS)).alias("then"),
+            _standing_at(cutoff).alias("now"),
+        )
+    )
+    has_ordered = F.col("past_orders") > 0
+    probability = _train(customers.select("then.*").where(has_ordered))
+    return (
+        customers.select("customer_id", "now.*")
+        .where(has_ordered)
+        .select("customer_id", "past_orders", probability.alias("probability"), "ordered_again")
+    )
+
+
+def _standing_at(cutoff: date) -> Column:
+    """Aggregate features from the orders before `cutoff`, and the outcome from the horizon."""
+    age = F.datediff(F.lit(cutoff), "order_date")
+    counts = (F.log1p(F.count_if(age.between(1, days))) for days in LOOKBACK_DAYS)
+    return F.struct(
+        F.count_if(age > 0).alias("past_orders"),
+        F.array(*counts).alias("features"),
+        F.bool_or(age.between(1 - HORIZON_DAYS, 0)).alias("ordered_again"),
     )
 
 
@@ -44,15 +62,3 @@ def _train(examples: DataFrame) -> Column:
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(labelled)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def _customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Features from each customer's orders before `cutoff`, and the outcome from those after."""
-    age = F.datediff(F.lit(cutoff), "order_date")
-    counts = (F.log1p(F.count_if(age.between(1, days))) for days in LOOKBACK_DAYS)
-    customers = orders.groupBy("customer_id").agg(
-        F.count_if(age > 0).alias("past_orders"),
-        F.array(*counts).alias("features"),
-        F.bool_or(age.between(1 - HORIZON_DAYS, 0)).alias("ordered_again"),
-    )
-    return customers.where(F.col("past_orders") > 0)

@@ -20,7 +20,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     ranked = _ranking(rows, keys, precedence)
     if not ranked:
         return rows.distinct()
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
+    # Spark sorts for this aggregate, and fast only if keys differ in their first eight bytes.
+    # Ids like `SO-0000001234` do not, so their hash goes first.
+    latest = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 

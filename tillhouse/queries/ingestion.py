@@ -81,7 +81,7 @@ def clickstream_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
     """Infer and store the fields of the clickstream files, with when each first had a value."""
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
-    schema_drift.store_inferred_schema(lake, shop.raw("clickstream_landing"))
+    schema_drift.store_inferred_schema(lake, shop.landed_lines("clickstream_landing"))
     return lake.read(catalog.INFERRED_EVENT_FIELDS)
 
 
@@ -89,7 +89,9 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all landed lines against their schemas and return the ones set aside, with a reason."""
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
-    screen_landed_lines(lake, shop.raw("order_landing"), shop.raw("clickstream_landing"))
+    screen_landed_lines(
+        lake, shop.landed_lines("order_landing"), shop.landed_lines("clickstream_landing")
+    )
     return lake.read(catalog.FAULTY_LINES)
 
 

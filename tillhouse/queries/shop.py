@@ -42,6 +42,16 @@ class Shop:
         """A raw table as it is stored."""
         return self.source.read(table)
 
+    def landed_lines(self, table: str) -> DataFrame:
+        """An archive of JSON lines, ready for parsing, which costs far more than a shuffle.
+
+        An archive with fewer files than the cluster has cores is therefore spread out first.
+        """
+        lines, cores = self.raw(table), self.spark.sparkContext.defaultParallelism
+        if len(lines.inputFiles()) >= cores:
+            return lines
+        return lines.repartition(cores, "file_path", "line_no")
+
     def orders(self) -> DataFrame:
         """The rows of Silver orders."""
         return self._latest(ORDERS)

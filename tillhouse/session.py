@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch can span hundreds of dates; its files should not all queue in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Well-compressed files of a few megabytes hold enough rows for several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A cached batch should have as many partitions as its size calls for, not a fixed number.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Up to about a year of date folders, listing them is quicker than starting a job for it.

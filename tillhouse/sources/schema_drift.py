@@ -22,19 +22,23 @@ def infer_fields(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     Whole numbers and fractions widen to `double`; any other mix of kinds falls back to `string`.
     """
     members = F.explode(json_lines.read_members(F.col("raw_line"))).alias("field_name", "value")
-    values = lines.select("landed_at", members).withColumn(
-        "kind", json_lines.column_type(F.col("value"))
+    per_kind = (
+        lines.select("landed_at", members)
+        .groupBy("field_name", json_lines.column_type(F.col("value")).alias("kind"))
+        .agg(F.count("*").alias("values"), F.min("landed_at").alias("since"))
     )
+
+    has_value = F.col("kind").isNotNull()
     kinds = F.sort_array(F.collect_set("kind"))
     inferred = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return values.groupBy("field_name").agg(
+    return per_kind.groupBy("field_name").agg(
         inferred.alias("inferred_type"),
-        F.count("kind").alias("value_count"),
-        F.min(F.when(F.col("kind").isNotNull(), F.col("landed_at"))).alias("first_landed_at"),
+        F.sum(F.when(has_value, F.col("values")).otherwise(0)).alias("value_count"),
+        F.min(F.when(has_value, F.col("since"))).alias("first_landed_at"),
         F.col("field_name").isin(*declared).alias("is_declared"),
     )
 

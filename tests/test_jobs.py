@@ -22,7 +22,7 @@ from tillhouse import Lakehouse, catalog, load_config
 from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.jobs.dimensions import apply_newest_snapshot, update_product_dimension
 from tillhouse.jobs.facts import read_events_between, update_order_fact
-from tillhouse.jobs.history import publish_order_changes
+from tillhouse.jobs.history import publish_order_changes, rebuild_from_bronze
 from tillhouse.jobs.maintenance import compact_tables, expired_folders
 from tillhouse.jobs.pulls import load_pulls, refresh_marketing_spend, resync_orders
 from tillhouse.jobs.serving import read_as, register_functions, register_views
@@ -209,6 +209,32 @@ class TestViews:
         assert revenues == [(1.0,), (1.0,), (9.0,)]
 
 
+def test_a_rebuild_under_new_rules_reaches_the_fact_and_its_view(spark, trading, tmp_path):
+    merge(trading, ORDERS, order("dear", "c1", JAN, 50.0))
+    update_order_fact(trading)
+    refresh_view(trading, REGION_REVENUE)
+    history = order("a", "c1", JAN), order("dear", "c1", JAN, 50.0), order("due", "c2", FEB, -2.0)
+    trading.append_only(ORDERS.bronze).append(frame(spark, ORDERS.bronze.columns, history))
+
+    overrides = tmp_path / "settings.toml"
+    overrides.write_text("[quality.orders]\nrange_checks = { amount = { min = -5, max = 10 } }")
+    lake = Lakehouse(spark, trading.root, load_config(overrides))
+    assert rebuild_from_bronze(lake, ORDERS) == update_order_fact(lake) == 2
+    assert refresh_view(lake, REGION_REVENUE) == 2
+    revenue = rows_of(read_view(lake, REGION_REVENUE), "region", "total_revenue")
+    assert revenue == [("north", 1.0), ("south", -2.0)]
+
+    merge(lake, ORDERS, order("next", "c1", JAN))
+    assert update_order_fact(lake) == refresh_view(lake, REGION_REVENUE) == 1
+
+
+def test_a_misspelt_setting_is_refused(tmp_path):
+    overrides = tmp_path / "settings.toml"
+    overrides.write_text("[workflow]\nlookback = true")
+    with pytest.raises(ValueError, match=r"\[workflow\]: lookback"):
+        load_config(overrides)
+
+
 def test_the_change_feed_grows_by_the_new_loads_only(lake, shop, source):
     bronze = source.read("bronze_orders")
     is_early = F.col("ingestion_timestamp") < LOADS[3]

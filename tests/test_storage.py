@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, rows_of, stop_before_publishing
+from tillhouse import Lakehouse
 from tillhouse.jobs.maintenance import compact, unused_since
 from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.operators.quality import QualityError
@@ -81,6 +82,16 @@ class TestWrites:
         assert [journal.append(rows(*ROWS), load) for load in ("one", "one", "two")] == [4, 0, 4]
         assert journal.read().count() == 8
 
+    def test_history_is_adopted_once_and_remembered(self, lake, rows, tmp_path):
+        history = str(tmp_path / "history")
+        rows(*ROWS[:2]).write.parquet(history)
+        lake.adopt_history({JOURNAL: history})
+        lake.append_only(JOURNAL).append(rows(*ROWS[2:]))
+        lake.adopt_history({JOURNAL: f"{history}/"})
+        assert rows_of(Lakehouse(lake.spark, lake.root).read(JOURNAL)) == ROWS
+        with pytest.raises(ValueError, match="already in use"):
+            lake.adopt_history({JOURNAL: str(tmp_path / "other")})
+
     def test_columns_may_be_added_but_not_retyped(self, lake, table):
         wider = replace(DAILY, columns={**COLUMNS, "note": "string"})
         lake.create_tables([DAILY, wider])

@@ -115,12 +115,8 @@ class TestSilverOrders:
     ):
         history = str(tmp_path / "history")
         ParquetSource(spark, str(shop)).read("bronze_orders").repartition(3).write.parquet(history)
-        lake = Lakehouse(
-            spark,
-            str(tmp_path / "lake"),
-            replace(config, max_bytes_per_batch=1),
-            history={ORDERS.bronze.name: history},
-        )
+        lake = Lakehouse(spark, str(tmp_path / "lake"), replace(config, max_bytes_per_batch=1))
+        lake.adopt_history({ORDERS.bronze: history})
         merge_new_rows(lake, ORDERS)
         assert lake.table(ORDERS.target).version == 3
         expected = stated_result("silver_orders", shop)

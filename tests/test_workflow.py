@@ -76,7 +76,8 @@ def source(spark, shop):
 @pytest.fixture
 def morning(spark, tmp_path, source):
     """The lakehouse as a run finds it: with history, watermarks and waiting files."""
-    lake = Lakehouse(spark, str(tmp_path), history=source.bronze_history())
+    lake = Lakehouse(spark, str(tmp_path))
+    lake.adopt_history(source.bronze_history())
     adopt_watermarks(lake, source.read("ingestion_watermarks"))
     restore_landing_files(lake, ORDERS, source.read("order_landing"))
     restore_landing_files(lake, CLICKSTREAM, source.read("clickstream_landing"))

@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import load_config
+from tillhouse.feeds import FEEDS
 from tillhouse.functions.time import utc_today
+from tillhouse.jobs.history import rebuild_from_bronze
 from tillhouse.jobs.maintenance import expired_folders
 from tillhouse.jobs.serving import register_functions, register_views
 from tillhouse.jobs.workflow import run_workflow
@@ -51,11 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("tasks", nargs="*", help="tasks to run in place of the configured ones")
     run.add_argument("--landing", help="root folder of arriving JSON files")
     run.add_argument("--run-date", type=date.fromisoformat, default=utc_today())
-    run.add_argument(
-        "--carry-on",
-        metavar="FOLDER",
-        help="existing Bronze tables and watermarks to build on; give it on every run or on none",
-    )
+    run.add_argument("--carry-on", help="folder of Bronze tables and watermarks to start from")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[lake, sources, output], help="query Gold as a reader")
@@ -63,6 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--principal", help="whose grants apply; by default the Spark user's")
     sql.set_defaults(command=_sql)
 
+    rebuild = commands.add_parser("rebuild", parents=[lake], help="replay a feed from Bronze")
+    rebuild.add_argument("feed", choices=FEEDS)
+    rebuild.set_defaults(command=_rebuild)
+
     expired = commands.add_parser("expired", parents=[lake], help="list folders past retention")
     expired.set_defaults(command=_expired)
 
@@ -76,34 +78,30 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    earlier = ParquetSource(spark, options.carry_on) if options.carry_on else None
-    lake = Lakehouse(
-        spark,
-        options.lake,
-        load_config(options.config),
-        landing_root=options.landing,
-        history=earlier.bronze_history() if earlier else None,
-    )
-    if earlier:
+    lake = _lakehouse(options, options.landing)
+    if options.carry_on:
+        earlier = ParquetSource(lake.spark, options.carry_on)
+        lake.adopt_history(earlier.bronze_history())
         adopt_watermarks(lake, earlier.read("ingestion_watermarks"))
-    run_workflow(lake, _source(spark, options), options.run_date, options.tasks)
+    run_workflow(lake, _source(lake.spark, options), options.run_date, options.tasks)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    lake = Lakehouse(spark, options.lake, load_config(options.config))
-    principal = options.principal or spark.sparkContext.sparkUser()
-    access = _source(spark, options).read("principal_access")
+    lake = _lakehouse(options)
+    principal = options.principal or lake.spark.sparkContext.sparkUser()
+    access = _source(lake.spark, options).read("principal_access")
     (grants,) = read_grants(access, [principal], lake.config)
     register_views(lake, grants)
-    register_functions(spark, grants)
-    _deliver(spark.sql(options.statement), options.output)
+    register_functions(lake.spark, grants)
+    _deliver(lake.spark.sql(options.statement), options.output)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    rebuild_from_bronze(_lakehouse(options), FEEDS[options.feed])
 
 
 def _expired(options: argparse.Namespace) -> None:
-    lake = Lakehouse(build_session(options.master), options.lake, load_config(options.config))
-    for folder in expired_folders(lake):
+    for folder in expired_folders(_lakehouse(options)):
         print(folder)
 
 
@@ -117,6 +115,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _lakehouse(options: argparse.Namespace, landing_root: str | None = None) -> Lakehouse:
+    config = load_config(options.config)
+    return Lakehouse(build_session(options.master), options.lake, config, landing_root=landing_root)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if not options.sources.startswith("jdbc:"):
         return ParquetSource(spark, options.sources)

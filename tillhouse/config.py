@@ -12,6 +12,9 @@ from typing import Any
 
 from tillhouse.operators.quality import Rule, build_rules
 
+# In these sections, and at the top level, a key that the defaults lack is a misspelling.
+_FIXED_SECTIONS = ("", "tracked_attributes", "streaming", "compaction", "access", "workflow")
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -64,9 +67,11 @@ def load_config(overrides: str | Path | None = None) -> Config:
     )
 
 
-def _overlay(base: dict[str, Any], changes: dict[str, Any]) -> dict[str, Any]:
+def _overlay(base: dict[str, Any], changes: dict[str, Any], section: str = "") -> dict[str, Any]:
+    if section in _FIXED_SECTIONS and (unknown := changes.keys() - base.keys()):
+        raise ValueError(f"Unknown settings in [{section}]: {', '.join(sorted(unknown))}")
     merged = dict(base)
     for key, value in changes.items():
         both_tables = isinstance(value, dict) and isinstance(base.get(key), dict)
-        merged[key] = _overlay(base[key], value) if both_tables else value
+        merged[key] = _overlay(base[key], value, key) if both_tables else value
     return merged

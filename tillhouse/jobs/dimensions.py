@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -21,6 +22,8 @@ from tillhouse.plans.dimensions import (
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def update_product_dimension(lake: Lakehouse, snapshots: DataFrame) -> list[date]:
     """Apply the snapshots in the archive that the dimension has not seen; return their dates.
@@ -67,7 +70,9 @@ def apply_newest_snapshot(
     versions = scd2.apply_snapshot(stored, newest, PRODUCT, SNAPSHOT, tracked)
     seen = Observation()
     table.replace(versions.observe(seen, F.count_if("is_inserted").alias("inserted")))
-    return seen.get["inserted"]
+    inserted = seen.get["inserted"]
+    log.info("The snapshot of %s opened %d product versions", run_date, inserted)
+    return inserted
 
 
 def repair_product_dimension(lake: Lakehouse, inherited: DataFrame | None = None) -> int:

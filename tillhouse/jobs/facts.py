@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import row_balance
 from tillhouse.plans.orders import order_fact
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import Change, built_from, changes_for, is_up_to_date
+from tillhouse.storage.lineage import Change, built_anew, built_from, changes_for, is_up_to_date
 from tillhouse.storage.upsert import upsert
 
 _FROM_SILVER = [name for name in FACT_ORDERS.columns if name != "region"]
@@ -31,6 +31,9 @@ def update_order_fact(lake: Lakehouse) -> int:
     changes = changes_for(fact, inputs)
     due = orders.read() if changes is None else _changed_orders(*changes)
     rows = order_fact(due, customers.read())
+    if changes is None and not fact.is_empty:
+        # A rebuilt Silver may have lost orders, which an upsert would leave in the fact.
+        return fact.replace(rows, notes=built_from(inputs) | built_anew(fact))
     return upsert(fact, rows, check_keys=False, notes=built_from(inputs))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that put the history in Bronze orders to use."""
+"""Jobs that put the history in Bronze to use."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import BRONZE_ORDERS, ORDER_CHANGES, REPLAYED_ORDERS
+from tillhouse.feeds import Feed
 from tillhouse.operators.fetch import latest_instant
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.orders import LOAD, change_feed, order_timeline, orders_as_of
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.lineage import built_anew
 
 
 def publish_order_changes(lake: Lakehouse) -> int:
@@ -30,3 +32,15 @@ def replay_orders(lake: Lakehouse, moment: datetime) -> int:
     """Rebuild Silver orders as known just before `moment`, apart from the live table."""
     rows = orders_as_of(lake.read(BRONZE_ORDERS), moment, lake.config)
     return lake.table(REPLAYED_ORDERS).replace(rows, notes={"moment": moment.isoformat()})
+
+
+def rebuild_from_bronze(lake: Lakehouse, feed: Feed) -> int:
+    """Replace a feed's cleaned table by replaying all of Bronze; return its rows.
+
+    Use it after changing the quality rules or fixing a bug. The next run rebuilds what derives
+    from the table. The quarantine stays the record of what was rejected at the time.
+    """
+    target = lake.table(feed.target)
+    latest = feed.latest_rows(lake.read(feed.bronze), lake.config)
+    stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
+    return target.replace(stamped, notes=built_anew(target))

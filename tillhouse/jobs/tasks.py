@@ -50,6 +50,7 @@ def run_tasks(
     def run_after(name: str, needs: list[Future]) -> Any:
         if any(need.exception() for need in needs):
             raise _BlockedError(name)
+        spark.sparkContext.setJobDescription(name)
         result = tasks[name].run()
         log.info("%s: %s", name, "done" if result is None else result)
         return result

@@ -41,6 +41,7 @@ class Rule:
         return f"{self.kind}_{self.column}"
 
     def broken_by(self, value: Column) -> Column:
+        """True where `value` breaks the rule, and never null."""
         if self.kind == "null":
             return value.isNull()
         beyond = value < self.bound if self.kind == "min" else value > self.bound

@@ -11,7 +11,6 @@ from tillhouse.catalog import ORDER_FIELDS
 from tillhouse.config import Config
 from tillhouse.feeds import ORDERS
 from tillhouse.functions.comparison import any_of
-from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.time import utc_day
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.merge import table_changes

@@ -40,6 +40,7 @@ class View:
 
     @property
     def inputs(self) -> list[TableSpec]:
+        """The tables that `members` takes, in order."""
         return [self.fact, catalog.DIM_PRODUCT] if self.uses_products else [self.fact]
 
     def aggregate(self, members: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ def customers_masked_view(
     data_dir: str,
     principals: Sequence[str] = ("privacy_officer", "regional_analyst", "visitor"),
 ) -> DataFrame:
-    """Show Silver customers to each principal, with contact details masked unless cleared."""
+    """Show Silver customers to each principal, with contact details masked unless cleared.
+
+    Masks are applied on reading and hide no row. An unknown principal is not cleared.
+    """
     shop = Shop(spark, data_dir)
     customers = shop.customers().select("customer_id", "name", "email", "phone", "region")
     readers = access.read_grants(shop.raw("principal_access"), principals, shop.config)
@@ -30,7 +33,10 @@ def fact_orders_row_filter(
     data_dir: str,
     principals: Sequence[str] = ("regional_analyst", "finance_lead", "contractor", "visitor"),
 ) -> DataFrame:
-    """Show the order fact to each principal, restricted to the regions that they may see."""
+    """Show the order fact to each principal, restricted to the regions that they may see.
+
+    Orders without a region are shown only to principals with access to all regions.
+    """
     shop = Shop(spark, data_dir)
     fact = materialize(shop.order_fact())
     readers = access.read_grants(shop.raw("principal_access"), principals, shop.config)
@@ -39,7 +45,10 @@ def fact_orders_row_filter(
 
 
 def secured_revenue_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue as the region filter shows it on every principal's dashboard."""
+    """Monthly revenue as the region filter shows it on every principal's dashboard.
+
+    It explains why two readers see different totals. Principals who see nothing have no rows.
+    """
     shop = Shop(spark, data_dir)
     by_region = REGION_REVENUE.compute(shop.order_fact())
     return access.revenue_per_principal(by_region, shop.raw("principal_access"), shop.config)

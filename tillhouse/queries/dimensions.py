@@ -16,7 +16,11 @@ from tillhouse.queries.shop import Shop
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the product dimension from all snapshots."""
+    """Build and store the product dimension from all snapshots.
+
+    A version opens when a product first appears and whenever a tracked attribute changes, so that
+    past reports keep their categories. Absence from a snapshot closes nothing.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     jobs.update_product_dimension(lake, shop.raw("product_snapshots"))
@@ -24,7 +28,10 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the newest snapshot to the inherited dimension: close old versions, open new ones."""
+    """Apply the newest snapshot to the inherited dimension: close old versions, open new ones.
+
+    All other rows stay as they are, their defects included. Applying it again changes nothing.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     jobs.apply_newest_snapshot(lake, shop.raw("product_snapshots"), shop.raw("stored_dim_product"))
@@ -32,7 +39,10 @@ def dim_product_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the product dimension in which delisting closes a version and a return opens one."""
+    """Build the product dimension in which delisting closes a version and a return opens one.
+
+    Its current rows are exactly the products of the newest snapshot.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     jobs.rebuild_listed_products(lake, shop.raw("product_snapshots"))
@@ -42,7 +52,11 @@ def dim_product_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_late_snapshot(
     spark: SparkSession, data_dir: str, late: date = date(2026, 4, 13)
 ) -> DataFrame:
-    """Fit a snapshot that arrives after all others into the dimension; mark what it revised."""
+    """Fit a snapshot that arrives after all others into the dimension; mark what it revised.
+
+    The result equals the history of all snapshots in order. Only the products that the late one
+    contradicts are rebuilt.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     snapshots = shop.raw("product_snapshots")
@@ -54,7 +68,10 @@ def dim_product_late_snapshot(
 
 
 def dim_product_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products whose inherited versions would lose or double facts in a lookup by date."""
+    """Find products whose inherited versions would lose or double facts in a lookup by date.
+
+    One row per faulty product, counting its wrong flags, empty versions, overlaps and days of gap.
+    """
     return integrity_findings(Shop(spark, data_dir).raw("stored_dim_product"), PRODUCT)
 
 
@@ -67,7 +84,10 @@ def dim_product_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inserts, updates and deletes between consecutive product snapshots."""
+    """List the inserts, updates and deletes between consecutive product snapshots.
+
+    It turns full copies into a change feed. A new `updated_at` alone is no change.
+    """
     shop = Shop(spark, data_dir)
     values = (
         F.col(side)[name].alias(f"{side}_{name}")
@@ -79,7 +99,11 @@ def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the customer dimension, versioned on segment and region."""
+    """Build and store the customer dimension, versioned on segment and region.
+
+    Only a day's last state counts, so a change that is undone the same day leaves no version.
+    Contact details are left out.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     jobs.rebuild_customer_dimension(lake, shop.raw("customer_feed"))
@@ -87,6 +111,9 @@ def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order the product and customer attributes that were valid on its date."""
+    """Give every order the product and customer attributes that were valid on its date.
+
+    No order is lost or doubled; the attributes are null where no version was active.
+    """
     shop = Shop(spark, data_dir)
     return orders_in_their_time(shop.orders(), shop.product_versions(), shop.customer_versions())

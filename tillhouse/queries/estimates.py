@@ -11,7 +11,11 @@ from tillhouse.queries.shop import Shop, stack
 
 
 def approx_cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and event type; estimate users by day, week and month from those."""
+    """Store a sketch per day and event type; estimate users by day, week and month from those.
+
+    Sketches can be merged where distinct counts cannot be added. Event counts are exact; users are
+    typically off by less than 1%.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     replace_view(lake, FUNNEL_SKETCHES, shop.events())
@@ -19,31 +23,46 @@ def approx_cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the customers active in the last 1, 7 and 30 days, from the raw clickstream."""
+    """Estimate the customers active in the last 1, 7 and 30 days, from the raw clickstream.
+
+    Repeats do not affect a sketch, so the events need no deduplication.
+    """
     return estimates.active_customers(Shop(spark, data_dir).raw("bronze_clickstream"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of order value by region and month."""
+    """Estimate the median and upper quantiles of order value by region and month.
+
+    Each is the amount of a real order, whose rank is off by 0.05% of the group at most.
+    """
     return estimates.order_value_quantiles(Shop(spark, data_dir).order_fact())
 
 
 def approx_ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long orders and events take to reach Bronze, to choose cadence and look-back."""
+    """Estimate how long orders and events take to reach Bronze, to choose cadence and look-back.
+
+    One row per table and day of loading. Counts and the greatest lag are exact.
+    """
     shop = Shop(spark, data_dir)
     times = {"bronze_orders": "updated_at", "bronze_clickstream": "event_timestamp"}
     return stack("table_name", {t: estimates.ingestion_lag(shop.raw(t), times[t]) for t in times})
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers and products that hold about 1% or more of Bronze orders or events."""
+    """Find the customers and products that hold about 1% or more of Bronze orders or events.
+
+    These are the keys that can skew a join or a window.
+    """
     shop = Shop(spark, data_dir)
     tables, columns = ("bronze_orders", "bronze_clickstream"), ("customer_id", "product_id")
     return stack("table_name", {t: estimates.hot_keys(shop.raw(t), columns) for t in tables})
 
 
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column for nulls, blanks and distinct values, as a basis for rules."""
+    """Profile every raw column for nulls, blanks and distinct values, as a basis for rules.
+
+    Only the distinct counts are estimates.
+    """
     shop = Shop(spark, data_dir)
     tables = ("bronze_orders", "bronze_clickstream", "customer_feed")
     return stack("table_name", {t: estimates.column_profile(shop.raw(t)) for t in tables})

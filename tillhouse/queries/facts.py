@@ -22,7 +22,10 @@ from tillhouse.streaming.silver import merge_new_rows
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert Silver orders, with their customers' regions, into the date-partitioned fact."""
+    """Upsert Silver orders, with their customers' regions, into the date-partitioned fact.
+
+    The region is the customer's latest, and null if the customer is unknown.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     shop.merge_loads(lake, F.lit(True), ORDERS, CUSTOMERS)
@@ -33,7 +36,11 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_incremental_merge(
     spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
 ) -> DataFrame:
-    """Bring a stored order fact up to date from new loads only; tell what each order underwent."""
+    """Bring a stored order fact up to date from new loads only; tell what each order underwent.
+
+    The fact is first built from the loads before `new_from`. An order with a new date moves to
+    that partition, and a customer's new region reaches all their orders.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     states = []
@@ -45,7 +52,11 @@ def fact_orders_incremental_merge(
 
 
 def fact_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze events into the date-partitioned clickstream fact, one row per event."""
+    """Stream Bronze events into the date-partitioned clickstream fact, one row per event.
+
+    Each batch is validated and deduplicated as for Silver, but stored only once, as the fact. Of
+    an event's copies, the one with the latest time stands.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     merge_new_rows(lake, CLICKSTREAM)
     return lake.read(FACT_CLICKSTREAM).drop(*LOAD)
@@ -57,14 +68,20 @@ def fact_clickstream_range_read(
     first: date = date(2026, 3, 23),
     last: date = date(2026, 3, 29),
 ) -> DataFrame:
-    """Store the whole clickstream fact, then read a range of days without touching the others."""
+    """Store the whole clickstream fact, then read a range of days without touching the others.
+
+    Both ends are included. An event belongs to the day on which it happened, not that of its load.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     merge_new_rows(lake, CLICKSTREAM)
     return read_events_between(lake, first, last).drop(*LOAD)
 
 
 def fact_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fully refresh the daily advertising spend per channel from the newest pull."""
+    """Fully refresh the daily advertising spend per channel from the newest pull.
+
+    Each pull restates all days, so whatever the newest one lacks has been withdrawn.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     refresh_marketing_spend(lake, shop.raw("ad_spend_pulls"))
@@ -72,7 +89,10 @@ def fact_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact both facts from small files into few, clustered by customer; list all rows."""
+    """Compact both facts from small files into few, clustered by customer; list all rows.
+
+    No row changes. Readers see the old files until the new ones are complete.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     run_together(

@@ -19,7 +19,11 @@ from tillhouse.streaming.bronze import load_landed_files
 
 
 def orders_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the orders changed since the watermark; return them as landed, with the new mark."""
+    """Extract the orders changed since the watermark; return them as landed, with the new mark.
+
+    Only rows strictly later than the mark are pulled. They land uncleaned as JSON lines, and the
+    mark is saved after that, so a retry loses nothing.
+    """
     shop = Shop(spark, data_dir)
     lake = _lakehouse_with_watermarks(shop)
     run = extract.extract_changes(lake, shop.source, ORDERS.name, utc_today())
@@ -42,7 +46,11 @@ def orders_extract_with_overlap(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sources_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every configured extract; return each source's mark before and after, and its rows."""
+    """Run every configured extract; return each source's mark before and after, and its rows.
+
+    A source that never ran starts from 1970. One without new rows, or without a configured
+    extract, keeps its mark.
+    """
     shop = Shop(spark, data_dir)
     lake = _lakehouse_with_watermarks(shop)
     results = extract.extract_all(lake, shop.source, utc_today())
@@ -60,25 +68,39 @@ def sources_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed order files into an empty Bronze table, uncleaned and with lineage."""
+    """Load the landed order files into an empty Bronze table, uncleaned and with lineage.
+
+    Every line that is not blank becomes a row, with nulls where it could not be read, so that
+    later layers can always be rebuilt from Bronze.
+    """
     bronze = _load_into_empty_bronze(Shop(spark, data_dir), ORDERS, "order_landing")
     return bronze.select(*ORDERS.fields, "source_file_path")
 
 
 def clickstream_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed clickstream files into an empty Bronze table, each file exactly once."""
+    """Stream the landed clickstream files into an empty Bronze table, each file exactly once.
+
+    Broken, resent and late lines all stay. The sweep ends when the waiting files are done.
+    """
     bronze = _load_into_empty_bronze(Shop(spark, data_dir), CLICKSTREAM, "clickstream_landing")
     return bronze.select(*CLICKSTREAM.fields, "source_file_path")
 
 
 def clickstream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clickstream files into Bronze and list the values kept for undeclared fields."""
+    """Stream the clickstream files into Bronze and list the values kept for undeclared fields.
+
+    One row per line and undeclared key with a value. The tracker can thus add fields at any time
+    without a change to the job, and none of their data is lost.
+    """
     bronze = _load_into_empty_bronze(Shop(spark, data_dir), CLICKSTREAM, "clickstream_landing")
     return schema_drift.undeclared_values(bronze)
 
 
 def clickstream_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store the fields of the clickstream files, with when each first had a value."""
+    """Infer and store the fields of the clickstream files, with when each first had a value.
+
+    All lines are read, not a sample, since a new field is rare at first.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     schema_drift.store_inferred_schema(lake, shop.landed_lines("clickstream_landing"))
@@ -86,7 +108,11 @@ def clickstream_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all landed lines against their schemas and return the ones set aside, with a reason."""
+    """Check all landed lines against their schemas and return the ones set aside, with a reason.
+
+    Each faulty line is reported with its file and line number, so that its sender can find it. The
+    other lines are stored as typed rows.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     screen_landed_lines(

@@ -21,12 +21,19 @@ CUTOFF = date(2026, 6, 1)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each customer's chance of ordering again within 30 days, and whether they did."""
+    """Each customer's chance of ordering again within 30 days, and whether they did.
+
+    Nothing from `cutoff` on influences the chance, so the two columns measure the model.
+    """
     return predict_repeat_purchase(Shop(spark, data_dir).orders(), cutoff)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Ten products to offer each buyer next, learnt from orders and browsing."""
+    """Ten products to offer each buyer next, learnt from orders and browsing.
+
+    Only what happened before `cutoff` is used, and nobody is offered what they have already
+    bought.
+    """
     shop = Shop(spark, data_dir)
     return recommend_products(shop.orders(), shop.events(), cutoff)
 
@@ -34,22 +41,34 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = C
 def customer_segments_learned(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1)
 ) -> DataFrame:
-    """Five customer segments, learnt from the recency, frequency and value of orders."""
+    """Five customer segments, learnt from the recency, frequency and value of orders.
+
+    The segments' numbers have no order, and may differ between runs on other data.
+    """
     return learn_segments(Shop(spark, data_dir).orders(), cutoff)
 
 
 def product_category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for each product from its name alone, to fill gaps and spot misfiled ones."""
+    """A category for each product from its name alone, to fill gaps and spot misfiled ones.
+
+    A product's own category has no part in its suggestion.
+    """
     return suggest_categories(current_versions(Shop(spark, data_dir).product_versions()))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each region's daily revenue forecast two weeks ahead, beside what happened."""
+    """Each region's daily revenue forecast two weeks ahead, beside what happened.
+
+    The forecast uses only orders dated before `cutoff`.
+    """
     return forecast_revenue(Shop(spark, data_dir).order_fact(), cutoff)
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account on how much it browses like a machine or a shared terminal."""
+    """Score every account on how much it browses like a machine or a shared terminal.
+
+    One row per account, with the signals behind its score and whether it is flagged.
+    """
     return score_accounts(Shop(spark, data_dir).events())
 
 

@@ -14,13 +14,19 @@ from tillhouse.queries.shop import Shop, stack
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw orders that break each configured rule."""
+    """Count the raw orders that break each configured rule.
+
+    One row per rule, even if nothing breaks it. An unreadable date counts as a missing one.
+    """
     shop = Shop(spark, data_dir)
     return report(shop.raw("bronze_orders"), ORDERS.checks(shop.config))
 
 
 def dq_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw orders as accepted or quarantined; return both, with every rule each one broke."""
+    """Store raw orders as accepted or quarantined; return both, with every rule each one broke.
+
+    The two tables together are exactly the input, repeats included.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     screen_orders(lake, shop.raw("bronze_orders"))
@@ -31,13 +37,20 @@ def dq_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_gate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which Bronze loads would pass the strict Silver gate, and how badly the others fail."""
+    """Show which Bronze loads would pass the strict Silver gate, and how badly the others fail.
+
+    Unlike the gate, this goes on after a failure, so it shows all that has to be fixed. A bad row
+    that its own load supersedes does not count.
+    """
     shop = Shop(spark, data_dir)
     return audits.gate_preview(shop.raw("bronze_orders"), shop.config)
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each landing file delivered to Bronze, and which files were loaded again."""
+    """Show what each landing file delivered to Bronze, and which files were loaded again.
+
+    One row per table and file, from the lineage columns alone.
+    """
     shop = Shop(spark, data_dir)
     tables = {
         "bronze_orders": ("order_id", "updated_at"),
@@ -54,7 +67,10 @@ def bronze_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each load's order rows as rejected, superseded or present in Silver."""
+    """Account for each load's order rows as rejected, superseded or present in Silver.
+
+    The three counts add up to the load's rows, which shows that none went missing on the way.
+    """
     shop = Shop(spark, data_dir)
     return audits.row_accounting(shop.raw("bronze_orders"), shop.config)
 
@@ -67,13 +83,19 @@ def orders_held_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the deletes, silent edits and undelivered changes between the source and Silver."""
+    """Find the deletes, silent edits and undelivered changes between the source and Silver.
+
+    One row per order on which the two disagree, with the likely cause as `finding`.
+    """
     shop = Shop(spark, data_dir)
     return audits.reconcile_with_source(shop.raw("erp_orders"), shop.orders())
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, products and orders that rows point to but that do not exist."""
+    """Find the customers, products and orders that rows point to but that do not exist.
+
+    One row per kind of reference and missing id, with the number of rows that point to it.
+    """
     shop = Shop(spark, data_dir)
     return audits.orphans(
         shop.orders(),

@@ -16,25 +16,38 @@ from tillhouse.queries.shop import Shop
 def revenue_by_category_inclusive(
     spark: SparkSession, data_dir: str, today: date = date(2026, 7, 22)
 ) -> DataFrame:
-    """Monthly category revenue with inclusive version dates, and the orders this counts twice."""
+    """Monthly category revenue with inclusive version dates, and the orders this counts twice.
+
+    Use it to reconcile with reports that join on `BETWEEN` and end open versions `today`.
+    """
     shop = Shop(spark, data_dir)
     return revenue.by_category_inclusive(shop.orders(), shop.product_versions(), today)
 
 
 def revenue_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the segment and region that each customer had on the order date."""
+    """Monthly revenue by the segment and region that each customer had on the order date.
+
+    A customer's later move never changes past months. Orders from before a customer's first
+    version are left out.
+    """
     shop = Shop(spark, data_dir)
     return revenue.by_segment(shop.orders(), shop.customer_versions())
 
 
 def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much past revenue would change category if reports used today's categories."""
+    """How much past revenue would change category if reports used today's categories.
+
+    One row per month and pair of categories; it is the error that the Type 2 dimension prevents.
+    """
     shop = Shop(spark, data_dir)
     return revenue.restatement(shop.orders(), shop.product_versions())
 
 
 def revenue_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store revenue and distinct customers for every filter on category, region and month."""
+    """Store revenue and distinct customers for every filter on category, region and month.
+
+    A dashboard cannot add up distinct customers itself, so every total is counted here.
+    """
     shop = Shop(spark, data_dir)
     table = shop.empty_lakehouse().table(REVENUE_CUBE)
     table.replace(revenue.dashboard_cube(shop.order_fact(), shop.product_versions()))
@@ -42,30 +55,48 @@ def revenue_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each month and point-in-time category."""
+    """The ten best-selling products of each month and point-in-time category.
+
+    A product that is reclassified within a month competes in each category with its orders of that
+    time.
+    """
     shop = Shop(spark, data_dir)
     return revenue.top_products(shop.orders(), shop.product_versions())
 
 
 def revenue_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per region beside its trailing week, month to date and a week earlier."""
+    """Daily revenue per region beside its trailing week, month to date and a week earlier.
+
+    A day without orders has no row, and counts as 0 for the days around it.
+    """
     return revenue.daily_trend(Shop(spark, data_dir).order_fact())
 
 
 def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's orders and revenue at its close, against the figures after corrections."""
+    """Each month's orders and revenue at its close, against the figures after corrections.
+
+    Books close at the start of the next month's second day. The difference is broken down into
+    orders added, removed and repriced.
+    """
     shop = Shop(spark, data_dir)
     return finance.month_close_revisions(order_timeline(shop.raw("bronze_orders"), shop.config))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match orders with payments and refunds; flag the unpaid, short, excess and stray ones."""
+    """Match orders with payments and refunds; flag the unpaid, short, excess and stray ones.
+
+    One row per order id on either side. Amounts are compared in whole cents.
+    """
     shop = Shop(spark, data_dir)
     return finance.reconcile_payments(shop.orders(), shop.payments())
 
 
 def marketing_return_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily advertising spend against revenue and newly won customers."""
+    """Daily advertising spend against revenue and newly won customers.
+
+    A customer is won on the day of their first order. Ratios are null where there is nothing to
+    divide by.
+    """
     shop = Shop(spark, data_dir)
     pulls = shop.raw("ad_spend_pulls")
     newest = pulls.where(F.col(LOAD) == pulls.agg(F.max(LOAD)).scalar())
@@ -73,18 +104,27 @@ def marketing_return_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how fast orders move from one status to the next."""
+    """How often and how fast orders move from one status to the next.
+
+    Time in a status runs from the first version that has it to the first that has another.
+    """
     shop = Shop(spark, data_dir)
     return status_transitions(shop.raw("bronze_orders"), shop.config)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new customers order again in later months, and for how much."""
+    """How many of each month's new customers order again in later months, and for how much.
+
+    One row per month of first order and number of months since.
+    """
     return customers.cohort_retention(Shop(spark, data_dir).orders())
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per customer on their orders and browsing, without raw contact data."""
+    """Store one row per customer on their orders and browsing, without raw contact data.
+
+    Orders and events of customers whom Silver does not know are left out.
+    """
     shop = Shop(spark, data_dir)
     table = shop.empty_lakehouse().table(CUSTOMER_PROFILES)
     table.replace(customers.profiles(shop.customers(), shop.orders(), shop.events()))
@@ -92,21 +132,33 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that a shared e-mail address or phone links, directly or by a chain."""
+    """Group the accounts that a shared e-mail address or phone links, directly or by a chain.
+
+    Former contact details count too. An account without links is a group of one.
+    """
     return customers.identity_groups(Shop(spark, data_dir).raw("customer_feed"))
 
 
 def cart_funnel_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the customers who viewed, then added to the cart, then checked out."""
+    """Per day, the customers who viewed, then added to the cart, then checked out.
+
+    The steps must come in that order within one UTC day, but may concern different products.
+    """
     return behaviour.ordered_funnel(Shop(spark, data_dir).events())
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cart additions that were neither checked out nor removed within a day."""
+    """The cart additions that were neither checked out nor removed within a day.
+
+    `later_checkout_at` tells whether the customer came back for the product after all.
+    """
     return behaviour.abandoned_carts(Shop(spark, data_dir).events())
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly views, cart additions, checkouts and orders of each product."""
+    """Monthly views, cart additions, checkouts and orders of each product.
+
+    Orders need not follow a recorded view, so `orders_per_view` can exceed 1.
+    """
     shop = Shop(spark, data_dir)
     return behaviour.product_conversion(shop.events(), shop.orders())

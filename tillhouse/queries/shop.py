@@ -86,8 +86,9 @@ class Shop:
 
     def lakehouse(self) -> Lakehouse:
         """A new lakehouse that has the shop's Bronze orders and events, read where they lie."""
-        root = new_scratch_path(self.spark, "lakehouse")
-        return Lakehouse(self.spark, root, self.config, history=self.source.bronze_history())
+        lake = self.empty_lakehouse()
+        lake.adopt_history(self.source.bronze_history())
+        return lake
 
     def merge_loads(self, lake: Lakehouse, which: Column, *feeds: Feed) -> None:
         """Merge the raw rows of some loads into the feeds' stored tables."""

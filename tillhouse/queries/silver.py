@@ -21,14 +21,22 @@ from tillhouse.streaming.silver import merge_batch, merge_new_rows
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze into Silver: each order's latest valid version, with bad rows quarantined."""
+    """Stream Bronze into Silver: each order's latest valid version, with bad rows quarantined.
+
+    A valid version has an order id, a customer, a readable date and no negative amount. Neither an
+    invalid version nor a late older one replaces what is stored.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     merge_new_rows(lake, ORDERS)
     return lake.read(SILVER_ORDERS).select(*ORDERS.fields)
 
 
 def silver_orders_fail_loud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze into Silver until a load fails its checks; return Silver and that load."""
+    """Stream Bronze into Silver until a load fails its checks; return Silver and that load.
+
+    The job raises an error at that load. It is caught here, so that the state in which it leaves
+    Silver can be inspected; `failed_load` is null if all loads passed.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     failed_load = None
     try:
@@ -40,7 +48,11 @@ def silver_orders_fail_loud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the customer pulls through Bronze; return each customer's latest version."""
+    """Load the customer pulls through Bronze; return each customer's latest version.
+
+    Values are kept as they came, unmasked. A null in the latest version is not filled from older
+    ones.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     load_pulls(lake, CUSTOMERS, shop.raw("customer_feed"))
@@ -48,7 +60,10 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the payment pulls through Bronze; return each payment's latest valid version."""
+    """Load the payment pulls through Bronze; return each payment's latest valid version.
+
+    A valid version names its payment and its order. Refunds and payments for unknown orders stay.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     load_pulls(lake, PAYMENTS, shop.raw("payment_feed"))
@@ -56,12 +71,19 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_clean_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean Bronze as one batch: each order's latest row, valid or not, with a typed date."""
+    """Clean Bronze as one batch: each order's latest row, valid or not, with a typed date.
+
+    It shows what the source last said. An order whose latest row has no date is left out.
+    """
     return clean_and_dedup(Shop(spark, data_dir).raw("bronze_orders")).select(*ORDERS.fields)
 
 
 def orders_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the order system's present rows into stored Silver; tell what happened to each."""
+    """Upsert the order system's present rows into stored Silver; tell what happened to each.
+
+    The source wins whatever its `updated_at`, which repairs edits that extracts cannot see.
+    `merge_action` is `insert`, `update`, or `keep` for an order that only Silver has.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.empty_lakehouse()
     merge_batch(lake, ORDERS, shop.raw("bronze_orders"))
@@ -73,7 +95,11 @@ def orders_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the inserts and updates that each Bronze load makes to Silver orders."""
+    """Publish the inserts and updates that each Bronze load makes to Silver orders.
+
+    An update gives its row before and after, so that a consumer can retract the old values. Loads
+    that change nothing give no rows.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     publish_order_changes(lake)
     return lake.read(ORDER_CHANGES)
@@ -106,7 +132,11 @@ def customers_change_feed(
 def silver_orders_replay_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 4, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Rebuild Silver orders as known at a past moment, and mark those that have changed since."""
+    """Rebuild Silver orders as known at a past moment, and mark those that have changed since.
+
+    Each row names the file and load that it came from, which explains a figure reported back then.
+    Live Silver is not touched.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.lakehouse()
     replay_orders(lake, moment)

@@ -15,14 +15,20 @@ from tillhouse.streaming.sessions import keep_sessions
 
 
 def stream_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events and users per hour and type; a resent event counts once in a group."""
+    """Distinct events and users per hour and type; a resent event counts once in a group.
+
+    However late an event comes, its own hour is corrected.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     live_views.keep_hourly_funnel(lake)
     return read_view(lake, HOURLY_FUNNEL)
 
 
 def stream_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events per day, type and the category that the product had on that day."""
+    """Distinct events per day, type and the category that the product had on that day.
+
+    The category is null where the product had no version on that day.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.lakehouse()
     update_product_dimension(lake, shop.raw("product_snapshots"))
@@ -31,21 +37,31 @@ def stream_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and their value per day and status, with superseded versions taken out."""
+    """Orders and their value per day and status, with superseded versions taken out.
+
+    Each order counts once, as Silver has it. A group that loses its last order disappears.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     live_views.keep_order_status_totals(lake)
     return read_view(lake, ORDER_STATUS_TOTALS)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's visits, and whether they reached the cart and the checkout."""
+    """Each customer's visits, and whether they reached the cart and the checkout.
+
+    A visit ends after more than 30 minutes of silence. A late event can join two visits into one.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     keep_sessions(lake)
     return lake.read(SESSIONS)
 
 
 def stream_checkout_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checkout events with the orders that they created, or with none."""
+    """Checkout events with the orders that they created, or with none.
+
+    An order matches if it turns up as pending for the same customer and product within 30 minutes.
+    Either side may be loaded first, however late.
+    """
     lake = Shop(spark, data_dir).lakehouse()
     keep_checkout_matches(lake)
     return lake.read(CHECKOUT_MATCHES)

@@ -19,19 +19,29 @@ from tillhouse.storage.lakehouse import Lakehouse
 
 
 def mv_revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly revenue by the category that each product had on the order date."""
+    """Store monthly revenue by the category that each product had on the order date.
+
+    A later reclassification therefore never changes past months. Orders whose product had no
+    version on their date are left out.
+    """
     shop = Shop(spark, data_dir)
     return _stored(shop, CATEGORY_REVENUE, shop.orders(), shop.product_versions())
 
 
 def mv_revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly revenue, orders and distinct customers by region."""
+    """Store monthly revenue, orders and distinct customers by region.
+
+    Orders of every status count, and those without a region form a group of their own.
+    """
     shop = Shop(spark, data_dir)
     return _stored(shop, REGION_REVENUE, shop.order_fact())
 
 
 def mv_cart_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily distinct users and events by event type."""
+    """Store daily distinct users and events by event type.
+
+    A resent event counts once. Anonymous events count as events, but not as users.
+    """
     shop = Shop(spark, data_dir)
     return _stored(shop, CART_FUNNEL, shop.events())
 
@@ -39,7 +49,10 @@ def mv_cart_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def mv_region_incremental_refresh(
     spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
 ) -> DataFrame:
-    """Refresh the region view for new orders and customers; mark the groups recomputed."""
+    """Refresh the region view for new orders and customers; mark the groups recomputed.
+
+    An order that changes month or region touches both its old group and its new one.
+    """
     shop = Shop(spark, data_dir)
 
     def load(lake: Lakehouse, new: bool) -> None:
@@ -55,7 +68,10 @@ def mv_category_incremental_refresh(
     new_from: datetime = NEW_LOADS_FROM,
     new_snapshots_from: date = date(2026, 6, 8),
 ) -> DataFrame:
-    """Refresh the category view for new orders and snapshots; mark the groups recomputed."""
+    """Refresh the category view for new orders and snapshots; mark the groups recomputed.
+
+    A new product version can move orders between groups although they have not changed.
+    """
     shop = Shop(spark, data_dir)
     archive = shop.raw("product_snapshots")
 
@@ -73,7 +89,10 @@ def mv_category_incremental_refresh(
 def mv_funnel_incremental_refresh(
     spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
 ) -> DataFrame:
-    """Refresh the funnel view for new and late events; mark the groups recomputed."""
+    """Refresh the funnel view for new and late events; mark the groups recomputed.
+
+    Only the days that gained or lost an event are read again.
+    """
     shop = Shop(spark, data_dir)
 
     def load(lake: Lakehouse, new: bool) -> None:

@@ -31,7 +31,11 @@ _DASHBOARD_COLUMNS = {
 
 
 def daily_workflow_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily workflow from sources and waiting files; return the three views as one list."""
+    """Run the daily workflow from sources and waiting files; return the three views as one list.
+
+    Invalid orders are quarantined and do not stop the run. `group_value` is a view's category,
+    region or event type.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.lakehouse()
     run_together(
@@ -85,7 +89,10 @@ def orders_source_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clickstream_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry waiting clickstream files into an existing fact; `is_new` marks the events added."""
+    """Carry waiting clickstream files into an existing fact; `is_new` marks the events added.
+
+    Late events join their own day, resent ones stay single, and other days keep their files.
+    """
     shop = Shop(spark, data_dir)
     lake = shop.lakehouse()
     run_together(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.operators.conform import as_ddl
+from tillhouse.storage.spec import TableSpec
 
 SOURCE_COLUMNS = {
     "erp_orders": catalog.ORDER_FIELDS,
@@ -55,13 +56,14 @@ class ParquetSource:
     folder: str
 
     def path(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
-    def bronze_history(self) -> dict[str, str]:
-        """The existing Bronze tables, as the `history` of a lakehouse that carries them on."""
+    def bronze_history(self) -> dict[TableSpec, str]:
+        """Where the existing Bronze tables lie, for `Lakehouse.adopt_history`."""
         return {
-            catalog.BRONZE_ORDERS.name: self.path("bronze_orders"),
-            catalog.BRONZE_CLICKSTREAM.name: self.path("bronze_clickstream"),
+            catalog.BRONZE_ORDERS: self.path("bronze_orders"),
+            catalog.BRONZE_CLICKSTREAM: self.path("bronze_clickstream"),
         }
 
     def read(self, table: str) -> DataFrame:

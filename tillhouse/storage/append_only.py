@@ -9,29 +9,38 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import no_rows
-from tillhouse.storage.files import file_stream
+from tillhouse.storage.files import Files, file_stream
 from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.table import Table
 
 
 class AppendOnlyTable(Table):
-    """A table that grows by named loads, one folder each, and can be read as a stream.
+    """A table that grows by named loads, one folder each, and can be read as a stream."""
 
-    `history` names Parquet data that already holds earlier rows of the table. It is read where
-    it lies and never written to.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, history: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         super().__init__(spark, root, spec)
         self._loads = f"{root}/loads"
-        self._history = history
+        self._history_file = f"{root}/_history.json"
+        has_history = self.files.exists(self._history_file)
+        self._history = self.files.read_json(self._history_file) if has_history else None
 
     @property
     def is_empty(self) -> bool:
         return self._history is None and not self.files.names(self._loads)
 
+    def adopt_history(self, location: str) -> None:
+        """Start from Parquet data with earlier rows, which is read where it lies from now on.
+
+        This must come before the first load or sweep, as a stream cannot gain a source later.
+        """
+        location = Files(self.spark, location).absolute(location)
+        if location == self._history:
+            return
+        if self._history or self.files.exists(self._loads):
+            raise ValueError(f"{self.spec.name} is already in use and cannot adopt {location}")
+        self.files.write_json(self._history_file, location)
+        self._history = location
+
     def append(self, rows: DataFrame, load: str | None = None) -> int:
         """Add rows and return their number. A `load` that is already stored adds nothing."""
         path = f"{self._loads}/{load or uuid4().hex}"
@@ -60,8 +69,8 @@ class AppendOnlyTable(Table):
         paths = [self._loads]
         if self._history:
             # A file stream takes a single file only when it is named by a pattern.
-            folder, _, name = self._history.rstrip("/").rpartition("/")
-            paths.append(f"{folder or '.'}/{{{name}}}")
+            folder, _, name = self._history.rpartition("/")
+            paths.append(f"{folder}/{{{name}}}")
         return reduce(DataFrame.unionByName, map(reader.parquet, paths))
 
     def _read(self, candidates: Iterable[str | None]) -> DataFrame:

@@ -22,6 +22,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """`path` with its scheme and from the root, so that it means the same in any process."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri_path(self, path: str) -> str:
         """The absolute, percent-encoded form of `path`, without scheme and authority."""
         return self._fs.makeQualified(self._path(path)).toUri().getRawPath()
@@ -66,6 +70,7 @@ class Files:
             raise OSError(f"Could not rename {draft} to {path}")
 
     def read_json(self, path: str) -> Any:
+        """The value in a small JSON file."""
         stream = self._fs.open(self._path(path))
         try:
             return json.loads(stream.readAllBytes())

@@ -17,8 +17,7 @@ class Lakehouse:
     """What every job is given: a session, a place for tables, and the configuration.
 
     `root` must be on storage that all executors share and that renames folders atomically.
-    `landing_root` is where JSON files arrive, by default below `root`. `history` maps names of
-    append-only tables to Parquet data that already holds their earlier rows.
+    `landing_root` is where JSON files arrive, by default below `root`.
     """
 
     def __init__(
@@ -28,13 +27,11 @@ class Lakehouse:
         config: Config | None = None,
         *,
         landing_root: str | None = None,
-        history: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = tune(spark)
         self.root = root.rstrip("/")
         self.config = config or load_config()
         self.landing_root = (landing_root or f"{self.root}/landing").rstrip("/")
-        self._history = dict(history or {})
 
     def table(self, spec: TableSpec) -> VersionedTable:
         """Open a versioned table at its newest version."""
@@ -42,7 +39,7 @@ class Lakehouse:
 
     def append_only(self, spec: TableSpec) -> AppendOnlyTable:
         """Open an append-only table."""
-        return AppendOnlyTable(self.spark, self._location(spec), spec, self._history.get(spec.name))
+        return AppendOnlyTable(self.spark, self._location(spec), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The present rows of a table of either kind; none if it was never written."""
@@ -53,6 +50,11 @@ class Lakehouse:
         for spec in specs:
             self._open(spec).create()
 
+    def adopt_history(self, locations: Mapping[TableSpec, str]) -> None:
+        """Start append-only tables from Parquet data that holds their earlier rows."""
+        for spec, location in locations.items():
+            self.append_only(spec).adopt_history(location)
+
     def landing_folder(self, feed_name: str) -> str:
         """Where a feed's JSON files arrive, in one folder per run date."""
         return f"{self.landing_root}/{self.config.landing_folders[feed_name]}"

@@ -73,6 +73,11 @@ def built_from(inputs: Sequence[VersionedTable]) -> dict[str, Any]:
     return {"inputs": {table.spec.name: table.version for table in inputs}}
 
 
+def built_anew(table: VersionedTable) -> dict[str, Any]:
+    """The notes to commit with a rebuild, after which derived tables are rebuilt as well."""
+    return {"rebuilt_in": table.version + 1}
+
+
 def is_up_to_date(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> bool:
     """Whether `derived` reflects exactly these versions of its inputs."""
     return derived.notes.get("inputs") == built_from(inputs)["inputs"]
@@ -81,11 +86,11 @@ def is_up_to_date(derived: VersionedTable, inputs: Sequence[VersionedTable]) ->
 def changes_for(derived: VersionedTable, inputs: Sequence[VersionedTable]) -> list[Change] | None:
     """What each input has gone through since `derived` was last built from it.
 
-    None means that `derived` must be built in full: it never was, or it is so far behind that
-    the changes have been cleared away.
+    None means that `derived` must be built in full: it never was, an input has been rebuilt, or
+    it is so far behind that the changes have been cleared away.
     """
     seen = derived.notes.get("inputs") or {}
-    if any(table.spec.name not in seen for table in inputs):
+    if any(seen.get(table.spec.name, -1) < table.notes.get("rebuilt_in", 0) for table in inputs):
         return None
     try:
         return [change_since(table, seen[table.spec.name]) for table in inputs]

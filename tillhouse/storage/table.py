@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 
@@ -13,6 +14,8 @@ from tillhouse.operators.quality import QualityError, build_rules, checks_for, v
 from tillhouse.storage.files import Files
 from tillhouse.storage.spec import TableSpec
 
+log = logging.getLogger(__name__)
+
 Spread = Callable[[DataFrame], DataFrame]
 """Decides which rows go to which writing task, and thereby into which file."""
 
@@ -76,4 +79,5 @@ class Table:
                 raise QualityError(self.spec.name, violations)
             if written:
                 self.files.publish(draft, path)
+        log.info("Wrote %d rows for %s", written, self.spec.name)
         return written

@@ -212,6 +212,15 @@ class TestForecast:
         simple = found.region.map(recent.groupby("region").amount.sum() / 56).fillna(0)
         assert (found.forecast_revenue - actual).abs().sum() < (simple - actual).abs().sum()
 
+    def test_the_projection_beats_the_recent_mean_from_earlier_cutoffs_too(self, large_shop):
+        fact = stated_result("fact_orders", large_shop).to_pandas()
+        days = pd.date_range("2026-01-01", "2026-05-31").date
+        revenue = fact.groupby("order_date").amount.sum().reindex(days, fill_value=0).to_numpy()
+        for cutoff in range(84, len(days) - 14, 7):
+            past, future = revenue[:cutoff], revenue[cutoff : cutoff + 14]
+            projected = forecast.project(past[-forecast.TRAINING_DAYS :], 14)
+            assert abs(projected - future).sum() < abs(past[-56:].mean() - future).sum()
+
     def test_later_orders_do_not_change_the_forecast(self, small_shop):
         fact = small_shop.order_fact()
         blind = forecast.forecast_revenue(fact.where(F.col("order_date") < JUNE), JUNE)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, in_order, rows_of
+from tillhouse.functions.time import EPOCH
 from tillhouse.operators import joins, merge, quality, ranking, scd2, sequences, snapshots
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conform import conform, resolve_aliases
@@ -287,14 +288,28 @@ class TestSequences:
         found = sequences.join_sessions(events, sessions, "id", "time", self.GAP)
         assert rows_of(found, "id", "time", "session_start") == expected
 
-    def test_join_within_equals_checking_all_pairs(self, spark):
-        earlier, later = self.scattered(3), self.scattered(4)
-        expected = [
-            (a, t, u) for a, t in earlier for b, u in later if a == b and t <= u <= t + self.GAP
-        ]
-        sides = frame(spark, self.TIMED, earlier), frame(spark, "id string, then timestamp", later)
-        found = sequences.join_within(*sides, ["id"], "time", "then", self.GAP)
-        assert rows_of(found) == expected
+    def test_first_within_equals_checking_all_pairs(self, spark):
+        chance = random.Random(0)
+
+        def with_bursts(seed):
+            """Adds times from microseconds to an hour either side of the epoch."""
+            offsets = (chance.choice([-1, 1]) * 10 ** chance.uniform(0, 9.6) for _ in range(300))
+            bursts = {("a", EPOCH + timedelta(microseconds=offset)) for offset in offsets}
+            return sorted(bursts.union(self.scattered(seed)))
+
+        earlier = with_bursts(3)
+        later = [(*row, chance.choice("xxxy")) for row in with_bursts(4)]
+        expected = []
+        for key, time in earlier:
+            close = [(i, then) for k, then, i in later if k == key and time <= then]
+            firsts = {i: then for i, then in reversed(close) if then <= time + self.GAP}
+            expected += [(key, time, *first) for first in firsts.items() or [(None, None)]]
+
+        asking = frame(spark, self.TIMED, earlier)
+        answering = frame(spark, "id string, then timestamp, item string", later)
+        times = "time", "then"
+        found = sequences.first_within(asking, answering, ["id"], "item", times, self.GAP)
+        assert rows_of(found) == in_order(expected)
 
 
 class TestRanking:

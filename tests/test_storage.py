@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -90,7 +91,11 @@ class TestWrites:
         lake.adopt_history({JOURNAL: f"{history}/"})
         assert rows_of(Lakehouse(lake.spark, lake.root).read(JOURNAL)) == ROWS
         with pytest.raises(ValueError, match="already in use"):
-            lake.adopt_history({JOURNAL: str(tmp_path / "other")})
+            lake.adopt_history({JOURNAL: str(tmp_path)})
+
+    def test_a_missing_history_is_an_error_and_not_an_empty_table(self, lake, tmp_path):
+        with pytest.raises(FileNotFoundError, match="misspelt"):
+            lake.adopt_history({JOURNAL: str(tmp_path / "misspelt")})
 
     def test_columns_may_be_added_but_not_retyped(self, lake, table):
         wider = replace(DAILY, columns={**COLUMNS, "note": "string"})
@@ -146,6 +151,29 @@ class TestUpsert:
             ("new", "insert", None, 3),
         ]
 
+    @pytest.mark.parametrize("spec", [DAILY, MONTHLY, FLAT], ids=["daily", "monthly", "flat"])
+    def test_random_upserts_and_compactions_behave_like_a_dict(self, lake, rows, spec):
+        chance = random.Random(0)
+        table, model, states = lake.table(spec), {}, {}
+        for step in range(7):
+            batch = [
+                (key, chance.choice([MON, TUE, LATER, None]), chance.randrange(step + 2))
+                for key in chance.sample("abcdefghijkl", 4)
+            ]
+            upsert(table, rows(*batch), precedence=["value"])
+            if chance.random() < 0.4:
+                compact(table, ["value"], 2**28)
+            for key, day, value in batch:
+                if key not in model or value > model[key][1]:
+                    model[key] = day, value
+            states[table.version] = {(key, *values) for key, values in model.items()}
+
+        final = states[table.version]
+        for version, state in states.items():
+            assert rows_of(table.at(version).read()) == sorted(state)
+            feed = change_since(table, version).by_key(["day", "value"])
+            assert rows_of(feed.select("id", "new.*")) == sorted(final - state)
+
     def test_an_empty_batch_adds_no_version(self, table, rows):
         assert upsert(table, rows()) == 0
         assert table.version == 1

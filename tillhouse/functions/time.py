@@ -65,7 +65,7 @@ def time_slot(instant: Column | str, length: timedelta) -> Column:
     return floor_divide(F.unix_micros(instant), micros(length))
 
 
-def floor_divide(value: Column, divisor: int) -> Column:
+def floor_divide(value: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity, exact over the whole 64-bit range."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 

@@ -12,11 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import HOUR, shifted, time_slot
+from tillhouse.functions.time import HOUR, SECOND, floor_divide, micros, shifted, time_slot
 from tillhouse.operators.joins import lookup
 
 SESSION_START, SESSION_END = "session_start", "session_end"
 
+# Each is a few hundred times shorter than the last, which bounds the rows that a probe must check.
+_FINE_SLOTS = (10 * SECOND, SECOND / 100)
+
 
 def state_changes(
     rows: DataFrame, key: str, time: str, state: str, slot: timedelta = HOUR
@@ -103,22 +106,44 @@ def join_sessions(
     return lookup(slotted, occupied, [key, "_slot"], how).drop("_slot")
 
 
-def join_within(
+def first_within(
     earlier: DataFrame,
     later: DataFrame,
     keys: Sequence[str],
-    earlier_time: str,
-    later_time: str,
+    item: str,
+    times: tuple[str, str],
     within: timedelta,
-    how: str = "inner",
 ) -> DataFrame:
-    """Pair rows of equal keys whose `later_time` is from `earlier_time` to `within` after it.
+    """Pair each earlier row with every `item` that turns up under its keys `within` some time.
+
+    `times` names the time columns of the two sides; a pair has the item's first such time, and
+    a row that nothing follows has nulls. Both sides must be distinct and without nulls.
 
-    Each later row is offered only to its own slot and the one before, so the work follows the
-    number of rows that are close in time, not the square of a key's rows.
+    A later row can be the first only for the stretch since the item's previous row. It is filed
+    in slots about as long as that stretch, and earlier rows probe one slot of each length. So the
+    work follows the pairs returned, however often one item turns up.
     """
-    own = time_slot(later_time, within)
-    offered = later.withColumn("_slot", F.explode(F.array(own - 1, own)))
-    slotted = earlier.withColumn("_slot", time_slot(earlier_time, within))
-    close = F.col(later_time).between(F.col(earlier_time), shifted(earlier_time, within))
-    return lookup(slotted, offered, [*keys, "_slot"], how, condition=close).drop("_slot")
+    asked, answered = map(F.unix_micros, times)
+    lengths = [micros(within), *(micros(slot) for slot in _FINE_SLOTS if slot < within)]
+
+    nearby = Window.partitionBy(*keys, item, time_slot(times[1], _FINE_SLOTS[0])).orderBy(times[1])
+    stretches = later.withColumn(
+        "_since", F.greatest(F.lag(answered).over(nearby) + 1, answered - micros(within))
+    )
+    since, length = F.col("_since"), F.col("_length")
+    fitting = F.coalesce(*(F.when(answered - since <= size, size) for size in sorted(lengths)))
+    offered = stretches.withColumn("_length", fitting).withColumn(
+        "_slot", F.explode(F.sequence(floor_divide(since, length), floor_divide(answered, length)))
+    )
+    probes = earlier.withColumn("_length", F.explode(F.lit(lengths))).withColumn(
+        "_slot", floor_divide(asked, length)
+    )
+
+    slot = [*keys, "_length", "_slot"]
+    return (
+        lookup(probes, offered, slot, "left", condition=asked.between(since, answered))
+        .groupBy(*earlier.columns, item)
+        .agg(F.min(times[1]).alias(times[1]), F.count("*").alias("_probes"))
+        .where(F.col(item).isNotNull() | (F.col("_probes") == len(lengths)))
+        .drop("_probes")
+    )

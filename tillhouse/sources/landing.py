@@ -87,11 +87,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     numbers = {name: json_lines.read_number(raw[name]) for name, kind in kinds if kind == "double"}
 
     reason = F.when(record.isNull(), "not_json_object").when(raw[feed.key].isNull(), "missing_key")
-    for name, value in times.items():
-        reason = reason.when(raw[name].isNotNull() & value.isNull(), "bad_timestamp")
-    for name, value in numbers.items():
-        reason = reason.when(json_lines.is_given(raw[name]) & value.isNull(), f"bad_{name}")
-    typed = parsed.withColumns({**raw, **times, **numbers, "reason": reason}).drop("_record")
+    for name in times:
+        reason = reason.when(raw[name].isNotNull() & F.isnull(name), "bad_timestamp")
+    for name in numbers:
+        reason = reason.when(json_lines.is_given(raw[name]) & F.isnull(name), f"bad_{name}")
+    typed = parsed.withColumns(raw | times | numbers).withColumn("reason", reason).drop("_record")
     return typed.withColumns(
         {"raw_line": F.when(F.col("reason").isNotNull(), line), "source_name": F.lit(feed.name)}
     )

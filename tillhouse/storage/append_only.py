@@ -21,8 +21,9 @@ class AppendOnlyTable(Table):
         super().__init__(spark, root, spec)
         self._loads = f"{root}/loads"
         self._history_file = f"{root}/_history.json"
-        has_history = self.files.exists(self._history_file)
-        self._history = self.files.read_json(self._history_file) if has_history else None
+        self._history: str | None = None
+        if self.files.exists(self._history_file):
+            self._history = self._locate(self.files.read_json(self._history_file))
 
     @property
     def is_empty(self) -> bool:
@@ -33,7 +34,7 @@ class AppendOnlyTable(Table):
 
         This must come before the first load or sweep, as a stream cannot gain a source later.
         """
-        location = Files(self.spark, location).absolute(location)
+        location = self._locate(location)
         if location == self._history:
             return
         if self._history or self.files.exists(self._loads):
@@ -48,7 +49,7 @@ class AppendOnlyTable(Table):
 
     def read(self) -> DataFrame:
         """All rows, those of the history included."""
-        return self._read([self._history, self._loads])
+        return self._read([self._loads], with_history=True)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that were appended under one name."""
@@ -58,7 +59,7 @@ class AppendOnlyTable(Table):
         """The rows that were appended last; the history for as long as none have been."""
         times = self.files.modification_times(self._loads)
         if not times:
-            return self._read([self._history])
+            return self._read([], with_history=True)
         last = max(times.values())
         return self._read(f"{self._loads}/{load}" for load, time in times.items() if time == last)
 
@@ -73,8 +74,17 @@ class AppendOnlyTable(Table):
             paths.append(f"{folder}/{{{name}}}")
         return reduce(DataFrame.unionByName, map(reader.parquet, paths))
 
-    def _read(self, candidates: Iterable[str | None]) -> DataFrame:
-        paths = [path for path in candidates if path and self.files.exists(path)]
+    def _locate(self, history: str) -> str:
+        """The full path of the history. If it is gone, the table must not pass for shorter."""
+        files = Files(self.spark, history)
+        if not files.exists(history):
+            raise FileNotFoundError(f"The history of {self.spec.name} is not at {history}")
+        return files.absolute(history)
+
+    def _read(self, folders: Iterable[str], *, with_history: bool = False) -> DataFrame:
+        paths = [folder for folder in folders if self.files.exists(folder)]
+        if with_history and self._history:
+            paths.append(self._history)
         if not paths:
             return no_rows(self.spark, self.spec.columns)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)

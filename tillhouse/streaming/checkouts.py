@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import BRONZE_CLICKSTREAM, BRONZE_ORDERS, CHECKOUT_MATCHES, CHECKOUT_SIGNALS
 from tillhouse.functions.time import is_among, shifted, utc_day, with_neighbours
 from tillhouse.operators.fetch import distinct_days
-from tillhouse.operators.sequences import join_within
+from tillhouse.operators.sequences import first_within
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.lineage import built_from, is_up_to_date, rows_added_for
 from tillhouse.streaming.sweep import accumulate
@@ -19,7 +19,6 @@ from tillhouse.streaming.sweep import accumulate
 MATCH_WINDOW = timedelta(minutes=30)
 
 _PURCHASE = ["customer_id", "product_id"]
-_CHECKOUT = ["event_id", *_PURCHASE, "event_timestamp"]
 
 
 def keep_checkout_matches(lake: Lakehouse) -> None:
@@ -66,7 +65,5 @@ def _match(signals: DataFrame) -> DataFrame:
         return rows.select(key, *_PURCHASE, F.col("happened_at").alias(time)).distinct()
 
     checkouts, orders = side("event_id", "event_timestamp"), side("order_id", "ordered_at")
-    pairs = join_within(
-        checkouts, orders, _PURCHASE, "event_timestamp", "ordered_at", MATCH_WINDOW, "left"
-    )
-    return pairs.groupBy(*_CHECKOUT, "order_id").agg(F.min("ordered_at").alias("ordered_at"))
+    times = "event_timestamp", "ordered_at"
+    return first_within(checkouts, orders, _PURCHASE, "order_id", times, MATCH_WINDOW)

@@ -36,9 +36,9 @@ def recommend_products(
     interests = materialize(_interests(orders, events, cutoff))
 
     def by_taste(customers: DataFrame) -> DataFrame:
-        return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"], "inner")
+        return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"])
 
-    customers = _first_tastes(interests)
+    customers = materialize(_first_tastes(interests))
     for _ in range(PASSES):
         customers = materialize(_likeliest_tastes(by_taste(customers)))
     charts = _charts(by_taste(customers))
@@ -79,7 +79,7 @@ def _first_tastes(interests: DataFrame) -> DataFrame:
 def _likeliest_tastes(grouped: DataFrame) -> DataFrame:
     """Each customer's likeliest group, judged without their own part in its counts."""
     customers = (
-        lookup(grouped, _appeal(grouped), ["product_id"], "inner")
+        lookup(grouped, _appeal(grouped), ["product_id"])
         .groupBy("customer_id", "taste")
         .agg(
             _per_group("sum(log_shares[{group}])").alias("fits"),

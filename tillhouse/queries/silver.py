@@ -91,7 +91,7 @@ def orders_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = ORDERS.valid_rows(present, shop.config)
     actions = merge_actions(lake.read(SILVER_ORDERS), batch, [ORDERS.key])
     resync_orders(lake, present)
-    return lake.read(SILVER_ORDERS).select(*ORDERS.fields).join(actions, ORDERS.key)
+    return lake.read(SILVER_ORDERS).select(*ORDERS.fields).join(actions, ORDERS.key, "left")
 
 
 def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +142,5 @@ def silver_orders_replay_as_of(
     replay_orders(lake, moment)
     present = shop.orders().select(ORDERS.key, F.struct(*ORDER_VALUES).alias("now"))
     changed = differs(F.struct(*ORDER_VALUES), F.col("now"), ORDER_VALUES)
-    compared = lake.read(REPLAYED_ORDERS).join(present, ORDERS.key)
+    compared = lake.read(REPLAYED_ORDERS).join(present, ORDERS.key, "left")
     return compared.withColumn("changed_since", changed).drop("now")

@@ -19,6 +19,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.extract import extract_changes
 from tillhouse.sources.landing import restore_landing_files
 from tillhouse.sources.watermarks import adopt_watermarks
+from tillhouse.storage.lineage import change_since
 from tillhouse.streaming.bronze import load_landed_files
 from tillhouse.streaming.silver import merge_new_rows
 
@@ -100,9 +101,11 @@ def clickstream_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: restore_landing_files(lake, CLICKSTREAM, shop.raw("clickstream_landing")),
         lambda: merge_new_rows(lake, CLICKSTREAM),
     )
-    known = lake.read(FACT_CLICKSTREAM).select("event_id", F.lit(False).alias("is_new"))
+    start = lake.table(FACT_CLICKSTREAM).version
 
     load_landed_files(lake, CLICKSTREAM, stamp_arrival=True)
     merge_new_rows(lake, CLICKSTREAM)
-    events = lake.read(FACT_CLICKSTREAM).drop(*LOAD)
-    return events.join(known, "event_id", "left").fillna(True, ["is_new"])
+    fact = lake.table(FACT_CLICKSTREAM)
+    changes = change_since(fact, start).by_key(["event_date"])
+    labels = changes.select("event_id", (F.col("change_type") == "insert").alias("is_new"))
+    return fact.read().drop(*LOAD).join(labels, "event_id", "left").fillna(False, ["is_new"])

@@ -1,4 +1,7 @@
-"""Extracts, watermarks and the way from landed files into Bronze."""
+"""Extracts, watermarks and the way from landed files into Bronze.
+
+All lines are made up for the tests, and some are corrupted on purpose.
+"""
 
 from __future__ import annotations
 
@@ -177,6 +180,12 @@ class TestBronzeSweep:
         quarantined = rows_of(quarantine, "source_name", "reason", "raw_line")
         assert quarantined == [("clickstream", "not_json_object", "cut off {")]
 
+    def test_files_without_content_add_no_load(self, lake):
+        land(lake, "erp/orders/2026-07-01/empty.json")
+        land(lake, "erp/orders/2026-07-01/blank.json", "", " ")
+        assert load_landed_files(lake, ORDERS) == 0
+        assert lake.append_only(ORDERS.bronze).is_empty
+
     def test_a_sweep_that_stops_midway_is_finished_by_the_next(self, lake):
         land(lake, "erp/orders/2026-07-01/a.json", '{"order_id":"o1"}', "cut off {")
         with stop_before_publishing("bronze/orders/loads"):

@@ -178,6 +178,16 @@ class TestCommandLine:
         expected = f"SELECT {columns} FROM ({everyone}) WHERE principal_name = 'visitor'"
         assert_same_result(spark.read.parquet(output), run_sql(expected, shop))
 
+    def test_rebuild_replays_bronze_and_keeps_the_old_files(self, spark, tmp_path, shop, capsys):
+        main(["run", "silver_payments", f"--lake={tmp_path}", f"--sources={shop}"])
+        main(["rebuild", "payments", f"--lake={tmp_path}"])
+        main(["expired", f"--lake={tmp_path}"])
+        assert capsys.readouterr().out == ""
+        payments = Lakehouse(spark, str(tmp_path)).table(catalog.SILVER_PAYMENTS)
+        expected = stated_result("silver_payments", shop)
+        for version in (1, 2):
+            assert_same_result(payments.at(version).read().select(expected.column_names), expected)
+
     def test_query_writes_its_result(self, spark, tmp_path, shop):
         output = str(tmp_path / "report")
         main(["query", "dq_report", "--data", str(shop), "--output", output])

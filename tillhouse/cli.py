@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--config", help="TOML file that overrides default settings")
     sources = argparse.ArgumentParser(add_help=False)
     sources.add_argument("--sources", required=True, help="folder of raw tables, or a JDBC URL")
-    sources.add_argument("--jdbc-options", type=Path, help="TOML file with user, password, driver")
+    sources.add_argument("--jdbc-options", type=Path, help="TOML file with the credentials")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result; otherwise a preview is shown")
 

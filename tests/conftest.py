@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 
 from tillhouse import Lakehouse, build_session, load_config
+from tillhouse.session import SMALL_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One local session. Its time zone is far from UTC, since no result may depend on it."""
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",

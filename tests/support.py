@@ -124,9 +124,9 @@ def stated_result(name: str, data_dir: Path) -> pa.Table:
     return run_sql(duckdb_sql(name), data_dir)
 
 
-def run_sql(sql: str, data_dir: Path) -> pa.Table:
+def run_sql(sql: str, data_dir: Path, tables: Iterable[str] = SOURCE_COLUMNS) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SOURCE_COLUMNS:
+        for table in tables:
             database.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
         return pa.table(database.sql(sql))
 

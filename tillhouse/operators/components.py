@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize
 
 
-def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, one: str, other: str, keep: Keep = materialize
+) -> DataFrame:
     """Label each `node` that has an edge to another with a `component`, one of its members."""
     links = edges.select(F.col(one).alias("node"), F.col(other).alias("neighbour"))
     links_left = F.count_if(F.col("component") != F.col("neighbour_component")).alias("links_left")
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     for seed in count():
         seen = Observation()
         # Each pass is written to shared storage, which cuts the lineage and outlives executors.
-        merged = materialize(_merge_neighbours(links, seed).observe(seen, links_left))
+        merged = keep(_merge_neighbours(links, seed).observe(seen, links_left))
         passes.append(merged.select("node", "component").distinct())
         if seen.get["links_left"] == 0:
             break

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.masking import mask_email
@@ -12,7 +12,7 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.time import midnight
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, workspace
 
 # A phone number with fewer digits is a stub and links nothing.
 LEAST_PHONE_DIGITS = 7
@@ -83,7 +83,8 @@ def identity_groups(feed: DataFrame) -> DataFrame:
     holders = contacts.groupBy("contact").agg(F.min("customer_id").alias("first_holder"))
     links = lookup(contacts, holders, ["contact"], "inner")
 
-    members = materialize(connected_components(links, "customer_id", "first_holder"))
+    with workspace(feed.sparkSession) as keep:
+        members = materialize(connected_components(links, "customer_id", "first_holder", keep))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -96,12 +97,17 @@ def identity_groups(feed: DataFrame) -> DataFrame:
     )
 
 
-def _contacts(versions: DataFrame) -> DataFrame:
-    """Each account's usable contacts in one spelling. The `@` tells addresses from numbers."""
+def usable_contacts() -> list[Column]:
+    """A row's `email` and `phone` in one spelling each, or null for a stub that names nobody."""
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     digits = F.regexp_replace("phone", "[^0-9]", "")
-    usable = F.array(
+    return [
         F.when(F.col("email").contains("@"), email),
         F.when(F.length(digits) >= LEAST_PHONE_DIGITS, digits),
-    )
-    return versions.select("customer_id", F.explode(usable).alias("contact")).dropna().distinct()
+    ]
+
+
+def _contacts(versions: DataFrame) -> DataFrame:
+    """Each account's usable contacts. The `@` tells addresses from numbers."""
+    contact = F.explode(F.array(*usable_contacts())).alias("contact")
+    return versions.select("customer_id", contact).dropna().distinct()

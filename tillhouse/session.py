@@ -13,14 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small batch can span hundreds of dates; its files should not all queue in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Well-compressed files of a few megabytes hold enough rows for several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     # A cached batch should have as many partitions as its size calls for, not a fixed number.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Up to about a year of date folders, listing them is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Listing a date folder is far less work than a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Sketches are small, so a task can hold this many of them rather than sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
@@ -30,6 +25,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# For a few gigabytes on one machine. No session gets these unless its owner passes them.
+SMALL_DATA_SETTINGS = {
+    # A small batch can span hundreds of dates; its files should not all queue in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Well-compressed files of a few megabytes hold enough rows for several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # On a local disk, listing a year of date folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply `RUNTIME_DEFAULTS` to a session, leaving alone whatever its owner has set."""
@@ -66,6 +71,15 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows over all shuffle partitions, ahead of a step that makes much out of each.
+
+    Adaptive execution goes by bytes, so it would gather such rows into a few long tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""

@@ -36,6 +36,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        self._fs.createNewFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._list(folder))

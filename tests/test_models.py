@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_result, at, frame, in_order, rows_of, stated_result
-from tillhouse.learning import categories, forecast, traffic
+from tillhouse.learning import categories, forecast, recommendations, traffic
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.repeat_purchase import predict_repeat_purchase
 from tillhouse.learning.segments import learn_segments
@@ -100,6 +100,14 @@ class TestRecommendations:
         )
         assert_same_result(recommend_products(orders, events, JUNE), blind.toArrow())
 
+    def test_passes_go_on_until_the_groups_settle(self, small_shop, caplog):
+        with caplog.at_level("INFO", recommendations.__name__):
+            found = recommend_products(small_shop.orders(), small_shop.events(), JUNE)
+        passes = (record for record in caplog.records if record.name == recommendations.__name__)
+        *earlier, last = (record.args[1] / 100 for record in passes)
+        assert min(earlier) > recommendations.SETTLED_SHARE >= last
+        assert any(score != round(score, 2) for (score,) in rows_of(found, "score"))
+
     def test_offers_all_that_is_left_in_a_small_range(self, spark):
         may = date(2026, 5, 1)
         bought = [("all", "a"), ("all", "b"), ("all", "c"), ("one", "a"), ("one", "a"), ("x", None)]
@@ -218,7 +226,7 @@ class TestForecast:
         revenue = fact.groupby("order_date").amount.sum().reindex(days, fill_value=0).to_numpy()
         for cutoff in range(84, len(days) - 14, 7):
             past, future = revenue[:cutoff], revenue[cutoff : cutoff + 14]
-            projected = forecast.project(past[-forecast.TRAINING_DAYS :], 14)
+            projected = forecast.project(past, 14)
             assert abs(projected - future).sum() < abs(past[-56:].mean() - future).sum()
 
     def test_later_orders_do_not_change_the_forecast(self, small_shop):
@@ -233,6 +241,18 @@ class TestForecast:
         series[-4] = 500.0
         np.testing.assert_allclose(forecast.project(series, 14), week * 2)
 
+    def test_old_days_still_count(self, spark):
+        days = [JUNE - timedelta(days=age) for age in range(1, 200)]
+        rows = [("c", "p", day, 10.0, "early" if day.year == 2025 else "late") for day in days]
+        found = forecast.forecast_revenue(frame(spark, ORDER, rows), JUNE, days=1)
+        (_, early), (_, late) = rows_of(found, "region", "forecast_revenue")
+        assert 0 < early < late
+        assert early + late == pytest.approx(10.0)
+
+    def test_one_model_serves_any_length_of_history(self):
+        for length in (1, 6, 13, 14, 27, 28, 100_000):
+            np.testing.assert_allclose(forecast.project(np.full(length, 5.0), 14), 5.0)
+
     def test_a_region_that_has_gone_quiet_is_forecast_at_zero(self, spark):
         fact = frame(spark, ORDER, [("c", "p", date(2020, 1, 1), 5.0), ("c", "p", JUNE, 7.0)])
         assert rows_of(forecast.forecast_revenue(fact, JUNE, days=1)) == [(None, JUNE, 0.0, 7.0)]

@@ -2,7 +2,8 @@
 
 A region's daily revenue is too noisy to show its own weekly pattern. The model is therefore
 fitted to the whole shop, as a straight trend times a factor per weekday, and shared out by each
-region's recent part in the revenue. It uses medians throughout, so sale days do not bend it.
+region's part in the revenue. Every day of history counts, the older the less. The model uses
+weighted medians throughout, so sale days do not bend it.
 """
 
 from __future__ import annotations
@@ -17,29 +18,35 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-TRAINING_DAYS = 112
-# With less history than this, a trend would be mostly noise.
-LEAST_DAYS_FOR_TREND = 28
+HALF_LIFE_DAYS = 56
+# A trend seen over so many days counts half, as over few days it is mostly noise.
+HALF_TRUST_DAYS = 28
 
 _WEEK = 7
 
 
-def forecast_revenue(fact: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
-    """Forecast the `days` from `cutoff` on for each region that has an order before it."""
+def forecast_revenue(
+    fact: DataFrame, cutoff: date, days: int = 14, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Forecast the `days` from `cutoff` on for each region that has an order before it.
+
+    A day's weight halves with every `half_life` days of age.
+    """
     daily = materialize(
         fact.where(F.col("order_date") < cutoff + timedelta(days=days))
         .groupBy("region", F.datediff("order_date", F.lit(cutoff)).alias("offset"))
         .agg(sum_or_zero("amount").alias("revenue"))
     )
     history = daily.where(F.col("offset") < 0)
-    is_recent = F.col("offset") >= -TRAINING_DAYS
 
-    # One number for each day of the training window.
-    totals = dict(history.where(is_recent).groupBy("offset").sum("revenue").collect())
-    series = np.array([totals.get(offset, 0.0) for offset in range(min(totals, default=-1), 0)])
-    outlook = F.lit(project(series, days).tolist())
+    # One number for each calendar day of history.
+    totals = dict(history.groupBy("offset").sum("revenue").collect())
+    past = np.arange(min(totals, default=-1), 0)
+    series = np.array([totals.get(offset, 0.0) for offset in past.tolist()])
+    outlook = F.lit(project(series, days, half_life).tolist())
 
-    share = F.try_divide(F.sum(F.when(is_recent, F.col("revenue"))), F.lit(float(series.sum())))
+    weighted = F.sum(F.col("revenue") * F.pow(2.0, F.col("offset") / half_life))
+    share = F.try_divide(weighted, F.lit(float(series @ np.exp2(past / half_life))))
     expected = history.groupBy("region").agg(share.alias("share")).select(
         "*", F.posexplode(outlook).alias("offset", "shop_revenue")
     )
@@ -55,20 +62,28 @@ def forecast_revenue(fact: DataFrame, cutoff: date, days: int = 14) -> DataFrame
     )
 
 
-def project(series: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series by `days`, never below zero."""
+def project(series: np.ndarray, days: int, half_life: float = HALF_LIFE_DAYS) -> np.ndarray:
+    """Continue a daily series of any length by `days`, never below zero."""
     past, future = np.arange(-len(series), 0), np.arange(days)
-    if len(series) < 2 * _WEEK:
-        return np.full(days, max(series.mean(), 0.0))
-
-    typical = np.array([np.median(series[past % _WEEK == weekday]) for weekday in range(_WEEK)])
-    trading = typical[past % _WEEK] > 0
-    level, slope = 1.0, 0.0
-    if trading.sum() >= LEAST_DAYS_FOR_TREND:
-        times, ratios = past[trading], series[trading] / typical[past[trading] % _WEEK]
-        # Tukey's resistant line, through the medians of the first and the last third.
-        first, _, last = np.array_split(np.column_stack([times, ratios]), 3)
-        run, rise = np.median(last, axis=0) - np.median(first, axis=0)
-        slope = rise / run
-        level = np.median(ratios - slope * times)
+    weights = np.exp2(past / half_life)
+    overall = _median(series, weights, 0.0)
+    by_weekday = (weights * (past % _WEEK == weekday) for weekday in range(_WEEK))
+    typical = np.array([_median(series, own, overall) for own in by_weekday])
+
+    usual = typical[past % _WEEK]
+    ratios = np.divide(series, usual, out=np.ones(len(series)), where=usual > 0)
+    weights = weights * (usual > 0)
+    # Tukey's resistant line, through the medians of the first and the last third of the weight.
+    reached, third = np.cumsum(weights), weights.sum() / 3
+    first, last = weights * (reached - weights <= third), weights * (reached >= 2 * third)
+    run, rise = (_median(x, last, 0.0) - _median(x, first, 0.0) for x in (past, ratios))
+    slope = rise * run / (run**2 + HALF_TRUST_DAYS**2)
+    level = _median(ratios - slope * past, weights, 1.0)
     return np.maximum(typical[future % _WEEK] * (level + slope * future), 0.0)
+
+
+def _median(values: np.ndarray, weights: np.ndarray, otherwise: float) -> float:
+    """The weighted median, or `otherwise` if nothing has any weight."""
+    if not weights.any():
+        return otherwise
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

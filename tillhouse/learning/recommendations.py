@@ -1,13 +1,15 @@
 """Product recommendations from groups of customers with like taste.
 
 The model is a mixture: each customer belongs to one taste group, and each group has its own
-popularity of products. It is fitted by moving every customer, a few times over, to the group that
-explains their products best. A pass is two joins and two aggregates over the customer-product
-pairs; no pairs of products or of customers are ever formed.
+popularity of products. It is fitted by moving every customer to the group that explains their
+products best, until the groups settle. A pass is two joins and two aggregates over the
+customer-product pairs; no pairs of products or of customers are ever formed.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,10 +17,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import count_up_to, full_ranking, top_per_group
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize, workspace
+
+log = logging.getLogger(__name__)
 
 TASTE_GROUPS = 24
-PASSES = 2
+# The groups have settled once a pass moves no more than this share of the customers.
+SETTLED_SHARE = 0.01
+# All customers move at once, so some could swap places for ever. With each pass, a move must
+# therefore gain this much more in log-likelihood.
+INERTIA = 0.5
 # Every group is credited with this many imaginary interests, spread like the whole shop's.
 SMOOTHING = 1000.0
 
@@ -39,8 +47,15 @@ def recommend_products(
         return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"])
 
     customers = materialize(_first_tastes(interests))
-    for _ in range(PASSES):
-        customers = materialize(_likeliest_tastes(by_taste(customers)))
+    for passes in itertools.count():
+        seen = Observation()
+        with workspace(orders.sparkSession) as keep:
+            regrouped = _likeliest_tastes(by_taste(customers), INERTIA * passes, keep)
+            customers = materialize(regrouped.observe(seen, F.avg("moves").alias("moved")))
+        moved = seen.get["moved"] or 0.0
+        log.info("Pass %d moved %.1f%% of the customers", passes + 1, 100 * moved)
+        if moved <= SETTLED_SHARE:
+            break
     charts = _charts(by_taste(customers))
 
     # However many of a chart's top places a buyer already owns, this depth leaves enough others.
@@ -76,10 +91,10 @@ def _first_tastes(interests: DataFrame) -> DataFrame:
     return interests.groupBy("customer_id").agg(taste.alias("taste"))
 
 
-def _likeliest_tastes(grouped: DataFrame) -> DataFrame:
+def _likeliest_tastes(grouped: DataFrame, inertia: float, keep: Keep) -> DataFrame:
     """Each customer's likeliest group, judged without their own part in its counts."""
     customers = (
-        lookup(grouped, _appeal(grouped), ["product_id"])
+        lookup(grouped, _appeal(grouped, keep), ["product_id"])
         .groupBy("customer_id", "taste")
         .agg(
             _per_group("sum(log_shares[{group}])").alias("fits"),
@@ -90,29 +105,32 @@ def _likeliest_tastes(grouped: DataFrame) -> DataFrame:
 
     def without_own_part(fit: Column, group: Column) -> Column:
         # Fewer digits keep the order of floating-point addition from deciding between equals.
-        return _coarse(fit + F.when(group == F.col("taste"), F.col("own_part")).otherwise(0), 6)
+        staying = F.when(group == F.col("taste"), F.col("own_part") + inertia).otherwise(0)
+        return F.rint((fit + staying) * 1e6)
 
     best = F.array_position("fits", F.array_max("fits")) - 1
     return customers.withColumn("fits", F.transform("fits", without_own_part)).select(
-        "customer_id", best.cast("int").alias("taste"), "purchases"
+        "customer_id",
+        (best != F.col("taste")).cast("int").alias("moves"),
+        best.cast("int").alias("taste"),
+        "purchases",
     )
 
 
 def _charts(grouped: DataFrame) -> DataFrame:
-    """For every group, all products that sell, by `position` of their coarse `score`."""
+    """For every group, all products that sell, by `position` of their `score`."""
     scores = (
-        _appeal(grouped)
+        _appeal(grouped, materialize)
         .where("sells")
         .select("product_id", F.posexplode("log_shares").alias("taste", "score"))
-        .withColumn("score", _coarse(F.col("score"), 2))
     )
     return full_ranking(scores, "taste", "score", "product_id", "position")
 
 
-def _appeal(grouped: DataFrame) -> DataFrame:
+def _appeal(grouped: DataFrame, keep: Keep) -> DataFrame:
     """Each product's smoothed fans (`weights`) and `log_shares` of the interest, group by group."""
     seen = Observation()
-    products = materialize(
+    products = keep(
         grouped.groupBy("product_id")
         .agg(
             _per_group("count_if(taste = {group})").alias("fans"),
@@ -129,11 +147,6 @@ def _appeal(grouped: DataFrame) -> DataFrame:
     ).withColumn("log_shares", F.zip_with("weights", totals, lambda own, all_: F.log(own / all_)))
 
 
-def _coarse(value: Column, digits: int) -> Column:
-    """Like `round`, but without its detour through decimal numbers."""
-    return F.rint(value * 10**digits) / 10**digits
-
-
 def _per_group(aggregate: str) -> Column:
     """An array of one SQL aggregate for each taste `{group}`."""
     terms = (aggregate.format(group=group) for group in range(TASTE_GROUPS))

@@ -1,4 +1,4 @@
-"""Top-k and full rankings that do not sort a whole group in one task."""
+"""Top-k, running totals and full rankings that do not sort a whole group in one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CELLS_PER_SCORE = 64
+from tillhouse.session import spread_out
+
+_LOTS_PER_SCORE = 64
 _BLOCK = 10_000
 
 
@@ -23,24 +25,42 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def total_before(
+    rows: DataFrame, group: str, cell: str, order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the sum of `amount` over the earlier rows of each row's `group`.
+
+    Rows are ordered by `cell`, then by `order`; `group` and `cell` must not be null. A task sorts
+    whole cells rather than whole groups, and only the cells' totals are added up in sequence.
+    """
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    over_cells = Window.partitionBy(group).orderBy(cell).rowsBetween(*so_far)
+    in_cell = Window.partitionBy(group, cell).orderBy(*order).rowsBetween(*so_far)
+    totals = rows.groupBy(group, cell).agg(F.sum(amount).alias(name))
+    offsets = totals.withColumn(name, F.sum(name).over(over_cells) - F.col(name))
+    before = F.col(name) + F.sum(amount).over(in_cell) - amount
+    return rows.join(offsets, [group, cell]).withColumn(name, before)
+
+
 def full_ranking(rows: DataFrame, group: str, score: str, item: str, rank: str) -> DataFrame:
     """Number all of each group's items from 1 by falling `score`; ties fall in a fixed order.
 
-    `score` must be coarse, with a limited number of values. Items are ranked within small cells
-    of equal score, and only the sizes of the cells are added up in order.
+    Equal scores are split into lots, and the lots' sizes are added up in cells a hundredth wide.
+    So neither a large group nor a very common score is sorted in one task.
     """
-    cell = [group, score, "_salt"]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(_CELLS_PER_SCORE)))
-    by_score = Window.partitionBy(group).orderBy(F.desc(score), "_salt")
-    ahead = F.sum("count").over(by_score) - F.col("count")
-    offsets = salted.groupBy(*cell).count().select(*cell, ahead.alias("_ahead"))
-    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(item))
-    ranked = salted.join(offsets, cell).withColumn(rank, F.col("_ahead") + in_cell)
-    return ranked.drop("_salt", "_ahead")
+    lot = [group, "_falling", "_salt"]
+    salted = rows.withColumns(
+        {"_falling": -F.col(score), "_salt": F.pmod(F.xxhash64(item), F.lit(_LOTS_PER_SCORE))}
+    )
+    lots = salted.groupBy(*lot).count().withColumn("_cell", F.floor(F.col("_falling") * 100))
+    offsets = total_before(lots, group, "_cell", lot[1:], F.col("count"), "_ahead")
+    in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy(item))
+    ranked = salted.join(offsets.select(*lot, "_ahead"), lot)
+    return ranked.select(*rows.columns, (F.col("_ahead") + in_lot).alias(rank))
 
 
 def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row with `name` running from 1 to `last`, in blocks so no array gets large."""
+    """Repeat each row with `name` running from 1 to `last`, in blocks that many tasks share."""
     blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
     in_block = F.sequence("_first", F.least(F.col("_first") + _BLOCK - 1, last))
-    return blocks.withColumn(name, F.explode(in_block)).drop("_first")
+    return spread_out(blocks).withColumn(name, F.explode(in_block)).drop("_first")

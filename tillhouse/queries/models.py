@@ -15,6 +15,7 @@ from tillhouse.learning.traffic import score_accounts, without_automated
 from tillhouse.operators.scd2 import current_versions
 from tillhouse.plans.views import CART_FUNNEL
 from tillhouse.queries.shop import Shop
+from tillhouse.storage.scratch import materialize
 
 # Unless told otherwise, models learn from what happened before this day and predict from it on.
 CUTOFF = date(2026, 6, 1)
@@ -74,5 +75,6 @@ def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cart_funnel_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users and events by type, without the accounts that browse like machines."""
-    events = Shop(spark, data_dir).events()
+    used = "event_id", "customer_id", "event_type", "event_timestamp", "event_date"
+    events = materialize(Shop(spark, data_dir).events().select(*used))
     return CART_FUNNEL.compute(without_automated(events, score_accounts(events)))

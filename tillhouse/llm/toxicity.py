@@ -37,6 +37,8 @@ _MASKED_LETTER = re.compile(r"[*@$](?<=\w.)(?=\w)")
 
 _STEM_LENGTHS = range(4, 10)
 _VOTES_PER_EXAMPLE = 3
+# The log-likelihood ratio that a term must reach. Chance gives it to one key in ten thousand.
+_LEAST_SURPRISE = 7.0
 # How far a hit with 0, 1 and 2 edits is trusted before any label has been seen.
 _PRIOR_TRUST = np.array([1.0, 0.9, 0.85])
 # The coefficients of `ToxicityModel.features` under which one plain hit is enough.
@@ -186,28 +188,36 @@ def _keys(word: str) -> list[str]:
 
 
 def _candidate_keys(examples: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The keys that occur mainly in toxic examples, the best attested first."""
+    """The keys that occur mainly in toxic examples, the best attested first.
+
+    A stem counts once for each of an example's words that has it, so that one which toxic texts
+    use in several forms stands out from one that long clean texts hit by chance.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             seen = {True: Counter(), False: Counter()}
             for toxic, words in zip(part["toxic"].to_pylist(), _own_words(part)):
-                seen[toxic].update({key for word in words for key in _keys(word)})
+                seen[toxic].update([key for word in words for key in _keys(word)])
             for toxic, counts in seen.items():
                 if counts:
                     label = pa.repeat(toxic, len(counts))
-                    yield pa.record_batch({"key": [*counts], "toxic": label, "n": [*counts.values()]})
+                    keys, totals = list(counts), list(counts.values())
+                    yield pa.record_batch({"key": keys, "toxic": label, "n": totals})
 
     counts = (
         examples.mapInArrow(count, "key string, toxic boolean, n long")
         .groupBy("key")
         .agg(F.sum(F.when(F.col("toxic"), F.col("n"))).alias("toxic"), F.sum("n").alias("total"))
     )
+    toxic, total = F.col("toxic"), F.col("total")
     # The share of toxic examples, drawn towards the base rate where there are few.
-    precision = (F.col("toxic") + 2 * base_rate) / (F.col("total") + 2)
+    precision = (toxic + 2 * base_rate) / (total + 2)
+    shares = ((toxic, base_rate), (total - toxic, 1 - base_rate))
+    surprise = sum(F.coalesce(n * F.log(n / total / usual), F.lit(0.0)) for n, usual in shares)
     best = (
-        counts.where(precision >= (1 + base_rate) / 2 - 1e-9)
-        .orderBy(precision.desc(), F.length("key").desc(), "key")
+        counts.where((precision >= (1 + base_rate) / 2) & (surprise >= _LEAST_SURPRISE))
+        .orderBy(surprise.desc(), F.length("key").desc(), "key")
         .limit(limit)
     )
     return best.select("key").toArrow()["key"].to_pylist()
@@ -238,8 +248,9 @@ def _fit_weights(examples: DataFrame, lexicon: FuzzyLexicon, base_rate: float) -
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hits, _ = _find_hits(lexicon, Words.of([" ".join(own) for own in _own_words(part)]))
-            rows, terms, edits = np.unique(hits[:, :3], axis=0).T
-            yield pa.record_batch({"term": terms, "edits": edits, "toxic": part["toxic"].take(rows)})
+            rows, terms, edits = hits[:, :3].T
+            toxic = part["toxic"].take(rows)
+            yield pa.record_batch({"term": terms, "edits": edits, "toxic": toxic})
 
     hits = examples.mapInArrow(find, "term long, edits long, toxic boolean")
     counts = hits.groupBy("term", "edits").agg(F.count_if("toxic"), F.count("*"))

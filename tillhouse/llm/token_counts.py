@@ -7,6 +7,8 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from importlib import import_module
+from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from tillhouse.llm.batches import slices
 from tillhouse.llm.rows import id_and_text
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, workspace
 
 _CACHE_COLUMNS = "digest binary, n_tokens long"
 _LIBRARIES = {"model": "sentencepiece", "json": "tokenizers"}
@@ -69,7 +71,7 @@ def count_tokens(
     """`doc_id`, `n_bytes` and `n_tokens` of every row's whole text.
 
     The folder `cache` keeps counts by the tokenizer's version and the SHA-256 of the text. Only one
-    row of each text that it lacks is shuffled and encoded, and the new counts are appended. Runs
+    row of each text that it lacks is encoded, and the new counts are appended in one step. Runs
     may share it or be repeated, as an entry that is stored twice does no harm.
 
     Texts are normalised before they are digested and counted: null becomes empty, broken UTF-8 is
@@ -82,27 +84,28 @@ def count_tokens(
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     size = F.octet_length("text").cast("long")
     digests = materialize(texts.select("doc_id", "digest", size.alias("n_bytes")))
+    # A missing text is fetched by the id of one holder, so that its copies stay spread out.
+    holder = F.xxhash64("doc_id")
+    holders = materialize(digests.groupBy("digest").agg(F.min(holder).alias("holder")))
 
     folder = f"{cache.rstrip('/')}/tokenizer={tokenizer.version}"
     files = Files(spark, folder)
     files.make_folder(folder)
 
     def stored() -> DataFrame:
-        return spark.read.schema(_CACHE_COLUMNS).parquet(folder, recursiveFileLookup=True)
-
-    # A missing text is fetched by the id of one holder, so that its copies stay spread out.
-    holder = F.xxhash64("doc_id")
-    holders = digests.groupBy("digest").agg(F.min(holder).alias("holder"))
-    misses = materialize(holders.join(stored(), "digest", "anti"))
-    if not misses.isEmpty():
-        key = ["holder", "digest"]
-        missing = texts.select(holder.alias("holder"), "digest", "text").join(misses, key, "semi")
-        with files.draft(folder) as draft:
+        """The entries for these texts. A small corpus picks them without shuffling the cache."""
+        entries = spark.read.schema(_CACHE_COLUMNS).parquet(folder, recursiveFileLookup=True)
+        wanted = entries.join(holders, "digest", "semi")
+        return wanted.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+
+    with workspace(spark) as keep, files.draft(folder) as draft:
+        misses = keep(holders.join(stored(), "digest", "anti"))
+        if not misses.isEmpty():
+            key = ["holder", "digest"]
+            missing = texts.withColumn("holder", holder).drop("doc_id").join(misses, key, "semi")
             _encode(missing.dropDuplicates(key), tokenizer).write.parquet(draft)
-            files.publish(draft, f"{folder}/counts-{draft.rpartition('-')[2]}")
-
-    counts = stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    return lookup(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
+            files.publish(draft, f"{folder}/counts-{uuid4().hex}")
+    return lookup(digests, stored(), ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -115,7 +118,7 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(encode, _CACHE_COLUMNS)
 
 
-def _piece_counter(model) -> _Counter:
+def _piece_counter(model: Any) -> _Counter:
     """Count word by word where that gives the same result, as most words have been seen before.
 
     It does if the model starts every text with the mark that stands for a space, and none of its

@@ -19,14 +19,18 @@ _UNSPACED_SCRIPTS = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _ROW_BYTES = 256
 
 
+def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose `sizes`, besides the last one, add up to under `limit`."""
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+    return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold at most `size` bytes of `text`, besides their last row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        run = (np.cumsum(sizes) - sizes) // size
-        starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[run] for run in runs(sizes, size))
 
 
 @dataclass(frozen=True)

@@ -108,7 +108,8 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _item_blocks(items: DataFrame, chars: int) -> Iterator[list[_Item]]:
     block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator():
+    texts = items.select(F.col("item_id").cast("long"), whole_text())
+    for item_id, text in texts.toLocalIterator():
         block.append((item_id, text))
         size += len(text) + 1
         if size >= chars:
@@ -141,7 +142,8 @@ class _PieceIndex:
         for item, words in enumerate(map(str.split, self._items)):
             if len(words) >= rule.min_words:
                 budget = rule.budget(len(words))
-                for start, end in pairwise(len(words) * n // (budget + 1) for n in range(budget + 2)):
+                cuts = (len(words) * piece // (budget + 1) for piece in range(budget + 2))
+                for start, end in pairwise(cuts):
                     # How many words a passage can reach before and after the start of this piece.
                     reach = (start + budget, len(words) - start + budget)
                     owners[" ".join(["", *words[start:end], ""])].append((item, *reach))

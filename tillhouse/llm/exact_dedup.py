@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import id_and_text
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize, workspace
 
 _BUCKETS = 1 << 24
 # So many of the fullest buckets may be split, which leaves no other with over 0.01% of the rows.
@@ -38,13 +38,16 @@ def exact_duplicates(
     long text is spread by its blocks, and a value with over `split_above` rows over many tasks.
     """
     text = _fold_ascii(F.col("text")) if fold_case else F.col("text")
-    names = _text_names(id_and_text(docs).withColumn("text", text), block_chars, split_above)
+    texts = id_and_text(docs).withColumn("text", text)
+    with workspace(docs.sparkSession) as keep:
+        names = materialize(_text_names(texts, block_chars, split_above, keep))
     groups = names.groupBy("identity").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     grouped = lookup(names, groups, ["identity"])
-    return grouped.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return grouped.select("doc_id", "keep_id", "group_size", kept, digest)
 
 
 def _fold_ascii(text: Column) -> Column:
@@ -55,13 +58,14 @@ def _fold_ascii(text: Column) -> Column:
     )
 
 
-def _text_names(texts: DataFrame, block_chars: int, split_above: int) -> DataFrame:
+def _text_names(texts: DataFrame, block_chars: int, split_above: int, keep: Keep) -> DataFrame:
     """Each document's `identity`: the pass in which one name was left of it, and that name."""
+    # The digest keeps rows with the same id apart. It has no part in finding equal texts.
     document = F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     places = F.greatest(F.ceil(F.length("text") / block_chars), F.lit(1))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), 0)
     longest = Observation()
-    values = materialize(
+    values = keep(
         texts.select(document.alias("document"), places.alias("places"), "text")
         .select("document", "places", F.posexplode_outer(cut).alias("place", "value"))
         .fillna({"place": 0, "value": ""})
@@ -70,23 +74,24 @@ def _text_names(texts: DataFrame, block_chars: int, split_above: int) -> DataFra
 
     finished = []
     for level in range(((longest.get["places"] or 1) - 1).bit_length() + 1):
-        named = _name_values(values, split_above)
+        named = _name_values(values, split_above, keep)
         identity = F.struct(F.lit(level).alias("level"), "name").alias("identity")
         finished.append(named.where("places = 1").select("document.*", identity))
         values = _pair_up(named.where("places > 1"))
-    names = materialize(reduce(DataFrame.union, finished).distinct())
-    return names.withColumn("text_sha256", F.lower(F.hex("digest")))
+    return reduce(DataFrame.union, finished).distinct()
 
 
 def _pair_up(named: DataFrame) -> DataFrame:
     """Make one value of every two adjacent names; an odd one out is paired with null."""
     halves = (F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1))
     return named.groupBy(
-        "document", F.expr("(places + 1) DIV 2").alias("places"), F.expr("place DIV 2").alias("place")
+        "document",
+        F.expr("(places + 1) DIV 2").alias("places"),
+        F.expr("place DIV 2").alias("place"),
     ).agg(F.array(*halves).alias("value"))
 
 
-def _name_values(values: DataFrame, split_above: int) -> DataFrame:
+def _name_values(values: DataFrame, split_above: int, keep: Keep) -> DataFrame:
     """Replace each `value` by a `name` that is made of its bucket and its rank in that bucket.
 
     A full bucket of n rows is sorted in √n lanes. Only the first row of each value in each lane
@@ -104,7 +109,7 @@ def _name_values(values: DataFrame, split_above: int) -> DataFrame:
     in_lane = Window.partitionBy("bucket", "lane").orderBy("value")
     in_a_lane = F.col("lane").isNotNull()
     is_first = F.row_number().over(in_lane) == F.rank().over(in_lane)
-    ranked = materialize(
+    ranked = keep(
         placed.join(F.broadcast(split), "bucket", "left")
         .withColumn("lane", lane)
         .select(

@@ -2,7 +2,7 @@
 
 Two n-gram models with one vocabulary, order and smoothing are counted exactly: one over the target
 documents and one over the whole corpus. Their tables grow with the corpus, so they are never
-gathered. Texts are encoded in blocks of a few megabytes. Each block sends its distinct n-grams, with
+gathered. Texts are encoded in blocks of a few megabytes. A block sends its distinct n-grams, with
 its own counts, to the shards that own them; each shard adds the counts up and answers every block.
 However frequent an n-gram is, its shard hears of it only once per block.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
 from tillhouse.llm.rows import id_and_text
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize, workspace
 
 _ID_BITS = 21
 _MAX_ORDER = 63 // _ID_BITS
@@ -62,10 +62,24 @@ def cross_entropy_difference(
     if not 1 <= order <= _MAX_ORDER or min_share * ((1 << _ID_BITS) - _FIRST_WORD) < 1:
         raise ValueError(f"order must be 1 to {_MAX_ORDER}, and min_share at least 5e-7")
     texts = id_and_text(docs)
-    vocabulary = _vocabulary(texts, min_share, block_bytes)
-    outcomes = len(vocabulary) + 2
-    blocks, corpus_size, target_size = _blocks(texts, target_ids, vocabulary, block_bytes)
-    shards = corpus_size * order // shard_ngrams + 1
+    with workspace(docs.sparkSession) as keep:
+        vocabulary = _vocabulary(texts, min_share, block_bytes, keep)
+        blocks, sizes = _blocks(texts, target_ids, vocabulary, block_bytes, keep)
+        shards = max(sizes) * order // shard_ngrams + 1
+        # Besides the vocabulary, the unknown token and the end can come next.
+        outcomes = len(vocabulary) + 2
+        return materialize(_score_blocks(blocks, sizes, order, shards, outcomes, prior_weight))
+
+
+def _score_blocks(
+    blocks: DataFrame,
+    sizes: tuple[int, int],
+    order: int,
+    shards: int,
+    outcomes: int,
+    prior_weight: float,
+) -> DataFrame:
+    target_size, corpus_size = sizes
     scale = target_size / max(corpus_size, 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +125,13 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens.filter(is_token), np.bincount(rows, minlength=len(texts))
 
 
-def _vocabulary(texts: DataFrame, min_share: float, block_bytes: int) -> pa.Array:
+def _vocabulary(texts: DataFrame, min_share: float, block_bytes: int, keep: Keep) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, block_bytes):
             yield pa.record_batch(_tokens(part["text"])[0].value_counts().flatten(), ["token", "n"])
 
-    # Tokens that occur once can never be chosen. They are added up under null, for the total.
-    counts = materialize(
+    # Tokens that occur once can never be chosen. Only their counts are kept, for the total.
+    counts = keep(
         texts.select("text")
         .mapInArrow(count, "token string, n long")
         .groupBy("token")
@@ -130,9 +144,9 @@ def _vocabulary(texts: DataFrame, min_share: float, block_bytes: int) -> pa.Arra
 
 
 def _blocks(
-    texts: DataFrame, target_ids: DataFrame, vocabulary: pa.Array, block_bytes: int
-) -> tuple[DataFrame, int, int]:
-    """The encoded blocks with the places of their `targets`; tokens and ends in all and in those."""
+    texts: DataFrame, target_ids: DataFrame, vocabulary: pa.Array, block_bytes: int, keep: Keep
+) -> tuple[DataFrame, tuple[int, int]]:
+    """The encoded blocks with the places of their `targets`, and the tokens of those and of all."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, block_bytes):
@@ -149,12 +163,12 @@ def _blocks(
 
     corpus, target = Observation(), Observation()
     size = F.coalesce(F.sum("size"), F.lit(0)).alias("size")
-    blocks = materialize(
+    blocks = keep(
         texts.mapInArrow(encode, "doc_ids array<long>, lengths array<long>, size long, ids binary")
         .withColumn("block", F.monotonically_increasing_id())
         .observe(corpus, size)
     )
-    targets = materialize(
+    targets = keep(
         blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
         .select("block", "pos", F.col("col.doc_ids").alias("doc_id"), "col.lengths")
         .join(target_ids.select("doc_id"), "doc_id", "semi")
@@ -163,7 +177,7 @@ def _blocks(
         .observe(target, size)
     )
     marked = blocks.join(targets, "block", "left").drop("size")
-    return marked, corpus.get["size"], target.get["size"]
+    return marked, (target.get["size"], corpus.get["size"])
 
 
 class _Block:
@@ -189,7 +203,7 @@ class _Block:
 
         shard = ((self.ngrams.view(np.uint64) * _SCATTER) >> np.uint64(32)) % np.uint64(shards)
         self.by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        self.shards, self.shard_starts = np.unique(shard[self.by_shard], return_index=True)
+        self.shards, self.cuts = np.unique(shard[self.by_shard], return_index=True)
 
     def requests(self) -> list[dict[str, Any]]:
         """For each shard, its n-grams in this block, with their counts in the target and in all."""
@@ -202,13 +216,13 @@ class _Block:
                 "ngrams": _pack(np.diff(self.ngrams[own], prepend=0)),
                 "counts": _pack(counts[:, own]),
             }
-            for shard, own in zip(self.shards.tolist(), np.split(self.by_shard, self.shard_starts[1:]))
+            for shard, own in zip(self.shards.tolist(), np.split(self.by_shard, self.cuts[1:]))
         ]
 
     def counts_elsewhere(
         self, answers: list[bytes], target_size: int, corpus_size: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """How often each place's n-grams, from order 0 up, occur in other target texts and in all."""
+        """How often each place's n-grams, from order 0 up, are in other targets and other texts."""
         totals = np.empty((2, len(self.ngrams)), np.int64)
         totals[:, self.by_shard] = np.hstack([_unpack(x).reshape(2, -1) for x in answers])
         own = [self.sizes[self.text]]

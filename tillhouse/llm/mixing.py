@@ -15,9 +15,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import row_handle, total_before, with_decisions
+from tillhouse.llm.rows import row_handle, with_decisions
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.ranking import total_before
+from tillhouse.storage.scratch import Keep, materialize, workspace
 
 _MAX_NEWTON_STEPS = 100
 _RELATIVE_TOLERANCE = 1e-5
@@ -54,8 +55,10 @@ def mixture_plan(
         size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     size = F.greatest(size.cast("long"), F.lit(0))
     sizes = materialize(docs.select(_handle().alias("handle"), "source", size.alias("size")))
-    histogram = materialize(sizes.groupBy("source", "size").count())
-    sources = _solve_tilts(histogram, _targets(histogram, weights, budget, max_copies), max_copies)
+    with workspace(docs.sparkSession) as keep:
+        histogram = keep(sizes.groupBy("source", "size").count())
+        targets = _targets(histogram, weights, budget, max_copies)
+        sources = materialize(_solve_tilts(histogram, targets, max_copies, keep))
     rated = lookup(sizes, sources, ["source"], "inner", match_nulls=True)
     rounded = _round_rates(rated.withColumn("rate", _rate(max_copies)), seed)
     return rounded.select(
@@ -110,7 +113,9 @@ def _targets(
     )
 
 
-def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+def _solve_tilts(
+    histogram: DataFrame, targets: DataFrame, max_copies: int, keep: Keep
+) -> DataFrame:
     """Newton's method on the dual, for all sources at once, with one aggregation per step.
 
     The dual's gradient is the expected tokens less the target, and its Hessian is diagonal. Steps
@@ -139,7 +144,7 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
     below_ceiling = tilt * size <= math.log(max_copies)
     for _ in range(_MAX_NEWTON_STEPS):
         progress = Observation()
-        sums = materialize(
+        sums = keep(
             lookup(histogram, state, ["source"], "inner", match_nulls=True)
             .groupBy(*targets.columns, "tilt", "low", "high")
             .agg(

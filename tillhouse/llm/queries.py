@@ -26,6 +26,17 @@ MAX_BIT_DISTANCE = 4
 CONTEXT_TOKENS = 4096
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
+# What `exact_duplicate_groups` returns, as plain DuckDB SQL for the tests.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = max(doc_id) OVER same AS kept, sha256(folded) AS text_sha256
+FROM (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM documents)
+WINDOW same AS (PARTITION BY folded)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, such as `documents`, `labels` or `benchmark`."""
@@ -38,7 +49,7 @@ def source_weights() -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language. The `held_out` quarter is not learned from, so it tests the rest."""
+    """Each document's language. The `held_out` quarter is not learned from."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     model = learn_languages(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out, "lang_pred", "score")

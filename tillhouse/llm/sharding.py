@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import packed, total_before
+from tillhouse.llm.rows import packed
+from tillhouse.operators.ranking import total_before
 
 # The multiplier of the paper's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)

@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. No documents in give no documents out.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
@@ -18,10 +22,10 @@ from tillhouse.llm.queries import (
     read_table,
     source_weights,
 )
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import assign_shards, write_shards
 from tillhouse.llm.simhash import keep_one_per_group, near_duplicates
-from tillhouse.session import tune
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import build_session, tune
+from tillhouse.storage.scratch import materialize, workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +77,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each one's result in `spark.checkpoint.dir`."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with workspace(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()

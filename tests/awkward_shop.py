@@ -150,6 +150,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "principal_access": [
             (name, chance.choice(GROUP_LISTS), chance.choice(REGION_LISTS)) for name in PRINCIPALS
         ],
+        "erasure_requests": [
+            (number, *row) for number, row in enumerate(draw(20, [*ACCOUNTS, "gone"], TIMES))
+        ],
     }
 
 

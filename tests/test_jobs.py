@@ -20,16 +20,29 @@ from tests.support import (
 )
 from tillhouse import Lakehouse, catalog, load_config
 from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
-from tillhouse.jobs.dimensions import apply_newest_snapshot, update_product_dimension
+from tillhouse.jobs.dimensions import (
+    OverlapError,
+    apply_newest_snapshot,
+    repair_product_dimension,
+    update_product_dimension,
+)
 from tillhouse.jobs.facts import read_events_between, update_order_fact
 from tillhouse.jobs.history import publish_order_changes, rebuild_from_bronze
 from tillhouse.jobs.maintenance import compact_tables, expired_folders
-from tillhouse.jobs.pulls import load_pulls, refresh_marketing_spend, resync_orders
+from tillhouse.jobs.pulls import (
+    load_product_snapshots,
+    load_pulls,
+    read_products,
+    refresh_marketing_spend,
+    resync_orders,
+)
 from tillhouse.jobs.serving import read_as, register_functions, register_views
 from tillhouse.jobs.views import read_view, refresh_view
 from tillhouse.operators.merge import DuplicateKeyError
+from tillhouse.operators.scd2 import current_versions, integrity_findings
 from tillhouse.plans.access import Grants
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
+from tillhouse.queries.shop import Shop, loads
 from tillhouse.sources.systems import SOURCE_COLUMNS, ParquetSource
 from tillhouse.streaming.silver import merge_batch
 
@@ -81,6 +94,27 @@ class TestPulls:
         expected = stated_result(f"silver_{feed.name}", shop)
         assert_same_result(lake.read(feed.target).select(*feed.fields), expected)
 
+    def test_a_pull_that_grows_between_runs_loses_no_row(self, lake, source):
+        pulls = source.read("payment_feed")
+        load_pulls(lake, PAYMENTS, pulls.where("method = 'card'").distinct())
+        load_pulls(lake, PAYMENTS, pulls)
+        assert rows_of(lake.read(PAYMENTS.bronze), *pulls.columns) == rows_of(pulls)
+
+    def test_product_snapshots_may_come_late_or_in_parts(self, lake, shop, source):
+        snapshots = source.read("product_snapshots")
+        is_late = F.col("snapshot_date") == SNAPSHOT_DATES[1]
+        load_product_snapshots(lake, snapshots.where(~is_late & (F.col("category") == "Toys")))
+        with stop_before_publishing("silver/products/versions"):
+            load_product_snapshots(lake, snapshots.where(~is_late))
+        load_product_snapshots(lake, snapshots)
+        assert load_product_snapshots(lake, snapshots) == 0
+
+        products = read_products(lake).drop("processed_timestamp")
+        assert_same_result(products, stated_result("silver_products", shop))
+        nameless = snapshots.where("product_id IS NULL").withColumn("why", F.lit("null_product_id"))
+        assert rows_of(lake.read(catalog.QUARANTINED_PRODUCTS)) == rows_of(nameless)
+        assert apply_newest_snapshot(lake, products) == products.where("is_listed").count()
+
     def test_a_failed_spend_refresh_leaves_the_previous_fact(self, lake, shop, source):
         pulls = source.read("ad_spend_pulls")
         refresh_marketing_spend(lake, pulls.where(F.col("ingestion_timestamp") == LOADS[0]))
@@ -124,6 +158,39 @@ class TestProductDimension:
         assert apply_newest_snapshot(lake, *inputs) == 0
         assert_same_result(lake.read(catalog.DIM_PRODUCT), expected)
 
+    @pytest.mark.parametrize("applied_by_hand", [False, True])
+    def test_runs_continue_an_inherited_dimension(self, spark, lake, data_root, applied_by_hand):
+        shop = Shop(spark, str(data_root / "sf0.01"))
+        archive, day = shop.raw("product_snapshots"), F.col("snapshot_date")
+        repair_product_dimension(lake, shop.raw("stored_dim_product"))
+        repaired = lake.read(catalog.DIM_PRODUCT)
+        inherited = set(rows_of(repaired, "product_id", "effective_start_date"))
+        if applied_by_hand:
+            apply_newest_snapshot(lake, archive.where(day < MAR))
+        update_product_dimension(lake, archive.where(day != date(2026, 4, 13)))
+        assert update_product_dimension(lake, archive) == [date(2026, 4, 13)]
+
+        versions, fields = lake.read(catalog.DIM_PRODUCT), catalog.PRODUCT_FIELDS
+        assert integrity_findings(versions, "product_id").isEmpty()
+        assert inherited <= set(rows_of(versions, "product_id", "effective_start_date"))
+        newest = archive.where(day == date(2026, 7, 20))
+        listed = current_versions(shop.product_versions()).join(newest, "product_id", "left_semi")
+        assert set(rows_of(listed, *fields)) <= set(rows_of(current_versions(versions), *fields))
+
+    def test_writes_that_would_add_overlaps_are_refused(self, spark, lake):
+        def snapshot(day):
+            return frame(spark, catalog.SNAPSHOT_FIELDS, [("p", "kite", "Toys", None, day)])
+
+        without_current = [("p", "kite", "Garden", JAN, MAR, False)]
+        table = lake.table(catalog.DIM_PRODUCT)
+        table.replace(frame(spark, table.spec.columns, without_current))
+        with pytest.raises(OverlapError, match="repair"):
+            update_product_dimension(lake, snapshot(FEB))
+        repair_product_dimension(lake)
+        assert update_product_dimension(lake, snapshot(MAR)) == [MAR]
+        with pytest.raises(OverlapError, match="reaches 2026-03-10"):
+            apply_newest_snapshot(lake, snapshot(FEB))
+
     def test_tracked_attributes_come_from_the_configuration(self, spark, tmp_path):
         overrides = tmp_path / "settings.toml"
         overrides.write_text('[tracked_attributes]\ndim_product = ["category"]')
@@ -144,12 +211,43 @@ class TestFacts:
         assert fact.partitions() == {FEB, MAR}
         assert data_files(fact.read([FEB])) == february
 
-    def test_a_new_region_reaches_old_orders(self, trading):
+    def test_a_new_region_reaches_old_orders_but_rewrites_none_before_compaction(self, trading):
+        compact_tables(trading)
         news = customer("c1", None, 1), customer("c2", "south", 1), customer("c3", "west")
+        stored = data_files(trading.table(catalog.FACT_ORDERS).read())
         merge(trading, CUSTOMERS, *news)
-        assert update_order_fact(trading) == 2
-        regions = rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "region")
-        assert regions == [("a", None), ("b", "south"), ("c", "west")]
+        update_order_fact(trading)
+        expected = [("a", None), ("b", "south"), ("c", "west")]
+        assert rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "region") == expected
+        assert data_files(trading.table(catalog.FACT_ORDERS).read()) == stored
+
+        assert compact_tables(trading)[catalog.FACT_ORDERS.name] == 2
+        assert trading.table(catalog.NEW_REGIONS).is_empty
+        assert rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "region") == expected
+
+    def test_a_move_that_is_undone_after_a_stop_leaves_no_trace(self, trading):
+        merge(trading, CUSTOMERS, customer("c1", "west", 1))
+        with stop_before_publishing("fact_orders/versions"):
+            update_order_fact(trading)
+        merge(trading, CUSTOMERS, customer("c1", "north", 2))
+        update_order_fact(trading)
+        assert rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "region")[0] == ("a", "north")
+
+    def test_a_daily_load_rewrites_only_the_dates_that_its_orders_leave(self, spark, data_root):
+        shop = Shop(spark, str(data_root / "sf0.01"))
+        lake, specs = shop.empty_lakehouse(), (catalog.SILVER_ORDERS, catalog.FACT_ORDERS)
+        for new in (False, True):
+            before = [lake.table(spec) for spec in specs]
+            shop.merge_loads(lake, loads(at("2026-06-30"), new), ORDERS, CUSTOMERS)
+            update_order_fact(lake)
+
+        assert not lake.table(catalog.NEW_REGIONS).is_empty
+        loaded = shop.raw("bronze_orders").where(loads(at("2026-06-30"), new=True))
+        for old in before:
+            left = rows_of(old.read().join(loaded, "order_id", "left_semi"), "order_date")
+            rewritten = old.partitions(set(old.folders) - set(lake.table(old.spec).folders))
+            assert set() < rewritten <= {day for (day,) in left}
+            assert len(rewritten) < len(old.folders) / 4
 
     def test_a_range_read_opens_only_its_dates(self, lake):
         timed = [(str(day), None, None, None, at(str(day))) for day in (JAN, FEB, MAR)]
@@ -245,6 +343,26 @@ def test_the_change_feed_grows_by_the_new_loads_only(lake, shop, source):
     assert_same_result(lake.read(catalog.ORDER_CHANGES), stated_result("orders_change_feed", shop))
 
 
+def test_the_change_feed_publishes_a_late_load_without_reading_earlier_ones(spark, lake):
+    bronze = lake.append_only(ORDERS.bronze)
+    for load, version, stamp in (("punctual", 0, LOADS[3]), ("late", 1, LOADS[2])):
+        row = (*order("a", "c1", JAN, float(version), version=version), "f", stamp)
+        bronze.append(frame(spark, ORDERS.bronze.columns, [row]), load)
+        with stop_before_publishing("published_orders/versions"):
+            publish_order_changes(lake)
+        publish_order_changes(lake)
+        for file in data_files(bronze.read()):
+            file.write_text("corrupted on purpose, so that reading it again would fail")
+
+    just_after = LOADS[3] + timedelta(microseconds=1)
+    feed = lake.read(catalog.ORDER_CHANGES)
+    assert rows_of(feed, "commit_timestamp", "amount", "change_type") == [
+        (LOADS[3], 0.0, "insert"),
+        (just_after, 0.0, "update_preimage"),
+        (just_after, 1.0, "update_postimage"),
+    ]
+
+
 def test_readers_see_masked_and_filtered_tables_and_no_raw_layer(spark, trading):
     register_views(trading, Grants("analyst", regions=frozenset(["north"])))
     assert rows_of(spark.sql("SELECT order_id FROM gold_fact_orders")) == [("a",)]

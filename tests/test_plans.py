@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import at
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.merge import KeySieve
+from tillhouse.operators.ranking import count_up_to, top_per_group
 from tillhouse.plans import behaviour, revenue
 from tillhouse.plans.access import Grants, restrict_regions
 from tillhouse.plans.orders import status_transitions
@@ -78,6 +79,26 @@ def test_a_lookup_spreads_a_hot_key_even_against_a_fresh_aggregate(skewed):
     assert max(task["rows"] for task in tasks) < 30_000
 
 
+def test_a_merge_shuffles_hardly_any_stored_keys_but_those_of_its_batch(large):
+    stored = large.range(300_000).select("id", F.sha1(F.col("id").cast("string")).alias("key"))
+    sieve = KeySieve(stored.where("id % 100 = 0"), ["key"])
+    likely = sieve.likely(stored)
+    assert "BroadcastHashJoin" in plan_of(likely)
+    assert "hashpartitioning(key" not in plan_of(likely)
+    assert sieve.matching(stored).count() == 3000 <= likely.count() < 4000
+
+
+def test_the_key_range_of_a_batch_reaches_the_scan(shop):
+    orders = shop.raw("erp_orders")
+    sieve = KeySieve(orders.limit(3), ["order_id"])
+    assert "LessThanOrEqual(order_id" in plan_of(sieve.likely(orders))
+
+
+def test_counting_up_to_a_large_number_is_shared_between_tasks(large):
+    counted = count_up_to(large.range(1), F.lit(300_000), "n")
+    assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60_000
+
+
 def test_winners_are_picked_before_the_shuffle_too(skewed):
     assert "partial_max" in plan_of(latest_per_key(skewed, ["key"], ["n"]))
     assert "3, Partial" in plan_of(top_per_group(skewed, ["key"], [F.col("n")], 3, "rank"))

@@ -21,7 +21,7 @@ from tests.support import at, frame, in_order, rows_of, stop_before_publishing
 from tillhouse import catalog
 from tillhouse.feeds import CLICKSTREAM, ORDERS, PAYMENTS
 from tillhouse.functions.time import EPOCH
-from tillhouse.queries.ingestion import clickstream_schema_evolution
+from tillhouse.queries.ingestion import clickstream_schema_evolution, clickstream_typed_fields
 from tillhouse.sources import schema_drift
 from tillhouse.sources.extract import (
     extract_all,
@@ -30,9 +30,15 @@ from tillhouse.sources.extract import (
     read_extract,
 )
 from tillhouse.sources.landing import parse_lines
-from tillhouse.sources.systems import JdbcSource, ParquetSource
+from tillhouse.sources.systems import SOURCE_COLUMNS, JdbcSource, ParquetSource
 from tillhouse.sources.watermarks import advance_watermark, read_watermark
 from tillhouse.streaming.bronze import load_landed_files
+from tillhouse.streaming.typed_events import (
+    added_fields,
+    load_typed_events,
+    typed_events_spec,
+    update_inferred_schema,
+)
 
 TODAY = date(2026, 7, 22)
 NOON = at("2026-07-21 12:00:00.000001")
@@ -129,6 +135,18 @@ class TestExtracts:
             "numPartitions": 4,
         }
 
+    def test_whole_tables_and_single_pulls_are_read_in_slices_too(self, spark):
+        span = frame(spark, "lo timestamp, hi timestamp", [(FIRST[-1], NOON)])
+        pulls = [{"ingestion_timestamp": time} for time in (EPOCH, NOON)]
+        table = frame(spark, SOURCE_COLUMNS["payment_feed"], pulls)
+        with mock.patch.object(DataFrameReader, "load", side_effect=[span, table] * 2) as load:
+            database = JdbcSource(spark, "jdbc:made-up")
+            assert database.read("payment_feed").count() == 2
+            assert database.read_since("payment_feed", "ingestion_timestamp", NOON).count() == 1
+        for call in load.call_args_list[1::2]:
+            assert call.kwargs["partitionColumn"] == "updated_at"
+            assert call.kwargs["numPartitions"] == 8
+
 
 class TestLandedLines:
     def test_each_fault_has_its_reason(self, spark):
@@ -138,6 +156,7 @@ class TestLandedLines:
             ' {"order_id":null,"order_id":7,"amount":null} ': None,
             '{"order_id":"a"} trailing': "not_json_object",
             '{"order_id":"a"},{"order_id":"b"}': "not_json_object",
+            '{"order_id":"a"},{"__end_of_line__":""}] junk': "not_json_object",
             '{"order_id":"a"}]': "not_json_object",
             '[{"order_id":"a"}]': "not_json_object",
             '{"order_id":"a","amount":NaN}': "not_json_object",
@@ -250,10 +269,44 @@ class TestSchemaDrift:
         ]
 
         land(lake, "clickstream/2026-07-01/a.json", *lines)
-        load_landed_files(lake, CLICKSTREAM)
+        load_typed_events(lake)
         fields = ["depth", "variant", "ok", "whole"]
-        assert rows_of(schema_drift.events_with_fields(lake, fields), "event_id", *fields) == [
+        assert rows_of(lake.read(typed_events_spec(lake)), "event_id", *fields) == [
             ("e1", 1.0, "5", None, None),
             ("e2", 0.5, "b", True, None),
             ("e3", None, None, None, 2),
         ]
+
+    def test_the_typed_table_follows_added_and_retyped_fields(self, lake):
+        def sweep(name, *lines):
+            land(lake, f"clickstream/2026-07-01/{name}.json", *lines)
+            update_inferred_schema(lake)
+            loaded = load_typed_events(lake)
+            added = (field.column for field in added_fields(lake))
+            return loaded, rows_of(lake.read(typed_events_spec(lake)), "event_id", *added)
+
+        assert sweep("a", '{"event_id":"1","n":1,"o":{"x":1}}') == (1, [("1", 1, {"x": 1})])
+        assert sweep("b", '{"event_id":"2","N":true,"o":{"y":"up"}}') == (
+            1,
+            [("1", None, 1, {"x": 1, "y": None}), ("2", True, None, {"x": None, "y": "up"})],
+        )
+        loaded, rows = sweep("c", '{"event_id":"3","n":"many"}')
+        assert (loaded, [row[2] for row in rows]) == (3, ["1", None, "many"])
+
+    def test_added_fields_are_returned_only_with_their_expected_types(self, spark, tmp_path):
+        lines = [
+            '{"event_id":"1","device":"old","device":"é \\"tv\\"","variant":7,"scroll_depth":1,'
+            '"quantity":2,"consent":true,"screen":{"w":800,"h":1.5},'
+            '"tags":["a",null,3,{"k": [1]}]}',
+            '{"event_id":"2","Device":"x","variant":{"z": 1, "a": null},"scroll_depth":0.25,'
+            '"quantity":"2","consent":null,"tags":[null]}',
+            '{"event_id":"3","device":"cut off"} and',
+        ]
+        landed = [("clickstream/2026-07-01/a.json", *line, NOON) for line in enumerate(lines, 1)]
+        shop = write_shop(tmp_path, {"clickstream_landing": landed})
+        found = clickstream_typed_fields(spark, str(shop))
+        assert rows_of(found, "event_id", *found.columns[6:]) == [
+            (None,) * 10,
+            ("1", 'é "tv"', None, "7", 1.0, None, True, 800, None, 'a,3,{"k":[1]}'),
+            ("2", None, None, '{"z":1,"a":null}', 0.25, None, None, None, None, ""),
+        ]

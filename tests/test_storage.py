@@ -12,22 +12,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, rows_of, stop_before_publishing
+from tests.support import data_files, frame, in_order, rows_of, stop_before_publishing
 from tillhouse import Lakehouse
-from tillhouse.jobs.maintenance import compact, unused_since
+from tillhouse.jobs.handover import built_from, change_table, changes_for
+from tillhouse.jobs.maintenance import compact
+from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.merge import DuplicateKeyError
 from tillhouse.operators.quality import QualityError
-from tillhouse.storage.lineage import CHANGES, change_since
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, workspace
 from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.table import SchemaMismatchError
-from tillhouse.storage.upsert import upsert
 from tillhouse.storage.versioned import ConcurrentWriteError
 
 COLUMNS = {"id": "string", "day": "date", "value": "int"}
 DAILY = TableSpec("gold.daily", COLUMNS, keys=("id",), required=("id",), partition_by="day")
 MONTHLY = replace(DAILY, grain="month")
 FLAT = replace(DAILY, partition_by=None)
+DEFERRING = replace(FLAT, defers_updates=True)
+KINDS = {"daily": DAILY, "monthly": MONTHLY, "flat": FLAT, "deferring": DEFERRING}
 JOURNAL = TableSpec("bronze.journal", COLUMNS, append_only=True)
 MON, TUE, LATER = date(2026, 3, 2), date(2026, 3, 3), date(2026, 4, 1)
 ROWS = [("a", MON, 1), ("b", TUE, 1), ("c", LATER, 1), ("d", None, 1)]
@@ -45,6 +47,13 @@ def table(lake, rows):
     return daily
 
 
+def consumer_of(lake, table):
+    """A table that reflects `table` as it is now."""
+    consumer = lake.table(replace(DAILY, name=f"gold.consumer_{table.version}"))
+    consumer.commit(notes=built_from([table]))
+    return consumer
+
+
 class TestWrites:
     def test_a_table_that_was_never_written_is_empty(self, lake):
         for spec in (DAILY, JOURNAL):
@@ -65,7 +74,7 @@ class TestWrites:
         reading = table.read()
         table.replace(rows())
         assert table.read().isEmpty()
-        assert rows_of(reading) == rows_of(table.at(1).read()) == ROWS
+        assert rows_of(reading) == ROWS
 
     def test_the_slower_of_two_writers_is_refused(self, lake, table, rows):
         lake.table(DAILY).append(rows(("first", MON, 1)))
@@ -110,9 +119,32 @@ class TestWrites:
         shared = spark.conf.get("spark.checkpoint.dir")
         assert all(file.is_relative_to(shared) for file in data_files(copy))
 
+    def test_a_workspace_removes_its_own_tables_and_no_others(self, spark, rows):
+        with workspace(spark) as keep:
+            temporary = keep(rows(*ROWS))
+            lasting = materialize(temporary)
+        assert not any(file.exists() for file in data_files(temporary))
+        assert rows_of(lasting) == ROWS
+
+    def test_revised_loads_take_the_place_of_the_old_ones_which_expire_later(self, lake, rows):
+        journal = lake.append_only(JOURNAL)
+        journal.append(rows(*ROWS[:2]), "one")
+        journal.append(rows(*ROWS[2:]), "two")
+        for value in (2, 3):
+            first_load = journal.read_loads(["one"], named=True)
+            journal.rewrite(first_load.withColumn("value", F.lit(value)))
+        assert rows_of(journal.read(), "value") == [(1,), (1,), (3,), (3,)]
+        assert journal.unused_since(datetime.now(UTC) - timedelta(hours=1)) == []
+        unused = set(Path(journal.root).rglob("*.parquet")) - data_files(journal.read())
+        expired = map(Path, journal.unused_since(datetime.now(UTC)))
+        assert {file for folder in expired for file in folder.rglob("*.parquet")} == unused
+
+        journal.restart(rows())
+        assert journal.read().isEmpty()
+
 
 class TestUpsert:
-    @pytest.mark.parametrize("spec", [DAILY, MONTHLY, FLAT], ids=["daily", "monthly", "flat"])
+    @pytest.mark.parametrize("spec", KINDS.values(), ids=KINDS)
     def test_a_key_that_changes_partition_leaves_its_old_one(self, lake, rows, spec):
         upsert(lake.table(spec), rows(*ROWS))
         batch = [("a", None, 2), ("d", LATER, 2), ("e", MON, 2)]
@@ -139,19 +171,21 @@ class TestUpsert:
             upsert(table, rows(("a", TUE, 2), ("new", MON, 2)))
         assert rows_of(lake.read(DAILY)) == ROWS
 
-    def test_the_change_feed_nets_out_several_writes(self, table, rows):
+    def test_handed_over_changes_net_out_until_the_table_is_replaced(self, lake, table, rows):
+        consumer = consumer_of(lake, table)
         upsert(table, rows(("a", MON, 2), ("b", TUE, 2), ("new", MON, 2)))
         compact(table, ["value"], 2**28)
-        upsert(table, rows(("a", MON, 1), ("new", MON, 3)))
-        table.replace(rows(), [LATER])
-        feed = change_since(table, 1).by_key(["value"])
-        assert rows_of(feed.selectExpr("id", "change_type", "old.value AS old", "new.value")) == [
-            ("b", "update", 1, 2),
-            ("c", "delete", 1, None),
-            ("new", "insert", None, 3),
-        ]
-
-    @pytest.mark.parametrize("spec", [DAILY, MONTHLY, FLAT], ids=["daily", "monthly", "flat"])
+        batch = rows(("a", MON, 1), ("new", MON, 3), ("c",), ("unknown",))
+        upsert(table, batch.withColumn("gone", F.isnull("value")), deleting="gone")
+        (changes,) = changes_for(consumer, [table])
+        expected = [("b", 1, -1), ("b", 2, 1), ("c", 1, -1), ("new", 3, 1)]
+        assert rows_of(changes.balance("id", "value")) == expected
+        assert table.partitions() == {MON, TUE, None}
+
+        table.replace(rows(), [TUE])
+        assert changes_for(consumer, [table]) is None
+
+    @pytest.mark.parametrize("spec", KINDS.values(), ids=KINDS)
     def test_random_upserts_and_compactions_behave_like_a_dict(self, lake, rows, spec):
         chance = random.Random(0)
         table, model, states = lake.table(spec), {}, {}
@@ -166,13 +200,26 @@ class TestUpsert:
             for key, day, value in batch:
                 if key not in model or value > model[key][1]:
                     model[key] = day, value
-            states[table.version] = {(key, *values) for key, values in model.items()}
-
-        final = states[table.version]
-        for version, state in states.items():
-            assert rows_of(table.at(version).read()) == sorted(state)
-            feed = change_since(table, version).by_key(["day", "value"])
-            assert rows_of(feed.select("id", "new.*")) == sorted(final - state)
+            final = {(key, *values) for key, values in model.items()}
+            assert rows_of(table.read()) == sorted(final)
+            states[consumer_of(lake, table)] = final
+
+        for consumer, state in states.items():
+            (changes,) = changes_for(consumer, [table])
+            expected = in_order((*row, 1 if row in final else -1) for row in final ^ state)
+            assert rows_of(changes.balance(*COLUMNS)) == expected
+
+    def test_deferred_updates_leave_the_bulk_alone_until_compaction(self, lake, rows):
+        table = lake.table(DEFERRING)
+        table.replace(rows(*ROWS))
+        bulk = data_files(table.read())
+        for changed in (("a", MON, 2), ("b", MON, 2)):
+            upsert(table, rows(changed))
+        assert data_files(table.read()) > bulk
+        assert table.read_folders(table.recent_folders).count() == 2
+        before = rows_of(table.read())
+        assert compact(table, ["id"], 2**28) == len(ROWS)
+        assert (rows_of(table.read()), len(table.folders)) == (before, 1)
 
     def test_an_empty_batch_adds_no_version(self, table, rows):
         assert upsert(table, rows()) == 0
@@ -209,11 +256,11 @@ class TestUpkeep:
     def test_replaced_folders_expire_only_after_the_retention(self, table, rows, config):
         (replaced,) = data_files(table.read([MON]))
         upsert(table, rows(("a", MON, 2)))
-        (changes,) = Path(table.root, CHANGES).iterdir()
+        (changes,) = Path(change_table(table).root, "loads").iterdir()
 
         def expired_after(hours):
-            now = datetime.now(UTC) + timedelta(hours=hours)
-            return unused_since(table, now - config.retention)
+            cutoff = datetime.now(UTC) + timedelta(hours=hours) - config.retention
+            return [*change_table(table).appended_until(cutoff), *table.unused_since(cutoff)]
 
         assert expired_after(167) == []
         assert expired_after(169) == [str(changes), str(replaced.parent)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.awkward_shop import LOADS, awkward_tables, write_shop
 from tests.support import (
     assert_same_result,
     at,
+    data_files,
     frame,
     rows_of,
     stated_result,
@@ -23,7 +25,7 @@ from tillhouse.feeds import CLICKSTREAM, ORDERS
 from tillhouse.jobs.dimensions import update_product_dimension
 from tillhouse.operators.quality import build_rules
 from tillhouse.sources.systems import ParquetSource
-from tillhouse.streaming import live_views
+from tillhouse.streaming import gate, live_views
 from tillhouse.streaming.checkouts import keep_checkout_matches
 from tillhouse.streaming.gate import LoadRejectedError, merge_until_bad_load
 from tillhouse.streaming.sessions import keep_sessions
@@ -150,6 +152,58 @@ class TestGate:
         assert rows_of(lake.read(ORDERS.target))[0] == first
 
 
+def test_the_gate_reads_no_group_after_the_bad_one(lake, tables, shop):
+    lake.config = replace(lake.config, rows_per_gate_group=1)
+    arrive(lake, ORDERS, *tables["bronze_orders"])
+    expected = stated_result("silver_orders_fail_loud", shop)
+    with mock.patch.object(gate, "clean_each_load", wraps=gate.clean_each_load) as clean:
+        for _ in range(2):
+            with pytest.raises(LoadRejectedError) as rejection:
+                merge_until_bad_load(lake)
+    read = [set(rows_of(call.args[0], "ingestion_timestamp")) for call in clean.call_args_list]
+    bad = rejection.value.load
+    assert read == [{(load,)} for load in [*LOADS[: LOADS.index(bad) + 1], bad]]
+    silver = lake.read(ORDERS.target).select(*ORDERS.fields, F.lit(bad).alias("failed_load"))
+    assert_same_result(silver, expected)
+
+
+class TestLongVisits:
+    START, STEP = at("2026-03-25"), timedelta(minutes=25)
+
+    def event(self, number):
+        """Ids and products come round again, days later."""
+        kind = "checkout" if number == 130 else "search"
+        time = self.START + number * self.STEP
+        return f"e{number % 350}", "kiosk", kind, f"p{number % 270}", time
+
+    def test_one_more_event_reads_only_nearby_days(self, lake):
+        arrive(lake, CLICKSTREAM, *map(self.event, range(600)))
+        keep_sessions(lake)
+        events, end = lake.table(catalog.SILVER_EVENTS), self.event(600)[-1]
+        for file in data_files(events.read(events.partitions() - {end.date()})):
+            file.write_text("corrupted on purpose, so that reading it again would fail")
+        very_late = ("new", "kiosk", "add_to_cart", "p1", self.START)
+        arrive(lake, CLICKSTREAM, self.event(600), very_late)
+        keep_sessions(lake)
+        expected = ("kiosk", self.START, end, 351, 270, True, True)
+        assert rows_of(lake.read(catalog.SESSIONS)) == [expected]
+
+    def test_long_and_short_visits_merge_without_counting_twice(self, lake):
+        holes = [100, 120, 360, 500]
+        arrive(lake, CLICKSTREAM, *(self.event(n) for n in range(505) if n not in holes))
+        keep_sessions(lake)
+        arrive(lake, CLICKSTREAM, *map(self.event, holes[1:]))
+        with stop_before_publishing("gold/sessions/versions"):
+            keep_sessions(lake)
+        keep_sessions(lake)
+        counts = "event_count", "product_count", "has_checkout"
+        visits = rows_of(lake.read(catalog.SESSIONS), *counts)
+        assert visits == [(100, 100, False), (350, 270, True)]
+        arrive(lake, CLICKSTREAM, self.event(100))
+        keep_sessions(lake)
+        assert rows_of(lake.read(catalog.SESSIONS), *counts) == [(350, 270, True)]
+
+
 def test_a_late_event_joins_two_sessions_across_a_month_end(lake):
     midnight, gap = at("2026-04-01"), timedelta(minutes=30)
     before = ("e1", "c", "add_to_cart", "p", midnight - gap)

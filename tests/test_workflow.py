@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import os
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from itertools import pairwise
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_shop import awkward_tables, write_shop
+from tests.awkward_shop import LOADS, awkward_tables, write_shop
 from tests.support import (
     assert_same_result,
     at,
@@ -21,9 +25,11 @@ from tests.support import (
 from tillhouse import Lakehouse, catalog
 from tillhouse.cli import main
 from tillhouse.feeds import CLICKSTREAM, ORDERS
+from tillhouse.jobs.serving import SERVED, read_as
 from tillhouse.jobs.tasks import Task, WorkflowError, run_tasks
 from tillhouse.jobs.views import read_view
 from tillhouse.jobs.workflow import run_workflow
+from tillhouse.plans.access import Grants
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.queries import all_queries
 from tillhouse.queries.sql import duckdb_sql
@@ -49,6 +55,15 @@ SERVING_TASKS = {
     "revenue_cube": (catalog.REVENUE_CUBE, "revenue_dashboard_cube"),
     "customer_profiles": (catalog.CUSTOMER_PROFILES, "customer_profile"),
 }
+COMPACTED = (
+    catalog.FACT_ORDERS,
+    catalog.FACT_CLICKSTREAM,
+    catalog.SILVER_ORDERS,
+    catalog.SILVER_CUSTOMERS,
+    catalog.SILVER_EVENTS,
+    catalog.CHECKOUT_SIGNALS,
+)
+ABOUT_ORDERS = {"order_id", "order_count", "total_revenue", "amount", "amount_cents"}
 
 
 @dataclass(frozen=True)
@@ -130,12 +145,59 @@ def test_months_of_runs_and_compactions_end_where_one_run_would(spark, lake, dat
             loads = source.read(f"bronze_{feed.name}").where(loaded_at >= since)
             lake.append_only(feed.bronze).append(loads)
         reported = run_workflow(lake, source, until.date(), ["compact", *SERVING_TASKS])
-        assert all(reported["compact"].values())
+        assert all(reported["compact"][spec.name] for spec in COMPACTED)
 
     for spec, statement in SERVING_TASKS.values():
         expected = stated_result(statement, shop)
         assert_same_result(lake.read(spec).select(expected.column_names), expected)
 
+    # With every table filled: a reader without a region learns nothing about any order.
+    for spec in SERVED:
+        if ABOUT_ORDERS & spec.columns.keys():
+            assert read_as(lake, spec, Grants("visitor")).isEmpty()
+            assert not read_as(lake, spec, Grants("lead", all_regions=True)).isEmpty()
+
+
+@pytest.mark.parametrize(("batch_bytes", "stops"), [(10**12, False), (1, False), (1, True)])
+def test_the_batch_size_never_decides_between_tied_versions(lake, source, batch_bytes, stops):
+    lake.config = replace(lake.config, max_bytes_per_batch=batch_bytes)
+    folder = Path(lake.landing_folder(ORDERS.name), "2026-07-01")
+    folder.mkdir(parents=True)
+    tied = {"order_id": "o", "customer_id": "c", "order_date": "2026-07-01"}
+    for arrival, amount in enumerate([99.0, 1.0]):
+        (folder / f"{arrival}.json").write_text(json.dumps({**tied, "amount": amount}))
+        os.utime(folder / f"{arrival}.json", (1e9 + arrival,) * 2)
+
+    quiet = SourceUntil(source.spark, source.folder, at("2020-01-01"))
+    if stops:
+        with stop_before_publishing("-00000001"):
+            run_workflow(lake, quiet, TODAY, ["silver_orders"])
+    run_workflow(lake, quiet, TODAY, ["silver_orders"])
+    assert rows_of(lake.read(ORDERS.target), "amount") == [(99.0,)]
+
+    (folder / "next day.json").write_text(json.dumps({**tied, "amount": 2.0}))
+    run_workflow(lake, quiet, TODAY, ["silver_orders"])
+    assert rows_of(lake.read(ORDERS.target), "amount") == [(2.0,)]
+
+
+def test_pulls_that_grow_and_runs_that_stop_leave_each_row_once(lake, source):
+    def run(source):
+        return run_workflow(lake, source, TODAY, ["silver_customers"])["extract_customers"]
+
+    pulls = source.read("customer_feed")
+    first_part = mock.Mock()
+    first_part.read.return_value = pulls.where(F.col("ingestion_timestamp") == LOADS[0]).distinct()
+    run(first_part)
+
+    only_new = mock.Mock(wraps=source, spec=["read_since"])
+    for step in ("pulls/customers", "ingestion_watermarks/versions", "bronze/customers/loads"):
+        with stop_before_publishing(step):
+            run(only_new)
+    assert run(only_new).last_watermark == LOADS[-1]
+    assert run(only_new).folder is None
+    assert only_new.read_since.call_args.args[-1] == LOADS[-1]
+    assert rows_of(lake.read(catalog.BRONZE_CUSTOMERS), *pulls.columns) == rows_of(pulls)
+
 
 def test_a_cautious_run_looks_back_and_stops_at_bad_orders(morning, shop, source):
     morning.config = replace(morning.config, look_back=True, stop_at_bad_orders=True)
@@ -158,6 +220,7 @@ class TestCommandLine:
         tasks = ["silver_payments", "fact_marketing_spend", "dim_customer", "compact"]
         main(["run", *tasks, f"--lake={tmp_path}", f"--sources={shop}", f"--carry-on={shop}"])
         lake = Lakehouse(spark, str(tmp_path))
+        assert lake.table(catalog.DIM_PRODUCT).notes["taken_over"]
         for name, spec in {
             "silver_payments": catalog.SILVER_PAYMENTS,
             "fact_marketing_spend": catalog.FACT_MARKETING_SPEND,
@@ -180,13 +243,15 @@ class TestCommandLine:
 
     def test_rebuild_replays_bronze_and_keeps_the_old_files(self, spark, tmp_path, shop, capsys):
         main(["run", "silver_payments", f"--lake={tmp_path}", f"--sources={shop}"])
+        before = Lakehouse(spark, str(tmp_path)).read(catalog.SILVER_PAYMENTS)
         main(["rebuild", "payments", f"--lake={tmp_path}"])
         main(["expired", f"--lake={tmp_path}"])
         assert capsys.readouterr().out == ""
         payments = Lakehouse(spark, str(tmp_path)).table(catalog.SILVER_PAYMENTS)
         expected = stated_result("silver_payments", shop)
-        for version in (1, 2):
-            assert_same_result(payments.at(version).read().select(expected.column_names), expected)
+        assert payments.version == 2
+        for rows in (before, payments.read()):
+            assert_same_result(rows.select(expected.column_names), expected)
 
     def test_query_writes_its_result(self, spark, tmp_path, shop):
         output = str(tmp_path / "report")

@@ -43,6 +43,12 @@ AD_SPEND_FIELDS = {
     "spend": "double",
 }
 PRODUCT_FIELDS = {"product_id": "string", "product_name": "string", "category": "string"}
+SNAPSHOT_FIELDS = {**PRODUCT_FIELDS, "updated_at": "timestamp", "snapshot_date": "date"}
+ERASURE_REQUEST_FIELDS = {
+    "request_id": "bigint",
+    "customer_id": "string",
+    "requested_at": "timestamp",
+}
 
 LOAD = {"ingestion_timestamp": "timestamp"}
 LINEAGE = {"source_file_path": "string", **LOAD}
@@ -58,16 +64,17 @@ _FAULT = {"reason": "string", "raw_line": "string"}
 LANDED_LINE_FIELDS = {**_LINE, "raw_line": "string", "landed_at": "timestamp"}
 
 
-def _bronze(name: str, columns: dict[str, str], **from_files: str) -> TableSpec:
+def _bronze(name: str, columns: dict[str, str], **further: str) -> TableSpec:
     """Rows from files have more columns. A faulty line keeps its text and the `reason`."""
-    optional = {**from_files, **_FAULT}
+    optional = {**further, **_FAULT}
     return TableSpec(
         f"bronze.{name}", {**columns, **optional}, optional=tuple(optional), append_only=True
     )
 
 
-def _quarantine(name: str, columns: dict[str, str]) -> TableSpec:
-    return TableSpec(f"quarantine.{name}", {**columns, "failed_rules": "string"}, append_only=True)
+def _quarantine(name: str, columns: dict[str, str], **optional: str) -> TableSpec:
+    columns = {**columns, "failed_rules": "string", **optional}
+    return TableSpec(f"quarantine.{name}", columns, optional=tuple(optional), append_only=True)
 
 
 def _view(name: str, groups: dict[str, str], measures: dict[str, str]) -> TableSpec:
@@ -95,6 +102,30 @@ INFERRED_EVENT_FIELDS = TableSpec(
     },
     keys=("field_name",),
 )
+# How often each key of an event line, or each `member` of an object under it, had which kind.
+EVENT_VALUE_KINDS = TableSpec(
+    "control.event_value_kinds",
+    {
+        "field_name": "string",
+        "member": "string",
+        "kind": "string",
+        "value_count": "bigint",
+        "first_landed_at": "timestamp",
+    },
+)
+# Orders that their source no longer has, each with the time of its last known version.
+DELETED_ORDERS = TableSpec(
+    "control.deleted_orders",
+    {"order_id": "string", "updated_at": "timestamp", "deleted_at": "timestamp"},
+    keys=("order_id",),
+)
+HANDLED_ERASURES = TableSpec(
+    "control.handled_erasures",
+    {**ERASURE_REQUEST_FIELDS, "handled_at": "timestamp"},
+    append_only=True,
+)
+# Digests of the ids and contacts to erase on sight. They can be guessed at, so are never served.
+ERASED_IDENTIFIERS = TableSpec("control.erased_identifiers", {"digest": "string"})
 
 # Bronze: everything that was received, uncleaned.
 
@@ -102,7 +133,9 @@ BRONZE_ORDERS = _bronze("orders", {**ORDER_FIELDS, **LINEAGE})
 BRONZE_CLICKSTREAM = _bronze(
     "clickstream_events", {**EVENT_FIELDS, **LINEAGE}, extra_fields="map<string, string>"
 )
-BRONZE_CUSTOMERS = _bronze("customers", {**CUSTOMER_FIELDS, **LOAD}, source_file_path="string")
+BRONZE_CUSTOMERS = _bronze(
+    "customers", {**CUSTOMER_FIELDS, **LOAD}, source_file_path="string", erased_at="timestamp"
+)
 BRONZE_PAYMENTS = _bronze("payments", {**PAYMENT_FIELDS, **LOAD}, source_file_path="string")
 BRONZE_AD_SPEND = TableSpec("bronze.ad_spend", {**AD_SPEND_FIELDS, **LOAD}, append_only=True)
 
@@ -110,9 +143,10 @@ BRONZE_AD_SPEND = TableSpec("bronze.ad_spend", {**AD_SPEND_FIELDS, **LOAD}, appe
 
 QUARANTINED_ORDERS = _quarantine("orders", {**ORDER_FIELDS, **LINEAGE})
 QUARANTINED_EVENTS = _quarantine("clickstream_events", {**EVENT_FIELDS, **LINEAGE})
-QUARANTINED_CUSTOMERS = _quarantine("customers", {**CUSTOMER_FIELDS, **LOAD})
+QUARANTINED_CUSTOMERS = _quarantine("customers", {**CUSTOMER_FIELDS, **LOAD}, erased_at="timestamp")
 QUARANTINED_PAYMENTS = _quarantine("payments", {**PAYMENT_FIELDS, **LOAD})
 QUARANTINED_AD_SPEND = _quarantine("ad_spend", {**AD_SPEND_FIELDS, **LOAD})
+QUARANTINED_PRODUCTS = _quarantine("products", SNAPSHOT_FIELDS)
 QUARANTINED_LINES = TableSpec(
     "quarantine.landed_lines", {"source_name": "string", **_FAULT, **LINEAGE}, append_only=True
 )
@@ -127,7 +161,7 @@ FAULTY_LINES = TableSpec(
     "screening.quarantined_lines", {"source_name": "string", **_LINE, **_FAULT}
 )
 
-# Silver: typed and validated rows. Updates mostly concern recent rows, so partitioning by month
+# Silver: typed and validated rows. Updates mostly concern recent rows, so partitioning by date
 # lets an upsert leave the older ones alone.
 
 SILVER_ORDERS = TableSpec(
@@ -136,7 +170,6 @@ SILVER_ORDERS = TableSpec(
     keys=("order_id",),
     required=("order_id", "customer_id", "order_date"),
     partition_by="order_date",
-    grain="month",
 )
 REPLAYED_ORDERS = TableSpec(
     "silver.orders_replayed", {**_TYPED_ORDER, **LINEAGE}, keys=("order_id",)
@@ -146,11 +179,29 @@ ORDER_CHANGES = TableSpec(
     {"commit_timestamp": "timestamp", "change_type": "string", **_TYPED_ORDER},
     append_only=True,
 )
+# Each order as the change feed last showed it.
+PUBLISHED_ORDERS = TableSpec(
+    "silver.published_orders",
+    {**_TYPED_ORDER, **LOAD},
+    keys=("order_id",),
+    partition_by="order_date",
+)
 SILVER_CUSTOMERS = TableSpec(
     "silver.customers",
     {**CUSTOMER_FIELDS, **_PROCESSED},
     keys=("customer_id",),
     required=("customer_id",),
+    defers_updates=True,
+)
+# The customers whose region has changed since the order fact was last compacted.
+NEW_REGIONS = TableSpec(
+    "silver.new_regions", {"customer_id": "string", "region": "string"}, keys=("customer_id",)
+)
+SILVER_PRODUCTS = TableSpec(
+    "silver.products",
+    {**SNAPSHOT_FIELDS, "processed_timestamp": "timestamp"},
+    keys=("product_id",),
+    required=("product_id", "snapshot_date"),
 )
 SILVER_PAYMENTS = TableSpec(
     "silver.payments",
@@ -168,6 +219,19 @@ SILVER_EVENTS = TableSpec(
     required=("event_id", "event_timestamp"),
     partition_by="event_date",
 )
+# The distinct event ids, product ids and event types of visits that last longer than a day.
+LONG_VISIT_ITEMS = TableSpec(
+    "silver.long_visit_items",
+    {
+        "customer_id": "string",
+        "kind": "string",
+        "item": "string",
+        "seen_at": "timestamp",
+        "counted_in": "bigint",
+    },
+    partition_by="seen_at",
+    grain="month",
+)
 # Checkout events and pending orders, kept for as long as their counterpart may still arrive.
 CHECKOUT_SIGNALS = TableSpec(
     "silver.checkout_signals",
@@ -217,6 +281,7 @@ FACT_ORDERS = TableSpec(
     keys=("order_id",),
     required=("order_id", "customer_id", "order_date"),
     partition_by="order_date",
+    corrected_by=NEW_REGIONS,
 )
 FACT_CLICKSTREAM = TableSpec(
     "gold.fact_clickstream",
@@ -279,7 +344,6 @@ SESSIONS = TableSpec(
     },
     keys=("customer_id", "session_start"),
     partition_by="session_start",
-    grain="month",
 )
 CHECKOUT_MATCHES = TableSpec(
     "gold.checkout_matches",

@@ -12,9 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.catalog import DIM_PRODUCT
 from tillhouse.config import load_config
 from tillhouse.feeds import FEEDS
 from tillhouse.functions.time import utc_today
+from tillhouse.jobs.dimensions import repair_product_dimension
 from tillhouse.jobs.history import rebuild_from_bronze
 from tillhouse.jobs.maintenance import expired_folders
 from tillhouse.jobs.serving import register_functions, register_views
@@ -24,6 +26,7 @@ from tillhouse.queries import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.systems import JdbcSource, ParquetSource, Source
 from tillhouse.sources.watermarks import adopt_watermarks
+from tillhouse.storage.files import Files
 from tillhouse.storage.lakehouse import Lakehouse
 
 
@@ -53,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("tasks", nargs="*", help="tasks to run in place of the configured ones")
     run.add_argument("--landing", help="root folder of arriving JSON files")
     run.add_argument("--run-date", type=date.fromisoformat, default=utc_today())
-    run.add_argument("--carry-on", help="folder of Bronze tables and watermarks to start from")
+    run.add_argument("--carry-on", help="folder of earlier Bronze, watermarks and dimension")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[lake, sources, output], help="query Gold as a reader")
@@ -63,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rebuild = commands.add_parser("rebuild", parents=[lake], help="replay a feed from Bronze")
     rebuild.add_argument("feed", choices=FEEDS)
+    rebuild.add_argument("--rules", help="[quality.*] section to use in place of the feed's own")
     rebuild.set_defaults(command=_rebuild)
 
     expired = commands.add_parser("expired", parents=[lake], help="list folders past retention")
@@ -83,6 +87,9 @@ def _run(options: argparse.Namespace) -> None:
         earlier = ParquetSource(lake.spark, options.carry_on)
         lake.adopt_history(earlier.bronze_history())
         adopt_watermarks(lake, earlier.read("ingestion_watermarks"))
+        dimension = earlier.path("stored_dim_product")
+        if lake.table(DIM_PRODUCT).is_empty and Files(lake.spark, dimension).exists(dimension):
+            repair_product_dimension(lake, earlier.read("stored_dim_product"))
     run_workflow(lake, _source(lake.spark, options), options.run_date, options.tasks)
 
 
@@ -97,7 +104,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _rebuild(options: argparse.Namespace) -> None:
-    rebuild_from_bronze(_lakehouse(options), FEEDS[options.feed])
+    lake = _lakehouse(options)
+    lake.config = lake.config.with_rules(options.feed, options.rules or options.feed)
+    rebuild_from_bronze(lake, FEEDS[options.feed])
 
 
 def _expired(options: argparse.Namespace) -> None:

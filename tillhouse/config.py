@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from importlib import resources
 from pathlib import Path
@@ -26,15 +26,26 @@ class Extract:
     lookback_minutes: int = 0
 
 
+@dataclass(frozen=True)
+class Pulls:
+    """One source table that grows by pulls, and the folder in which they land."""
+
+    table: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything about the jobs that a deployment may change; see `defaults.toml`."""
 
     extracts: Mapping[str, Extract]
+    pulls: Mapping[str, Pulls]
     landing_folders: Mapping[str, str]
     rules: Mapping[str, tuple[Rule, ...]]
     tracked_attributes: Mapping[str, list[str]]
     max_bytes_per_batch: int
+    rows_per_gate_group: int
+    max_typed_fields: int
     cluster_by: Mapping[str, list[str]]
     target_file_bytes: int
     retention: timedelta
@@ -43,6 +54,11 @@ class Config:
     workflow_targets: tuple[str, ...]
     look_back: bool
     stop_at_bad_orders: bool
+    export_root: str
+
+    def with_rules(self, feed_name: str, rule_set: str) -> Config:
+        """The same settings, with another `[quality.*]` section in place of a feed's own."""
+        return replace(self, rules={**self.rules, feed_name: self.rules[rule_set]})
 
 
 def load_config(overrides: str | Path | None = None) -> Config:
@@ -52,10 +68,11 @@ def load_config(overrides: str | Path | None = None) -> Config:
         values = _overlay(values, tomllib.loads(Path(overrides).read_text("utf-8")))
     return Config(
         extracts={name: Extract(name, **entry) for name, entry in values["extracts"].items()},
+        pulls={name: Pulls(**entry) for name, entry in values["pulls"].items()},
         landing_folders=values["landing_folders"],
         rules={name: build_rules(**entry) for name, entry in values["quality"].items()},
         tracked_attributes=values["tracked_attributes"],
-        max_bytes_per_batch=values["streaming"]["max_bytes_per_batch"],
+        **values["streaming"],
         cluster_by=values["compaction"]["cluster_by"],
         target_file_bytes=values["compaction"]["target_file_bytes"],
         retention=timedelta(hours=values["compaction"]["retention_hours"]),
@@ -64,6 +81,7 @@ def load_config(overrides: str | Path | None = None) -> Config:
         workflow_targets=tuple(values["workflow"]["targets"]),
         look_back=values["workflow"]["look_back"],
         stop_at_bad_orders=values["workflow"]["stop_at_bad_orders"],
+        export_root=values["workflow"]["export_root"],
     )
 
 

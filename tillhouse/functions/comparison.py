@@ -16,8 +16,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True if at least one condition holds. They are joined in a tree, so there may be many."""
+    terms = list(conditions) or [F.lit(False)]
+    half = len(terms) // 2
+    return any_of(terms[:half]) | any_of(terms[half:]) if half else terms[0]
 
 
 def differs(left: Column, right: Column, fields: Iterable[str]) -> Column:

@@ -8,11 +8,13 @@ turns up in its place only if the line was one complete value.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKER = "__end_of_line__"
+# Drawn anew in every process, so that no line can bring the marker along.
+_MARKER = f"end_{uuid4().hex[:16]}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

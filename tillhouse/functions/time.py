@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.comparison import any_of
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
@@ -55,6 +58,22 @@ def is_among(day: Column, days: Iterable[date]) -> Column:
     return F.least(F.greatest(F.unix_date(day), first), last).isin(*map(day_number, days))
 
 
+def touches_days(start: Column, end: Column, days: Iterable[date]) -> Column:
+    """True at least for the spans that touch one of `days`, in a form that a scan can apply.
+
+    There is one pair of bounds for each month, from its first such day to its last.
+    """
+    tests = []
+    for _, in_month in groupby(sorted(days), lambda day: (day.year, day.month)):
+        numbers = list(map(day_number, in_month))
+        bounds = numbers[0], numbers[-1] + 1
+        low, high = (F.timestamp_micros(F.lit(number * micros(DAY))) for number in bounds)
+        # Python's first and last day also stand for those beyond them.
+        is_first, is_last = numbers[0] == day_number(date.min), numbers[-1] == day_number(date.max)
+        tests.append(((end >= low) | is_first) & ((start < high) | is_last))
+    return any_of(tests)
+
+
 def utc_today() -> date:
     """Today's date in UTC."""
     return datetime.now(UTC).date()

@@ -1,4 +1,8 @@
-"""Jobs that maintain the Type 2 dimensions."""
+"""Jobs that maintain the Type 2 dimensions.
+
+The product dimension notes how far it reaches: the day up to which it was `taken_over` from
+elsewhere, and the `snapshots` that have been applied since.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import DIM_CUSTOMER, DIM_LISTED_PRODUCT, DIM_PRODUCT
+from tillhouse.jobs.handover import switch_and_hand_over
 from tillhouse.operators import scd2
 from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.joins import lookup
@@ -25,6 +30,10 @@ from tillhouse.storage.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 
+class OverlapError(ValueError):
+    """A write would let a fact match two versions of its product."""
+
+
 def update_product_dimension(lake: Lakehouse, snapshots: DataFrame) -> list[date]:
     """Apply the snapshots in the archive that the dimension has not seen; return their dates.
 
@@ -32,25 +41,34 @@ def update_product_dimension(lake: Lakehouse, snapshots: DataFrame) -> list[date
     in one pass. One that arrives out of order cannot be placed from the dimension alone, which
     does not say when a product was next seen. The products that it contradicts, and only those,
     are rebuilt from the archive.
+
+    History that was taken over stands, and snapshots from its time are ignored. If its defects
+    would turn into new overlaps, nothing is written and `OverlapError` asks for a repair.
     """
     table = lake.table(DIM_PRODUCT)
-    applied = set(map(date.fromisoformat, table.notes.get("snapshots", [])))
+    stored = table.read()
+    taken_over, applied = _reach(table, stored if table.folders else None)
+    if taken_over:
+        snapshots = snapshots.where(F.col(SNAPSHOT) > taken_over)
     waiting = distinct_days(snapshots, F.col(SNAPSHOT)) - applied
     if not waiting:
         return []
 
-    stored = table.read()
     history = PRODUCT, SNAPSHOT, lake.config.tracked_attributes["dim_product"]
     arrivals = product_observations(snapshots.where(F.col(SNAPSHOT).isin(*waiting)))
-    if not applied or min(waiting) > max(applied):
+    if min(waiting) > max(applied, default=date.min):
         versions = scd2.extend_history(stored, arrivals, *history)
     else:
         affected = scd2.contradicted_keys(stored, arrivals, *history)
         archive = product_observations(lookup(snapshots, affected, [PRODUCT], "left_semi"))
+        inherited = scd2.history_until(lookup(stored, affected, [PRODUCT], "left_semi"), taken_over)
         untouched = lookup(stored, affected, [PRODUCT], "left_anti")
-        versions = untouched.unionByName(scd2.build_history(archive, *history))
+        versions = untouched.unionByName(scd2.extend_history(inherited, archive, *history))
 
-    table.replace(versions, notes={"snapshots": sorted(map(date.isoformat, applied | waiting))})
+    _, folders = table.store(versions)
+    if taken_over and (worse := scd2.new_overlaps(stored, table.read_folders(folders), PRODUCT)):
+        raise OverlapError(f"{worse} products would gain overlaps; repair the dimension first")
+    switch_and_hand_over(table, folders, _reach_notes(taken_over, applied | waiting))
     return sorted(waiting)
 
 
@@ -59,17 +77,23 @@ def apply_newest_snapshot(
 ) -> int:
     """Apply just the newest snapshot, as of its date, and return the versions inserted.
 
-    This is the way to carry on an `inherited` dimension, which is used while none is stored.
-    It assumes nothing about the existing rows and repairs none of them.
+    `snapshots` may also be Silver products. An `inherited` dimension is used while none is stored.
+    Nothing is assumed about the existing rows and none is repaired, but a snapshot that is older
+    than what the stored dimension reaches is refused.
     """
     table = lake.table(DIM_PRODUCT)
     stored = _stored_or(inherited, table)
     run_date = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    taken_over, applied = _reach(table, None)
+    if run_date and run_date < (reached := max([taken_over or date.min, *applied])):
+        raise OverlapError(f"The dimension reaches {reached}, past the snapshot of {run_date}")
+
     newest = product_observations(snapshots.where(F.col(SNAPSHOT) == F.lit(run_date)))
     tracked = lake.config.tracked_attributes["dim_product"]
     versions = scd2.apply_snapshot(stored, newest, PRODUCT, SNAPSHOT, tracked)
     seen = Observation()
-    table.replace(versions.observe(seen, F.count_if("is_inserted").alias("inserted")))
+    _, folders = table.store(versions.observe(seen, F.count_if("is_inserted").alias("inserted")))
+    switch_and_hand_over(table, folders, _reach_notes(run_date, set()) if run_date else {})
     inserted = seen.get["inserted"]
     log.info("The snapshot of %s opened %d product versions", run_date, inserted)
     return inserted
@@ -78,11 +102,14 @@ def apply_newest_snapshot(
 def repair_product_dimension(lake: Lakehouse, inherited: DataFrame | None = None) -> int:
     """Rid the dimension of overlaps, gaps and wrong flags, and return its rows afterwards.
 
-    An `inherited` dimension is used while none is stored.
+    An `inherited` dimension is used while none is stored. Later runs continue from its last change.
     """
     table = lake.table(DIM_PRODUCT)
+    stored = _stored_or(inherited, table)
     tracked = lake.config.tracked_attributes["dim_product"]
-    return table.replace(scd2.repair_history(_stored_or(inherited, table), PRODUCT, tracked))
+    written, folders = table.store(scd2.repair_history(stored, PRODUCT, tracked))
+    switch_and_hand_over(table, folders, _reach_notes(*_reach(table, table.read_folders(folders))))
+    return written
 
 
 def rebuild_listed_products(lake: Lakehouse, snapshots: DataFrame) -> int:
@@ -100,3 +127,17 @@ def rebuild_customer_dimension(lake: Lakehouse, feed: DataFrame) -> int:
 
 def _stored_or(inherited: DataFrame | None, table: VersionedTable) -> DataFrame:
     return inherited if inherited is not None and table.is_empty else table.read()
+
+
+def _reach(table: VersionedTable, versions: DataFrame | None) -> tuple[date | None, set[date]]:
+    """What the table notes; `versions` without such notes are taken over up to their last start."""
+    if "snapshots" in table.notes:
+        taken_over = table.notes.get("taken_over")
+        applied = set(map(date.fromisoformat, table.notes["snapshots"]))
+        return taken_over and date.fromisoformat(taken_over), applied
+    return None if versions is None else versions.agg(F.max(scd2.START)).first()[0], set()
+
+
+def _reach_notes(taken_over: date | None, applied: set[date]) -> dict[str, object]:
+    snapshots = sorted(map(date.isoformat, applied))
+    return {"taken_over": taken_over and taken_over.isoformat(), "snapshots": snapshots}

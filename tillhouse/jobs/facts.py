@@ -7,52 +7,49 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import FACT_CLICKSTREAM, FACT_ORDERS, SILVER_CUSTOMERS, SILVER_ORDERS
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import row_balance
+from tillhouse import catalog
+from tillhouse.jobs.handover import Changes, built_from, changes_for, is_up_to_date
+from tillhouse.jobs.upsert import upsert
+from tillhouse.operators.dedup import latest_per_key
 from tillhouse.plans.orders import order_fact
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import Change, built_anew, built_from, changes_for, is_up_to_date
-from tillhouse.storage.upsert import upsert
 
-_FROM_SILVER = [name for name in FACT_ORDERS.columns if name != "region"]
+_FROM_SILVER = [name for name in catalog.FACT_ORDERS.columns if name != "region"]
 
 
 def update_order_fact(lake: Lakehouse) -> int:
-    """Upsert the orders that Silver has changed since the last run, and return their number.
+    """Merge the orders that Silver has changed or lost since the last run; return their number.
 
-    Those are the orders with new values and all orders of customers with a new region. Dates
-    that they neither enter nor leave keep their files.
+    Dates that they neither enter nor leave keep their files. A customer's new region would reach
+    nearly every date, so it goes to a small table that `Lakehouse.read` joins to the fact, until
+    compaction folds it in.
     """
-    fact = lake.table(FACT_ORDERS)
-    orders, customers = inputs = lake.table(SILVER_ORDERS), lake.table(SILVER_CUSTOMERS)
+    fact = lake.table(catalog.FACT_ORDERS)
+    inputs = lake.table(catalog.SILVER_ORDERS), lake.table(catalog.SILVER_CUSTOMERS)
+    orders, customers = inputs
     if is_up_to_date(fact, inputs):
         return 0
     changes = changes_for(fact, inputs)
-    due = orders.read() if changes is None else _changed_orders(*changes)
-    rows = order_fact(due, customers.read())
-    if changes is None and not fact.is_empty:
-        # A rebuilt Silver may have lost orders, which an upsert would leave in the fact.
-        return fact.replace(rows, notes=built_from(inputs) | built_anew(fact))
-    return upsert(fact, rows, check_keys=False, notes=built_from(inputs))
+    _note_new_regions(lake, Changes(customers, []) if changes is None else changes[1])
+    if changes is None:
+        return fact.replace(order_fact(orders.read(), customers.read()), notes=built_from(inputs))
+
+    last_states = latest_per_key(changes[0].balance(*_FROM_SILVER), ["order_id"], ["surplus"])
+    rows = order_fact(last_states, customers.read(), (F.col("surplus") < 0).alias("is_gone"))
+    return upsert(fact, rows, deleting="is_gone", check_keys=False, notes=built_from(inputs))
 
 
 def read_events_between(lake: Lakehouse, first: date, last: date) -> DataFrame:
     """The clickstream fact from `first` to `last`, both included. Only those folders are opened."""
-    fact = lake.table(FACT_CLICKSTREAM)
+    fact = lake.table(catalog.FACT_CLICKSTREAM)
     return fact.read(day for day in fact.partitions() if day is not None and first <= day <= last)
 
 
-def _changed_orders(orders: Change, customers: Change) -> DataFrame:
-    balance = row_balance(orders.removed.select(*_FROM_SILVER), orders.added.select(*_FROM_SILVER))
-    edited = balance.where(F.col("surplus") > 0).drop("surplus")
-    if customers.is_empty:
-        return edited
-
-    before, after = (
-        rows.select("customer_id", "region").dropna()
-        for rows in (customers.removed, customers.added)
-    )
-    moved = row_balance(before, after).select("customer_id")
-    present = orders.after.read().select(*_FROM_SILVER)
-    return edited.unionByName(lookup(present, moved, ["customer_id"], "left_semi")).distinct()
+def _note_new_regions(lake: Lakehouse, customers: Changes) -> None:
+    """Store the present region of all customers who have moved since the last compaction."""
+    noted = lake.table(catalog.NEW_REGIONS)
+    if customers.is_empty and noted.is_empty:
+        return
+    moved = customers.balance("customer_id", "region").drop("surplus").unionByName(noted.read())
+    present = customers.table.read().join(moved, "customer_id", "left_semi")
+    noted.replace(present)

@@ -4,28 +4,52 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import BRONZE_ORDERS, ORDER_CHANGES, REPLAYED_ORDERS
-from tillhouse.feeds import Feed
-from tillhouse.operators.fetch import latest_instant
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.orders import LOAD, change_feed, order_timeline, orders_as_of
+from tillhouse.catalog import BRONZE_ORDERS, ORDER_CHANGES, PUBLISHED_ORDERS, REPLAYED_ORDERS
+from tillhouse.feeds import ORDERS, Feed
+from tillhouse.jobs.suppression import suppress
+from tillhouse.jobs.upsert import upsert
+from tillhouse.operators.dedup import latest_per_key, winners_over_time
+from tillhouse.operators.merge import KeySieve
+from tillhouse.plans.orders import COMMIT, LOAD, change_feed, orders_as_of
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import built_anew
+from tillhouse.storage.scratch import workspace
+from tillhouse.streaming.silver import merge_new_rows
+from tillhouse.streaming.sweep import drain
 
 
 def publish_order_changes(lake: Lakehouse) -> int:
-    """Append what the loads since the last run did to Silver orders; return the rows appended."""
+    """Append what the loads since the last run did to Silver orders; return the rows appended.
+
+    Only those loads are read; each order that they touch continues from its last published state.
+    A load that turns up with a time already passed is committed a microsecond after the last one,
+    so that the order of commits stays the order in which to apply them.
+    """
     feed = lake.append_only(ORDER_CHANGES)
-    bronze = lake.read(BRONZE_ORDERS)
-    if feed.is_empty:
-        return feed.append(change_feed(order_timeline(bronze, lake.config)))
 
-    is_new = F.col(LOAD) > latest_instant(feed.read(), "commit_timestamp")
-    touched = bronze.where(is_new).select("order_id").distinct()
-    versions = lookup(bronze, touched, ["order_id"], "left_semi")
-    return feed.append(change_feed(order_timeline(versions, lake.config).where(is_new)))
+    def publish(raw: DataFrame, load: str) -> int:
+        published = lake.table(PUBLISHED_ORDERS)
+        next_free = F.timestamp_micros(F.lit(published.notes.get("last_commit")).cast("long") + 1)
+        valid = ORDERS.valid_rows(raw, lake.config).withColumn(COMMIT, F.greatest(LOAD, next_free))
+        with workspace(raw.sparkSession) as keep:
+            offered = keep(latest_per_key(valid, [ORDERS.key, COMMIT], ORDERS.precedence))
+            last_commit = offered.agg(F.unix_micros(F.max(COMMIT))).first()[0]
+            if last_commit is None:
+                return 0
+            known = KeySieve(offered, [ORDERS.key]).matching(published.read())
+            versions = offered.unionByName(known, allowMissingColumns=True)
+            timeline = winners_over_time(versions, [ORDERS.key], ORDERS.precedence, COMMIT, [LOAD])
+            appended = feed.append(change_feed(timeline.dropna(subset=[COMMIT])), load)
+            latest = latest_per_key(offered, [ORDERS.key], ORDERS.precedence)
+            progress = {"last_commit": last_commit}
+            upsert(published, latest, ORDERS.precedence, check_keys=False, notes=progress)
+        return appended
+
+    # No limit on the batch size, or a load could be split and published in halves.
+    bronze = lake.append_only(BRONZE_ORDERS).read_stream().select(*ORDERS.fields, LOAD)
+    return sum(drain(lake, ORDER_CHANGES.name, bronze, publish))
 
 
 def replay_orders(lake: Lakehouse, moment: datetime) -> int:
@@ -35,12 +59,16 @@ def replay_orders(lake: Lakehouse, moment: datetime) -> int:
 
 
 def rebuild_from_bronze(lake: Lakehouse, feed: Feed) -> int:
-    """Replace a feed's cleaned table by replaying all of Bronze; return its rows.
+    """Replace a feed's quarantine and cleaned table by replaying all of Bronze; count its keys.
 
-    Use it after changing the quality rules or fixing a bug. The next run rebuilds what derives
-    from the table. The quarantine stays the record of what was rejected at the time.
+    Use it after changing the quality rules or fixing a bug. Readers keep the old table until the
+    new one is complete, and the next run rebuilds what derives from it.
     """
-    target = lake.table(feed.target)
-    latest = feed.latest_rows(lake.read(feed.bronze), lake.config)
+    # Rows that are still waiting would otherwise be quarantined again by the next sweep.
+    if not (feed is ORDERS and lake.config.stop_at_bad_orders):
+        merge_new_rows(lake, feed)
+    raw = suppress(lake, feed, lake.read(feed.bronze))
+    lake.append_only(feed.quarantine).restart(feed.rejected_rows(raw, lake.config))
+    latest = feed.latest_rows(raw, lake.config)
     stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
-    return target.replace(stamped, notes=built_anew(target))
+    return lake.table(feed.target).replace(stamped)

@@ -4,80 +4,95 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tillhouse.catalog import TABLES
+from tillhouse.functions.time import from_day_number
+from tillhouse.jobs.handover import change_table
+from tillhouse.jobs.pull_extracts import loaded_extracts
+from tillhouse.operators.merge import corrected, rows_to_correct
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import CHANGES
-from tillhouse.storage.versioned import DATA, VersionedTable
+from tillhouse.storage.versioned import VersionedTable
 
 
 def compact_tables(lake: Lakehouse) -> dict[str, int]:
     """Compact and cluster every configured table; return the rows rewritten in each."""
     config = lake.config
-    jobs = (
-        partial(compact, lake.table(TABLES[name]), columns, config.target_file_bytes)
-        for name, columns in config.cluster_by.items()
-    )
+
+    def compact_one(name: str) -> int:
+        spec = TABLES[name]
+        corrections = spec.corrected_by and lake.table(spec.corrected_by)
+        cluster_by = config.cluster_by[name]
+        return compact(lake.table(spec), cluster_by, config.target_file_bytes, corrections)
+
+    jobs = (partial(compact_one, name) for name in config.cluster_by)
     return dict(zip(config.cluster_by, run_together(lake.spark, *jobs), strict=True))
 
 
-def compact(table: VersionedTable, cluster_by: Sequence[str], target_file_bytes: int) -> int:
+def compact(
+    table: VersionedTable,
+    cluster_by: Sequence[str],
+    target_file_bytes: int,
+    corrections: VersionedTable | None = None,
+) -> int:
     """Rewrite the partitions written since the last compaction into few, clustered files.
 
     Files hold sorted, disjoint ranges of `cluster_by`, so Parquet statistics let a search for one
     value skip the others. The table's key comes last in that order, which lets a value with a
     large share of the rows span several files instead of filling one task.
 
-    No row is recorded as removed or added, so whatever is built from the table stays valid.
+    Deferred updates and `corrections` are folded in on the way. Readers see the same rows before
+    and after, so whatever is built from the table stays valid.
     """
-    last_compacted = table.describe(table.notes.get("compacted_in", 0))
-    days = table.partitions(set(table.folders) - set(last_compacted.folders))
-    if not days:
-        return 0
-
-    # Many small dates are worth several tasks even if together they would not fill one file.
-    least_tasks = min(len(days), table.spark.sparkContext.defaultParallelism)
-    tasks = max(math.ceil(table.size(days) / target_file_bytes), least_tasks)
-
-    spec = table.spec
-    order = list(dict.fromkeys([*cluster_by, *(spec.keys or spec.columns)]))
-    ranges = [spec.partition_column, *order] if spec.partition_by else order
-    written, new = table.store(
-        table.read(days), lambda rows: rows.repartitionByRange(tasks, *ranges), order
-    )
-    table.commit(table.folders_for(days), new, notes={"compacted_in": table.version + 1})
+    days = table.partitions(set(table.folders).difference(table.notes.get("compacted", [])))
+    days |= pending_corrections(table, corrections).keys()
+    written = 0
+    if days:
+        # Many small dates are worth several tasks even if together they would not fill one file.
+        least_tasks = min(len(days), table.spark.sparkContext.defaultParallelism)
+        tasks = max(math.ceil(table.size(days) / target_file_bytes), least_tasks)
+
+        spec, rows, old = table.spec, table.read(days), table.folders_for(days)
+        if corrections:
+            rows = corrected(rows, corrections.read(), corrections.spec.keys)
+        order = list(dict.fromkeys([*cluster_by, *(spec.keys or spec.columns)]))
+        ranges = [spec.partition_column, *order] if spec.partition_by else order
+        written, new = table.store(rows, lambda due: due.repartitionByRange(tasks, *ranges), order)
+        compacted = sorted({*table.folders, *new}.difference(old))
+        table.commit(old, new, notes={"compacted": compacted})
+    if corrections:
+        corrections.commit(corrections.folders)
     return written
 
 
+def pending_corrections(
+    table: VersionedTable, corrections: VersionedTable | None
+) -> dict[date | None, int]:
+    """The partitions whose stored rows `corrections` alter, each with a checksum of how."""
+    if corrections is None or corrections.is_empty:
+        return {}
+    altered = rows_to_correct(table.read(), corrections.read(), corrections.spec.keys)
+    checksum = F.bit_xor(F.xxhash64(*table.spec.keys, "correction"))
+    days = altered.groupBy(F.unix_date(table.spec.partition_value())).agg(checksum).collect()
+    return {None if day is None else from_day_number(day): value for day, value in days}
+
+
 def expired_folders(lake: Lakehouse, now: datetime | None = None) -> list[str]:
-    """The replaced folders of all tables that have outlived the configured retention.
+    """The folders that no job needs any more and that have outlived the configured retention.
 
-    No job deletes them. Hand the list to whatever clears storage in your deployment.
+    Those are replaced data, changes that were handed over, and pulls that have reached Bronze. No
+    job deletes them. Hand the list to whatever clears storage in your deployment.
     """
     cutoff = (now or datetime.now(UTC)) - lake.config.retention
-    tables = (lake.table(spec) for spec in TABLES.values() if not spec.append_only)
-    return [folder for table in tables for folder in unused_since(table, cutoff)]
-
-
-def unused_since(table: VersionedTable, cutoff: datetime) -> list[str]:
-    """The folders that no version in use after `cutoff` needs, abandoned writes included."""
-    needed: set[str] = set()
-    for version in map(table.describe, range(table.version, 0, -1)):
-        needed.update(version.folders)
-        if datetime.fromisoformat(version.committed_at) <= cutoff:
-            break
-        needed.update(version.removed, version.added)
-
-    partly_needed = {folder.rpartition("/")[0] for folder in needed}
-    candidates: set[str] = set()
-    for area in (DATA, CHANGES):
-        for name, written_at in table.files.modification_times(f"{table.root}/{area}").items():
-            write = f"{area}/{name}"
-            if write in partly_needed:
-                candidates.update(table.subfolders(write))
-            elif written_at <= cutoff:
-                candidates.add(write)
-    return [f"{table.root}/{folder}" for folder in sorted(candidates - needed)]
+    expired = [path for name in lake.config.pulls for path in loaded_extracts(lake, name, cutoff)]
+    for spec in TABLES.values():
+        if spec.append_only:
+            expired += lake.append_only(spec).unused_since(cutoff)
+        else:
+            table = lake.table(spec)
+            expired += [*table.unused_since(cutoff), *change_table(table).appended_until(cutoff)]
+    return sorted(expired)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from tillhouse import catalog
+from tillhouse.jobs.handover import built_from, is_up_to_date
 from tillhouse.plans.customers import profiles
 from tillhouse.plans.revenue import dashboard_cube
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import built_from, is_up_to_date
 from tillhouse.storage.spec import TableSpec
 
 # Each mart's plan, and the tables that the plan takes.
@@ -22,7 +22,8 @@ _MARTS = {
 def rebuild_mart(lake: Lakehouse, spec: TableSpec) -> int:
     """Rebuild a mart if one of its inputs has changed, and return the rows written."""
     plan, input_specs = _MARTS[spec]
-    mart, inputs = lake.table(spec), [lake.table(input_spec) for input_spec in input_specs]
+    corrections = [other.corrected_by for other in input_specs if other.corrected_by]
+    mart, *inputs = map(lake.table, [spec, *input_specs, *corrections])
     if is_up_to_date(mart, inputs):
         return 0
-    return mart.replace(plan(*(table.read() for table in inputs)), notes=built_from(inputs))
+    return mart.replace(plan(*map(lake.read, input_specs)), notes=built_from(inputs))

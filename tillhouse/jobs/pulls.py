@@ -7,29 +7,71 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.feeds import ORDERS, Feed
+from tillhouse.jobs.pull_extracts import PULL
+from tillhouse.jobs.suppression import suppress
+from tillhouse.jobs.upsert import upsert
 from tillhouse.operators import quality
-from tillhouse.operators.fetch import earliest_instant, latest_instant
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.fetch import earliest_instant, latest_instant, rows_per_day
+from tillhouse.operators.merge import row_balance
+from tillhouse.plans.dimensions import PRODUCT, PRODUCT_TIES, SNAPSHOT
 from tillhouse.plans.finance import clean_ad_spend, daily_channel_spend
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.upsert import upsert
 from tillhouse.streaming.silver import merge_new_rows
 
-_PULL = "ingestion_timestamp"
-
 
 def load_pulls(lake: Lakehouse, feed: Feed, pulls: DataFrame) -> int:
-    """Append the pulls that Bronze lacks, merge them into Silver, and return the rows appended.
+    """Append the rows that Bronze lacks, merge them into Silver, and return the rows appended.
 
-    A pull is all rows with one `ingestion_timestamp`. Pulls may come in any order.
+    A pull is all rows with one `ingestion_timestamp`. Pulls may come in any order, and may have
+    grown since an earlier run saw them. Of the pulls before the first such one, rows are only
+    counted.
     """
-    bronze = lake.append_only(feed.bronze)
-    appended = bronze.append(pulls if bronze.is_empty else _unseen(pulls, bronze.read()))
+    bronze, columns = lake.append_only(feed.bronze), [*feed.fields, PULL]
+    unseen = suppress(lake, feed, pulls.select(*columns))
+    if not bronze.is_empty:
+        stored = bronze.read().select(*columns)
+        grown = row_balance(stored.select(PULL), pulls.select(PULL)).where("surplus > 0")
+        is_recent = F.col(PULL) >= F.lit(earliest_instant(grown, PULL))
+        unseen = unseen.where(is_recent).exceptAll(suppress(lake, feed, stored.where(is_recent)))
+    appended = bronze.append(unseen)
     merge_new_rows(lake, feed)
     return appended
 
 
+def load_product_snapshots(lake: Lakehouse, snapshots: DataFrame) -> int:
+    """Upsert Silver products from the snapshots that are new or have grown; count the products.
+
+    A late older snapshot never overwrites a newer one, and rows that break a rule are quarantined.
+    """
+    silver = lake.table(catalog.SILVER_PRODUCTS)
+    quarantine = lake.append_only(catalog.QUARANTINED_PRODUCTS)
+    loaded = silver.notes.get("snapshot_rows", {})
+    sizes = rows_per_day(snapshots, F.col(SNAPSHOT))
+    due = {day: rows for day, rows in sizes.items() if rows != loaded.get(day.isoformat())}
+    if not due:
+        return 0
+
+    is_due = F.col(SNAPSHOT).isin(*due)
+    rows = snapshots.where(is_due).select(*catalog.SNAPSHOT_FIELDS)
+    checks = quality.checks_for(lake.config.rules["products"])
+    quarantine.append(quality.rejected(rows, checks).exceptAll(quarantine.read().where(is_due)))
+
+    precedence = [SNAPSHOT, *PRODUCT_TIES]
+    latest = latest_per_key(quality.accepted(rows, checks), [PRODUCT], precedence)
+    stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
+    progress = {"snapshot_rows": loaded | {day.isoformat(): size for day, size in due.items()}}
+    return upsert(silver, stamped, precedence, check_keys=False, notes=progress)
+
+
+def read_products(lake: Lakehouse) -> DataFrame:
+    """Silver products, with `is_listed` for those that the newest snapshot has."""
+    silver = lake.table(catalog.SILVER_PRODUCTS)
+    newest = F.lit(max(silver.notes.get("snapshot_rows", ()), default=None)).cast("date")
+    return silver.read().withColumn("is_listed", F.col(SNAPSHOT) == newest)
+
+
 def resync_orders(lake: Lakehouse, present: DataFrame) -> int:
     """Overwrite Silver orders with the valid ones among the source's `present` rows; count them.
 
@@ -37,17 +79,17 @@ def resync_orders(lake: Lakehouse, present: DataFrame) -> int:
     `updated_at`. Orders that already agree are not written again, nothing is deleted, and a
     source that has an order twice is refused.
     """
-    stamps = dict.fromkeys([_PULL, "processed_timestamp"], F.current_timestamp())
+    stamps = dict.fromkeys([PULL, "processed_timestamp"], F.current_timestamp())
     rows = ORDERS.valid_rows(present, lake.config).withColumns(stamps)
     return upsert(lake.table(ORDERS.target), rows, ignoring=list(stamps))
 
 
 def refresh_marketing_spend(lake: Lakehouse, pulls: DataFrame) -> int:
     """Replace Silver spend and the spend fact from the newest pull; return the fact's rows."""
-    pulled_at = latest_instant(pulls, _PULL)
+    pulled_at = latest_instant(pulls, PULL)
     if pulled_at is None:
         return 0
-    pull = pulls.where(F.col(_PULL) == pulled_at)
+    pull = pulls.where(F.col(PULL) == pulled_at)
     load = f"pull-{pulled_at:%Y%m%dT%H%M%S%f}"
     rejected = quality.rejected(pull, quality.checks_for(lake.config.rules["ad_spend"]))
     silver = lake.table(catalog.SILVER_AD_SPEND)
@@ -58,11 +100,3 @@ def refresh_marketing_spend(lake: Lakehouse, pulls: DataFrame) -> int:
         lambda: silver.replace(clean_ad_spend(pull, lake.config)),
     )
     return lake.table(catalog.FACT_MARKETING_SPEND).replace(daily_channel_spend(silver.read()))
-
-
-def _unseen(pulls: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The rows of the pulls that Bronze lacks. Of older pulls, only the pull time is read."""
-    stored = bronze.select(_PULL).distinct()
-    first = earliest_instant(pulls.select(_PULL).distinct().join(stored, _PULL, "left_anti"), _PULL)
-    is_recent = F.col(_PULL) >= F.lit(first)
-    return lookup(pulls.where(is_recent), stored.where(is_recent), [_PULL], "left_anti")

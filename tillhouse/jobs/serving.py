@@ -15,7 +15,22 @@ SERVED = (
     *(spec for name, spec in catalog.TABLES.items() if name.startswith("gold.")),
     catalog.SILVER_CUSTOMERS,
 )
-# Tables that show orders or revenue by region.
+# Tables that say nothing about orders. Every reader gets all their rows.
+UNRESTRICTED = (
+    catalog.DIM_PRODUCT,
+    catalog.DIM_LISTED_PRODUCT,
+    catalog.DIM_CUSTOMER,
+    catalog.SILVER_CUSTOMERS,
+    catalog.FACT_CLICKSTREAM,
+    catalog.FACT_MARKETING_SPEND,
+    catalog.MV_CART_FUNNEL,
+    catalog.MV_HOURLY_FUNNEL,
+    catalog.MV_CATEGORY_ACTIVITY,
+    catalog.MV_FUNNEL_SKETCHES,
+    catalog.SESSIONS,
+)
+# Tables whose rows each concern the orders of one region. A table in neither list, a new one
+# included, is empty for readers who may not see all regions.
 REGIONAL = (
     catalog.FACT_ORDERS,
     catalog.MV_REVENUE_BY_REGION,
@@ -36,7 +51,9 @@ def read_as(lake: Lakehouse, spec: TableSpec, grants: Grants) -> DataFrame:
     if spec not in SERVED:
         raise PermissionError(f"{spec.name} is not served to readers")
     rows = mask_personal_data(lake.read(spec), grants)
-    return restrict_regions(rows, grants) if spec in REGIONAL else rows
+    if spec in REGIONAL:
+        return restrict_regions(rows, grants)
+    return rows if grants.all_regions or spec in UNRESTRICTED else rows.limit(0)
 
 
 def register_views(lake: Lakehouse, grants: Grants) -> list[str]:

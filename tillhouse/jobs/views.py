@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.catalog import DIM_PRODUCT
+from tillhouse.jobs.handover import Changes, built_from, changes_for, is_up_to_date
 from tillhouse.operators.fetch import distinct_days, rows_per_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import row_balance
+from tillhouse.operators.merge import row_balance, undo_changes
 from tillhouse.operators.scd2 import revised_keys
 from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.plans.views import View
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import Change, built_from, changes_for, is_up_to_date
 from tillhouse.storage.spec import period_start
 from tillhouse.storage.versioned import VersionedTable
 
@@ -62,21 +63,25 @@ def refresh_view(lake: Lakehouse, view: View) -> int:
     return sum(periods.values())
 
 
-def _changed_members(view: View, fact: Change, products: Change | None = None) -> DataFrame:
+def _changed_members(view: View, fact: Changes, dimension: Changes | None = None) -> DataFrame:
     """The members that the view had before or has now, but not both."""
-    then = [products.before.read()] if products else []
-    lost, gained = view.members(fact.removed, *then), view.members(fact.added, *then)
-    if products and not products.is_empty:
-        # The fact has changed under the old versions; now the versions change under the new fact.
-        exposed = _exposed_facts(fact.after, products)
-        lost = lost.unionByName(view.members(exposed, *then))
-        gained = gained.unionByName(view.members(exposed, products.after.read()))
-    elif not fact.has_removed:
-        return gained
+    now = [dimension.table.read()] if dimension else []
+    if not dimension or dimension.is_empty:
+        return row_balance(view.members(fact.removed, *now), view.members(fact.added, *now))
+
+    # The fact has changed under the old dimension; then the dimension changes under the new fact.
+    if view.dimension is DIM_PRODUCT:
+        used, exposed = [*DIM_PRODUCT.columns], _facts_of_revised_products(fact.table, dimension)
+    else:
+        used, exposed = ["customer_id", "region"], _facts_of_moved_customers(fact.table, dimension)
+    states = (rows.select(*used) for rows in (*now, dimension.removed, dimension.added))
+    then = undo_changes(*states, keys=used[:1])
+    lost = view.members(fact.removed.unionByName(exposed), then)
+    gained = view.members(fact.added, then).unionByName(view.members(exposed, *now))
     return row_balance(lost, gained)
 
 
-def _exposed_facts(fact: VersionedTable, products: Change) -> DataFrame:
+def _facts_of_revised_products(fact: VersionedTable, products: Changes) -> DataFrame:
     """The facts whose category may have changed. Those before the first revision are not read."""
     revised = revised_keys(products.removed, products.added, PRODUCT, ["category"])
     days = distinct_days(revised, F.col("revised_from"))
@@ -85,5 +90,10 @@ def _exposed_facts(fact: VersionedTable, products: Change) -> DataFrame:
     return lookup(recent, revised, [PRODUCT], "left_semi")
 
 
+def _facts_of_moved_customers(fact: VersionedTable, customers: Changes) -> DataFrame:
+    moved = customers.balance("customer_id", "region").select("customer_id")
+    return lookup(fact.read(), moved, ["customer_id"], "left_semi")
+
+
 def _stamped(rows: DataFrame, stored: VersionedTable) -> DataFrame:
     return rows.withColumn("refreshed_in", F.lit(stored.version + 1).cast("long"))

@@ -12,13 +12,16 @@ from functools import partial
 from typing import Any
 
 from tillhouse import catalog
-from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
+from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, FEEDS, ORDERS
 from tillhouse.jobs.dimensions import rebuild_customer_dimension, update_product_dimension
+from tillhouse.jobs.export import export_gold
 from tillhouse.jobs.facts import update_order_fact
 from tillhouse.jobs.history import publish_order_changes
 from tillhouse.jobs.maintenance import compact_tables
 from tillhouse.jobs.marts import rebuild_mart
-from tillhouse.jobs.pulls import load_pulls, refresh_marketing_spend
+from tillhouse.jobs.pull_extracts import extract_pulls, load_landed_pulls
+from tillhouse.jobs.pulls import load_product_snapshots, refresh_marketing_spend
+from tillhouse.jobs.removal import delete_vanished_orders, erase_contact_details
 from tillhouse.jobs.tasks import Task, run_tasks
 from tillhouse.jobs.views import refresh_view
 from tillhouse.plans import views
@@ -31,6 +34,11 @@ from tillhouse.streaming.gate import merge_until_bad_load
 from tillhouse.streaming.live_views import sweep_events
 from tillhouse.streaming.sessions import update_sessions
 from tillhouse.streaming.silver import merge_new_rows
+from tillhouse.streaming.typed_events import load_typed_events, update_inferred_schema
+
+# Tasks that take rows or values out of the table of another. If one is asked for, whatever reads
+# that table waits for it.
+_REMOVALS = {"order_deletes": "silver_orders", "erase_customers": "silver_customers"}
 
 
 def run_workflow(
@@ -42,6 +50,10 @@ def run_workflow(
     """
     targets = targets or lake.config.workflow_targets
     tasks = _loading_tasks(lake, source, run_date) | _serving_tasks(lake)
+    for removal, loading in _REMOVALS.items():
+        for name, task in tasks.items():
+            if removal in targets and name != removal and loading in task.needs:
+                tasks[name] = Task(task.run, [*task.needs, removal])
     # Compaction rewrites tables that other tasks write, so it waits for the rest of the run.
     others = [name for name in targets if name != "compact"]
     tasks["compact"] = Task(
@@ -53,13 +65,29 @@ def run_workflow(
 
 def _loading_tasks(lake: Lakehouse, source: Source, run_date: date) -> dict[str, Task]:
     """From the sources through Bronze and Silver to the dimensions and facts."""
-    return {
+    pulled = {}
+    for name in lake.config.pulls:
+        extract, bronze = f"extract_{name}", f"bronze_{name}"
+        pulled[extract] = Task(partial(extract_pulls, lake, source, name, run_date))
+        pulled[bronze] = Task(partial(load_landed_pulls, lake, name), [extract])
+        pulled[f"silver_{name}"] = Task(partial(merge_new_rows, lake, FEEDS[name]), [bronze])
+    return pulled | {
         "extract_orders": Task(partial(_extract_orders, lake, source, run_date)),
         "bronze_orders": Task(partial(load_landed_files, lake, ORDERS), ["extract_orders"]),
         "bronze_clickstream": Task(partial(load_landed_files, lake, CLICKSTREAM)),
+        "event_schema": Task(partial(update_inferred_schema, lake)),
+        "typed_clickstream": Task(partial(load_typed_events, lake), ["event_schema"]),
         "silver_orders": Task(partial(_merge_orders, lake), ["bronze_orders"]),
-        "silver_customers": Task(lambda: load_pulls(lake, CUSTOMERS, source.read("customer_feed"))),
-        "silver_payments": Task(lambda: load_pulls(lake, PAYMENTS, source.read("payment_feed"))),
+        "order_deletes": Task(
+            lambda: delete_vanished_orders(lake, source.read("erp_orders")), ["silver_orders"]
+        ),
+        "erase_customers": Task(
+            lambda: erase_contact_details(lake, source.read("erasure_requests")),
+            ["silver_customers"],
+        ),
+        "silver_products": Task(
+            lambda: load_product_snapshots(lake, source.read("product_snapshots"))
+        ),
         "silver_events": Task(partial(sweep_events, lake), ["bronze_clickstream"]),
         "dim_product": Task(
             lambda: update_product_dimension(lake, source.read("product_snapshots"))
@@ -104,6 +132,16 @@ def _serving_tasks(lake: Lakehouse) -> dict[str, Task]:
             partial(rebuild_mart, lake, catalog.CUSTOMER_PROFILES),
             ["silver_customers", "silver_orders", "fact_clickstream"],
         ),
+        "export_gold": Task(
+            partial(export_gold, lake, lake.config.export_root or f"{lake.root}/export"),
+            [
+                "refresh_category_revenue",
+                "refresh_region_revenue",
+                "refresh_cart_funnel",
+                "dim_customer",
+                "fact_marketing_spend",
+            ],
+        ),
     }
 
 

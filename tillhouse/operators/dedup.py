@@ -25,16 +25,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 
 
 def winners_over_time(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], load: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    load: str,
+    ignoring: Sequence[str] = (),
 ) -> DataFrame:
     """Trace which row `latest_per_key` would have kept after each load.
 
     Returns one row per key and load that changed a value of the key's winner: the keys, `load`,
     the structs `old` (null for a new key) and `new`, and `replaced_at`, the next such load.
-    Rows are reduced to one per key and load first, which bounds every window by the loads.
+    A difference in the `ignoring` columns alone is no change. Rows are reduced to one per key and
+    load first, which bounds every window by the loads.
     """
     ranked = _ranking(rows, keys, precedence)
-    values = [name for name in ranked if name != load]
+    values = [name for name in ranked if name not in (load, *ignoring)]
     by_load = Window.partitionBy(*keys).orderBy(load)
     so_far = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

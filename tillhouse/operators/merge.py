@@ -9,12 +9,49 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import differs
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.joins import lookup
 
 
 class DuplicateKeyError(ValueError):
     """A batch has a key twice and nothing says which of its rows should win."""
 
 
+class KeySieve:
+    """Picks the rows with a key of one batch from a large table, without shuffling the others.
+
+    The range of the first key column is pushed to the scan, which skips most files where ids grow
+    with time. Whatever the ids, a Bloom filter then drops nearly all other rows where they are
+    read. It is broadcast, so it has at most `MAX_WORDS` 64-bit words; from a few tens of millions
+    of keys on, it lets ever more rows through to the exact join.
+    """
+
+    MAX_WORDS = 1 << 22
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._batch = batch.select(*keys)
+        self.size, *self._range = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+
+    def in_range(self, rows: DataFrame) -> DataFrame:
+        """The rows whose first key column lies within the batch's range."""
+        return rows.where(F.col(self._keys[0]).between(*map(F.lit, self._range)))
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """The rows with a key of the batch and a few others, without a shuffle."""
+        code = F.xxhash64(*self._keys)
+        word = F.pmod(F.shiftright("_code", 18), F.lit(min(self.size // 2 + 1, self.MAX_WORDS)))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int((_code >> {n}) & 63))" for n in (0, 6, 12)))
+        coded = self._batch.select(code.alias("_code"))
+        words = coded.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        candidates = self.in_range(rows).withColumn("_code", code)
+        return candidates.join(F.broadcast(words), is_set, "left_semi").drop("_code")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a key of the batch."""
+        return self.likely(rows).join(self._batch, self._keys, "left_semi")
+
+
 def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
     """Raise `DuplicateKeyError`, naming an example, if `batch` repeats a key."""
     example = batch.groupBy(*keys).count().where(F.col("count") > 1).first()
@@ -47,23 +84,27 @@ def upsert_pairs(
     keys: Sequence[str],
     precedence: Sequence[str] = (),
     ignoring: Sequence[str] = (),
+    deleting: str | None = None,
 ) -> DataFrame:
     """What `merge_upsert` would change: each `new` row with the `old` one it replaces, or null.
 
     Both sides must have each key once. Without `precedence`, a row that differs from the stored
-    one in nothing but the `ignoring` columns is no change.
+    one in nothing but the `ignoring` columns is no change. Where the batch's boolean column
+    `deleting` is true, the stored row goes and `new` is null.
     """
+    values = [name for name in batch.columns if name != deleting]
     keys = list(keys)
     old, new = F.col("old"), F.col("new")
     if precedence:
         wins = _fields(new, precedence) > _fields(old, precedence)
     else:
-        wins = differs(old, new, (name for name in batch.columns if name not in ignoring))
+        wins = differs(old, new, (name for name in values if name not in ignoring))
     # A small batch is broadcast for this filter, so only the rows that it names are shuffled.
     contested = target.join(batch.select(*keys), keys, "left_semi").select(*target.columns)
-    offered = batch.select(*keys, F.struct("*").alias("new"))
+    is_deleted = F.col(deleting) if deleting else F.lit(False)
+    offered = batch.select(*keys, F.when(~is_deleted, F.struct(*values)).alias("new"))
     paired = offered.join(contested.select(*keys, F.struct("*").alias("old")), keys, "left")
-    return paired.where(old.isNull() | wins).select(old, new)
+    return paired.where((old.isNull() != new.isNull()) | wins).select(old, new)
 
 
 def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +121,7 @@ def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 def pair_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Line up two states of a keyed table as the structs `old` and `new`, null where absent."""
-    values = [column for column in after.columns if column not in keys]
+    values = _other_columns(after, keys)
     olds = before.select(*keys, F.struct(*values).alias("old"))
     news = after.select(*keys, F.struct(*values).alias("new"))
     return olds.join(news, list(keys), "full")
@@ -92,19 +133,33 @@ def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> D
     return paired.withColumn("change_type", _change_type())
 
 
-def net_changes(removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `table_changes`, but from the rows that any number of writes removed and added."""
-    row = F.struct(*(column for column in added.columns if column not in keys))
-    surplus = F.col("surplus")
-    paired = (
-        row_balance(removed, added)
-        .groupBy(*keys)
-        .agg(
-            F.max(F.when(surplus < 0, row)).alias("old"),
-            F.max(F.when(surplus > 0, row)).alias("new"),
-        )
+def undo_changes(
+    present: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A table's rows before it lost and gained some. Only the rows of those `keys` are compared."""
+    touched = added.select(*keys)
+    same, changed = (
+        present.join(touched, list(keys), how).select(*added.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return same.union(changed.unionByName(removed).exceptAll(added))
+
+
+def corrected(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` with the values of `corrections`, nulls too, in place of theirs where `keys` match."""
+    values, correction = _other_columns(corrections, keys), F.col("correction")
+    return (
+        lookup(rows, corrections.select(*keys, F.struct(*values).alias("correction")), keys)
+        .withColumns({name: F.nvl2(correction, correction[name], F.col(name)) for name in values})
+        .drop("correction")
     )
-    return paired.withColumn("change_type", _change_type())
+
+
+def rows_to_correct(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `corrected` would alter, with their new values as the struct `correction`."""
+    values = F.struct(*_other_columns(corrections, keys))
+    matched = lookup(rows, corrections.select(*keys, values.alias("correction")), keys, "inner")
+    return matched.where(values != F.col("correction"))
 
 
 def row_balance(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -116,6 +171,10 @@ def row_balance(before: DataFrame, after: DataFrame) -> DataFrame:
     return balance.where(F.col("surplus") != 0)
 
 
+def _other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [column for column in rows.columns if column not in keys]
+
+
 def _fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*(row[name].alias(name) for name in names))
 

@@ -8,6 +8,7 @@ state per key and day. That bounds every window here by the calendar, however ho
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,13 @@ def extend_history(
     return dimension.where(~F.col(CURRENT)).unionByName(continued)
 
 
+def history_until(dimension: DataFrame, day: date | None) -> DataFrame:
+    """A sound dimension as it stood on `day`: later versions go, and what they closed is open."""
+    end = F.when(F.col(END) <= F.lit(day), F.col(END))
+    begun = dimension.where(F.col(START) <= F.lit(day))
+    return begun.withColumns({END: end, CURRENT: end.isNull()})
+
+
 def contradicted_keys(
     dimension: DataFrame, observations: DataFrame, key: str, day: str, tracked: Sequence[str]
 ) -> DataFrame:
@@ -180,5 +188,14 @@ def integrity_findings(dimension: DataFrame, key: str) -> DataFrame:
     return findings.where((F.col("current_count") != 1) | (F.greatest(*defects) > 0))
 
 
+def new_overlaps(before: DataFrame, after: DataFrame, key: str) -> int:
+    """How many keys have more pairs of overlapping versions `after` a change than `before` it."""
+    had, has = (
+        integrity_findings(versions, key).selectExpr(key, f"overlapping_pairs * {sign} AS n")
+        for versions, sign in ((before, -1), (after, 1))
+    )
+    return had.union(has).groupBy(key).agg(F.sum("n").alias("n")).where("n > 0").count()
+
+
 def _covers_a_day() -> Column:
     return F.col(END).isNull() | (F.col(END) > F.col(START))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import HOUR, SECOND, floor_divide, micros, shifted, time_slot
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 
 SESSION_START, SESSION_END = "session_start", "session_end"
 
@@ -147,3 +148,60 @@ def first_within(
         .where(F.col(item).isNotNull() | (F.col("_probes") == len(lengths)))
         .drop("_probes")
     )
+
+
+def trailing_events(
+    probes: DataFrame, events: DataFrame, length: timedelta, slot: timedelta = HOUR
+) -> DataFrame:
+    """Sum up, for each probe, the events of its key from `length` before it up to its time.
+
+    Both sides have a `key` and a `time`. A probe is named by `probe`, and `event` is a struct that
+    starts with the time. Returns `key`, `probe`, the number of `events`, the time of the `first`
+    and the greatest event as `last`. Both ends count, and a probe without a time finds nothing.
+
+    No probe is paired with its events. Its two ends are sorted in among them and read off running
+    totals, so the work is linear however busy a key is.
+    """
+    sides = {-1: shifted("time", -length), 1: F.col("time")}
+    ends = (F.struct(time.alias("time"), F.lit(side).alias("side")) for side, time in sides.items())
+    timeline = (
+        probes.select("key", "probe", F.inline(F.array(*ends)))
+        .unionByName(events.withColumn("side", F.lit(0)), allowMissingColumns=True)
+        .withColumn("slot", time_slot("time", slot))
+        .withColumn("at", F.when(F.col("side") == 0, F.col("time")))
+    )
+
+    def so_far(window: WindowSpec, *order: str, until: int) -> tuple[WindowSpec, WindowSpec]:
+        directions = (window.orderBy(*map(way, order)) for way in (F.asc, F.desc))
+        return tuple(way.rowsBetween(Window.unboundedPreceding, until) for way in directions)
+
+    in_slot = Window.partitionBy("key", "slot")
+    forwards, backwards = so_far(in_slot, "time", "side", until=0)
+    marks = materialize(
+        timeline.select(
+            *("key", "slot", "probe", "time", "side"),
+            F.count("at").over(forwards).alias("events"),
+            F.min("at").over(forwards).alias("first"),
+            F.max("event").over(forwards).alias("last"),
+            F.min("at").over(backwards).alias("next"),
+            F.lead("side").over(in_slot.orderBy("time", "side")).isNull().alias("ends_slot"),
+        ).where("ends_slot OR side <> 0")
+    )
+
+    earlier, later = so_far(Window.partitionBy("key"), "slot", until=-1)
+    other_slots = marks.where("ends_slot").select(
+        *("key", "slot"),
+        F.sum("events").over(earlier).alias("earlier_events"),
+        F.max("last").over(earlier).alias("earlier_last"),
+        F.min("first").over(later).alias("later_first"),
+    )
+    return (
+        lookup(marks.where("side <> 0"), other_slots, ["key", "slot"])
+        .groupBy("key", "probe")
+        .agg(
+            F.expr("sum(side * (events + coalesce(earlier_events, 0)))").alias("events"),
+            F.min(F.coalesce("next", "later_first")).alias("first"),
+            F.max(F.coalesce("last", "earlier_last")).alias("last"),
+        )
+        .withColumns({name: F.when(F.col("events") > 0, F.col(name)) for name in ("first", "last")})
+    )

@@ -15,12 +15,14 @@ from tillhouse.operators.scd2 import END, START, build_history
 from tillhouse.operators.snapshots import snapshot_calendar, snapshot_changes, versions_from_changes
 
 PRODUCT, SNAPSHOT = "product_id", "snapshot_date"
+# What decides between the rows of a product that one snapshot lists twice.
+PRODUCT_TIES = ("updated_at", "product_name", "category")
 
 
 def product_observations(snapshots: DataFrame) -> DataFrame:
     """One row per product and snapshot; of a product that is listed twice, the later edit."""
     listed = snapshots.where(F.col(PRODUCT).isNotNull())
-    latest = latest_per_key(listed, [PRODUCT, SNAPSHOT], ["updated_at", "product_name", "category"])
+    latest = latest_per_key(listed, [PRODUCT, SNAPSHOT], PRODUCT_TIES)
     return latest.select(*PRODUCT_FIELDS, SNAPSHOT)
 
 

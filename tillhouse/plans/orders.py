@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT_ORDERS, LINEAGE, ORDER_FIELDS
 from tillhouse.config import Config
 from tillhouse.feeds import ORDERS
 from tillhouse.functions.comparison import differs
-from tillhouse.functions.time import HOUR, micros
+from tillhouse.functions.money import cents
+from tillhouse.functions.time import HOUR, micros, utc_day
 from tillhouse.operators.conform import resolve_aliases
 from tillhouse.operators.dedup import latest_per_key, winners_over_time
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import pair_by_key
-from tillhouse.operators.sequences import state_changes
+from tillhouse.operators.sequences import state_changes, trailing_events
+from tillhouse.storage.scratch import materialize
 
-LOAD = "ingestion_timestamp"
+LOAD, COMMIT = "ingestion_timestamp", "commit_timestamp"
 ORDER_VALUES = [name for name in ORDER_FIELDS if name != ORDERS.key]
 
 
@@ -44,10 +46,10 @@ def clean_each_load(raw: DataFrame) -> DataFrame:
     return clean_and_dedup(raw, within=[LOAD]).where(F.col("order_date").isNotNull())
 
 
-def order_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_fact(orders: DataFrame, customers: DataFrame, *extra: Column) -> DataFrame:
     """Every order with its customer's latest region, which is null for unknown customers."""
     regions = customers.select("customer_id", "region")
-    return lookup(orders, regions, ["customer_id"]).select(*FACT_ORDERS.columns)
+    return lookup(orders, regions, ["customer_id"]).select(*FACT_ORDERS.columns, *extra)
 
 
 def label_fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -91,19 +93,14 @@ def change_feed(timeline: DataFrame) -> DataFrame:
         image("old", F.when(is_update, "update_preimage")),
         image("new", F.when(is_update, "update_postimage").otherwise("insert")),
     )
-    rows = timeline.select(F.col(LOAD).alias("commit_timestamp"), F.inline(images))
+    rows = timeline.select(COMMIT, F.inline(images))
     return rows.where(F.col("change_type").isNotNull())
 
 
 def status_transitions(bronze: DataFrame, config: Config) -> DataFrame:
     """How often orders move from one status to another, and how long they stay before that."""
-    state = ["order_status", "updated_at"]
-    valid = ORDERS.valid_rows(bronze.select(*ORDER_FIELDS, LOAD), config).dropna(subset=state)
-    versions = latest_per_key(valid, [ORDERS.key, "updated_at"], ORDERS.precedence)
-
-    changes = state_changes(
-        versions.select(ORDERS.key, *state), ORDERS.key, "updated_at", "order_status"
-    )
+    versions = _versions_in_time(bronze, config).select(ORDERS.key, "order_status", "updated_at")
+    changes = state_changes(versions, ORDERS.key, "updated_at", "order_status")
     moves = changes.where(F.col("previous").isNotNull())
     hours = (F.unix_micros("updated_at") - F.unix_micros("previous.updated_at")) / micros(HOUR)
     return moves.groupBy(
@@ -115,3 +112,111 @@ def status_transitions(bronze: DataFrame, config: Config) -> DataFrame:
         F.avg(hours).alias("mean_hours"),
         F.max(hours).alias("max_hours"),
     )
+
+
+def daily_backlog(bronze: DataFrame, config: Config) -> DataFrame:
+    """The orders in each status at the end of every day with a change, with their value and age.
+
+    An order is not repeated for each day that it waits. It only adds to and later takes from its
+    cohort, the orders that entered one status on one day, and the cohorts are carried forward.
+    """
+    steps = materialize(_cohort_steps(_versions_in_time(bronze, config)))
+    # One row for each day with a change.
+    number = F.row_number().over(Window.orderBy("report_date"))
+    calendar = steps.select("report_date").distinct().withColumn("number", number)
+    calendar = calendar.withColumn("last_number", F.max("number").over(Window.partitionBy()))
+
+    by_day = Window.partitionBy("order_status", "since").orderBy("number")
+    cohorts = steps.join(calendar, "report_date").select(
+        *("order_status", "since", "number"),
+        F.sum("orders").over(by_day).alias("orders"),
+        F.sum("cents").over(by_day).alias("cents"),
+        F.coalesce(F.lead("number").over(by_day) - 1, "last_number").alias("until"),
+    )
+    orders, age = F.col("orders"), F.datediff("report_date", "since")
+    return (
+        cohorts.where(orders > 0)
+        .withColumn("number", F.explode(F.sequence("number", "until")))
+        .join(calendar, "number")
+        .groupBy("report_date", "order_status")
+        .agg(
+            F.sum(orders).alias("order_count"),
+            F.sum("cents").alias("amount_cents"),
+            F.sum(F.when(age == 0, orders).otherwise(0)).alias("entered_count"),
+            (F.sum(orders * age) / F.sum(orders)).alias("mean_age_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
+def browsing_before_orders(
+    bronze: DataFrame, events: DataFrame, config: Config, length: timedelta
+) -> DataFrame:
+    """Every order with a summary of its customer's `events` in the `length` up to its placing."""
+    placed = (
+        ORDERS.valid_rows(bronze.select(*ORDER_FIELDS, LOAD), config)
+        .groupBy(ORDERS.key)
+        .agg(
+            F.max(F.struct(*ORDERS.precedence)).alias("latest"),
+            F.min("updated_at").alias("placed_at"),
+        )
+        .select(ORDERS.key, "latest.customer_id", "latest.product_id", "placed_at")
+    )
+
+    def keyed(rows: DataFrame, time: str, product: Column, payload: Column) -> DataFrame:
+        """Each row under its customer, and again under customer and `product` if it has one."""
+        products = F.array_distinct(F.array(F.lit(None), product))
+        key = F.struct("customer_id", "product").alias("key")
+        twice = rows.withColumn("product", F.explode(products))
+        return twice.select(key, F.col(time).alias("time"), payload)
+
+    product, time = F.col("product_id"), "event_timestamp"
+    probes = keyed(placed, "placed_at", product, F.struct(*placed.columns).alias("probe"))
+    sightings = keyed(
+        events.dropna(subset=["customer_id", time]),
+        time,
+        F.when(F.col("event_type") == "page_view", product),
+        F.struct(time, "event_id", "event_type").alias("event"),
+    )
+    of_product = F.col("key.product").isNotNull()
+    last = F.max(F.when(~of_product, F.col("last")))
+    found = trailing_events(probes, sightings, length).groupBy("probe").agg(
+        F.max("events").alias("event_count"),
+        F.max(F.when(of_product, F.col("events")).otherwise(0)).alias("product_views"),
+        F.min(F.when(of_product, F.col("first"))).alias("first_view_at"),
+        last["event_id"].alias("last_event_id"),
+        last["event_type"].alias("last_event_type"),
+        last[time].alias("last_event_at"),
+    )
+    return found.select("probe.*", *found.columns[1:])
+
+
+def _versions_in_time(bronze: DataFrame, config: Config) -> DataFrame:
+    """The valid versions that have a status and a time, one for each order and time."""
+    valid = ORDERS.valid_rows(bronze.select(*ORDER_FIELDS, LOAD), config)
+    dated = valid.dropna(subset=["order_status", "updated_at"])
+    return latest_per_key(dated, [ORDERS.key, "updated_at"], ORDERS.precedence)
+
+
+def _cohort_steps(versions: DataFrame) -> DataFrame:
+    """The `orders` and `cents` that each day adds to those in a status `since` some day."""
+    value = F.coalesce(cents("amount"), F.lit(0)).alias("cents")
+    days = versions.groupBy(ORDERS.key, utc_day("updated_at").alias("report_date")).agg(
+        F.max(F.struct("updated_at", "order_status", value)).alias("last"),
+        (F.min("order_status") != F.max("order_status")).alias("is_mixed"),
+    )
+    by_day = Window.partitionBy(ORDERS.key).orderBy("report_date")
+    status = F.col("last.order_status")
+    enters = F.col("is_mixed") | ~status.eqNullSafe(F.lag(status).over(by_day))
+    since = F.max("entered").over(by_day).alias("since")
+    sign = 2 * F.col("pos") - 1
+    return (
+        days.withColumn("entered", F.when(enters, F.col("report_date")))
+        .select(ORDERS.key, "report_date", status, since, "last.cents")
+        .withColumn("state", F.struct("order_status", "since", "cents"))
+        .withColumn("before", F.lag("state").over(by_day))
+        .select("report_date", F.posexplode(F.array("before", "state")).alias("pos", "state"))
+        .where(F.col("state").isNotNull())
+        .groupBy("state.order_status", "state.since", "report_date")
+        .agg(F.sum(sign).alias("orders"), F.sum(sign * F.col("state.cents")).alias("cents"))
+    )

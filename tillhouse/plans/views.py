@@ -13,6 +13,7 @@ from tillhouse.functions.money import cents
 from tillhouse.functions.sketches import LOG2_REGISTERS, sketch_input
 from tillhouse.functions.time import month_start, utc_hour
 from tillhouse.plans.dimensions import with_category
+from tillhouse.plans.orders import order_fact
 from tillhouse.storage.spec import Grain, TableSpec
 
 
@@ -20,7 +21,7 @@ from tillhouse.storage.spec import Grain, TableSpec
 class View:
     """An aggregate of a date-partitioned `fact`, stored in `table` and grouped by its keys.
 
-    `members` turns fact rows, and the product dimension if `uses_products`, into rows with just
+    `members` turns fact rows, and those of the `dimension` if there is one, into rows with just
     the grouping columns, the fact's identity and what the `measures` (SQL aggregates) read. A
     group is out of date exactly when one of its members has changed. The grouping column
     `period` tells in which day or month, by `grain`, a group's facts lie.
@@ -32,7 +33,7 @@ class View:
     measures: Mapping[str, str]
     period: str
     grain: Grain = "day"
-    uses_products: bool = False
+    dimension: TableSpec | None = None
 
     @property
     def name(self) -> str:
@@ -41,7 +42,7 @@ class View:
     @property
     def inputs(self) -> list[TableSpec]:
         """The tables that `members` takes, in order."""
-        return [self.fact, catalog.DIM_PRODUCT] if self.uses_products else [self.fact]
+        return [self.fact, self.dimension] if self.dimension else [self.fact]
 
     def aggregate(self, members: DataFrame) -> DataFrame:
         """The measures of the groups that `members` belong to."""
@@ -59,9 +60,10 @@ def _orders_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     return matched.select("category", month, "order_id", "amount")
 
 
-def _orders_by_region(orders: DataFrame) -> DataFrame:
+def _orders_by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
     month = month_start("order_date").alias("month")
-    return orders.select("region", month, "order_id", "customer_id", "amount")
+    fact = order_fact(orders, customers)
+    return fact.select("region", month, "order_id", "customer_id", "amount")
 
 
 def _orders_by_status(orders: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def _events_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
 # counts distinct orders without a shuffle on order_id.
 _REVENUE = {"total_revenue": "sum(amount)", "order_count": "count(*)"}
 
-# Silver orders are the order fact without region, so customers who move cause no work here.
+# Both revenue views read Silver orders, which are the order fact without its region.
 CATEGORY_REVENUE = View(
     table=catalog.MV_REVENUE_BY_CATEGORY,
     fact=catalog.SILVER_ORDERS,
@@ -99,15 +101,16 @@ CATEGORY_REVENUE = View(
     measures=_REVENUE,
     period="month",
     grain="month",
-    uses_products=True,
+    dimension=catalog.DIM_PRODUCT,
 )
 REGION_REVENUE = View(
     table=catalog.MV_REVENUE_BY_REGION,
-    fact=catalog.FACT_ORDERS,
+    fact=catalog.SILVER_ORDERS,
     members=_orders_by_region,
     measures={**_REVENUE, "unique_customers": "count(DISTINCT customer_id)"},
     period="month",
     grain="month",
+    dimension=catalog.SILVER_CUSTOMERS,
 )
 CART_FUNNEL = View(
     table=catalog.MV_CART_FUNNEL,
@@ -139,7 +142,7 @@ CATEGORY_ACTIVITY = View(
     members=_events_by_category,
     measures={"event_count": "count(DISTINCT event_id)"},
     period="event_date",
-    uses_products=True,
+    dimension=catalog.DIM_PRODUCT,
 )
 ORDER_STATUS_TOTALS = View(
     table=catalog.MV_ORDER_STATUS_TOTALS,

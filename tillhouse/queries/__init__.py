@@ -22,6 +22,7 @@ from tillhouse.queries import (
     reports,
     silver,
     streams,
+    upkeep,
     views,
     workflows,
 )
@@ -36,6 +37,7 @@ _AREAS = (
     facts,
     views,
     workflows,
+    upkeep,
     access,
     reports,
     streams,

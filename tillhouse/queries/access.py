@@ -50,5 +50,5 @@ def secured_revenue_by_principal(spark: SparkSession, data_dir: str) -> DataFram
     It explains why two readers see different totals. Principals who see nothing have no rows.
     """
     shop = Shop(spark, data_dir)
-    by_region = REGION_REVENUE.compute(shop.order_fact())
+    by_region = REGION_REVENUE.compute(shop.orders(), shop.customers())
     return access.revenue_per_principal(by_region, shop.raw("principal_access"), shop.config)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
@@ -15,6 +15,7 @@ from tillhouse.sources import extract, schema_drift
 from tillhouse.sources.landing import parse_lines, restore_landing_files
 from tillhouse.sources.watermarks import adopt_watermarks, all_watermarks
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.streaming import typed_events
 from tillhouse.streaming.bronze import load_landed_files
 
 
@@ -107,6 +108,39 @@ def clickstream_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
     return lake.read(catalog.INFERRED_EVENT_FIELDS)
 
 
+def clickstream_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the clickstream files with their inferred schema; return the best-known added fields.
+
+    Every added field is stored as a typed column. One that is asked for here is null throughout if
+    the schema lacks it or has found another type for it.
+    """
+    shop = Shop(spark, data_dir)
+    lake = shop.empty_lakehouse()
+    restore_landing_files(lake, CLICKSTREAM, shop.raw("clickstream_landing"))
+    typed_events.update_inferred_schema(lake)
+    typed_events.load_typed_events(lake)
+
+    stored = {}
+    for field in typed_events.added_fields(lake):
+        stored[field.sql_type, field.name] = F.col(field.column) if field.kind != "struct" else None
+        for member in field.members:
+            stored[member.sql_type, field.name, member.name] = F.col(field.column)[member.column]
+
+    def typed(kind: str, *path: str) -> Column:
+        return F.lit(stored.get((kind, *path))).cast(kind).alias("_".join(path))
+
+    return lake.read(typed_events.typed_events_spec(lake)).select(
+        *CLICKSTREAM.fields,
+        "source_file_path",
+        *(typed("string", name) for name in ("device", "referrer", "variant")),
+        typed("double", "scroll_depth"),
+        typed("bigint", "quantity"),
+        typed("boolean", "consent"),
+        *(typed("bigint", "screen", member) for member in ("w", "h")),
+        F.array_join(typed("array<string>", "tags"), ",").alias("tag_list"),
+    )
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all landed lines against their schemas and return the ones set aside, with a reason.
 

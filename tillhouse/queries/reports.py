@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMER_PROFILES, REVENUE_CUBE
 from tillhouse.plans import behaviour, customers, finance, revenue
-from tillhouse.plans.orders import LOAD, order_timeline, status_transitions
+from tillhouse.plans.orders import (
+    LOAD,
+    browsing_before_orders,
+    daily_backlog,
+    order_timeline,
+    status_transitions,
+)
 from tillhouse.queries.shop import Shop
 
 
@@ -112,6 +118,28 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_transitions(shop.raw("bronze_orders"), shop.config)
 
 
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that stood in each status at the end of every day, with their value and age.
+
+    An order's age runs from the day on which it entered its status. Late versions take their
+    place by their own time, and days on which no order changed are left out.
+    """
+    shop = Shop(spark, data_dir)
+    return daily_backlog(shop.raw("bronze_orders"), shop.config)
+
+
+def order_browsing_attribution(
+    spark: SparkSession, data_dir: str, length: timedelta = timedelta(hours=168)
+) -> DataFrame:
+    """Every order with its customer's events in the week before it was placed, and the last one.
+
+    An order is placed at the time of its earliest valid version. An event may count for several
+    orders, and no account is left out for being busy.
+    """
+    shop = Shop(spark, data_dir)
+    return browsing_before_orders(shop.raw("bronze_orders"), shop.events(), shop.config, length)
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers order again in later months, and for how much.
 

@@ -43,14 +43,8 @@ class Shop:
         return self.source.read(table)
 
     def landed_lines(self, table: str) -> DataFrame:
-        """An archive of JSON lines, ready for parsing, which costs far more than a shuffle.
-
-        An archive with fewer files than the cluster has cores is therefore spread out first.
-        """
-        lines, cores = self.raw(table), self.spark.sparkContext.defaultParallelism
-        if len(lines.inputFiles()) >= cores:
-            return lines
-        return lines.repartition(cores, "file_path", "line_no")
+        """An archive of JSON lines, spread evenly for parsing, which costs far more than that."""
+        return self.raw(table).hint("rebalance", "file_path", "line_no")
 
     def orders(self) -> DataFrame:
         """The rows of Silver orders."""
@@ -109,6 +103,6 @@ def loads(new_from: datetime, new: bool) -> Column:
 
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Union like results, telling them apart by their name in the first column, `label`."""
+    """Union results, named in the first column, `label`. Columns that one lacks are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

@@ -11,11 +11,11 @@ from tillhouse.catalog import ORDER_CHANGES, REPLAYED_ORDERS, SILVER_ORDERS
 from tillhouse.feeds import CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.functions.comparison import differing_fields, differs
 from tillhouse.jobs.history import publish_order_changes, replay_orders
-from tillhouse.jobs.pulls import load_pulls, resync_orders
-from tillhouse.operators.merge import merge_actions
+from tillhouse.jobs.pulls import load_product_snapshots, load_pulls, read_products, resync_orders
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import merge_actions, table_changes
 from tillhouse.plans.orders import ORDER_VALUES, clean_and_dedup
 from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, loads
-from tillhouse.storage.lineage import change_since
 from tillhouse.streaming.gate import LoadRejectedError, merge_until_bad_load
 from tillhouse.streaming.silver import merge_batch, merge_new_rows
 
@@ -70,6 +70,17 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(PAYMENTS.target).select(*PAYMENTS.fields)
 
 
+def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the product snapshots into Silver; return each product as it was last listed.
+
+    Rows without an id are quarantined. A delisted product stays, with `is_listed` false.
+    """
+    shop = Shop(spark, data_dir)
+    lake = shop.empty_lakehouse()
+    load_product_snapshots(lake, shop.raw("product_snapshots"))
+    return read_products(lake).drop("processed_timestamp")
+
+
 def orders_clean_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Bronze as one batch: each order's latest row, valid or not, with a typed date.
 
@@ -108,18 +119,21 @@ def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_change_feed(
     spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
 ) -> DataFrame:
-    """Read from stored Silver which customers the new pulls changed, and in which columns.
+    """Show which customers the new pulls change in Silver, and in which columns.
 
     Contact details are named when they change, but never shown.
     """
     shop = Shop(spark, data_dir)
-    lake = shop.empty_lakehouse()
-    shop.merge_loads(lake, loads(new_from, new=False), CUSTOMERS)
-    last_read = lake.table(CUSTOMERS.target).version
-    shop.merge_loads(lake, loads(new_from, new=True), CUSTOMERS)
+    feed = shop.raw("customer_feed")
+    pulled_anew = feed.where(loads(new_from, new=True)).select(CUSTOMERS.key).distinct()
+    versions = lookup(feed, pulled_anew, [CUSTOMERS.key], "left_semi")
+    before, after = (
+        CUSTOMERS.latest_rows(rows, shop.config).select(*CUSTOMERS.fields)
+        for rows in (versions.where(loads(new_from, new=False)), versions)
+    )
 
     values = [name for name in CUSTOMERS.fields if name != CUSTOMERS.key]
-    changes = change_since(lake.table(CUSTOMERS.target), last_read).by_key(values)
+    changes = table_changes(before, after, [CUSTOMERS.key])
     changed = differing_fields(F.col("old"), F.col("new"), values).alias("changed_columns")
     shown = (
         F.col(side)[name].alias(f"{side}_{name}")

@@ -1,5 +1,5 @@
-SELECT payment_id, order_id, amount, method, timezone('UTC', updated_at) AS updated_at
-FROM payment_feed
+SELECT payment_id, order_id, amount, method, updated_at
+FROM ${payment_rows}
 WHERE payment_id IS NOT NULL AND order_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY payment_id

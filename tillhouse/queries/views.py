@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS
 from tillhouse.jobs.dimensions import update_product_dimension
-from tillhouse.jobs.facts import update_order_fact
 from tillhouse.jobs.views import read_view, refresh_view, replace_view
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE, View
 from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, loads
@@ -34,7 +33,7 @@ def mv_revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders of every status count, and those without a region form a group of their own.
     """
     shop = Shop(spark, data_dir)
-    return _stored(shop, REGION_REVENUE, shop.order_fact())
+    return _stored(shop, REGION_REVENUE, shop.orders(), shop.customers())
 
 
 def mv_cart_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,6 @@ def mv_region_incremental_refresh(
 
     def load(lake: Lakehouse, new: bool) -> None:
         shop.merge_loads(lake, loads(new_from, new), ORDERS, CUSTOMERS)
-        update_order_fact(lake)
 
     return _refreshed(shop, REGION_REVENUE, load)
 

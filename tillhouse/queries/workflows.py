@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT_CLICKSTREAM, FACT_ORDERS, LOAD
-from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS
+from tillhouse.feeds import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.functions.time import utc_today
 from tillhouse.jobs.facts import update_order_fact
+from tillhouse.jobs.pull_extracts import PULL
 from tillhouse.jobs.pulls import load_pulls
 from tillhouse.jobs.views import read_view
 from tillhouse.jobs.workflow import run_workflow
+from tillhouse.operators.fetch import latest_instant
+from tillhouse.operators.merge import pair_by_key
 from tillhouse.plans.orders import label_fact_changes
 from tillhouse.plans.views import CART_FUNNEL, CATEGORY_REVENUE, REGION_REVENUE
-from tillhouse.queries.shop import Shop, stack
+from tillhouse.queries.shop import NEW_LOADS_FROM, Shop, stack
 from tillhouse.session import run_together
 from tillhouse.sources.extract import extract_changes
 from tillhouse.sources.landing import restore_landing_files
+from tillhouse.sources.systems import ParquetSource
 from tillhouse.sources.watermarks import adopt_watermarks
-from tillhouse.storage.lineage import change_since
 from tillhouse.streaming.bronze import load_landed_files
 from tillhouse.streaming.silver import merge_new_rows
 
@@ -101,11 +107,54 @@ def clickstream_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: restore_landing_files(lake, CLICKSTREAM, shop.raw("clickstream_landing")),
         lambda: merge_new_rows(lake, CLICKSTREAM),
     )
-    start = lake.table(FACT_CLICKSTREAM).version
+    known = lake.read(FACT_CLICKSTREAM).select("event_id", F.lit(False).alias("is_new"))
 
     load_landed_files(lake, CLICKSTREAM, stamp_arrival=True)
     merge_new_rows(lake, CLICKSTREAM)
-    fact = lake.table(FACT_CLICKSTREAM)
-    changes = change_since(fact, start).by_key(["event_date"])
-    labels = changes.select("event_id", (F.col("change_type") == "insert").alias("is_new"))
-    return fact.read().drop(*LOAD).join(labels, "event_id", "left").fillna(False, ["is_new"])
+    fact = lake.read(FACT_CLICKSTREAM).drop(*LOAD)
+    return fact.join(known, "event_id", "left").fillna(True, ["is_new"])
+
+
+def customers_payments_source_to_silver(
+    spark: SparkSession,
+    data_dir: str,
+    new_from: datetime = NEW_LOADS_FROM,
+    delivered_until: datetime = datetime(2026, 6, 22, 12, tzinfo=UTC),
+) -> DataFrame:
+    """Carry customers and payments from their sources to Silver in two runs; list the result.
+
+    The first run sees the pulls before `new_from`, but of the last one only the rows changed
+    before `delivered_until`. The second fetches the rest. `change_type` tells what it did to each
+    record, and `bronze_rows` how many versions of the record Bronze has.
+    """
+    shop = Shop(spark, data_dir)
+    lake = shop.empty_lakehouse()
+    feeds, states = (CUSTOMERS, PAYMENTS), []
+    for source in (_HalfwaySource(spark, data_dir, new_from, delivered_until), shop.source):
+        run_workflow(lake, source, utc_today(), [f"silver_{feed.name}" for feed in feeds])
+        states.append([lake.read(feed.target).select(*feed.fields) for feed in feeds])
+
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
+    listings = {}
+    for feed, before, after in zip(feeds, *states):
+        versions = lake.read(feed.bronze).groupBy(feed.key).agg(F.count("*").alias("bronze_rows"))
+        compared = pair_by_key(before, after, [feed.key]).join(versions, feed.key)
+        listings[feed.name] = compared.select(
+            F.col(feed.key).alias("record_id"), "new.*", "bronze_rows", outcome.alias("change_type")
+        )
+    both, shared = stack("source_name", listings), ["updated_at", "bronze_rows", "change_type"]
+    return both.select(*both.drop(*shared).columns, *shared)
+
+
+@dataclass(frozen=True)
+class _HalfwaySource(ParquetSource):
+    """The sources at a moment when their last pull had been handed out only in part."""
+
+    pulled_before: datetime
+    delivered_until: datetime
+
+    def read(self, table: str) -> DataFrame:
+        pulls = super().read(table).where(F.col(PULL) < self.pulled_before)
+        is_whole = F.col(PULL) < F.lit(latest_instant(pulls, PULL))
+        return pulls.where(is_whole | (F.col("updated_at") < self.delivered_until))

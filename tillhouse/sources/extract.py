@@ -24,7 +24,7 @@ from tillhouse.storage.files import Files
 from tillhouse.storage.lakehouse import Lakehouse
 
 # Spark's defaults would drop null fields and cut times to milliseconds.
-_LOSSLESS_JSON = {
+LOSSLESS_JSON = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -95,7 +95,7 @@ def _land(
 
     files = Files(lake.spark, lake.landing_root)
     with files.draft(lake.landing_root) as draft:
-        rows.write.options(**_LOSSLESS_JSON).json(draft)
+        rows.write.options(**LOSSLESS_JSON).json(draft)
         landed = seen.get
         if landed["rows"] == 0:
             return ExtractResult(name, mark, mark, 0, None)

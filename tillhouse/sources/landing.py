@@ -35,21 +35,21 @@ def restore_landing_files(lake: Lakehouse, feed: Feed, lines: DataFrame) -> None
     )
 
 
-def stream_landed_lines(lake: Lakehouse, feed: Feed) -> DataFrame:
-    """Stream a feed's files as `raw_line`, `landed_at` and `source_file_path`.
+def landed_path(lake: Lakehouse) -> Column:
+    """The path of a row's file below the landing root, which stays true if the root is moved."""
+    root = f"{Files(lake.spark, lake.landing_root).uri_path(lake.landing_root).rstrip('/')}/"
+    uri = F.col("_metadata.file_path")
+    return _unescape(F.substr(uri, F.instr(uri, root) + len(root)))
 
-    The path is relative to the landing root, so lineage stays true if the root is moved.
-    """
+
+def stream_landed_lines(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """Stream a feed's files as `raw_line`, `landed_at` and `source_file_path`."""
     folder = lake.landing_folder(feed.name)
-    files = Files(lake.spark, folder)
-    files.make_folder(folder)
-    root = f"{files.uri_path(lake.landing_root).rstrip('/')}/"
-    uri = F.col("_metadata.file_path")
-    path = _unescape(F.substr(uri, F.instr(uri, root) + len(root)))
+    Files(lake.spark, folder).make_folder(folder)
     lines = (
         file_stream(lake.spark, lake.config.max_bytes_per_batch)
         .text(folder)
-        .select("value", path.alias("path"), "_metadata.file_modification_time")
+        .select("value", landed_path(lake).alias("path"), "_metadata.file_modification_time")
         .withColumn("parent", F.substring_index(F.substring_index("path", "/", -2), "/", 1))
     )
 

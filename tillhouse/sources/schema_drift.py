@@ -6,62 +6,72 @@ stream. Inference finds out which fields exist; its stored result then gives the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import BRONZE_CLICKSTREAM, EVENT_FIELDS, INFERRED_EVENT_FIELDS
+from tillhouse.catalog import EVENT_FIELDS, EVENT_VALUE_KINDS, INFERRED_EVENT_FIELDS
 from tillhouse.functions import json_lines
+from tillhouse.jobs.handover import built_from
 from tillhouse.storage.lakehouse import Lakehouse
 
 
-def infer_fields(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """One row per top-level key in all `lines`: its type, how often it has a value, since when.
+def value_kinds(lines: DataFrame) -> DataFrame:
+    """The kind of each top-level value in `lines`, and of each `member` of such an object."""
+    fields = F.explode(json_lines.read_members(F.col("raw_line"))).alias("field_name", "value")
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), "value"))
+    members = F.map_entries(F.try_variant_get("value", "$", "map<string, variant>"))
+    kind = F.col("kind")
+    return (
+        lines.select("landed_at", fields)
+        .select("landed_at", "field_name", F.inline(F.coalesce(F.concat(itself, members), itself)))
+        .withColumn("kind", json_lines.column_type(F.col("value")))
+        .select(
+            "field_name",
+            F.col("key").alias("member"),
+            kind,
+            kind.isNotNull().cast("long").alias("value_count"),
+            F.when(kind.isNotNull(), F.col("landed_at")).alias("first_landed_at"),
+        )
+    )
 
-    Whole numbers and fractions widen to `double`; any other mix of kinds falls back to `string`.
-    """
-    members = F.explode(json_lines.read_members(F.col("raw_line"))).alias("field_name", "value")
-    per_kind = (
-        lines.select("landed_at", members)
-        .groupBy("field_name", json_lines.column_type(F.col("value")).alias("kind"))
-        .agg(F.count("*").alias("values"), F.min("landed_at").alias("since"))
+
+def add_up_kinds(kinds: DataFrame) -> DataFrame:
+    """One row for each field, member and kind."""
+    return kinds.groupBy("field_name", "member", "kind").agg(
+        F.sum("value_count").alias("value_count"), F.min("first_landed_at").alias("first_landed_at")
     )
 
-    has_value = F.col("kind").isNotNull()
-    kinds = F.sort_array(F.collect_set("kind"))
+
+def infer_types(kinds: DataFrame) -> DataFrame:
+    """One row per field and member: its type, how often it has a value, and since when.
+
+    Whole numbers and fractions widen to `double`; any other mix of kinds falls back to `string`.
+    """
+    seen = F.sort_array(F.collect_set("kind"))
     inferred = (
-        F.when(F.size(kinds) == 1, F.get(kinds, 0))
-        .when(kinds == F.lit(["bigint", "double"]), "double")
+        F.when(F.size(seen) == 1, F.get(seen, 0))
+        .when(seen == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return per_kind.groupBy("field_name").agg(
+    return kinds.groupBy("field_name", "member").agg(
         inferred.alias("inferred_type"),
-        F.sum(F.when(has_value, F.col("values")).otherwise(0)).alias("value_count"),
-        F.min(F.when(has_value, F.col("since"))).alias("first_landed_at"),
-        F.col("field_name").isin(*declared).alias("is_declared"),
+        F.sum("value_count").alias("value_count"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.col("field_name").isin(*EVENT_FIELDS).alias("is_declared"),
     )
 
 
 def store_inferred_schema(lake: Lakehouse, lines: DataFrame) -> None:
-    """Infer the fields of landed clickstream lines and keep them for later runs."""
-    lake.table(INFERRED_EVENT_FIELDS).replace(infer_fields(lines, list(EVENT_FIELDS)))
-
-
-def events_with_fields(lake: Lakehouse, names: Sequence[str]) -> DataFrame:
-    """Bronze events with the named undeclared fields as columns, typed by the stored schema."""
-    stored = lake.read(INFERRED_EVENT_FIELDS).where(~F.col("is_declared"))
-    asked = stored.where(F.col("field_name").isin(*names)).select("field_name", "inferred_type")
-    types = dict(asked.collect())
-    if unknown := [name for name in names if name not in types]:
-        raise KeyError(f"Not among the inferred undeclared fields: {', '.join(unknown)}")
-    columns = {
-        name: F.parse_json(F.try_element_at("extra_fields", F.lit(name))).try_cast(
-            "variant" if types[name] in ("struct", "array") else types[name]
-        )
-        for name in names
-    }
-    return lake.read(BRONZE_CLICKSTREAM).withColumns(columns)
+    """Infer the fields of archived clickstream lines and keep them for later runs."""
+    lake.table(EVENT_VALUE_KINDS).replace(add_up_kinds(value_kinds(lines)))
+    publish_fields(lake)
+
+
+def publish_fields(lake: Lakehouse) -> None:
+    """Store the types of the top-level fields that the counted kinds amount to."""
+    kinds = lake.table(EVENT_VALUE_KINDS)
+    fields = infer_types(kinds.read().where(F.isnull("member")))
+    lake.table(INFERRED_EVENT_FIELDS).replace(fields, notes=built_from([kinds]))
 
 
 def undeclared_values(bronze_events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
@@ -24,17 +24,28 @@ SOURCE_COLUMNS = {
     "customer_feed": {**catalog.CUSTOMER_FIELDS, **catalog.LOAD},
     "payment_feed": {**catalog.PAYMENT_FIELDS, **catalog.LOAD},
     "ad_spend_pulls": {**catalog.AD_SPEND_FIELDS, **catalog.LOAD},
-    "product_snapshots": {
-        **catalog.PRODUCT_FIELDS,
-        "updated_at": "timestamp",
-        "snapshot_date": "date",
-    },
+    "product_snapshots": catalog.SNAPSHOT_FIELDS,
     "stored_dim_product": catalog.DIM_PRODUCT.columns,
     "principal_access": {
         "principal_name": "string",
         "group_names": "array<string>",
         "regions": "array<string>",
     },
+    "erasure_requests": catalog.ERASURE_REQUEST_FIELDS,
+}
+# The column along which each table that grows is read in slices. The others have a few dozen rows.
+_SLICED_BY = {
+    "erp_orders": "updated_at",
+    "order_landing": "landed_at",
+    "clickstream_landing": "landed_at",
+    "bronze_orders": "ingestion_timestamp",
+    "bronze_clickstream": "ingestion_timestamp",
+    "customer_feed": "updated_at",
+    "payment_feed": "updated_at",
+    "ad_spend_pulls": "spend_date",
+    "product_snapshots": "updated_at",
+    "stored_dim_product": "effective_start_date",
+    "erasure_requests": "request_id",
 }
 
 
@@ -86,23 +97,41 @@ class JdbcSource:
     connections: int = 8
 
     def read(self, table: str) -> DataFrame:
-        return self._reader().load(dbtable=table)
+        """Read a table in equal slices of one column's span, over parallel connections."""
+        if table not in _SLICED_BY:
+            return self._reader().load(dbtable=table)
+        return self._sliced(table, _SLICED_BY[table], *self._span(table, _SLICED_BY[table]))
 
     def read_since(self, table: str, column: str, since: datetime) -> DataFrame:
         """Read the changed span in equal slices of time, over parallel connections."""
-        span = self._reader().load(query=f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}")
-        bounds = (F.greatest(end, F.lit(since)).cast("string") for end in span.columns)
-        lower, upper = span.select(*bounds).first()
-        sliced = self._reader().load(
+        sliced_by = _SLICED_BY.get(table, column)
+        if sliced_by != column:
+            # All rows of a pull share its time, so they are spread by their own. Bounds only
+            # balance the slices and drop no row, which makes the literal's time zone harmless.
+            recent = f"{table} WHERE {column} >= {{ts '{since:%Y-%m-%d %H:%M:%S}'}}"
+            rows = self._sliced(table, sliced_by, *self._span(recent, sliced_by))
+            return rows.where(F.col(column) >= since)
+        lower, upper = self._span(table, column, F.lit(since))
+        # The slices are separate transactions. Rows that change while they run wait for the next
+        # extract, or they could move the watermark past changes that an earlier slice missed.
+        settled = F.col(column).between(since, F.lit(upper).cast("timestamp"))
+        return self._sliced(table, column, lower, upper).where(settled)
+
+    def _span(self, rows: str, column: str, *at_least: Column) -> tuple[str | None, str | None]:
+        span = self._reader().load(query=f"SELECT MIN({column}) lo, MAX({column}) hi FROM {rows}")
+        ends = (F.array_max(F.array(end, *at_least)).cast("string") for end in span.columns)
+        return tuple(span.select(*ends).first())
+
+    def _sliced(self, table: str, column: str, lower: str | None, upper: str | None) -> DataFrame:
+        if lower is None:
+            return self._reader().load(dbtable=table)
+        return self._reader().load(
             dbtable=table,
             partitionColumn=column,
             lowerBound=lower,
             upperBound=upper,
             numPartitions=self.connections,
         )
-        # The slices are separate transactions. Rows that change while they run wait for the next
-        # extract, or they could move the watermark past changes that an earlier slice missed.
-        return sliced.where(F.col(column).between(since, F.lit(upper).cast("timestamp")))
 
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url}

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.conform import no_rows
+from tillhouse.operators.conform import conform, no_rows
 from tillhouse.storage.files import Files, file_stream
 from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.table import Table
 
+_HISTORY = "history"
+
 
 class AppendOnlyTable(Table):
-    """A table that grows by named loads, one folder each, and can be read as a stream."""
+    """A table that grows by named loads, one folder each, and can be read as a stream.
+
+    Erasure and replays have to revise loads after all. They write new folders and leave the old
+    ones in place; the newest file in `revisions/` says which load is now found where.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         super().__init__(spark, root, spec)
         self._loads = f"{root}/loads"
+        self._revisions = f"{root}/revisions"
         self._history_file = f"{root}/_history.json"
         self._history: str | None = None
         if self.files.exists(self._history_file):
@@ -47,24 +56,31 @@ class AppendOnlyTable(Table):
         path = f"{self._loads}/{load or uuid4().hex}"
         return 0 if self.files.exists(path) else self._write(rows, path)
 
+    def loads(self) -> set[str]:
+        """The names of all loads. An adopted history counts as one."""
+        return set(self._paths())
+
     def read(self) -> DataFrame:
         """All rows, those of the history included."""
-        return self._read([self._loads], with_history=True)
+        return self._read(self._paths().values())
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that were appended under one name."""
-        return self._read([f"{self._loads}/{load}"])
+    def read_loads(self, loads: Iterable[str], *, named: bool = False) -> DataFrame:
+        """The rows of some loads. `named` adds the column `load`."""
+        wanted = set(loads)
+        paths = [path for load, path in self._paths().items() if load in wanted]
+        rows = self._read(paths)
+        return rows.withColumn("load", self._load_name() if paths else F.lit("")) if named else rows
 
     def read_last_load(self) -> DataFrame:
         """The rows that were appended last; the history for as long as none have been."""
         times = self.files.modification_times(self._loads)
-        if not times:
-            return self._read([], with_history=True)
-        last = max(times.values())
-        return self._read(f"{self._loads}/{load}" for load, time in times.items() if time == last)
+        last = max(times.values(), default=None)
+        return self.read_loads([load for load in times if times[load] == last] or [_HISTORY])
 
-    def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Stream the rows. Without a limit, every load arrives whole within one batch."""
+    def read_stream(
+        self, max_bytes_per_batch: int | None = None, *, named: bool = False
+    ) -> DataFrame:
+        """Stream the rows as appended. Without a limit, every load arrives whole in one batch."""
         self.files.make_folder(self._loads)
         reader = file_stream(self.spark, max_bytes_per_batch).schema(self.spec.ddl)
         paths = [self._loads]
@@ -72,7 +88,58 @@ class AppendOnlyTable(Table):
             # A file stream takes a single file only when it is named by a pattern.
             folder, _, name = self._history.rpartition("/")
             paths.append(f"{folder}/{{{name}}}")
-        return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        extra = {"load": self._load_name()} if named else {}
+        return reduce(DataFrame.unionByName, (reader.parquet(x).withColumns(extra) for x in paths))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """In one step, put `rows` in place of the loads that their column `load` names."""
+        self._revise(rows, {})
+
+    def restart(self, rows: DataFrame) -> None:
+        """In one step, put `rows` in place of all loads so far."""
+        self._revise(rows.withColumn("load", F.lit(uuid4().hex)), dict.fromkeys(self.loads()))
+
+    def appended_until(self, cutoff: datetime) -> list[str]:
+        """The folders of the loads that were appended up to `cutoff`."""
+        times = self.files.modification_times(self._loads)
+        return [f"{self._loads}/{load}" for load in sorted(times) if times[load] <= cutoff]
+
+    def unused_since(self, cutoff: datetime) -> list[str]:
+        """The table's own folders that had been replaced by `cutoff`."""
+        times = self.files.modification_times(self._revisions)
+        earlier = sorted(name for name in times if times[name] <= cutoff and name[0].isdigit())
+        if not earlier:
+            return []
+        in_force = [self._revision(name) for name in self._revision_names() if name >= earlier[-1]]
+        needed = {folder for revision in in_force for folder in revision.values() if folder}
+        first_folders = (f"{self._loads}/{load}" for load in in_force[0])
+        revised_again = self._other_folders("revised", needed, cutoff)
+        return [*filter(self.files.exists, first_folders), *revised_again]
+
+    def _revise(self, rows: DataFrame, dropped: dict[str, None]) -> None:
+        earlier = self._revision_names()
+        write = f"revised/{uuid4().hex}"
+        typed = conform(rows, {**self.spec.columns, "load": "string"}, self.spec.optional)
+        with self.files.draft(self.root) as draft:
+            typed.hint("rebalance", "load").write.partitionBy("load").parquet(draft)
+            self.files.publish(draft, f"{self.root}/{write}")
+        written = {folder.rpartition("=")[2]: folder for folder in self._subfolders(write)}
+        revision = {**self._revision(max(earlier, default=None)), **dropped, **written}
+        self.files.write_json(f"{self._revisions}/{len(earlier) + 1:010d}.json", revision)
+
+    def _revision_names(self) -> list[str]:
+        return [name for name in self.files.names(self._revisions) if name[0].isdigit()]
+
+    def _revision(self, name: str | None) -> dict[str, str | None]:
+        return self.files.read_json(f"{self._revisions}/{name}") if name else {}
+
+    def _paths(self) -> dict[str, str]:
+        """Where the rows of each load are now."""
+        paths = {load: f"{self._loads}/{load}" for load in self.files.names(self._loads)}
+        paths[_HISTORY] = self._history
+        revision = self._revision(max(self._revision_names(), default=None))
+        paths |= {load: folder and f"{self.root}/{folder}" for load, folder in revision.items()}
+        return {load: path for load, path in paths.items() if path}
 
     def _locate(self, history: str) -> str:
         """The full path of the history. If it is gone, the table must not pass for shorter."""
@@ -81,10 +148,13 @@ class AppendOnlyTable(Table):
             raise FileNotFoundError(f"The history of {self.spec.name} is not at {history}")
         return files.absolute(history)
 
-    def _read(self, folders: Iterable[str], *, with_history: bool = False) -> DataFrame:
-        paths = [folder for folder in folders if self.files.exists(folder)]
-        if with_history and self._history:
-            paths.append(self._history)
-        if not paths:
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        if not (paths := list(paths)):
             return no_rows(self.spark, self.spec.columns)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def _load_name(self) -> Column:
+        """The load of a row, by the folder of its file. Files outside the table are its history."""
+        own_folder = rf"\Q{self.files.uri_path(self.root)}\E/(?:loads/|revised/\w+/load=)([^/]+)/"
+        name = F.regexp_extract("_metadata.file_path", own_folder, 1)
+        return F.coalesce(F.nullif(name, F.lit("")), F.lit(_HISTORY))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import Config, load_config
+from tillhouse.operators.merge import corrected
 from tillhouse.session import tune
 from tillhouse.storage.append_only import AppendOnlyTable
 from tillhouse.storage.spec import TableSpec
@@ -42,8 +43,13 @@ class Lakehouse:
         return AppendOnlyTable(self.spark, self._location(spec), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The present rows of a table of either kind; none if it was never written."""
-        return self._open(spec).read()
+        """The present rows of a table of either kind, corrected; none if it was never written."""
+        # Compaction empties the corrections last, so they must be opened first.
+        corrections = spec.corrected_by and self.table(spec.corrected_by)
+        rows = self._open(spec).read()
+        if corrections is None or corrections.is_empty:
+            return rows
+        return corrected(rows, corrections.read(), corrections.spec.keys)
 
     def create_tables(self, specs: Iterable[TableSpec]) -> None:
         """Create the tables that are missing and check the schemas of the others."""

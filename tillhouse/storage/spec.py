@@ -25,6 +25,10 @@ class TableSpec:
 
     Tables are partitioned only by the day or month of a date or timestamp column. The calendar
     therefore bounds the number of partitions, and jobs may hold lists of them.
+
+    Two kinds of change would touch nearly every file, so they wait for compaction. A table that
+    `defers_updates` keeps its changed rows in a small folder that overrides the rest by key. One
+    that is `corrected_by` another takes that table's values wherever its keys match.
     """
 
     name: str
@@ -35,6 +39,8 @@ class TableSpec:
     partition_by: str | None = None
     grain: Grain = "day"
     append_only: bool = False
+    defers_updates: bool = False
+    corrected_by: TableSpec | None = None
 
     @property
     def ddl(self) -> str:

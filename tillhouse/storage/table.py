@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,20 @@ class Table:
                 self.files.publish(draft, path)
         log.info("Wrote %d rows for %s", written, self.spec.name)
         return written
+
+    def _subfolders(self, folder: str) -> list[str]:
+        """The partition folders that Spark wrote inside one of the table's folders."""
+        names = self.files.names(f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if "=" in name]
+
+    def _other_folders(self, area: str, needed: set[str], cutoff: datetime) -> list[str]:
+        """The paths of the writes in `area`, or of their parts, that are old and not `needed`."""
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+        candidates: set[str] = set()
+        for name, written_at in self.files.modification_times(f"{self.root}/{area}").items():
+            write = f"{area}/{name}"
+            if write in partly_needed:
+                candidates.update(self._subfolders(write))
+            elif written_at <= cutoff:
+                candidates.add(write)
+        return [f"{self.root}/{folder}" for folder in sorted(candidates - needed)]

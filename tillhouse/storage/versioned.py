@@ -1,10 +1,10 @@
 """Tables whose rows can be replaced, such as Silver and Gold.
 
 Spark cannot overwrite Parquet data in one step, nor while reading it. So every write goes to a
-new folder, and a small version file then names the folders that make up the table:
+new folder, and a small pointer file then names the folders that make up the table:
 
     data/write=<id>/<partition column>=<day>/    rows, as Spark wrote them
-    versions/<number>.json                       see `Version`
+    versions/<number>.json                       see `Pointer`; the highest number holds
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import EPOCH
 from tillhouse.operators.conform import as_ddl, no_rows
+from tillhouse.operators.merge import merge_upsert
 from tillhouse.storage.spec import Days, TableSpec, period_start
 from tillhouse.storage.table import Spread, Table
 
 Notes = Mapping[str, Any] | None
 
-DATA = "data"
+_DATA = "data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,46 +35,35 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Folders are named relative to the table's root.
+class Pointer:
+    """A table's folders, relative to its root.
 
-    `removed` and `added` hold the rows by which it differs from the state before. In `notes`,
-    jobs record how far they have got, so that progress and data change together.
+    In `notes`, jobs record how far they have got, so that progress and data change together.
     """
 
     folders: list[str] = field(default_factory=list)
-    removed: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     committed_at: str = EPOCH.isoformat()
 
 
 class VersionedTable(Table):
-    """A table as it was at the version that it was opened at, plus this instance's own writes."""
+    """A table as it was when it was opened, plus this instance's own writes."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, version: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         super().__init__(spark, root, spec)
-        if version is None:
-            numbers = (name.removesuffix(".json") for name in self.files.names(f"{root}/versions"))
-            version = max((int(number) for number in numbers if number.isdigit()), default=0)
-        state = self.describe(version)
-        self.version, self.folders, self.notes = version, state.folders, state.notes
+        numbers = (name.removesuffix(".json") for name in self.files.names(f"{root}/versions"))
+        self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        pointer = self._pointer(self.version)
+        self.folders, self.notes = pointer.folders, pointer.notes
 
     @property
     def is_empty(self) -> bool:
         return not self.folders
 
-    def at(self, version: int) -> VersionedTable:
-        """The table as an earlier version had it; version 0 is empty."""
-        return VersionedTable(self.spark, self.root, self.spec, version)
-
-    def describe(self, version: int) -> Version:
-        """The contents of one version file."""
-        if version == 0:
-            return Version()
-        return Version(**self.files.read_json(self._version_path(version)))
+    @property
+    def recent_folders(self) -> list[str]:
+        """Where a table that `defers_updates` has the rows changed since it was last rewritten."""
+        return [folder for folder in self.notes.get("recent", []) if folder in self.folders]
 
     def partitions(self, folders: Iterable[str] | None = None) -> set[date | None]:
         """The first days of the partitions that the table, or some of its `folders`, hold."""
@@ -92,7 +82,10 @@ class VersionedTable(Table):
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or the partitions that hold `days`; other folders are not even listed."""
-        return self.read_folders(self.folders_for(days))
+        folders = self.folders_for(days)
+        recent = [folder for folder in self.recent_folders if folder in folders]
+        rows = self.read_folders([folder for folder in folders if folder not in recent])
+        return merge_upsert(rows, self.read_folders(recent), self.spec.keys) if recent else rows
 
     def read_folders(self, folders: Sequence[str], *, located: bool = False) -> DataFrame:
         """The rows in some folders. `located` adds `place`, which `folder_at` turns into a name."""
@@ -103,7 +96,7 @@ class VersionedTable(Table):
         if folders:
             paths = (f"{self.root}/{folder}" for folder in folders)
             reader = self.spark.read.schema(as_ddl(columns))
-            rows = reader.option("basePath", f"{self.root}/{DATA}").parquet(*paths)
+            rows = reader.option("basePath", f"{self.root}/{_DATA}").parquet(*paths)
         else:
             rows = no_rows(self.spark, columns)
         place = [f"struct({', '.join(levels)}) AS place"] if located else []
@@ -111,7 +104,7 @@ class VersionedTable(Table):
 
     def folder_at(self, place: Column) -> Column:
         """The name of the folder that a row's `place` stands for; null stays null."""
-        name = F.concat(F.lit(f"{DATA}/write="), place["write"])
+        name = F.concat(F.lit(f"{_DATA}/write="), place["write"])
         if column := self.spec.partition_column:
             day = F.coalesce(place[column].cast("string"), F.lit(_NULL_PARTITION))
             name = F.concat(name, F.lit(f"/{column}="), day)
@@ -121,53 +114,62 @@ class VersionedTable(Table):
         """Put `rows` in place of the table, or of the partitions that hold `days`; count them."""
         old = self.folders_for(days)
         written, new = self.store(rows)
-        self.commit(old, new, notes=notes, removed=old, added=new)
+        self._commit_plain_write(old, new, notes)
         return written
 
     def append(self, rows: DataFrame, *, notes: Notes = None, spread: Spread | None = None) -> int:
         """Add rows beside the stored ones and count them."""
         written, new = self.store(rows, spread)
-        self.commit(new=new, notes=notes, added=new)
+        self._commit_plain_write([], new, notes)
         return written
 
     def store(
         self, rows: DataFrame, spread: Spread | None = None, sort_by: Sequence[str] = ()
     ) -> tuple[int, list[str]]:
         """Write rows that no reader sees before `commit`; return their number and their folders."""
-        write = f"{DATA}/write={uuid4().hex}"
+        write = f"{_DATA}/write={uuid4().hex}"
         written = self._write(rows, f"{self.root}/{write}", spread, sort_by)
         if not written:
             return 0, []
-        return written, self.subfolders(write) if self.spec.partition_by else [write]
+        return written, self._subfolders(write) if self.spec.partition_by else [write]
 
     def commit(
-        self,
-        old: Sequence[str] = (),
-        new: Sequence[str] = (),
-        *,
-        notes: Notes = None,
-        removed: Sequence[str] = (),
-        added: Sequence[str] = (),
+        self, old: Sequence[str] = (), new: Sequence[str] = (), *, notes: Notes = None
     ) -> None:
         """In one step, show the `new` folders in place of the `old` ones and update the notes."""
         notes = {**self.notes, **(notes or {})}
         if not old and not new and notes == self.notes:
             return
         folders = sorted(set(self.folders).difference(old).union(new))
-        state = Version(folders, list(removed), list(added), notes, datetime.now(UTC).isoformat())
+        pointer = Pointer(folders, notes, datetime.now(UTC).isoformat())
         try:
-            self.files.write_json(self._version_path(self.version + 1), asdict(state))
+            self.files.write_json(self._pointer_path(self.version + 1), asdict(pointer))
         except FileExistsError as error:
             message = f"{self.spec.name} has changed since version {self.version}"
             raise ConcurrentWriteError(message) from error
         self.version, self.folders, self.notes = self.version + 1, folders, notes
 
-    def subfolders(self, folder: str) -> list[str]:
-        """The partition folders that Spark wrote inside one of the table's folders."""
-        names = self.files.names(f"{self.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if "=" in name]
+    def unused_since(self, cutoff: datetime) -> list[str]:
+        """The folders that no reader was given after `cutoff`, abandoned ones included."""
+        needed: set[str] = set()
+        for pointer in map(self._pointer, range(self.version, 0, -1)):
+            needed.update(pointer.folders)
+            if datetime.fromisoformat(pointer.committed_at) <= cutoff:
+                break
+        return self._other_folders(_DATA, needed, cutoff)
+
+    def _commit_plain_write(self, old: list[str], new: list[str], notes: Notes) -> None:
+        """Such a write does not say which rows changed, so its new mark makes consumers rebuild."""
+        mark = {"marks": [uuid4().hex]} if old or new else {}
+        self.commit(old, new, notes={**mark, **(notes or {})})
+
+    def _pointer(self, version: int) -> Pointer:
+        if version == 0:
+            return Pointer()
+        stored = self.files.read_json(self._pointer_path(version))
+        return Pointer(stored["folders"], stored["notes"], stored["committed_at"])
 
-    def _version_path(self, version: int) -> str:
+    def _pointer_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
     def _partition_of(self, folder: str) -> date | None:

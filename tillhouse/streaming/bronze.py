@@ -13,6 +13,7 @@ from tillhouse.functions.time import SECOND
 from tillhouse.operators.fetch import latest_instant
 from tillhouse.sources.landing import parse_lines, stream_landed_lines, undeclared_fields
 from tillhouse.storage.append_only import AppendOnlyTable
+from tillhouse.storage.files import Files
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming.sweep import drain
 
@@ -24,23 +25,49 @@ def load_landed_files(lake: Lakehouse, feed: Feed, *, stamp_arrival: bool = Fals
     received. Faulty lines are also copied to quarantine with their text and the reason. The
     stream's checkpoint remembers the files, so a retry adds no row twice.
 
-    `ingestion_timestamp` is the time of the load or, with `stamp_arrival`, of the file's arrival.
+    `ingestion_timestamp` is the time of the sweep or, with `stamp_arrival`, of the file's arrival.
+    It breaks ties between versions, so all batches of a sweep share it, even across a stop.
     """
     bronze = lake.append_only(feed.bronze)
     bronze.create()
     quarantine = lake.append_only(QUARANTINED_LINES)
+    stamp = SweepStamp(lake, feed.bronze.name, bronze)
 
     def load_batch(lines: DataFrame, load: str) -> int:
-        loaded_at = F.col("landed_at") if stamp_arrival else F.lit(_next_load_time(bronze))
+        loaded_at = F.col("landed_at") if stamp_arrival else F.lit(stamp.get())
         lines = lines.withColumn("ingestion_timestamp", loaded_at).drop("landed_at")
         if "extra_fields" in feed.bronze.columns:
             lines = lines.withColumn("extra_fields", undeclared_fields(F.col("raw_line"), feed))
         loaded = bronze.append(parse_lines(lines, feed), load)
-        faulty = bronze.read_load(load).where(F.col("reason").isNotNull())
+        faulty = bronze.read_loads([load]).where(F.col("reason").isNotNull())
         quarantine.append(faulty.withColumn("source_name", F.lit(feed.name)), load)
         return loaded
 
-    return sum(drain(lake, feed.bronze.name, stream_landed_lines(lake, feed), load_batch))
+    with stamp:
+        return sum(drain(lake, feed.bronze.name, stream_landed_lines(lake, feed), load_batch))
+
+
+class SweepStamp:
+    """The one ingestion time of a sweep, kept beside its checkpoint until the sweep has ended."""
+
+    def __init__(self, lake: Lakehouse, stream_name: str, bronze: AppendOnlyTable) -> None:
+        folder = f"{lake.checkpoint_folder(stream_name)}/sweeps"
+        self._files, self._bronze = Files(lake.spark, folder), bronze
+        number = sum(name.endswith(".ended") for name in self._files.names(folder))
+        self._began, self._ended = (f"{folder}/{number:08d}.{x}" for x in ("json", "ended"))
+
+    def get(self) -> datetime:
+        """The time that the sweep's first batch chose."""
+        if not self._files.exists(self._began):
+            self._files.write_json(self._began, _next_load_time(self._bronze).isoformat())
+        return datetime.fromisoformat(self._files.read_json(self._began))
+
+    def __enter__(self) -> None:
+        pass
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None and self._files.exists(self._began):
+            self._files.touch(self._ended)
 
 
 def _next_load_time(bronze: AppendOnlyTable) -> datetime:

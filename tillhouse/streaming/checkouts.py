@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import BRONZE_CLICKSTREAM, BRONZE_ORDERS, CHECKOUT_MATCHES, CHECKOUT_SIGNALS
 from tillhouse.functions.time import is_among, shifted, utc_day, with_neighbours
+from tillhouse.jobs.handover import built_from, is_up_to_date, rows_added_for
 from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.sequences import first_within
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import built_from, is_up_to_date, rows_added_for
 from tillhouse.streaming.sweep import accumulate
 
 # An order belongs to a checkout if it turns up as pending within this time.

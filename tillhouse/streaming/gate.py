@@ -6,20 +6,21 @@ it is published.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDERS
 from tillhouse.functions.time import from_micros
+from tillhouse.jobs.suppression import suppress
+from tillhouse.jobs.upsert import upsert
 from tillhouse.operators import quality
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.plans.orders import LOAD, clean_each_load
 from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.upsert import upsert
 from tillhouse.streaming.sweep import drain
 
 
@@ -35,30 +36,56 @@ def merge_until_bad_load(lake: Lakehouse) -> int:
     """Merge Bronze loads into Silver in time order, raising `LoadRejectedError` at a bad one.
 
     Each load is cleaned and checked on its own, and its rows replace the stored ones whatever
-    their `updated_at`. The sound loads of a backlog are merged in one commit, which equals
-    merging them in turn. A restart resumes at the rejected load. Returns the orders merged.
+    their `updated_at`. The stream only tells which loads are new. They are then read in groups of
+    about `rows_per_gate_group` rows, and nothing is read after the group with a bad load. Merging
+    a group's sound loads at once equals merging them in turn. A restart resumes with the rejected
+    load alone. Returns the orders merged.
     """
     checks = quality.checks_for(lake.config.rules[ORDERS.name])
-
-    def merge_batch(batch: DataFrame, batch_name: str) -> int:
-        silver = lake.table(ORDERS.target)
-        stopped = silver.notes.get("stopped")
-        if stopped and stopped["batch"] == batch_name:
-            batch = batch.where(F.col(LOAD) >= datetime.fromisoformat(stopped["load"]))
-
-        with cached(clean_each_load(batch)) as cleaned:
-            rejection = _first_rejection(cleaned, checks)
-            sound = cleaned.where(F.col(LOAD) < rejection.load) if rejection else cleaned
-            stopped = rejection and {"batch": batch_name, "load": rejection.load.isoformat()}
-            last_loaded = latest_per_key(sound, [ORDERS.key], [LOAD])
-            merged = upsert(silver, last_loaded, check_keys=False, notes={"stopped": stopped})
+    bronze = lake.append_only(ORDERS.bronze)
+
+    def merge_group(group: Sequence[Row], batch_name: str) -> int:
+        times = [from_micros(load["time"]) for load in group]
+        rows = bronze.read_loads({name for load in group for name in load["names"]})
+        with cached(clean_each_load(rows.where(F.col(LOAD).between(times[0], times[-1])))) as clean:
+            rejection = _first_rejection(clean, checks)
+            merged = 0
+            if sound := [time for time in times if not rejection or time < rejection.load]:
+                last = latest_per_key(clean.where(F.col(LOAD) <= sound[-1]), [ORDERS.key], [LOAD])
+                progress = {"gate": {batch_name: sound[-1].isoformat()}}
+                allowed = suppress(lake, ORDERS, last)
+                silver = lake.table(ORDERS.target)
+                merged = upsert(silver, allowed, check_keys=False, notes=progress)
         if rejection:
             raise rejection
         return merged
 
+    def merge_batch(batch: DataFrame, batch_name: str) -> int:
+        by_load = batch.groupBy(F.unix_micros(LOAD).alias("time"))
+        sizes = by_load.agg(F.count("*").alias("rows"), F.collect_set("load").alias("names"))
+        loads = sorted(sizes.collect())
+        groups = []
+        if done := lake.table(ORDERS.target).notes.get("gate", {}).get(batch_name):
+            loads = [x for x in loads if from_micros(x["time"]) > datetime.fromisoformat(done)]
+            groups = [[loads.pop(0)]] if loads else []
+        groups += _in_groups(loads, lake.config.rows_per_gate_group)
+        return sum(merge_group(group, batch_name) for group in groups)
+
     # No limit on the batch size, or a load could be split and judged in halves.
-    bronze = lake.append_only(ORDERS.bronze).read_stream().select(*ORDERS.fields, LOAD)
-    return sum(drain(lake, f"{ORDERS.target.name}_gated", bronze, merge_batch))
+    arrivals = bronze.read_stream(named=True).select(LOAD, "load")
+    return sum(drain(lake, f"{ORDERS.target.name}_gated", arrivals, merge_batch))
+
+
+def _in_groups(loads: Sequence[Row], rows_per_group: int) -> Iterator[list[Row]]:
+    group, rows = [], 0
+    for load in loads:
+        group.append(load)
+        rows += load["rows"]
+        if rows >= rows_per_group:
+            yield group
+            group, rows = [], 0
+    if group:
+        yield group
 
 
 def _first_rejection(cleaned: DataFrame, checks: quality.Checks) -> LoadRejectedError | None:

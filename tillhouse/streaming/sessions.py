@@ -1,4 +1,9 @@
-"""Customer visits, kept current while events stream in, however late."""
+"""Customer visits, kept current while events stream in, however late.
+
+A visit that gains an event is recounted from the events of its days. That would never end for a
+shared account that is never silent. So the ids of a long visit's events and products are stored,
+and such a visit only adds those that it has not had before.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import SESSIONS, SILVER_EVENTS
-from tillhouse.functions.time import is_among, utc_day, with_neighbours
+from tillhouse.catalog import LONG_VISIT_ITEMS, SESSIONS, SILVER_EVENTS
+from tillhouse.functions.time import DAY, shifted, touches_days, utc_day, with_neighbours
+from tillhouse.jobs.handover import built_from, is_up_to_date, rows_added_for
 from tillhouse.operators.fetch import distinct_days
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import KeySieve
 from tillhouse.operators.sequences import (
     SESSION_END,
     SESSION_START,
@@ -18,16 +25,24 @@ from tillhouse.operators.sequences import (
     join_sessions,
     merge_spans,
 )
-from tillhouse.session import cached
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.lineage import built_from, is_up_to_date, rows_added_for
+from tillhouse.storage.scratch import workspace
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.live_views import sweep_events
 
 # A visit ends when the customer has been silent for longer than this.
 SESSION_GAP = timedelta(minutes=30)
 
-_CUSTOMER = "customer_id"
+_CUSTOMER, _TIME = "customer_id", "event_timestamp"
+_VISIT = [_CUSTOMER, SESSION_START, SESSION_END]
+_ITEM = ["item", "kind", _CUSTOMER]
+# What is stored about a visit, and how the parts of one add up.
+_MEASURES = {
+    "event_count": F.sum,
+    "product_count": F.sum,
+    "has_cart": F.bool_or,
+    "has_checkout": F.bool_or,
+}
 
 
 def keep_sessions(lake: Lakehouse) -> None:
@@ -36,51 +51,120 @@ def keep_sessions(lake: Lakehouse) -> None:
 
 
 def update_sessions(lake: Lakehouse) -> None:
-    """Recount the visits that new events start, extend or join up, and keep all others."""
-    events, sessions = lake.table(SILVER_EVENTS), lake.table(SESSIONS)
+    """Update the visits that new events start, extend or join up, and keep all others."""
+    events, sessions, items = map(lake.table, (SILVER_EVENTS, SESSIONS, LONG_VISIT_ITEMS))
     if is_up_to_date(sessions, [events]):
         return
 
-    with cached(_changed_visits(sessions, rows_added_for(sessions, events))) as changed:
-        days = distinct_days(changed, F.explode(_days_of_visit()))
-        members = join_sessions(
-            events.read(days), changed, _CUSTOMER, "event_timestamp", SESSION_GAP
+    new_events = rows_added_for(sessions, events).where(F.col(_CUSTOMER).isNotNull())
+    with workspace(lake.spark) as keep:
+        changed = keep(_changed_visits(sessions, new_events))
+        earlier_days = distinct_days(changed.where("has_earlier"), F.explode(_days_outside_core()))
+        due = events.read(earlier_days).unionByName(new_events)
+        short, long = (
+            join_sessions(due, changed.where(which).select(*_VISIT), _CUSTOMER, _TIME, SESSION_GAP)
+            for which in (~_is_long(), _is_long())
         )
+        visits = _recount(short)
+        if not changed.where(_is_long()).isEmpty():
+            # Items are stored first, but count as seen only once the visits have them too.
+            counted = items.read().where(F.col("counted_in") <= sessions.version)
+            unseen = keep(_unseen_items(keep(_items(long)), counted, changed))
+            items.append(unseen.withColumn("counted_in", F.lit(sessions.version + 1)))
+            visits = visits.unionByName(_add_to_cores(unseen, changed))
+
+        days = earlier_days | distinct_days(changed, F.explode(_start_days()))
         kept = join_sessions(
             sessions.read(days), changed, _CUSTOMER, SESSION_START, SESSION_GAP, "left_anti"
         )
-        sessions.replace(kept.unionByName(_summarise(members)), days, notes=built_from([events]))
+        sessions.replace(kept.unionByName(visits), days, notes=built_from([events]))
 
 
 def _changed_visits(sessions: VersionedTable, new_events: DataFrame) -> DataFrame:
-    """The bounds of the visits that hold a new event, found without reading older events."""
-    known_events = new_events.where(F.col(_CUSTOMER).isNotNull())
-    spans = activity_spans(known_events, _CUSTOMER, "event_timestamp", SESSION_GAP)
-    spans = spans.withColumn("is_new", F.lit(True))
-    if not sessions.is_empty:
-        earlier = _visits_near(sessions.read(), known_events)
-        spans = spans.unionByName(earlier, allowMissingColumns=True)
-    visits = merge_spans(spans, _CUSTOMER, SESSION_GAP, F.bool_or("is_new").alias("is_new"))
-    return visits.where("is_new").drop("is_new")
-
-
-def _visits_near(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The bounds of the visits by the customers of `events` on their days or next to them."""
+    """The bounds of the visits that hold a new event, found without reading older events.
+
+    `has_earlier` tells whether a visit takes in stored ones. Its `core` is the largest of those
+    that is long, if any is.
+    """
+    spans = activity_spans(new_events, _CUSTOMER, _TIME, SESSION_GAP)
+    stored = F.struct(*_MEASURES, SESSION_START, SESSION_END)
+    earlier = _visits_near(sessions, new_events).select(
+        *_VISIT, F.lit(True).alias("is_stored"), F.when(_is_long(), stored).alias("core")
+    )
+    visits = merge_spans(
+        spans.withColumn("is_stored", F.lit(False)).unionByName(earlier, allowMissingColumns=True),
+        _CUSTOMER,
+        SESSION_GAP,
+        F.bool_and("is_stored").alias("is_unchanged"),
+        F.bool_or("is_stored").alias("has_earlier"),
+        F.max("core").alias("core"),
+    )
+    return visits.where(~F.col("is_unchanged")).drop("is_unchanged")
+
+
+def _visits_near(sessions: VersionedTable, events: DataFrame) -> DataFrame:
+    """The stored visits by the customers of `events` on their days or next to them."""
+    if sessions.is_empty:
+        return sessions.read()
     days = with_neighbours(distinct_days(events, F.col("event_date")), -1, +1)
-    nearby = stored.where(F.exists(_days_of_visit(), lambda day: is_among(day, days)))
-    bounds = nearby.select(_CUSTOMER, SESSION_START, SESSION_END)
-    return lookup(bounds, events.select(_CUSTOMER).distinct(), [_CUSTOMER], "left_semi")
+    nearby = sessions.read().where(touches_days(F.col(SESSION_START), F.col(SESSION_END), days))
+    return lookup(nearby, events.select(_CUSTOMER).distinct(), [_CUSTOMER], "left_semi")
+
+
+def _is_long() -> Column:
+    return F.col(SESSION_END) > shifted(SESSION_START, DAY)
+
+
+def _days_outside_core() -> Column:
+    def days(first: str, last: str) -> Column:
+        return F.sequence(utc_day(first), utc_day(last))
 
+    def edge(first: str, last: str) -> Column:
+        return F.when(F.col(first) < F.col(last), days(first, last)).otherwise(F.array())
 
-def _days_of_visit() -> Column:
-    return F.sequence(utc_day(SESSION_START), utc_day(SESSION_END))
+    edges = edge(SESSION_START, f"core.{SESSION_START}"), edge(f"core.{SESSION_END}", SESSION_END)
+    return F.when(F.isnull("core"), days(SESSION_START, SESSION_END)).otherwise(F.concat(*edges))
 
 
-def _summarise(members: DataFrame) -> DataFrame:
+def _start_days() -> Column:
+    return F.array_compact(F.array(utc_day(SESSION_START), utc_day(f"core.{SESSION_START}")))
+
+
+def _recount(members: DataFrame) -> DataFrame:
     event_type = F.col("event_type")
-    return members.groupBy(_CUSTOMER, SESSION_START, SESSION_END).agg(
+    return members.groupBy(*_VISIT).agg(
         F.count_distinct("event_id").alias("event_count"),
         F.count_distinct("product_id").alias("product_count"),
         F.bool_or(event_type.eqNullSafe("add_to_cart")).alias("has_cart"),
         F.bool_or(event_type.eqNullSafe("checkout")).alias("has_checkout"),
     )
+
+
+def _items(members: DataFrame) -> DataFrame:
+    """The distinct event ids, product ids and event types of each visit."""
+    kinds = ["event_id", "product_id", "event_type"]
+    values = members.unpivot([*_VISIT, _TIME], kinds, "kind", "item")
+    return values.dropna().groupBy(*_VISIT, "kind", "item").agg(F.min(_TIME).alias("seen_at"))
+
+
+def _unseen_items(items: DataFrame, counted: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `items` that the core of their visit has not counted."""
+    cores = changed.dropna().select(_CUSTOMER, SESSION_START, "core")
+    in_core = F.col("seen_at").between(F.col("core")[SESSION_START], F.col("core")[SESSION_END])
+    alike = KeySieve(items, _ITEM).matching(counted)
+    seen = lookup(alike, cores, [_CUSTOMER], "inner", condition=in_core)
+    return items.join(seen, [*_ITEM, SESSION_START], "left_anti")
+
+
+def _add_to_cores(unseen: DataFrame, changed: DataFrame) -> DataFrame:
+    kind, item = F.col("kind"), F.col("item")
+    gains = unseen.select(
+        *_VISIT,
+        (kind == "event_id").cast("long").alias("event_count"),
+        (kind == "product_id").cast("long").alias("product_count"),
+        ((kind == "event_type") & (item == "add_to_cart")).alias("has_cart"),
+        ((kind == "event_type") & (item == "checkout")).alias("has_checkout"),
+    )
+    cores = changed.dropna().select(*_VISIT, *(f"core.{name}" for name in _MEASURES))
+    totals = (add(name).alias(name) for name, add in _MEASURES.items())
+    return gains.unionByName(cores).groupBy(*_VISIT).agg(*totals)

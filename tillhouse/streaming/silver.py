@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
+from tillhouse.jobs.suppression import suppress
+from tillhouse.jobs.upsert import upsert
 from tillhouse.session import run_together
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.upsert import upsert
 from tillhouse.streaming.sweep import drain
 
 
@@ -35,6 +36,7 @@ def merge_batch(lake: Lakehouse, feed: Feed, raw: DataFrame, load: str | None =
     feed's precedence, the same one that picks a winner within a batch. A late older version thus
     never overwrites a newer one, and batch boundaries and replays make no difference.
     """
+    raw = suppress(lake, feed, raw)
     latest = feed.latest_rows(raw, lake.config)
     stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
     rejected = feed.rejected_rows(raw, lake.config)

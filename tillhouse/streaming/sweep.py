@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs.handover import append_and_hand_over
 from tillhouse.storage.files import Files
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.spec import TableSpec
@@ -68,7 +69,7 @@ def accumulate(
     def add(batch: DataFrame, load: str) -> None:
         table = lake.table(spec)
         if table.notes.get("last_load") != load:
-            table.append(batch, notes={"last_load": load})
+            append_and_hand_over(table, batch, {"last_load": load})
         catch_up()
 
     if not drain(lake, spec.name, stream, add):

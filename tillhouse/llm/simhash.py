@@ -18,10 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import runs
 from tillhouse.llm.rows import row_handle, with_decisions
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import spread_out
+from tillhouse.storage.scratch import Keep, materialize, workspace
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -29,7 +31,7 @@ _PAIRS_AT_ONCE = 1 << 19
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 512
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 2048
 ) -> DataFrame:
     """Group the rows whose fingerprints are linked, directly or through others.
 
@@ -52,14 +54,14 @@ def near_duplicates(
 
     printed = F.arrow_udf(fingerprints, "long")(F.col("text").cast("binary"))
     prints = materialize(docs.select(_handle().alias("handle"), printed.alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("handle").alias("handle")))
-
-    links = _links(distinct.select("fingerprint"), max_distance, cell_size)
-    labels = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(labels, "fingerprint", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    keepers = labelled.groupBy("component").agg(F.min("handle").alias("keeper"))
-    groups = lookup(labelled, keepers, ["component"]).select("fingerprint", "keeper")
+    with workspace(docs.sparkSession) as keep:
+        distinct = keep(prints.groupBy("fingerprint").agg(F.min("handle").alias("handle")))
+        links = keep(_links(distinct.select("fingerprint"), max_distance, cell_size, keep))
+        labels = connected_components(links, "one", "other", keep)
+        labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
+        labelled = keep(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+        keepers = labelled.groupBy("component").agg(F.min("handle").alias("keeper"))
+        groups = materialize(lookup(labelled, keepers, ["component"])["fingerprint", "keeper"])
     return lookup(prints, groups, ["fingerprint"]).selectExpr(
         "handle.doc_id", "fingerprint", "keeper.doc_id AS component_id", "handle", "keeper"
     )
@@ -102,12 +104,12 @@ def _signatures(max_distance: int) -> Column:
     return F.expr(f"array({', '.join(variants)})")
 
 
-def _links(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+def _links(prints: DataFrame, max_distance: int, cell_size: int, keep: Keep) -> DataFrame:
     """Pairs (`one`, `other`) that connect exactly the fingerprints that all links would."""
-    index = prints.select("fingerprint", F.explode(_signatures(max_distance)).alias("signature"))
-    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > cell_size))
+    index = spread_out(prints).withColumn("signature", F.explode(_signatures(max_distance)))
+    crowded = keep(index.groupBy("signature").count().where(F.col("count") > cell_size))
     cell = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / cell_size))
-    cells = materialize(
+    cells = keep(
         lookup(index, crowded, ["signature"])
         .groupBy("signature", cell.alias("cell"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -118,47 +120,46 @@ def _links(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
         cells.alias("a")
         .join(cells.alias("b"), F.expr("a.signature = b.signature AND a.cell < b.cell"))
         .selectExpr("a.members AS ones", "b.members AS others")
-        .hint("rebalance")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            forest = np.empty((2, 0), np.int64)
-            for near in _near_pairs(batch["ones"], batch["others"], max_distance):
-                forest = np.hstack([forest, near])
-                if forest.shape[1] > _PAIRS_AT_ONCE:
-                    yield _spanning_links(forest)
-                    forest = forest[:, :0]
-            yield _spanning_links(forest)
+            sizes = sum(column.value_lengths().to_numpy() for column in batch.columns)
+            for run in runs(sizes, _PAIRS_AT_ONCE):
+                yield _spanning_links(batch["ones"][run], batch["others"][run], max_distance)
 
-    return within.union(between).mapInArrow(verify, "one long, other long")
+    return spread_out(within.union(between)).mapInArrow(verify, "one long, other long")
 
 
-def _near_pairs(ones: pa.Array, others: pa.Array, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare each list of `ones` with the list of `others` beside it, a bounded part at a time."""
+def _spanning_links(ones: pa.Array, others: pa.Array, max_distance: int) -> pa.RecordBatch:
+    """Compare each list of `ones` with the list of `others` beside it, a bounded part at a time.
+
+    Returns a link from each fingerprint to the lowest one that the near pairs connect it with.
+    """
     left, right = ones.flatten().to_numpy(), others.flatten().to_numpy()
+    nodes, node_of = np.unique(np.concatenate([left, right]), return_inverse=True)
+    root = np.arange(len(nodes))
+
     sizes = others.value_lengths().to_numpy().astype(np.int64)
     row = pc.list_parent_indices(ones).to_numpy()
     partners, first_partner = sizes[row], (np.cumsum(sizes) - sizes)[row]
-    first_pair = np.cumsum(partners) - partners
-    cuts = np.flatnonzero(np.diff(first_pair // _PAIRS_AT_ONCE, prepend=-1))
-    for start, end in pairwise([*cuts, len(left)]):
-        one = np.repeat(left[start:end], partners[start:end])
-        skew = np.repeat(first_partner[start:end] - first_pair[start:end], partners[start:end])
-        other = right[skew + first_pair[start] + np.arange(len(one))]
-        distance = np.bitwise_count((one ^ other).view(np.uint64))
-        near = (distance > 0) & (distance <= max_distance)
-        yield np.array([one[near], other[near]])
-
-
-def _spanning_links(pairs: np.ndarray) -> pa.RecordBatch:
-    """A link from each fingerprint in `pairs` to the lowest one that they connect it with."""
-    nodes, ends = np.unique(pairs, return_inverse=True)
-    root = np.arange(len(nodes))
+    for run in runs(partners, _PAIRS_AT_ONCE):
+        counts = partners[run]
+        one = np.repeat(np.arange(run.start, run.stop), counts)
+        other = np.repeat(first_partner[run] - np.cumsum(counts) + counts, counts)
+        other += np.arange(len(one))
+        near = np.bitwise_count((left[one] ^ right[other]).view(np.uint64)) <= max_distance
+        root = _united(root, node_of[np.array([one[near], len(left) + other[near]])])
+    linked = nodes != nodes[root]
+    return pa.record_batch({"one": nodes[linked], "other": nodes[root][linked]})
+
+
+def _united(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, once the two rows of `pairs` are connected as well."""
+    ends = root[pairs]
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    moved = nodes != nodes[root]
-    return pa.record_batch({"one": nodes[moved], "other": nodes[root][moved]})
+    return root

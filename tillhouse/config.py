@@ -54,6 +54,7 @@ class Config:
     workflow_targets: tuple[str, ...]
     look_back: bool
     stop_at_bad_orders: bool
+    max_deleted_share: float
     export_root: str
 
     def with_rules(self, feed_name: str, rule_set: str) -> Config:
@@ -81,6 +82,7 @@ def load_config(overrides: str | Path | None = None) -> Config:
         workflow_targets=tuple(values["workflow"]["targets"]),
         look_back=values["workflow"]["look_back"],
         stop_at_bad_orders=values["workflow"]["stop_at_bad_orders"],
+        max_deleted_share=values["workflow"]["max_deleted_share"],
         export_root=values["workflow"]["export_root"],
     )
 

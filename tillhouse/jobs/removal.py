@@ -21,16 +21,20 @@ from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.silver import merge_new_rows
 
 
-def delete_vanished_orders(lake: Lakehouse, present: DataFrame) -> int:
+def delete_vanished_orders(lake: Lakehouse, present: DataFrame, max_share: float = 1.0) -> int:
     """Remove the orders from Silver that the source's `present` rows lack; return their number.
 
     Only ids are compared, and Bronze stays as it is. The orders are recorded first, so that no
-    later load restores them. The fact and the views drop them in their next update.
+    later load restores them. The fact and the views drop them in their next update. If more than
+    `max_share` of the orders are missing, the source is taken to be faulty and nothing is removed.
     """
     silver = lake.table(ORDERS.target)
     vanished = silver.read().join(present.select(ORDERS.key), ORDERS.key, "left_anti")
     with workspace(lake.spark) as keep:
         gone = keep(vanished.withColumns({"deleted_at": F.now(), "is_gone": F.lit(True)}))
+        missing, size = gone.count(), silver.read().count()
+        if missing > max_share * size:
+            raise ValueError(f"The source lacks {missing} of {size} orders; see max_deleted_share")
         upsert(lake.table(DELETED_ORDERS), gone, ignoring=["deleted_at"], check_keys=False)
         return upsert(silver, gone, deleting="is_gone", check_keys=False)
 

@@ -78,9 +78,7 @@ def _loading_tasks(lake: Lakehouse, source: Source, run_date: date) -> dict[str,
         "event_schema": Task(partial(update_inferred_schema, lake)),
         "typed_clickstream": Task(partial(load_typed_events, lake), ["event_schema"]),
         "silver_orders": Task(partial(_merge_orders, lake), ["bronze_orders"]),
-        "order_deletes": Task(
-            lambda: delete_vanished_orders(lake, source.read("erp_orders")), ["silver_orders"]
-        ),
+        "order_deletes": Task(partial(_delete_orders, lake, source), ["silver_orders"]),
         "erase_customers": Task(
             lambda: erase_contact_details(lake, source.read("erasure_requests")),
             ["silver_customers"],
@@ -151,6 +149,10 @@ def _extract_orders(lake: Lakehouse, source: Source, run_date: date) -> ExtractR
     return extract_changes(lake, source, ORDERS.name, run_date)
 
 
+def _delete_orders(lake: Lakehouse, source: Source) -> int:
+    return delete_vanished_orders(lake, source.read("erp_orders"), lake.config.max_deleted_share)
+
+
 def _merge_orders(lake: Lakehouse) -> int:
     if lake.config.stop_at_bad_orders:
         return merge_until_bad_load(lake)

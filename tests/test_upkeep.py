@@ -20,6 +20,7 @@ from tillhouse.jobs.history import rebuild_from_bronze
 from tillhouse.jobs.maintenance import expired_folders
 from tillhouse.jobs.pulls import load_pulls
 from tillhouse.jobs.removal import erase_contact_details
+from tillhouse.jobs.tasks import WorkflowError
 from tillhouse.jobs.workflow import run_workflow
 from tillhouse.sources.systems import ParquetSource
 from tillhouse.streaming.silver import merge_batch, merge_new_rows
@@ -69,6 +70,13 @@ def test_deleted_orders_leave_every_table_and_stay_away(lake, source_with):
     assert rows_of(lake.read(ORDERS.target), "order_date") == [(JAN,), (MAR,)]
 
 
+def test_a_source_that_has_lost_most_orders_deletes_none(lake, source_with):
+    arrive(lake, ORDERS, order("a", JAN), order("b", FEB))
+    with pytest.raises(WorkflowError, match="lacks 2 of 2 orders"):
+        run_workflow(lake, source_with(), MAR, ["order_deletes"])
+    assert lake.read(ORDERS.target).count() == 2
+
+
 def test_erased_details_do_not_return_and_no_file_keeps_them(spark, lake, source_with):
     first = [
         customer("asks", "secret@shop.example", "555-0100"),
@@ -92,6 +100,8 @@ def test_erased_details_do_not_return_and_no_file_keeps_them(spark, lake, source
     assert expired_folders(lake) == []
     for folder in expired_folders(lake, datetime.now(UTC) + timedelta(hours=169)):
         shutil.rmtree(folder)
+    again = run_workflow(lake, source, MAR, ["extract_customers"])["extract_customers"]
+    assert again.rows_extracted == 0
 
     assert rows_of(lake.read(CUSTOMERS.bronze), "customer_id", "email", "phone") == [
         *[(None, None, None)] * 2,

@@ -36,7 +36,7 @@ class AppendOnlyTable(Table):
 
     @property
     def is_empty(self) -> bool:
-        return self._history is None and not self.files.names(self._loads)
+        return not self._paths()
 
     def adopt_history(self, location: str) -> None:
         """Start from Parquet data with earlier rows, which is read where it lies from now on.

@@ -75,9 +75,13 @@ class Files:
 
     def read_json(self, path: str) -> Any:
         """The value in a small JSON file."""
+        return json.loads(self.read_bytes(path))
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

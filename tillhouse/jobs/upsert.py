@@ -52,7 +52,7 @@ def upsert(
         if sieve.size:
             if check_keys:
                 require_unique_keys(batch, spec.keys)
-            stored = sieve.in_range(_candidates(table, sieve))
+            stored = sieve.likely(_candidates(table, sieve))
             pairs = upsert_pairs(stored, batch, spec.keys, precedence, ignoring, deleting)
             if not spec.defers_updates:
                 origin = table.folder_at(F.col("old.place"))

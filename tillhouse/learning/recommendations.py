@@ -42,21 +42,8 @@ def recommend_products(
     in the group's interest.
     """
     interests = materialize(_interests(orders, events, cutoff))
-
-    def by_taste(customers: DataFrame) -> DataFrame:
-        return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"])
-
-    customers = materialize(_first_tastes(interests))
-    for passes in itertools.count():
-        seen = Observation()
-        with workspace(orders.sparkSession) as keep:
-            regrouped = _likeliest_tastes(by_taste(customers), INERTIA * passes, keep)
-            customers = materialize(regrouped.observe(seen, F.avg("moves").alias("moved")))
-        moved = seen.get["moved"] or 0.0
-        log.info("Pass %d moved %.1f%% of the customers", passes + 1, 100 * moved)
-        if moved <= SETTLED_SHARE:
-            break
-    charts = _charts(by_taste(customers))
+    customers = _settled_tastes(interests)
+    charts = _charts(_by_taste(interests, customers))
 
     # However many of a chart's top places a buyer already owns, this depth leaves enough others.
     buyers = customers.where(F.col("purchases") > 0)
@@ -80,6 +67,24 @@ def _interests(orders: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _by_taste(interests: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"])
+
+
+def _settled_tastes(interests: DataFrame) -> DataFrame:
+    """Each customer's group and number of `purchases`, once hardly anyone moves any more."""
+    with workspace(interests.sparkSession) as keep:
+        customers = keep(_first_tastes(interests))
+        for passes in itertools.count():
+            seen = Observation()
+            regrouped = _likeliest_tastes(_by_taste(interests, customers), INERTIA * passes, keep)
+            customers = keep(regrouped.observe(seen, F.avg("moves").alias("moved")))
+            moved = seen.get["moved"] or 0.0
+            log.info("Pass %d moved %.1f%% of the customers", passes + 1, 100 * moved)
+            if moved <= SETTLED_SHARE:
+                return materialize(customers)
+
+
 def _first_tastes(interests: DataFrame) -> DataFrame:
     """Start customers who keep returning to the same product in the same group.
 

@@ -32,10 +32,6 @@ class KeySieve:
         self._batch = batch.select(*keys)
         self.size, *self._range = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
 
-    def in_range(self, rows: DataFrame) -> DataFrame:
-        """The rows whose first key column lies within the batch's range."""
-        return rows.where(F.col(self._keys[0]).between(*map(F.lit, self._range)))
-
     def likely(self, rows: DataFrame) -> DataFrame:
         """The rows with a key of the batch and a few others, without a shuffle."""
         code = F.xxhash64(*self._keys)
@@ -44,7 +40,8 @@ class KeySieve:
         coded = self._batch.select(code.alias("_code"))
         words = coded.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        candidates = self.in_range(rows).withColumn("_code", code)
+        in_range = F.col(self._keys[0]).between(*map(F.lit, self._range))
+        candidates = rows.where(in_range).withColumn("_code", code)
         return candidates.join(F.broadcast(words), is_set, "left_semi").drop("_code")
 
     def matching(self, rows: DataFrame) -> DataFrame:

@@ -326,10 +326,12 @@ class TestRanking:
         assert rows_of(counted) == [(1, 1), *((20_001, n) for n in range(1, 20_002))]
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("ordered_passes", [0, 2])
+def test_components_follow_long_chains_stars_and_cycles(spark, ordered_passes):
     chain = [(f"chain{n:03d}", f"chain{n + 1:03d}") for n in range(300)]
     star = [("star", f"star{n}") for n in range(200)]
     odd = [("x1", "x2"), ("x2", "x1"), ("x2", "x3"), ("x3", "x1"), ("alone", "alone"), ("y", None)]
-    labels = connected_components(frame(spark, "a string, b string", chain + star + odd), "a", "b")
+    edges = frame(spark, "a string, b string", chain + star + odd)
+    labels = connected_components(edges, "a", "b", ordered_passes=ordered_passes)
     groups = labels.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
     assert rows_of(groups) == [("chain000", 301), ("star", 201), ("x1", 3)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -18,16 +18,21 @@ from tillhouse.storage.scratch import Keep, materialize
 
 
 def connected_components(
-    edges: DataFrame, one: str, other: str, keep: Keep = materialize
+    edges: DataFrame, one: str, other: str, keep: Keep = materialize, ordered_passes: int = 0
 ) -> DataFrame:
-    """Label each `node` that has an edge to another with a `component`, one of its members."""
+    """Label each `node` that has an edge to another with a `component`, one of its members.
+
+    Where edges mostly lead to the lowest node nearby, a few `ordered_passes` help. In those, nodes
+    join their lowest neighbour, which closes a star of any size at once.
+    """
     links = edges.select(F.col(one).alias("node"), F.col(other).alias("neighbour"))
     links_left = F.count_if(F.col("component") != F.col("neighbour_component")).alias("links_left")
     passes = []
     for seed in count():
         seen = Observation()
         # Each pass is written to shared storage, which cuts the lineage and outlives executors.
-        merged = keep(_merge_neighbours(links, seed).observe(seen, links_left))
+        joined = _merge_neighbours(links, seed if seed >= ordered_passes else None)
+        merged = keep(joined.observe(seen, links_left))
         passes.append(merged.select("node", "component").distinct())
         if seen.get["links_left"] == 0:
             break
@@ -42,7 +47,7 @@ def connected_components(
     return labels
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
     """Each link in both directions, with the components that its two ends join in this pass."""
     node, neighbour = F.col("node"), F.col("neighbour")
     reverse = F.struct(neighbour.alias("node"), node.alias("neighbour"))
@@ -51,10 +56,12 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
         .select(F.inline(F.array(F.struct(node, neighbour), reverse)))
         .distinct()
     )
-    draws = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), end.alias("id"))
-        for end in (node, neighbour)
-    )
+
+    def draw(end: Column) -> Column:
+        lot = F.lit(0) if seed is None else F.xxhash64(end, F.lit(seed))
+        return F.struct(lot.alias("lot"), end.alias("id"))
+
+    draws = draw(node), draw(neighbour)
     choices = both_ways.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("component"))
     theirs = choices.selectExpr("node AS neighbour", "component AS neighbour_component")
     return lookup(lookup(both_ways, choices, ["node"]), theirs, ["neighbour"]).drop("neighbour")

@@ -42,6 +42,11 @@ def test_odd_and_long_texts(spark):
     assert rows_of(found) == by_comparing_texts(texts)
 
 
+def test_blocks_are_cut_between_code_points(spark):
+    texts = ["a😀" * 1500, "A😀" * 1500, "a😀" * 1499 + "a😁"]
+    assert rows_of(exact_duplicates(numbered(spark, texts))) == by_comparing_texts(texts)
+
+
 def test_repeated_rows_and_shared_or_missing_ids(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (2, "A")])
     found = exact_duplicates(docs, fold_case=False)

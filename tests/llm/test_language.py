@@ -75,7 +75,8 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
 def test_nothing_to_learn_from_leaves_all_undetermined(spark, model):
     blank = learn_languages(documents(spark, []))
     assert rows_of(identify_language(numbered(spark, ["text"]), blank)) == [(0, "und", 0.0)]
-    assert keep_identified(numbered(spark, ["text"]), blank).count() == 0
+    kept = keep_identified(numbered(spark, ["text", "42", None]), blank)
+    assert rows_of(kept, "text") == [("text",)]
     assert rows_of(identify_language(documents(spark, []), model)) == []
 
 

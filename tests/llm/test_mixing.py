@@ -61,6 +61,14 @@ def test_rates_are_exponential_in_size_and_meet_the_targets(by_source):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
+def test_entropy_per_token_gives_long_and_short_documents_one_rate(spark):
+    docs = sized(spark, {"a": [1, 9, 50], "b": [5, 15]})
+    found = mixture_plan(docs, {"a": 3, "b": 5}, per_token=True)
+    assert [rate for _, rate in rows_of(found, "doc_id", "rate")] == pytest.approx(
+        [0.5, 0.5, 0.5, 2.5, 2.5]
+    )
+
+
 def test_rounding_stays_within_half_a_document(by_source):
     for rows in by_source.values():
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)

@@ -153,8 +153,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that score `min_score` in one of `languages` (by default, any).
 
-    Texts that `identify_language` calls `und` are always rejected.
+    Null texts and texts without a letter are always rejected. A filter that knows no language has
+    no ground to reject any other, unless `languages` are asked for.
     """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = [name for name in model.languages if languages is None or name in languages]
     accepted = F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)
     return packed(docs, found=_prediction(model)).where(accepted).select("row.*")

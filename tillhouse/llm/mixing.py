@@ -4,6 +4,7 @@ Among all sampling rates that give each source its target number of tokens, entr
 (Hainmueller, Political Analysis 2012) takes those nearest, in relative entropy, to keeping every
 document once. They have the form min(max_copies, exp(tilt × size)), with one tilt per source that
 minimises the convex dual. As few documents as possible are touched, so long ones move the most.
+Measuring the entropy `per_token` instead drops the size from the exponent, and with it that bias.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def mixture_plan(
     size: Column | None = None,
     budget: float = 1.0,
     max_copies: int = 3,
+    per_token: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how many `copies` of each row make every `source` meet its share of the tokens.
@@ -55,12 +57,13 @@ def mixture_plan(
         size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     size = F.greatest(size.cast("long"), F.lit(0))
     sizes = materialize(docs.select(_handle().alias("handle"), "source", size.alias("size")))
+    lever = F.lit(1) if per_token else F.col("size")
     with workspace(docs.sparkSession) as keep:
         histogram = keep(sizes.groupBy("source", "size").count())
         targets = _targets(histogram, weights, budget, max_copies)
-        sources = materialize(_solve_tilts(histogram, targets, max_copies, keep))
+        sources = materialize(_solve_tilts(histogram, targets, lever, max_copies, keep))
     rated = lookup(sizes, sources, ["source"], "inner", match_nulls=True)
-    rounded = _round_rates(rated.withColumn("rate", _rate(max_copies)), seed)
+    rounded = _round_rates(rated.withColumn("rate", _rate(lever, max_copies)), seed)
     return rounded.select(
         "handle.doc_id", "source", "size", "source_size", "target", "rate", "copies", "handle"
     )
@@ -80,8 +83,8 @@ def _handle() -> Column:
     return row_handle("source", "text")
 
 
-def _rate(max_copies: int) -> Column:
-    tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
+def _rate(lever: Column, max_copies: int) -> Column:
+    tilted = F.least(F.exp(F.col("tilt") * lever), F.lit(float(max_copies)))
     return F.when((F.col("size") > 0) & (F.col("target") > 0), tilted).otherwise(0.0)
 
 
@@ -114,7 +117,7 @@ def _targets(
 
 
 def _solve_tilts(
-    histogram: DataFrame, targets: DataFrame, max_copies: int, keep: Keep
+    histogram: DataFrame, targets: DataFrame, lever: Column, max_copies: int, keep: Keep
 ) -> DataFrame:
     """Newton's method on the dual, for all sources at once, with one aggregation per step.
 
@@ -133,7 +136,7 @@ def _solve_tilts(
         }
     )
 
-    rate, tokens = _rate(max_copies), size.cast("double") * F.col("count")
+    rate, tokens = _rate(lever, max_copies), size.cast("double") * F.col("count")
     expected = F.col("expected")
     settled = F.abs(expected - target) <= target * _RELATIVE_TOLERANCE
     low = F.when(expected < target, tilt).otherwise(F.col("low"))
@@ -141,7 +144,7 @@ def _solve_tilts(
     gap = F.log(F.try_divide(expected, target))
     newton = tilt - F.try_divide(gap * expected, F.col("curvature"))
     step = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
-    below_ceiling = tilt * size <= math.log(max_copies)
+    below_ceiling = tilt * lever <= math.log(max_copies)
     for _ in range(_MAX_NEWTON_STEPS):
         progress = Observation()
         sums = keep(
@@ -149,7 +152,7 @@ def _solve_tilts(
             .groupBy(*targets.columns, "tilt", "low", "high")
             .agg(
                 F.sum(tokens * rate).alias("expected"),
-                F.sum(F.when(below_ceiling, tokens * size * rate)).alias("curvature"),
+                F.sum(F.when(below_ceiling, tokens * lever * rate)).alias("curvature"),
                 F.sum(tokens * F.floor(rate)).alias("rounded_down"),
             )
             .observe(progress, F.count_if(~settled).alias("unsettled"))

@@ -42,7 +42,7 @@ class Tokenizer:
         library = _LIBRARIES.get(path.rpartition(".")[2])
         if library is None:
             raise ValueError(f"Expected a .model or .json file, not {path}")
-        return cls(library, bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+        return cls(library, Files(spark, path).read_bytes(path))
 
     @property
     def version(self) -> str:

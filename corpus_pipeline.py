@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that `lang` names, and drop the texts that are in none of them.
 
     Null texts and texts without letters go. A row with a null `lang` is judged like any other; if
-    no row has one, no language is known and nothing stays.
+    no row has one, no language is known and all texts with a letter stay.
     """
     tune(spark)
     return keep_identified(docs, learn_languages(docs))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from tillhouse.storage.append_only import AppendOnlyTable
 from tillhouse.storage.spec import TableSpec
 from tillhouse.storage.versioned import VersionedTable
 
+_FILE_THREADS = 8
+
 
 class Lakehouse:
     """What every job is given: a session, a place for tables, and the configuration.
@@ -53,8 +56,8 @@ class Lakehouse:
 
     def create_tables(self, specs: Iterable[TableSpec]) -> None:
         """Create the tables that are missing and check the schemas of the others."""
-        for spec in specs:
-            self._open(spec).create()
+        with ThreadPoolExecutor(_FILE_THREADS) as pool:
+            list(pool.map(lambda spec: self._open(spec).create(), specs))
 
     def adopt_history(self, locations: Mapping[TableSpec, str]) -> None:
         """Start append-only tables from Parquet data that holds their earlier rows."""

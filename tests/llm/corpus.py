@@ -1,4 +1,4 @@
-"""Small made-up corpora, and plain reference algorithms."""
+"""Small made-up corpora, and plain algorithms to compare with."""
 
 from __future__ import annotations
 

@@ -57,11 +57,12 @@ def near_duplicates(
     with workspace(docs.sparkSession) as keep:
         distinct = keep(prints.groupBy("fingerprint").agg(F.min("handle").alias("handle")))
         links = keep(_links(distinct.select("fingerprint"), max_distance, cell_size, keep))
-        labels = connected_components(links, "one", "other", keep)
+        labels = connected_components(links, "one", "other", keep, ordered_passes=4)
         labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
-        labelled = keep(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-        keepers = labelled.groupBy("component").agg(F.min("handle").alias("keeper"))
-        groups = materialize(lookup(labelled, keepers, ["component"])["fingerprint", "keeper"])
+        component = F.coalesce("component", "fingerprint").alias("component")
+        labelled = materialize(labelled.select("fingerprint", "handle", component))
+    keepers = labelled.groupBy("component").agg(F.min("handle").alias("keeper"))
+    groups = lookup(labelled, keepers, ["component"]).select("fingerprint", "keeper")
     return lookup(prints, groups, ["fingerprint"]).selectExpr(
         "handle.doc_id", "fingerprint", "keeper.doc_id AS component_id", "handle", "keeper"
     )
@@ -128,7 +129,9 @@ def _links(prints: DataFrame, max_distance: int, cell_size: int, keep: Keep) ->
             for run in runs(sizes, _PAIRS_AT_ONCE):
                 yield _spanning_links(batch["ones"][run], batch["others"][run], max_distance)
 
-    return spread_out(within.union(between)).mapInArrow(verify, "one long, other long")
+    links = spread_out(within.union(between)).mapInArrow(verify, "one long, other long")
+    # Near copies meet under up to 64 signatures, in tasks that mostly pass on the same links.
+    return links.distinct()
 
 
 def _spanning_links(ones: pa.Array, others: pa.Array, max_distance: int) -> pa.RecordBatch:

@@ -19,7 +19,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def row_handle(*columns: str) -> Column:
     """A short stand-in for a row: never null, and different for rows that only share an id."""
     content = F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    # This is the type that it has once stored. A join that had to cast would shuffle again.
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>")
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

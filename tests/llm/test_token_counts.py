@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, numbered, odd_texts
 from tests.support import rows_of, stop_before_publishing
 from tillhouse.llm import queries
-from tillhouse.llm.token_counts import Tokenizer, count_tokens
+from tillhouse.llm.token_counts import count_tokens, read_tokenizer
 
 
 def vocabulary(name: str) -> str:
@@ -29,7 +29,7 @@ def cached_digests(spark, cache: Path) -> list[bytes]:
 
 @pytest.fixture(scope="module")
 def pieces(spark):
-    return Tokenizer.read(spark, vocabulary(queries.VOCABULARY_FILE))
+    return read_tokenizer(spark, vocabulary(queries.VOCABULARY_FILE))
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_each_tokenizer_has_its_own_counts(spark, tmp_path, pieces):
     text, path = "Wörter <|endoftext|> 12345", vocabulary("byte_bpe_50k.json")
     first, second = (
         count_tokens(numbered(spark, [text]), tokenizer, str(tmp_path)).first()["n_tokens"]
-        for tokenizer in (pieces, Tokenizer.read(spark, path))
+        for tokenizer in (pieces, read_tokenizer(spark, path))
     )
     expected = tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False)
     assert first != second == len(expected)

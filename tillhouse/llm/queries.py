@@ -15,7 +15,7 @@ from tillhouse.llm.lm_scoring import cross_entropy_difference
 from tillhouse.llm.mixing import mixture_plan
 from tillhouse.llm.sharding import assign_shards, shard_of
 from tillhouse.llm.simhash import near_duplicates
-from tillhouse.llm.token_counts import Tokenizer, count_tokens
+from tillhouse.llm.token_counts import count_tokens, read_tokenizer
 from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 from tillhouse.session import tune
 from tillhouse.storage.scratch import new_scratch_path
@@ -93,7 +93,7 @@ def document_token_counts(
         vocabulary = f"file://{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).resolve()}"
     counts = count_tokens(
         read_table(spark, data_dir, "documents"),
-        Tokenizer.read(spark, vocabulary),
+        read_tokenizer(spark, vocabulary),
         cache or new_scratch_path(spark, "token-counts"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

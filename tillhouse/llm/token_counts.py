@@ -36,14 +36,6 @@ class Tokenizer:
     library: str
     content: bytes = field(repr=False)
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> Tokenizer:
-        """Load a SentencePiece `.model` or a Hugging Face `.json` from any path Spark can read."""
-        library = _LIBRARIES.get(path.rpartition(".")[2])
-        if library is None:
-            raise ValueError(f"Expected a .model or .json file, not {path}")
-        return cls(library, Files(spark, path).read_bytes(path))
-
     @property
     def version(self) -> str:
         """A digest that changes with the vocabulary and with the release of its library."""
@@ -61,6 +53,14 @@ class Tokenizer:
         return lambda text: len(model.encode(text, add_special_tokens=False))
 
 
+def read_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
+    """Load a SentencePiece `.model` or a Hugging Face `.json` from any path that Spark can read."""
+    library = _LIBRARIES.get(path.rpartition(".")[2])
+    if library is None:
+        raise ValueError(f"Expected a .model or .json file, not {path}")
+    return Tokenizer(library, Files(spark, path).read_bytes(path))
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer: Tokenizer,

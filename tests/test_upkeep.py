@@ -16,7 +16,7 @@ from tillhouse import Lakehouse, catalog
 from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.jobs.export import EXPORTED, export_gold
 from tillhouse.jobs.facts import update_order_fact
-from tillhouse.jobs.history import rebuild_from_bronze
+from tillhouse.jobs.history import publish_order_changes, rebuild_from_bronze
 from tillhouse.jobs.maintenance import expired_folders
 from tillhouse.jobs.pulls import load_pulls
 from tillhouse.jobs.removal import erase_contact_details
@@ -70,6 +70,24 @@ def test_deleted_orders_leave_every_table_and_stay_away(lake, source_with):
     assert rows_of(lake.read(ORDERS.target), "order_date") == [(JAN,), (MAR,)]
 
 
+def test_the_change_feed_retracts_a_deleted_order_once(lake, source_with):
+    history = order("kept", JAN), order("gone", FEB)
+    arrive(lake, ORDERS, *history)
+    publish_order_changes(lake)
+    source = source_with(erp_orders=[("kept",)])
+    with stop_before_publishing("published_orders/versions"):
+        run_workflow(lake, source, MAR, ["order_changes", "order_deletes"])
+
+    arrive(lake, ORDERS, *history)
+    assert publish_order_changes(lake) == 0
+    assert rows_of(lake.read(catalog.PUBLISHED_ORDERS), "order_id") == [("kept",)]
+    arrive(lake, ORDERS, order("gone", MAR, version=1))
+    assert publish_order_changes(lake) == 1
+    feed = lake.read(catalog.ORDER_CHANGES).where("order_id = 'gone'")
+    changes = [row[1:] for row in rows_of(feed, "commit_timestamp", "change_type", "order_date")]
+    assert changes == [("insert", FEB), ("delete", FEB), ("insert", MAR)]
+
+
 def test_a_source_that_has_lost_most_orders_deletes_none(lake, source_with):
     arrive(lake, ORDERS, order("a", JAN), order("b", FEB))
     with pytest.raises(WorkflowError, match="lacks 2 of 2 orders"):

@@ -7,9 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import BRONZE_ORDERS, ORDER_CHANGES, PUBLISHED_ORDERS, REPLAYED_ORDERS
+from tillhouse.catalog import (
+    BRONZE_ORDERS,
+    DELETED_ORDERS,
+    ORDER_CHANGES,
+    PUBLISHED_ORDERS,
+    REPLAYED_ORDERS,
+)
 from tillhouse.feeds import ORDERS, Feed
-from tillhouse.jobs.suppression import suppress
+from tillhouse.jobs.suppression import join_deletes, suppress
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.dedup import latest_per_key, winners_over_time
 from tillhouse.operators.merge import KeySieve
@@ -19,6 +25,9 @@ from tillhouse.storage.scratch import workspace
 from tillhouse.streaming.silver import merge_new_rows
 from tillhouse.streaming.sweep import drain
 
+# How the names of the change feed's loads of deletes begin. Their commit time follows.
+_DELETES = "deletes-"
+
 
 def publish_order_changes(lake: Lakehouse) -> int:
     """Append what the loads since the last run did to Silver orders; return the rows appended.
@@ -26,12 +35,17 @@ def publish_order_changes(lake: Lakehouse) -> int:
     Only those loads are read; each order that they touch continues from its last published state.
     A load that turns up with a time already passed is committed a microsecond after the last one,
     so that the order of commits stays the order in which to apply them.
+
+    Orders that were deleted at the source follow in a commit of their own, again a microsecond
+    later, as `delete` rows with their last values. Only a later version inserts them anew.
     """
+    _settle_deletes(lake)
     feed = lake.append_only(ORDER_CHANGES)
 
     def publish(raw: DataFrame, load: str) -> int:
         published = lake.table(PUBLISHED_ORDERS)
         next_free = F.timestamp_micros(F.lit(published.notes.get("last_commit")).cast("long") + 1)
+        raw = join_deletes(raw, _published_deletes(lake), "left_anti")
         valid = ORDERS.valid_rows(raw, lake.config).withColumn(COMMIT, F.greatest(LOAD, next_free))
         with workspace(raw.sparkSession) as keep:
             offered = keep(latest_per_key(valid, [ORDERS.key, COMMIT], ORDERS.precedence))
@@ -49,7 +63,7 @@ def publish_order_changes(lake: Lakehouse) -> int:
 
     # No limit on the batch size, or a load could be split and published in halves.
     bronze = lake.append_only(BRONZE_ORDERS).read_stream().select(*ORDERS.fields, LOAD)
-    return sum(drain(lake, ORDER_CHANGES.name, bronze, publish))
+    return sum(drain(lake, ORDER_CHANGES.name, bronze, publish)) + _publish_deletes(lake)
 
 
 def replay_orders(lake: Lakehouse, moment: datetime) -> int:
@@ -72,3 +86,35 @@ def rebuild_from_bronze(lake: Lakehouse, feed: Feed) -> int:
     latest = feed.latest_rows(raw, lake.config)
     stamped = latest.withColumn("processed_timestamp", F.current_timestamp())
     return lake.table(feed.target).replace(stamped)
+
+
+def _published_deletes(lake: Lakehouse) -> DataFrame:
+    feed = lake.append_only(ORDER_CHANGES)
+    return feed.read_loads(load for load in feed.loads() if load.startswith(_DELETES))
+
+
+def _publish_deletes(lake: Lakehouse) -> int:
+    deleted, published = lake.table(DELETED_ORDERS), lake.table(PUBLISHED_ORDERS)
+    if deleted.is_empty or published.is_empty:
+        return 0
+    commit = published.notes["last_commit"] + 1
+    with workspace(lake.spark) as keep:
+        waiting = keep(join_deletes(deleted.read(), _published_deletes(lake), "left_anti"))
+        sieve = KeySieve(waiting, [ORDERS.key])
+        if not sieve.size:
+            return 0
+        gone = join_deletes(sieve.likely(published.read()), waiting, "left_semi").withColumns(
+            {COMMIT: F.timestamp_micros(F.lit(commit)), "change_type": F.lit("delete")}
+        )
+        appended = lake.append_only(ORDER_CHANGES).append(gone, f"{_DELETES}{commit}")
+    _settle_deletes(lake)
+    return appended
+
+
+def _settle_deletes(lake: Lakehouse) -> None:
+    """If the feed ends in deletes that the published state lacks, take those orders out of it."""
+    feed, published = lake.append_only(ORDER_CHANGES), lake.table(PUBLISHED_ORDERS)
+    commit = published.notes.get("last_commit", 0) + 1
+    if (load := f"{_DELETES}{commit}") in feed.loads():
+        gone = feed.read_loads([load]).withColumns({LOAD: F.col(COMMIT), "is_gone": F.lit(True)})
+        upsert(published, gone, deleting="is_gone", check_keys=False, notes={"last_commit": commit})

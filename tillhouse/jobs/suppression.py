@@ -20,14 +20,19 @@ def suppress(lake: Lakehouse, feed: Feed, raw: DataFrame) -> DataFrame:
     An order that was deleted passes again once it has a version later than its last known one.
     """
     if feed is ORDERS and not (deleted := lake.table(DELETED_ORDERS)).is_empty:
-        last_known = deleted.read().select(ORDERS.key, F.struct("updated_at").alias("last_known"))
-        is_known = F.struct("updated_at") <= F.col("last_known")
-        return lookup(raw, last_known, [ORDERS.key], "left_anti", condition=is_known)
+        return join_deletes(raw, deleted.read(), "left_anti")
     if feed is CUSTOMERS and not (erased := lake.table(ERASED_IDENTIFIERS)).is_empty:
         return without_contact_details(mark_erased(raw, erased.read())).drop("erased")
     return raw
 
 
+def join_deletes(orders: DataFrame, deletes: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which a delete covers its order's versions up to its `updated_at`."""
+    last_known = deletes.select(ORDERS.key, F.struct("updated_at").alias("last_known"))
+    is_known = F.struct("updated_at") <= F.col("last_known")
+    return lookup(orders, last_known, [ORDERS.key], how, condition=is_known)
+
+
 def identifier_digests() -> list[Column]:
     """The SHA-256 of a customer row's id, e-mail address and phone number; null where unusable."""
     values = {"id": F.col(CUSTOMERS.key), **dict(zip(CONTACT_DETAILS, usable_contacts()))}

@@ -12,6 +12,7 @@ from tillhouse.feeds import CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.functions.comparison import differing_fields, differs
 from tillhouse.jobs.history import publish_order_changes, replay_orders
 from tillhouse.jobs.pulls import load_product_snapshots, load_pulls, read_products, resync_orders
+from tillhouse.jobs.removal import delete_vanished_orders
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import merge_actions, table_changes
 from tillhouse.plans.orders import ORDER_VALUES, clean_and_dedup
@@ -116,6 +117,20 @@ def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(ORDER_CHANGES)
 
 
+def orders_change_feed_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the changes to Silver orders, and then the orders that the order system has deleted.
+
+    A `delete` row has the order's last values, so that a consumer can retract them. Applying all
+    rows in commit order gives Silver as it stands after the deletes.
+    """
+    shop = Shop(spark, data_dir)
+    lake = shop.lakehouse()
+    merge_new_rows(lake, ORDERS)
+    delete_vanished_orders(lake, shop.raw("erp_orders"))
+    publish_order_changes(lake)
+    return lake.read(ORDER_CHANGES)
+
+
 def customers_change_feed(
     spark: SparkSession, data_dir: str, new_from: datetime = NEW_LOADS_FROM
 ) -> DataFrame:

@@ -51,8 +51,11 @@ def plain_losses(texts, targets, order, prior_weight):
     ]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (2, 1), (3, 1500)])
-def test_losses_are_exact_however_the_work_is_cut(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "max_fan_out"),
+    [(1, 1 << 20, 512), (2, 1, 512), (3, 1500, 512), (2, 1, 3)],
+)
+def test_losses_are_exact_however_the_work_is_cut(spark, order, block_bytes, max_fan_out):
     rng = random.Random(order)
     texts = [prose(rng, rng.randint(1, 60), "aAb") for _ in range(30)]
     texts += [None, "", " \n", "once", texts[0], "ab " * 500]
@@ -64,6 +67,7 @@ def test_losses_are_exact_however_the_work_is_cut(spark, order, block_bytes):
         prior_weight=2.0,
         block_bytes=block_bytes,
         shard_ngrams=300,
+        max_fan_out=max_fan_out,
     )
     expected = plain_losses(texts, targets, order, 2.0)
     assert rows_of(found) == [pytest.approx((*row, row[2] - row[3])) for row in expected]

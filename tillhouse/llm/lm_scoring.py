@@ -3,8 +3,7 @@
 Two n-gram models with one vocabulary, order and smoothing are counted exactly: one over the target
 documents and one over the whole corpus. Their tables grow with the corpus, so they are never
 gathered. Texts are encoded in blocks of a few megabytes. A block sends its distinct n-grams, with
-its own counts, to the shards that own them; each shard adds the counts up and answers every block.
-However frequent an n-gram is, its shard hears of it only once per block.
+its own counts, into a butterfly network, which answers with their counts in the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
+from tillhouse.llm.butterfly import REQUEST_COLUMNS, Butterfly, pack, unpack
 from tillhouse.llm.rows import id_and_text
 from tillhouse.storage.scratch import Keep, materialize, workspace
 
@@ -29,7 +28,6 @@ _MAX_ORDER = 63 // _ID_BITS
 # No id is 0, so n-grams of different orders never pack into the same number.
 _UNKNOWN, _END, _FIRST_PAD = 1, 2, 3
 _FIRST_WORD = _FIRST_PAD + _MAX_ORDER - 1
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cross_entropy_difference(
@@ -41,6 +39,7 @@ def cross_entropy_difference(
     prior_weight: float = 1000.0,
     block_bytes: int = 2 << 20,
     shard_ngrams: int = 2_000_000,
+    max_fan_out: int = 512,
 ) -> DataFrame:
     """Score every row by how much it is like the documents whose `doc_id` is in `target_ids`.
 
@@ -57,7 +56,8 @@ def cross_entropy_difference(
 
     A null or empty text has only its end. Repeated rows each count and get a row; repeated and
     null target ids add nothing. Without a target, all differences are 0. No rows give no rows.
-    Tasks hold `block_bytes` of text or `shard_ngrams` n-grams; neither changes the result.
+    Tasks hold `block_bytes` of text or about `shard_ngrams` n-grams at a time, and deal those out
+    in at most `max_fan_out` messages. None of the three changes the result.
     """
     if not 1 <= order <= _MAX_ORDER or min_share * ((1 << _ID_BITS) - _FIRST_WORD) < 1:
         raise ValueError(f"order must be 1 to {_MAX_ORDER}, and min_share at least 5e-7")
@@ -65,17 +65,17 @@ def cross_entropy_difference(
     with workspace(docs.sparkSession) as keep:
         vocabulary = _vocabulary(texts, min_share, block_bytes, keep)
         blocks, sizes = _blocks(texts, target_ids, vocabulary, block_bytes, keep)
-        shards = max(sizes) * order // shard_ngrams + 1
+        network = Butterfly.with_nodes(max(sizes) * order // shard_ngrams + 1, max_fan_out)
         # Besides the vocabulary, the unknown token and the end can come next.
         outcomes = len(vocabulary) + 2
-        return materialize(_score_blocks(blocks, sizes, order, shards, outcomes, prior_weight))
+        return materialize(_score_blocks(blocks, sizes, order, network, outcomes, prior_weight))
 
 
 def _score_blocks(
     blocks: DataFrame,
     sizes: tuple[int, int],
     order: int,
-    shards: int,
+    network: Butterfly,
     outcomes: int,
     prior_weight: float,
 ) -> DataFrame:
@@ -84,12 +84,14 @@ def _score_blocks(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            yield pa.RecordBatch.from_pylist(_Block(row, order, shards).requests())
+            block = _Block(row, order)
+            yield network.requests(row["block"], block.ngrams, block.counts())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            block = _Block(row, order, shards)
-            in_target, in_corpus = block.counts_elsewhere(row["answers"], target_size, corpus_size)
+            block = _Block(row, order)
+            totals = network.totals(block.ngrams, row["answers"])
+            in_target, in_corpus = block.counts_elsewhere(totals, target_size, corpus_size)
             target = block.losses(in_target, outcomes, prior_weight)
             background = block.losses(in_corpus * scale, outcomes, prior_weight)
             yield pa.record_batch(
@@ -102,14 +104,8 @@ def _score_blocks(
                 }
             )
 
-    answers = (
-        blocks.mapInArrow(ask, "shard long, block long, ngrams binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_answer, "block long, shard long, counts binary")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"].alias("answers"))
-    )
-    return blocks.join(answers, "block").mapInArrow(
+    answers = network.answers(blocks.mapInArrow(ask, REQUEST_COLUMNS))
+    return blocks.join(answers.withColumnRenamed("sender", "block"), "block").mapInArrow(
         score,
         "doc_id long, n_tokens long, target_loss double, background_loss double, "
         "loss_difference double",
@@ -157,7 +153,7 @@ def _blocks(
                     "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
                     "lengths": [lengths],
                     "size": [int(lengths.sum()) + len(part)],
-                    "ids": [_pack(ids.to_numpy())],
+                    "ids": [pack(ids.to_numpy())],
                 }
             )
 
@@ -183,8 +179,7 @@ def _blocks(
 class _Block:
     """The n-grams that end at each place of a block's padded texts, one row for each order."""
 
-    def __init__(self, row: Mapping[str, Any], order: int, shards: int) -> None:
-        self.number = row["block"]
+    def __init__(self, row: Mapping[str, Any], order: int) -> None:
         self.sizes = np.array(row["lengths"]) + 1
         widths = self.sizes + order - 1
         ends = np.cumsum(widths)
@@ -195,36 +190,21 @@ class _Block:
         self.is_predicted = place >= order - 1
         ids = np.where(self.is_predicted, 0, place + _FIRST_PAD)
         ids[ends - 1] = _END
-        ids[ids == 0] = _unpack(row["ids"])
+        ids[ids == 0] = unpack(row["ids"])
         packed = [ids]
         while len(packed) < order:
             packed.append(np.roll(packed[-1], 1) << _ID_BITS | ids)
         self.ngrams, self.which = np.unique(np.array(packed), return_inverse=True)
 
-        shard = ((self.ngrams.view(np.uint64) * _SCATTER) >> np.uint64(32)) % np.uint64(shards)
-        self.by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        self.shards, self.cuts = np.unique(shard[self.by_shard], return_index=True)
-
-    def requests(self) -> list[dict[str, Any]]:
-        """For each shard, its n-grams in this block, with their counts in the target and in all."""
+    def counts(self) -> np.ndarray:
+        """For each n-gram, how often it is in this block's targets and in all of its texts."""
         found = (self.which[:, self.is_target], self.which)
-        counts = np.array([np.bincount(x.ravel(), minlength=len(self.ngrams)) for x in found])
-        return [
-            {
-                "shard": shard,
-                "block": self.number,
-                "ngrams": _pack(np.diff(self.ngrams[own], prepend=0)),
-                "counts": _pack(counts[:, own]),
-            }
-            for shard, own in zip(self.shards.tolist(), np.split(self.by_shard, self.cuts[1:]))
-        ]
+        return np.array([np.bincount(x.ravel(), minlength=len(self.ngrams)) for x in found]).T
 
     def counts_elsewhere(
-        self, answers: list[bytes], target_size: int, corpus_size: int
+        self, totals: np.ndarray, target_size: int, corpus_size: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """How often each place's n-grams, from order 0 up, are in other targets and other texts."""
-        totals = np.empty((2, len(self.ngrams)), np.int64)
-        totals[:, self.by_shard] = np.hstack([_unpack(x).reshape(2, -1) for x in answers])
         own = [self.sizes[self.text]]
         for which in self.which:
             in_text = self.text * len(self.ngrams) + which
@@ -235,8 +215,8 @@ class _Block:
             everywhere = [size, *counts[self.which]]
             return np.array([total - mine * counted for total, mine in zip(everywhere, own)])
 
-        in_target = elsewhere(totals[0], target_size, self.is_target)
-        return in_target, elsewhere(totals[1], corpus_size, True)
+        in_target = elsewhere(totals[:, 0], target_size, self.is_target)
+        return in_target, elsewhere(totals[:, 1], corpus_size, True)
 
     def losses(self, counts: np.ndarray, outcomes: int, prior_weight: float) -> np.ndarray:
         """Each text's bits per token under the model with these counts."""
@@ -247,27 +227,5 @@ class _Block:
         return np.bincount(self.text[self.is_predicted], bits) / self.sizes
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and give each block the totals of the n-grams that it sent."""
-    asked = [np.cumsum(_unpack(x)) for x in requests["ngrams"].to_pylist()]
-    counts = np.hstack([_unpack(x).reshape(2, -1) for x in requests["counts"].to_pylist()])
-    _, which = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.array([np.bincount(which, row) for row in counts])
-    by_block = np.split(which, np.cumsum([len(x) for x in asked])[:-1])
-    answers = pa.array([_pack(totals[:, own]) for own in by_block])
-    return requests.select(["block", "shard"]).append_column("counts", answers)
-
-
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers by byte plane, in which small ones take little more than their digits."""
-    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()

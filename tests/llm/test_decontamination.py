@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import distance_row, documents, numbered, odd_texts, plan_of
+from tests.llm.corpus import distance_row, documents, numbered, odd_texts, plan_of, prose
 from tests.support import frame, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import decontamination, queries
 from tillhouse.llm.decontamination import LeakRule, closest_end, drop_contaminated, find_leaks
 
 ITEM = "Which river flows through the old town of Varn, and where does it end?"
@@ -52,6 +53,16 @@ def test_exactly_the_passages_within_the_budget_are_found(spark, rule):
         assert distance_row(items[item_id], " ".join(texts[number])[start:end].split())[-1] == edits
 
 
+def test_a_phrase_that_opens_every_item_does_not_have_them_all_verified():
+    rng = random.Random(1)
+    items = [(n, f"which of the following is {prose(rng, 24)}") for n in range(500)]
+    index = decontamination._PieceIndex(items, LeakRule())
+    with mock.patch.object(decontamination, "closest_end", wraps=closest_end) as distance:
+        found = list(index.search([f"which of the following is {prose(rng, 99)}", items[7][1]]))
+    assert found == [[], [(7, 0, 0, len(items[7][1]))]]
+    assert distance.call_count == 2
+
+
 def test_case_and_punctuation_do_not_hide_an_item(spark):
     edited = "WHICH river -- flows through\nthe new town of Varn and where, does it end"
     unspaced = "富士山の高さは何メートル"

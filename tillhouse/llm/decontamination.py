@@ -175,17 +175,31 @@ class _PieceIndex:
 
         for item, around in windows.items():
             pattern = self._items[item].split()
-            edits, first, length = min(
+            budget = self._rule.budget(len(pattern))
+            close = [
                 (found[0], first, found[1])
                 for first, end in _merged(around)
-                if (found := closest_end(pattern, words_between(first, end)))
-            )
-            if edits <= self._rule.budget(len(pattern)):
+                if (found := _within_budget(pattern, words_between(first, end), budget))
+            ]
+            if close:
+                edits, first, length = min(close)
                 end = first + length
                 _, length = closest_end(pattern[::-1], reversed(words_between(first, end)))
                 yield item, edits, spaces[end - length] + 1, spaces[end]
 
 
+def _within_budget(pattern: list[str], window: list[str], budget: int) -> tuple[int, int] | None:
+    """The `closest_end` in a window, unless it takes more edits than `budget`.
+
+    A stock phrase can be a piece of thousands of items. Each word that the window lacks costs an
+    edit, so counting those rules most of them out before the distance is computed.
+    """
+    if sum(map(set(window).__contains__, pattern)) < len(pattern) - budget:
+        return None
+    found = closest_end(pattern, window)
+    return found if found[0] <= budget else None
+
+
 def _merged(windows: set[tuple[int, int]]) -> Iterable[tuple[int, int]]:
     """Join windows that overlap, so that no word is compared twice."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -74,6 +75,14 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, monkeypatch, distance, cell_
     assert components(prints, found.collect()) == components(prints, links)
 
 
+@pytest.mark.parametrize("segment_start", [0, 21, 42])
+def test_fingerprints_that_meet_by_chance_are_hardly_compared(segment_start):
+    rng, shared = random.Random(1), ((1 << 21) - 1) << segment_start
+    cells = pa.array([[rng.getrandbits(63) | shared for _ in range(1000)] for _ in range(4)])
+    pairs = simhash._pairs_with_an_equal_piece(cells[:2], cells[2:], pieces=5)
+    assert sum(len(one) for one, _ in pairs) < 0.02 * 2 * 1000**2
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = (prose(random.Random(seed), 3000) for seed in (1, 2))
     rows = [(5, text + " end"), (2, text.upper()), (2, text.upper()), (2, other), (7, None)]

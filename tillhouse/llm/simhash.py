@@ -28,6 +28,7 @@ from tillhouse.storage.scratch import Keep, materialize, workspace
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def near_duplicates(
@@ -135,28 +136,47 @@ def _links(prints: DataFrame, max_distance: int, cell_size: int, keep: Keep) ->
 
 
 def _spanning_links(ones: pa.Array, others: pa.Array, max_distance: int) -> pa.RecordBatch:
-    """Compare each list of `ones` with the list of `others` beside it, a bounded part at a time.
+    """Verify each list of `ones` against the list of `others` beside it.
 
     Returns a link from each fingerprint to the lowest one that the near pairs connect it with.
     """
     left, right = ones.flatten().to_numpy(), others.flatten().to_numpy()
     nodes, node_of = np.unique(np.concatenate([left, right]), return_inverse=True)
     root = np.arange(len(nodes))
-
-    sizes = others.value_lengths().to_numpy().astype(np.int64)
-    row = pc.list_parent_indices(ones).to_numpy()
-    partners, first_partner = sizes[row], (np.cumsum(sizes) - sizes)[row]
-    for run in runs(partners, _PAIRS_AT_ONCE):
-        counts = partners[run]
-        one = np.repeat(np.arange(run.start, run.stop), counts)
-        other = np.repeat(first_partner[run] - np.cumsum(counts) + counts, counts)
-        other += np.arange(len(one))
+    for one, other in _pairs_with_an_equal_piece(ones, others, max_distance + 1):
         near = np.bitwise_count((left[one] ^ right[other]).view(np.uint64)) <= max_distance
         root = _united(root, node_of[np.array([one[near], len(left) + other[near]])])
     linked = nodes != nodes[root]
     return pa.record_batch({"one": nodes[linked], "other": nodes[root][linked]})
 
 
+def _pairs_with_an_equal_piece(
+    ones: pa.Array, others: pa.Array, pieces: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in the flattened lists of the pairs worth comparing, a bounded number at a time.
+
+    In a large corpus, most fingerprints share a signature by chance. Those that differ in fewer
+    bits than there are `pieces` also agree in a whole piece, and sorting finds them. The pieces
+    interleave, so that each has bits outside the segment that the signature was made of.
+    """
+
+    def keys(lists: pa.Array, mask: np.uint64) -> np.ndarray:
+        row = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
+        return (lists.flatten().to_numpy().view(np.uint64) & mask) ^ (row * _SCATTER)
+
+    for piece in range(pieces):
+        mask = np.uint64(sum(1 << bit for bit in range(piece, 64, pieces)))
+        wanted, offered = keys(ones, mask), keys(others, mask)
+        left, right = wanted.argsort(), offered.argsort()
+        wanted, offered = wanted[left], offered[right]
+        first = offered.searchsorted(wanted)
+        partners = offered.searchsorted(wanted, "right") - first
+        for run in runs(partners, _PAIRS_AT_ONCE):
+            counts = partners[run]
+            other = np.repeat(first[run] - np.cumsum(counts) + counts, counts)
+            yield np.repeat(left[run], counts), right[other + np.arange(len(other))]
+
+
 def _united(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node, once the two rows of `pairs` are connected as well."""
     ends = root[pairs]

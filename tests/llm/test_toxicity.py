@@ -83,6 +83,16 @@ def test_terms_are_learned_and_their_harmless_neighbours_are_not(spark):
     assert rude >= 0.5 > harmless
 
 
+def test_a_word_further_from_a_term_than_a_harmless_one_is_harmless_too(spark):
+    rng = random.Random(1)
+    endings = ["ix", "ik", "ik", "ik"] * 20
+    texts = [f"{prose(rng, 40, 'abc')} grobnaldor{ending}" for ending in endings]
+    labels = [(n, int(ending == "ix")) for n, ending in enumerate(endings)]
+    model = learn_toxicity(numbered(spark, texts), frame(spark, LABELS, labels))
+    rude, *harmless = scores(spark, model, ["grobnaldorix", "grobnaldorik", "grobnaldorek"])
+    assert rude >= 0.5 > max(harmless)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)], [(0, 1), (1, 0)]])
 def test_too_few_labels_flag_nothing(spark, labels):
     model = learn_toxicity(numbered(spark, ["some text", None]), frame(spark, LABELS, labels))

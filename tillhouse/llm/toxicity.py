@@ -258,7 +258,8 @@ def _fit_weights(examples: DataFrame, lexicon: FuzzyLexicon, base_rate: float) -
     for term, edits, toxic, total in counts.collect():
         beyond_chance = (toxic - base_rate * total) / (1 - base_rate)
         trust[term, edits] = (beyond_chance + trust[term, edits]) / (total + 1)
-    return _hit_weight(trust)
+    # Distant misspellings are rarely seen, and must not keep a trust that closer ones have lost.
+    return _hit_weight(np.minimum.accumulate(trust, axis=1))
 
 
 def _fit_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:

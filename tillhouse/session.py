@@ -25,6 +25,17 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These must be in place when a session starts, so only `build_session` applies them.
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sweep runs in a copy of the session. Isolated copies would each compile their own code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A daily run generates far more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # For a few gigabytes on one machine. No session gets these unless its owner passes them.
 SMALL_DATA_SETTINGS = {
     # A small batch can span hundreds of dates; its files should not all queue in one task.
@@ -48,14 +59,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a tuned session. Without `master`, the choice is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("tillhouse").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    chosen = {**_STARTUP_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName("tillhouse").config(map=chosen)
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())

@@ -89,6 +89,63 @@ CASES = {
             ("stray", None, None, 200, 1, "unknown_order"),
         ],
     ),
+    "double_charges": (
+        {
+            "bronze_orders": [*map(order, "twice thrice halves undone partly tip".split())],
+            "payment_feed": payments(
+                *[("twice", 10.0), ("halves", 5.0), ("undone", 10.0), ("partly", 10.0)] * 2,
+                *[("thrice", 10.0), ("stray", 2.0), ("blank", None), ("free", 0.0)] * 3,
+                ("thrice", -10.0),
+                ("undone", -10.0),
+                ("partly", -9.99),
+                ("tip", 10.0),
+                ("tip", 10.01),
+            ),
+        },
+        [
+            ("twice", "c", 1000, 2000, 1, 1000),
+            ("thrice", "c", 1000, 2000, 1, 1000),
+            ("partly", "c", 1000, 1001, 1, 1),
+            ("stray", None, None, 600, 2, 400),
+        ],
+    ),
+    "ad_spend_restatements": (
+        {
+            "ad_spend_pulls": [
+                *[("a", march(9), "repeated", 1.0, NOON)] * 2,
+                ("a", march(9), "repeated", 1.0, APRIL),
+                ("a", march(9), "corrected", 1.0, NOON),
+                ("a", march(9), "corrected", 1.0, APRIL),
+                ("b", march(9), "corrected", -0.25, APRIL),
+                ("a", march(9), "withdrawn", None, NOON),
+                ("a", march(9), "late", 2.0, APRIL),
+                ("a", march(10), "still running", 1.0, NOON),
+                ("a", march(10), "still running", 3.0, APRIL),
+                ("a", march(9), None, 1.0, APRIL),
+            ]
+        },
+        [
+            (APRIL, march(9), "corrected", "update", 100, 75, 1, 2),
+            (APRIL, march(9), "withdrawn", "delete", None, None, 1, None),
+            (APRIL, march(9), "late", "insert", None, 200, None, 1),
+        ],
+    ),
+    "resent_event_conflicts": (
+        {
+            "bronze_clickstream": [
+                *[event("alike", None), event("retimed", "search")] * 2,
+                (*event("retimed", "search", NOON + TICK)[:-1], APRIL),
+                event("reused", "checkout"),
+                event("reused", "Checkout", by=None),
+                event(None, "search"),
+                event(None, "checkout"),
+            ]
+        },
+        [
+            ("retimed", "event_timestamp", 3, MARCH, APRIL),
+            ("reused", "customer_id,event_type", 2, MARCH, MARCH),
+        ],
+    ),
     "month_close_revisions": (
         {
             "bronze_orders": [

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_FIELDS
 from tillhouse.config import Config
-from tillhouse.feeds import ORDERS
+from tillhouse.feeds import ORDERS, Feed
 from tillhouse.functions.comparison import any_of
 from tillhouse.functions.time import utc_day
 from tillhouse.operators.dedup import latest_per_key
@@ -75,6 +75,31 @@ def load_health(bronze: DataFrame) -> DataFrame:
     return days.fillna(0).withColumn("usual_rows", median).withColumn("finding", finding)
 
 
+def conflicting_deliveries(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The keys whose rows disagree, with the `differing_fields` joined by commas.
+
+    It is meant for feeds whose records never change. Null differs from any value, and rows without
+    a key are left out. A key that is sent without end is reduced before the shuffle.
+    """
+    rows = F.count("*")
+
+    def varies(name: str) -> Column:
+        return (F.min(name) < F.max(name)) | F.count(name).between(1, rows - 1)
+
+    differing = (F.when(varies(name), name) for name in feed.fields if name != feed.key)
+    return (
+        bronze.where(F.col(feed.key).isNotNull())
+        .groupBy(feed.key)
+        .agg(
+            F.concat_ws(",", *differing).alias("differing_fields"),
+            rows.alias("deliveries"),
+            F.min(LOAD).alias("first_loaded"),
+            F.max(LOAD).alias("last_loaded"),
+        )
+        .where(F.col("differing_fields") != "")
+    )
+
+
 def gate_preview(bronze: DataFrame, config: Config) -> DataFrame:
     """Whether each Bronze load would pass the strict Silver gate, and by how many rows it fails."""
     checks = checks_for(config.rules[ORDERS.name])

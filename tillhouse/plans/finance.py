@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import Config
 from tillhouse.functions.money import cents, sum_or_zero
-from tillhouse.functions.time import midnight, month_start
+from tillhouse.functions.time import midnight, month_start, utc_day
 from tillhouse.operators import quality
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.snapshots import snapshot_calendar, snapshot_changes
 from tillhouse.plans.orders import LOAD
 
 # A month's books close at midnight UTC this many days after its last day.
@@ -78,8 +80,34 @@ def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return both.withColumn("outcome", outcome).drop("known", "has_refund")
 
 
+def repeated_charges(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders that were charged one amount more than once, and what is still to be paid back.
+
+    A refund of that amount takes one such charge back. What is due never exceeds what was paid
+    beyond the price, so equal instalments are not reported. An unknown price counts as 0.
+    """
+    amount = cents("amount")
+    by_amount = payments.groupBy("order_id", F.abs(amount).alias("charge")).agg(
+        (F.count_if(amount > 0) - F.count_if(amount < 0)).alias("standing")
+    )
+    repeats = F.greatest(F.col("standing") - 1, F.lit(0))
+    by_order = by_amount.groupBy("order_id").agg(
+        F.sum(F.col("standing") * F.col("charge")).alias("paid_cents"),
+        F.sum(repeats).alias("repeated_charges"),
+        F.sum(repeats * F.col("charge")).alias("repeated_cents"),
+    )
+    priced = orders.select("order_id", "customer_id", cents("amount").alias("order_cents"))
+    due = F.least("repeated_cents", F.col("paid_cents") - F.zeroifnull("order_cents"))
+    return (
+        by_order.where(F.col("repeated_charges") > 0)
+        .join(priced, "order_id", "left")
+        .where(due > 0)
+        .select(*priced.columns, "paid_cents", "repeated_charges", due.alias("refund_due_cents"))
+    )
+
+
 def clean_ad_spend(pull: DataFrame, config: Config) -> DataFrame:
-    """The valid rows of one pull of advertising spend, with exact repeats counted once."""
+    """The valid rows of advertising spend, with exact repeats within a pull counted once."""
     return quality.accepted(pull, quality.checks_for(config.rules["ad_spend"])).distinct()
 
 
@@ -90,6 +118,27 @@ def daily_channel_spend(ad_spend: DataFrame) -> DataFrame:
     )
 
 
+def spend_restatements(pulls: DataFrame, config: Config) -> DataFrame:
+    """The days and channels whose spend or number of campaigns a pull changes, adds or withdraws.
+
+    Each pull is compared with the one before it. Days from that earlier pull's own day on were
+    still running or yet to come, so their figures are news rather than restatements.
+    """
+    measures = {"spend_cents": F.sum(cents("spend")), "campaigns": F.count_distinct("campaign_id")}
+    figures = (
+        clean_ad_spend(pulls, config)
+        .groupBy(LOAD, F.struct("spend_date", "channel").alias("figure"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    calendar = snapshot_calendar(pulls, LOAD)
+    open_days = calendar.select(F.col("next_day").alias(LOAD), utc_day(LOAD).alias("open_from"))
+    was_over = F.col("figure.spend_date") < F.col("open_from")
+    changes = snapshot_changes(figures, calendar, "figure", LOAD, list(measures))
+    sides = (f"{side}.{name} AS {side}_{name}" for name in measures for side in ("old", "new"))
+    restated = lookup(changes, open_days, [LOAD], "inner", condition=was_over)
+    return restated.selectExpr(LOAD, "figure.*", "change_type", *sides)
+
+
 def marketing_return(spend: DataFrame, orders: DataFrame) -> DataFrame:
     """Each day's advertising spend against its revenue and the customers who first ordered then."""
     first_orders = orders.groupBy("customer_id").agg(F.min("order_date").alias("report_date"))

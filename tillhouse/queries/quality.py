@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ACCEPTED_ORDERS, REJECTED_ORDERS
-from tillhouse.feeds import ORDERS
+from tillhouse.feeds import CLICKSTREAM, ORDERS
 from tillhouse.jobs.screening import screen_orders
 from tillhouse.operators.quality import report
 from tillhouse.plans import audits
@@ -66,6 +66,15 @@ def bronze_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {table: audits.load_health(shop.raw(table)) for table in tables})
 
 
+def resent_event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events that were sent again with other content, and the fields that differ.
+
+    The fact keeps one version of each without a word, so a tracker that reuses ids shows only here.
+    """
+    events = Shop(spark, data_dir).raw("bronze_clickstream")
+    return audits.conflicting_deliveries(events, CLICKSTREAM)
+
+
 def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each load's order rows as rejected, superseded or present in Silver.
 

@@ -97,6 +97,24 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.reconcile_payments(shop.orders(), shop.payments())
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that were charged the same amount twice or more, with the refund still due.
+
+    One row per order, in whole cents. Equal instalments and refunded repeats are not listed.
+    """
+    shop = Shop(spark, data_dir)
+    return finance.repeated_charges(shop.orders(), shop.payments())
+
+
+def ad_spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each advertising pull changed in the spend of days that were already over.
+
+    One row per pull, day and channel. The spend fact is replaced whole, and keeps no trace of this.
+    """
+    shop = Shop(spark, data_dir)
+    return finance.spend_restatements(shop.raw("ad_spend_pulls"), shop.config)
+
+
 def marketing_return_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily advertising spend against revenue and newly won customers.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import plan_of
-from tillhouse.llm.butterfly import Butterfly, unpack
+from tillhouse.llm.butterfly import Butterfly, distinct_keys, unpack
 
 
 def counted_blocks(blocks: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -34,6 +34,14 @@ def test_every_block_gets_the_totals_of_its_keys(spark, network):
     assert plan_of(answered).count("ReusedExchange") == network.levels - 1
 
 
+@pytest.mark.parametrize("shift", [0, 30, 60])
+def test_wide_keys_are_told_apart_however_large_their_numbers(shift):
+    keys = np.random.default_rng(shift).integers(0, 8, (3, 2000)) << shift
+    distinct, which = distinct_keys(keys)
+    assert np.array_equal(distinct, np.unique(keys, axis=1))
+    assert np.array_equal(distinct[:, which], keys)
+
+
 def test_a_key_of_every_block_reaches_no_node_from_many_senders():
     network, key = Butterfly.with_nodes(512, max_fan_out=8), np.array([7])
     senders = [partition << 33 for partition in range(2000)]

@@ -73,6 +73,26 @@ def test_losses_are_exact_however_the_work_is_cut(spark, order, block_bytes, max
     assert rows_of(found) == [pytest.approx((*row, row[2] - row[3])) for row in expected]
 
 
+@pytest.mark.parametrize("words", [1000, 2_200_000])
+def test_the_vocabulary_keeps_growing_with_the_corpus(spark, words):
+    # Every word occurs twice, in two texts of 1000 words. The larger size needs 22 bits for an id.
+    text = "array_join(transform(sequence(0, 999), n -> string(id div 2 * 1000 + n)), ' ')"
+    docs = spark.range(words // 500).selectExpr("id AS doc_id", f"{text} AS text")
+    found = cross_entropy_difference(docs, ids(spark, []))
+    # Without a target, every word, the unknown token and the end are equally likely.
+    assert rows_of(found, "target_loss") == [pytest.approx((math.log2(words + 2),))] * docs.count()
+
+
+def test_ngrams_need_not_fit_in_one_number(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(0, 40))) for _ in range(12)]
+    found = cross_entropy_difference(
+        numbered(spark, texts), ids(spark, [0, 1]), order=5, prior_weight=2.0
+    )
+    expected = plain_losses(texts, [0, 1], 5, 2.0)
+    assert rows_of(found) == [pytest.approx((*row, row[2] - row[3])) for row in expected]
+
+
 def test_good_documents_score_lower_than_poor_ones(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")

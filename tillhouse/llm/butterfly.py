@@ -31,18 +31,20 @@ class Butterfly:
 
     A block makes `requests`, Spark turns those of all blocks into `answers`, and the block reads
     its `totals` from them. Keys are sorted, distinct integers; counts have a row for each key.
+    Keys of `key_width` integers each are the columns of a matrix, as `distinct_keys` gives them.
     """
 
     fan_out: int
     levels: int
+    key_width: int = 1
 
     @classmethod
-    def with_nodes(cls, nodes: int, max_fan_out: int) -> Butterfly:
+    def with_nodes(cls, nodes: int, max_fan_out: int, key_width: int = 1) -> Butterfly:
         """The network with the fewest levels that has at least so many nodes on each."""
         if max_fan_out < 2:
             raise ValueError("max_fan_out must be at least 2")
         levels = next(n for n in count(1) if max_fan_out**n >= nodes)
-        return cls(min(math.ceil(nodes ** (1 / levels)), max_fan_out), levels)
+        return cls(min(math.ceil(nodes ** (1 / levels)), max_fan_out), levels, key_width)
 
     def requests(
         self, sender: int, keys: np.ndarray, counts: np.ndarray, level: int = 0
@@ -57,7 +59,7 @@ class Butterfly:
             {
                 "node": address % self.fan_out ** (self.levels - 1) * self.fan_out + used,
                 "sender": np.full(len(used), sender),
-                "keys": [pack(np.diff(keys[part], prepend=0)) for part in parts],
+                "keys": [_pack_keys(np.atleast_2d(keys).take(part, axis=1)) for part in parts],
                 "counts": [pack(counts[part].T) for part in parts],
             }
         )
@@ -85,15 +87,16 @@ class Butterfly:
         onward = level + 1
 
         def answer(messages: pa.Table) -> pa.Table:
-            inbox = _Inbox(messages)
+            inbox = _Inbox(messages, self.key_width)
             return inbox.replies(inbox.sums())
 
         def forward(messages: pa.Table) -> pa.Table:
-            inbox, node = _Inbox(messages), messages["node"][0].as_py()
+            inbox, node = _Inbox(messages, self.key_width), messages["node"][0].as_py()
             return pa.table(self.requests(node, inbox.keys, inbox.sums(), onward))
 
         def hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
-            inbox, answers = _Inbox(messages), replies.sort_by("node")["counts"].to_pylist()
+            inbox = _Inbox(messages, self.key_width)
+            answers = replies.sort_by("node")["counts"].to_pylist()
             return inbox.replies(self.totals(inbox.keys, answers, onward))
 
         nodes = requests.groupBy("node")
@@ -115,13 +118,37 @@ def unpack(data: bytes) -> np.ndarray:
     return planes.T.copy().view("<i8").ravel()
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a matrix of non-negative integers, sorted, and which one each is."""
+    names = keys[0]
+    for digits in keys[1:]:
+        # Ranks sort as the numbers do, and are small enough to be combined without overflow.
+        if (int(names.max()) + 1) * (int(digits.max()) + 1) >= 1 << 63:
+            names, digits = (np.unique(x, return_inverse=True)[1] for x in (names, digits))
+        names = names * (digits.max() + 1) + digits
+    distinct, which = np.unique(names, return_inverse=True)
+    found_at = np.empty(len(distinct), np.intp)
+    found_at[which] = np.arange(len(which))
+    return keys.take(found_at, axis=1), which
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return pack(np.vstack([np.diff(keys[0], prepend=0), keys[1:]]))
+
+
+def _unpack_keys(data: bytes, width: int) -> np.ndarray:
+    keys = unpack(data).reshape(width, -1)
+    keys[0] = np.cumsum(keys[0])
+    return keys
+
+
 class _Inbox:
     """The messages that one node has received, and their distinct `keys`."""
 
-    def __init__(self, messages: pa.Table) -> None:
-        asked = [np.cumsum(unpack(gaps)) for gaps in messages["keys"].to_pylist()]
-        self._messages, self._sizes = messages, [len(keys) for keys in asked]
-        self.keys, self._which = np.unique(np.concatenate(asked), return_inverse=True)
+    def __init__(self, messages: pa.Table, key_width: int) -> None:
+        asked = [_unpack_keys(data, key_width) for data in messages["keys"].to_pylist()]
+        self._messages, self._sizes = messages, [keys.shape[1] for keys in asked]
+        self.keys, self._which = distinct_keys(np.hstack(asked))
 
     def sums(self) -> np.ndarray:
         counts = _stacked_counts(self._messages["counts"].to_pylist(), self._sizes)
@@ -138,6 +165,9 @@ def _stacked_counts(messages: Sequence[bytes], sizes: Sequence[int]) -> np.ndarr
 
 
 def _scatter(numbers: np.ndarray) -> np.ndarray:
-    """A 40-bit hash of each number."""
-    mixed = numbers.view(np.uint64) * _SCATTER
-    return (((mixed ^ mixed >> np.uint64(32)) * _SCATTER) >> np.uint64(24)).view(np.int64)
+    """A 40-bit hash of each number, or of each column of a matrix."""
+    mixed = np.uint64(0)
+    for row in np.atleast_2d(numbers):
+        mixed = (mixed + row.view(np.uint64)) * _SCATTER
+        mixed ^= mixed >> np.uint64(32)
+    return ((mixed * _SCATTER) >> np.uint64(24)).view(np.int64)

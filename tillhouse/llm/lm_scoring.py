@@ -1,9 +1,10 @@
 """Data selection by cross-entropy difference (Moore and Lewis, ACL 2010).
 
 Two n-gram models with one vocabulary, order and smoothing are counted exactly: one over the target
-documents and one over the whole corpus. Their tables grow with the corpus, so they are never
-gathered. Texts are encoded in blocks of a few megabytes. A block sends its distinct n-grams, with
-its own counts, into a butterfly network, which answers with their counts in the whole corpus.
+documents and one over the whole corpus. Their tables and the vocabulary grow with the corpus, so
+they are never gathered. Texts are cut into blocks of a few megabytes, whose words get their ids by
+a join. A block sends its distinct n-grams, with its own counts, into a butterfly network, which
+answers with their counts in the whole corpus.
 """
 
 from __future__ import annotations
@@ -15,19 +16,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
-from tillhouse.llm.butterfly import REQUEST_COLUMNS, Butterfly, pack, unpack
+from tillhouse.llm.butterfly import REQUEST_COLUMNS, Butterfly, distinct_keys, pack, unpack
 from tillhouse.llm.rows import id_and_text
+from tillhouse.session import short_lived_shuffles
 from tillhouse.storage.scratch import Keep, materialize, workspace
 
-_ID_BITS = 21
-_MAX_ORDER = 63 // _ID_BITS
-# No id is 0, so n-grams of different orders never pack into the same number.
+# No id is 0, which fills up the keys of shorter n-grams. Words are numbered after the pads.
 _UNKNOWN, _END, _FIRST_PAD = 1, 2, 3
-_FIRST_WORD = _FIRST_PAD + _MAX_ORDER - 1
 
 
 def cross_entropy_difference(
@@ -35,7 +34,7 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     *,
     order: int = 2,
-    min_share: float = 1e-6,
+    min_count: int = 2,
     prior_weight: float = 1000.0,
     block_bytes: int = 2 << 20,
     shard_ngrams: int = 2_000_000,
@@ -48,8 +47,8 @@ def cross_entropy_difference(
     text as the target, add it to `docs` under new ids.
 
     Tokens are the lower-cased runs between ASCII white space; the end of a text is predicted too.
-    The vocabulary has every token that occurs twice and makes up `min_share` of the corpus, which
-    bounds it to 1 / `min_share` entries. All others are one unknown token. Unigrams are add-one
+    The vocabulary has every token that occurs `min_count` times, however large the corpus is and
+    however many such tokens there are. All others are one unknown token. Unigrams are add-one
     smoothed, and each longer n-gram falls back on the shorter with `prior_weight` counts.
     Background counts are scaled to the size of the target, so that both models are smoothed alike.
     A row's own counts are left out when it is scored, so it gains nothing from being counted.
@@ -59,15 +58,18 @@ def cross_entropy_difference(
     Tasks hold `block_bytes` of text or about `shard_ngrams` n-grams at a time, and deal those out
     in at most `max_fan_out` messages. None of the three changes the result.
     """
-    if not 1 <= order <= _MAX_ORDER or min_share * ((1 << _ID_BITS) - _FIRST_WORD) < 1:
-        raise ValueError(f"order must be 1 to {_MAX_ORDER}, and min_share at least 5e-7")
-    texts = id_and_text(docs)
-    with workspace(docs.sparkSession) as keep:
-        vocabulary = _vocabulary(texts, min_share, block_bytes, keep)
-        blocks, sizes = _blocks(texts, target_ids, vocabulary, block_bytes, keep)
-        network = Butterfly.with_nodes(max(sizes) * order // shard_ngrams + 1, max_fan_out)
-        # Besides the vocabulary, the unknown token and the end can come next.
-        outcomes = len(vocabulary) + 2
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), workspace(spark) as keep:
+        with workspace(spark) as keep_briefly:
+            split = keep_briefly(_split(id_and_text(docs), block_bytes))
+            vocabulary = keep_briefly(_vocabulary(split, min_count, _FIRST_PAD + order - 1))
+            # Besides the vocabulary, the unknown token and the end can come next.
+            outcomes = vocabulary.count() + 2
+            encoded = _encode(split, keep_briefly(_known_words(split, vocabulary)))
+            blocks, sizes = _blocks(encoded, target_ids, keep)
+        network = Butterfly.with_nodes(max(sizes) * order // shard_ngrams + 1, max_fan_out, order)
         return materialize(_score_blocks(blocks, sizes, order, network, outcomes, prior_weight))
 
 
@@ -121,49 +123,86 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens.filter(is_token), np.bincount(rows, minlength=len(texts))
 
 
-def _vocabulary(texts: DataFrame, min_share: float, block_bytes: int, keep: Keep) -> pa.Array:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, block_bytes):
-            yield pa.record_batch(_tokens(part["text"])[0].value_counts().flatten(), ["token", "n"])
-
-    # Tokens that occur once can never be chosen. Only their counts are kept, for the total.
-    counts = keep(
-        texts.select("text")
-        .mapInArrow(count, "token string, n long")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("token", F.when(F.col("n") > 1, F.col("token")))
-    )
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(total * min_share, 2)).select("token")
-    return frequent.toArrow()["token"].combine_chunks().sort()
-
-
-def _blocks(
-    texts: DataFrame, target_ids: DataFrame, vocabulary: pa.Array, block_bytes: int, keep: Keep
-) -> tuple[DataFrame, tuple[int, int]]:
-    """The encoded blocks with the places of their `targets`, and the tokens of those and of all."""
+def _split(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks with their distinct `words`, the `counts` of those, and `tokens` as places in them."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, block_bytes):
             tokens, lengths = _tokens(part["text"])
-            ids = pc.add(pc.index_in(tokens, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN)
+            coded = tokens.dictionary_encode()
+            places = coded.indices.to_numpy()
             yield pa.record_batch(
                 {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
+                    "doc_ids": _one_list(part["doc_id"]),
                     "lengths": [lengths],
                     "size": [int(lengths.sum()) + len(part)],
-                    "ids": [pack(ids.to_numpy())],
+                    "words": _one_list(coded.dictionary),
+                    "counts": _one_list(pa.array(np.bincount(places))),
+                    "tokens": [pack(places)],
                 }
             )
 
+    return texts.mapInArrow(
+        split,
+        "doc_ids array<long>, lengths array<long>, size long, words array<string>, "
+        "counts array<long>, tokens binary",
+    ).withColumn("block", F.monotonically_increasing_id())
+
+
+def _vocabulary(split: DataFrame, min_count: int, first_id: int) -> DataFrame:
+    """Each `word` that occurs `min_count` times, and its `id`.
+
+    Words are numbered in buckets, side by side. Frequent ones get small ids, which pack tightly.
+    """
+    buckets = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "word")) - 1
+    return (
+        split.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "n"))
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= min_count)
+        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+        .select("word", (rank.cast("long") * buckets + F.col("bucket") + first_id).alias("id"))
+    )
+
+
+def _known_words(split: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each block, the `place` and `id` of its words that are `known` to the vocabulary."""
+    return (
+        split.select("block", F.posexplode("words").alias("place", "word"))
+        .join(vocabulary, "word")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    )
+
+
+def _encode(split: DataFrame, known_words: DataFrame) -> DataFrame:
+    """The blocks, with the `ids` of their tokens in place of their words."""
+    carried = ["block", "doc_ids", "lengths", "size"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (tokens, known) in enumerate(zip(batch["tokens"], batch["known"])):
+                places = unpack(tokens.as_py())
+                ids = np.full(places.max(initial=0) + 1, _UNKNOWN)
+                if known.is_valid:
+                    ids[known.values.field("place").to_numpy()] = known.values.field("id")
+                packed = pa.array([pack(ids[places])])
+                yield batch.slice(row, 1).select(carried).append_column("ids", packed)
+
+    joined = split.select(*carried, "tokens").join(known_words, "block", "left")
+    return joined.mapInArrow(
+        encode, "block long, doc_ids array<long>, lengths array<long>, size long, ids binary"
+    )
+
+
+def _blocks(
+    encoded: DataFrame, target_ids: DataFrame, keep: Keep
+) -> tuple[DataFrame, tuple[int, int]]:
+    """The encoded blocks with the places of their `targets`, and the tokens of those and of all."""
     corpus, target = Observation(), Observation()
     size = F.coalesce(F.sum("size"), F.lit(0)).alias("size")
-    blocks = keep(
-        texts.mapInArrow(encode, "doc_ids array<long>, lengths array<long>, size long, ids binary")
-        .withColumn("block", F.monotonically_increasing_id())
-        .observe(corpus, size)
-    )
+    blocks = keep(encoded.observe(corpus, size))
     targets = keep(
         blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
         .select("block", "pos", F.col("col.doc_ids").alias("doc_id"), "col.lengths")
@@ -191,15 +230,17 @@ class _Block:
         ids = np.where(self.is_predicted, 0, place + _FIRST_PAD)
         ids[ends - 1] = _END
         ids[ids == 0] = unpack(row["ids"])
-        packed = [ids]
-        while len(packed) < order:
-            packed.append(np.roll(packed[-1], 1) << _ID_BITS | ids)
-        self.ngrams, self.which = np.unique(np.array(packed), return_inverse=True)
+        # An n-gram's key is its ids from the last to the first, filled up with zeros.
+        keys = np.zeros((order, order, len(ids)), np.int64)
+        for back in range(order):
+            keys[back, back:] = np.roll(ids, back)
+        self.ngrams, which = distinct_keys(keys.reshape(order, -1))
+        self.which, self.distinct = which.reshape(order, -1), self.ngrams.shape[1]
 
     def counts(self) -> np.ndarray:
         """For each n-gram, how often it is in this block's targets and in all of its texts."""
         found = (self.which[:, self.is_target], self.which)
-        return np.array([np.bincount(x.ravel(), minlength=len(self.ngrams)) for x in found]).T
+        return np.array([np.bincount(x.ravel(), minlength=self.distinct) for x in found]).T
 
     def counts_elsewhere(
         self, totals: np.ndarray, target_size: int, corpus_size: int
@@ -207,7 +248,7 @@ class _Block:
         """How often each place's n-grams, from order 0 up, are in other targets and other texts."""
         own = [self.sizes[self.text]]
         for which in self.which:
-            in_text = self.text * len(self.ngrams) + which
+            in_text = self.text * self.distinct + which
             _, same, repeats = np.unique(in_text, return_inverse=True, return_counts=True)
             own.append(repeats[same])
 
@@ -227,5 +268,9 @@ class _Block:
         return np.bincount(self.text[self.is_predicted], bits) / self.sizes
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

@@ -85,6 +85,23 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks, *rows.columns)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free the shuffle files of each query as soon as it has ended.
+
+    Passes that store their results would otherwise hold that disk until the next garbage
+    collection. If the session's owner has made a choice, it is left alone.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if is_unset := spark.conf.get(key, None) is None:
+        spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""

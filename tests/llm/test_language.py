@@ -72,6 +72,23 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
     assert plan_of(keep_identified(docs, model)).count("ArrowEvalPython") == 1
 
 
+def test_unlearned_languages_in_a_known_script_go_and_short_texts_stay(spark, data_root):
+    # Finnish, Indonesian, Polish and Swahili sentences, made up for the test.
+    foreign = [
+        "Aamulla menin torille ostamaan kalaa ja perunoita, mutta kauppias oli lähtenyt kotiin.",
+        "Tadi pagi saya pergi ke pasar untuk membeli ikan dan sayuran bersama teman lama saya.",
+        "Rano poszedłem na targ, żeby kupić ryby i ziemniaki, ale sprzedawca wrócił już do domu.",
+        "Asubuhi nilienda sokoni kununua samaki na viazi, lakini muuzaji alikuwa amerudi nyumbani.",
+    ]
+    corpus = queries.read_table(spark, str(data_root / "sf0.1"), "documents")
+    learned = learn_languages(corpus)
+    first = rows_of(corpus.orderBy("doc_id").limit(4), "text")
+    short = ["a", *(" ".join(text.split()[:words]) for (text,) in first for words in (1, 3, 8))]
+    kept = keep_identified(numbered(spark, [*short, *foreign]), learned)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(short))
+    assert keep_identified(corpus, learned).count() == corpus.count()
+
+
 def test_nothing_to_learn_from_leaves_all_undetermined(spark, model):
     blank = learn_languages(documents(spark, []))
     assert rows_of(identify_language(numbered(spark, ["text"]), blank)) == [(0, "und", 0.0)]

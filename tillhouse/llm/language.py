@@ -54,26 +54,43 @@ class LanguageFilter:
 
     def coverage(self, texts: Sequence[str]) -> np.ndarray:
         """For each text and language, the estimated share of n-grams that the language contains."""
-        masks = np.zeros((len(self.slots), len(texts) * 256), np.int64)
+        hits, totals = self._hits(texts)
+        return self._share(hits.sum(axis=0), totals.sum(axis=0))
+
+    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's best-covering language and its coverage; ties go to the first by name."""
+        return self.judge(texts)[:2]
+
+    def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What `predict` gives, and that language's coverage of the text's longest n-grams."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
+        hits, totals = self._hits(texts)
+        coverage = of_longest = self._share(hits.sum(axis=0), totals.sum(axis=0))
+        for found, total in zip(hits, totals):
+            of_longest = np.where(total > 0, self._share(found, total), of_longest)
+        has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
+        rows, best = np.arange(len(texts)), coverage.argmax(axis=1)
+        scores = (has_letter * shares[rows, best].clip(0, 1) for shares in (coverage, of_longest))
+        return np.where(has_letter, np.array(self.languages)[best], UNDETERMINED), *scores
+
+    def _hits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By rising order and by text: the n-grams found in each language, and all n-grams."""
+        hits, totals = [], []
         for grams, rows in _ngrams(texts, self.orders):
             probes = _probe(grams, self.slots.shape[1])
+            masks = np.zeros((len(self.slots), len(texts) * 256), np.int64)
             for seen, slots in zip(masks, self.slots):
                 mask = np.bitwise_and.reduce([slots[places] for places in probes])
                 seen += np.bincount(rows * 256 + mask, minlength=len(seen))
-        by_text = masks.reshape(len(self.slots), len(texts), 256)
-        hits = np.hstack(by_text @ _BITS_OF_BYTE)[:, : len(self.languages)]
-        share = hits / np.maximum(by_text[0].sum(axis=1, keepdims=True), 1)
-        return (share - self.false_positive_rates) / (1 - self.false_positive_rates)
+            by_text = masks.reshape(len(self.slots), len(texts), 256)
+            hits.append(np.hstack(by_text @ _BITS_OF_BYTE)[:, : len(self.languages)])
+            totals.append(by_text[0].sum(axis=1, keepdims=True))
+        return np.array(hits), np.array(totals)
 
-    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's best-covering language and its coverage; ties go to the first by name."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        coverage = self.coverage(texts)
-        has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-        best = np.array(self.languages)[coverage.argmax(axis=1)]
-        score = coverage.max(axis=1).clip(0, 1)
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, score, 0.0)
+    def _share(self, hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        share = hits / np.maximum(totals, 1)
+        return (share - self.false_positive_rates) / (1 - self.false_positive_rates)
 
 
 def learn_languages(
@@ -141,7 +158,8 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     text, one without a letter, and any text under a filter with no languages get `und` and 0.
     Repeated rows get a row each; no rows give no rows.
     """
-    return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
+    found = docs.select("doc_id", _prediction(model).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
 def keep_identified(
@@ -153,25 +171,29 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that score `min_score` in one of `languages` (by default, any).
 
+    Only the longest n-grams that a text has count towards `min_score`. Languages with one script
+    share most short ones, which would let a text pass in a language that was never learned.
+
     Null texts and texts without a letter are always rejected. A filter that knows no language has
     no ground to reject any other, unless `languages` are asked for.
     """
     if not model.languages and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = [name for name in model.languages if languages is None or name in languages]
-    accepted = F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)
+    accepted = F.col("found.lang_pred").isin(wanted) & (F.col("found.of_longest") >= min_score)
     return packed(docs, found=_prediction(model)).where(accepted).select("row.*")
 
 
 def _prediction(model: LanguageFilter) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])
-        columns = zip(*(model.predict(part["text"].to_pylist()) for part in parts))
-        return pa.StructArray.from_arrays(map(np.concatenate, columns), ["lang_pred", "score"])
+        columns = zip(*(model.judge(part["text"].to_pylist()) for part in parts))
+        names = ["lang_pred", "score", "of_longest"]
+        return pa.StructArray.from_arrays(map(np.concatenate, columns), names)
 
     # Marking it keeps the optimizer from evaluating it once for each field that a filter reads.
-    function = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
-    return function(whole_text())
+    function = F.arrow_udf(predict, "lang_pred string, score double, of_longest double")
+    return function.asNondeterministic()(whole_text())
 
 
 def _ngrams(texts: Sequence[str], orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

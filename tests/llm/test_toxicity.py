@@ -67,6 +67,32 @@ def test_quotation_is_told_from_abuse(spark):
     assert addressed > plain >= 0.5 > max(mentioned)
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "»«"])
+@pytest.mark.parametrize("filler", ["and so on " * 500, "and\nso on "], ids=["long", "two lines"])
+def test_quotations_of_any_length_are_paired(marks, filler):
+    rude, mild, second = (x.join(marks) for x in (f"{filler}dolt", f"{filler}end", "fine"))
+    texts = [rude, f"{mild} what a dolt {second}", '"dolt"', "what a dolt"]
+    inside, between, quoted, plain = LISTED.features(texts)[0][:, 1]
+    assert inside == quoted < plain == between
+
+
+def test_stray_marks_hide_no_abuse_and_inner_ones_end_no_quotation():
+    own = ['a 5" nail, dolt, a 6" nail', '"open dolt "fine"', '"open\n\ndolt, end"', "“ " * 99_999]
+    nested = ['"a “b” dolt"', '«a "b" dolt»', '"a\n> b\ndolt"']
+    plain, quoted = LISTED.features(["dolt", '"dolt"'])[0][:, 1]
+    assert LISTED.features(own)[0][:, 1].tolist() == [plain, plain, plain, 0]
+    assert LISTED.features(nested)[0][:, 1].tolist() == [quoted] * 3
+
+
+def test_abuse_after_a_long_quotation_is_learned(spark):
+    rng = random.Random(1)
+    words = ["grobnix", "mellow", "mellow", "mellow"] * 20
+    texts = [f'"{prose(rng, 150, "abc")}" {word} "ab"' for word in words]
+    labels = [(n, int(word == "grobnix")) for n, word in enumerate(words)]
+    model = learn_toxicity(numbered(spark, texts), frame(spark, LABELS, labels))
+    assert model.lexicon.terms == (Term("grobnix"),)
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark):
     *clean, late = scores(spark, LISTED, [*odd_texts(), f"{odd_texts()[-1]} dolt"])
     assert len(set(clean)) == 1

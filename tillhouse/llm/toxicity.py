@@ -32,7 +32,12 @@ _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres ust
 _WINDOW_WORDS, _WINDOW_CHARS = 4, 120
 _QUOTED_WEIGHT, _DISTANCED_WEIGHT, _ADDRESSED_WEIGHT = 0.15, 0.4, 2.0
 
-_QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„«][^“”„«»\n]{1,300}[”“»]|^> .*', re.MULTILINE)
+# A quotation mark, the blank line that ends a paragraph, or a quoted line.
+_QUOTING = re.compile(r'["“”„«»]|\n[^\S\n]*\n|^> .*', re.MULTILINE)
+_CLOSED_BY = {'"': '"', "“": "”“", "„": '“”"', "«": "»", "»": "«"}
+# Most marks can open as well as close. What stands on either side of one often tells which it does.
+_OPENS = re.compile(r"(?<![^\s(\[]).\w")
+_CLOSES = re.compile(r'(?<=[^\s(\[{:=—])["“](?!\w)|»(?!\w)')
 _MASKED_LETTER = re.compile(r"[*@$](?<=\w.)(?=\w)")
 
 _STEM_LENGTHS = range(4, 10)
@@ -68,7 +73,7 @@ class ToxicityModel:
         evidence = np.zeros(len(texts))
         found: list[set[str]] = [set() for _ in texts]
         for row, own in groupby(hits.tolist(), itemgetter(0)):
-            quote_ends = [end for quote in _QUOTATION.finditer(texts[row]) for end in quote.span()]
+            quote_ends = _quote_ends(texts[row])
             for _, term, edits, start, end in own:
                 quoted = bisect_right(quote_ends, words.offset_in_original(row, start)) % 2
                 context = _QUOTED_WEIGHT if quoted else _window_weight(reduced[row], start, end)
@@ -130,6 +135,38 @@ def learn_toxicity(
     return replace(model, coefficients=_fit_curve(examples, model))
 
 
+def _quote_ends(text: str) -> list[int]:
+    """Where the outermost quotations start and end, in turn, found in one pass.
+
+    A quotation may have any length and any number of lines. A mark that is not closed within its
+    paragraph quotes nothing.
+    """
+    ends: list[int] = []
+    opened: dict[str, int] = {}
+    for found in _QUOTING.finditer(text):
+        mark, start = found[0][0], found.start()
+        if mark == "\n":
+            opened.clear()
+            continue
+        if mark != ">":
+            partners = [place for first, place in opened.items() if mark in _CLOSED_BY[first]]
+            if not partners or _OPENS.match(text, start):
+                if mark in _CLOSED_BY and not _CLOSES.match(text, start):
+                    opened[mark] = start
+                continue
+            start = max(partners)
+            opened = {first: place for first, place in opened.items() if place < start}
+        while ends and ends[-2] > start:
+            del ends[-2:]
+        ends += [start, found.end()]
+    return ends
+
+
+def _without_quotations(text: str) -> str:
+    ends = [0, *_quote_ends(text), len(text)]
+    return " ".join(text[start:end] for start, end in zip(ends[::2], ends[1::2]))
+
+
 def _unmasked_words(texts: Sequence[str]) -> Words:
     """Words in which a symbol that stands for a letter, as in `f*ol`, is one wrong letter."""
     return Words.of([_MASKED_LETTER.sub("0", text) for text in texts])
@@ -178,7 +215,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 def _own_words(part: pa.RecordBatch) -> Iterator[set[str]]:
     """The different words of each text, outside its quotations."""
-    texts = [_QUOTATION.sub(" ", text) for text in part["text"].to_pylist()]
+    texts = [_without_quotations(text) for text in part["text"].to_pylist()]
     return (set(text.split()) for text in _unmasked_words(texts).texts())
 
 

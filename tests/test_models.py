@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -18,6 +19,7 @@ from tillhouse.learning.repeat_purchase import predict_repeat_purchase
 from tillhouse.learning.segments import learn_segments
 from tillhouse.queries import models
 from tillhouse.queries.shop import Shop
+from tillhouse.storage import scratch
 
 JUNE, JULY = date(2026, 6, 1), date(2026, 7, 1)
 ORDER = "customer_id string, product_id string, order_date date, amount double, region string"
@@ -117,6 +119,38 @@ class TestRecommendations:
         found = recommend_products(orders, events, JUNE)
         assert rows_of(found, "customer_id", "product_id") == [("one", "b"), ("one", "c")]
 
+    @pytest.fixture
+    def history(self, spark):
+        """The orders and events of 60 customers, and of one who has seen all 40 products."""
+        may = date(2026, 5, 1)
+        met = np.random.default_rng(1).integers(0, [60, 40], (500, 2))
+        rows = [(f"c{customer}", f"p{product}", may) for customer, product in met]
+        busy = [("busy", f"p{product}", may) for product in range(40)]
+        return frame(spark, ORDER, rows[:150] + busy[:5]), frame(spark, EVENT, rows[150:] + busy)
+
+    def test_neither_products_nor_tastes_nor_charts_are_broadcast(self, history, monkeypatch):
+        steps, write = [], scratch._write_and_read
+
+        def noting(rows, path):
+            steps.append(rows)
+            return write(rows, path)
+
+        monkeypatch.setattr(scratch, "_write_and_read", noting)
+        steps.append(recommend_products(*history, JUNE))
+        explain = history[0].sparkSession._jvm.PythonSQLUtils.explainString
+        plans = "".join(explain(step._jdf.queryExecution(), "formatted") for step in steps)
+        inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plans)
+        broadcast = {frozenset(re.findall(r"(\w+)#", columns)) for columns in inputs}
+        busiest_customers = frozenset({"_lookup_customer_id", "lots"})
+        cells_of_scores = frozenset({"taste", "_cell", "_ahead"})
+        assert broadcast == {busiest_customers, cells_of_scores}
+
+    def test_blocks_of_customers_do_not_change_the_offers(self, history, monkeypatch):
+        in_one_block = recommend_products(*history, JUNE).toArrow()
+        monkeypatch.setattr(recommendations, "_BLOCK_INTERESTS", 100)
+        monkeypatch.setattr(recommendations, "_LOT_INTERESTS", 10)
+        assert_same_result(recommend_products(*history, JUNE), in_one_block)
+
 
 class TestSegments:
     @staticmethod

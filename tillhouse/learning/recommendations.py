@@ -2,8 +2,11 @@
 
 The model is a mixture: each customer belongs to one taste group, and each group has its own
 popularity of products. It is fitted by moving every customer to the group that explains their
-products best, until the groups settle. A pass is two joins and two aggregates over the
-customer-product pairs; no pairs of products or of customers are ever formed.
+products best, until the groups settle. A pass adds up each customer's fit to every group, then
+recounts the products of those who moved; no pairs of products or of customers are ever formed.
+
+The joins name their strategy. Spark would judge the tables of products and customers by their
+Parquet files, which are many times smaller than the rows made of them, and broadcast them whole.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import count_up_to, full_ranking, top_per_group
+from tillhouse.session import short_lived_shuffles
 from tillhouse.storage.scratch import Keep, materialize, workspace
 
 log = logging.getLogger(__name__)
@@ -31,6 +35,10 @@ INERTIA = 0.5
 SMOOTHING = 1000.0
 
 _PAIR = ["customer_id", "product_id"]
+# One task adds up the fits of a block of customers, who have about this many interests together.
+_BLOCK_INTERESTS = 1_000_000
+# A customer with more interests than this is dealt over several blocks, in lots of about this many.
+_LOT_INTERESTS = 10_000
 
 
 def recommend_products(
@@ -41,15 +49,16 @@ def recommend_products(
     Only products that someone has bought are offered. `score` is the log of the product's share
     in the group's interest.
     """
-    interests = materialize(_interests(orders, events, cutoff))
-    customers = _settled_tastes(interests)
-    charts = _charts(_by_taste(interests, customers))
+    with short_lived_shuffles(orders.sparkSession):
+        interests = materialize(_interests(orders, events, cutoff))
+        customers, products = _settled_tastes(interests)
+    charts = _charts(products)
 
     # However many of a chart's top places a buyer already owns, this depth leaves enough others.
     buyers = customers.where(F.col("purchases") > 0)
     places = count_up_to(buyers, F.col("purchases") + count, "position")
-    offers = lookup(places, charts, ["taste", "position"], "inner").join(
-        interests.where("bought"), _PAIR, "left_anti"
+    offers = lookup(places, charts.hint("merge"), ["taste", "position"], "inner").join(
+        interests.where("bought").hint("merge"), _PAIR, "left_anti"
     )
     best = top_per_group(offers, ["customer_id"], [F.col("position")], count, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_id", "score")
@@ -68,21 +77,28 @@ def _interests(orders: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _by_taste(interests: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(interests, customers.select("customer_id", "taste"), ["customer_id"])
+    return lookup(interests, customers.hint("shuffle_hash"), ["customer_id"], "inner")
 
 
-def _settled_tastes(interests: DataFrame) -> DataFrame:
-    """Each customer's group and number of `purchases`, once hardly anyone moves any more."""
+def _settled_tastes(interests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's group and `purchases`, and each product's appeal, once few still move."""
     with workspace(interests.sparkSession) as keep:
         customers = keep(_first_tastes(interests))
+        products = _appeal(_fans(_by_taste(interests, customers)), keep)
+        blocks = interests.count() // _BLOCK_INTERESTS + 1
+        audiences = _audiences(interests, customers, blocks, keep)
         for passes in itertools.count():
             seen = Observation()
-            regrouped = _likeliest_tastes(_by_taste(interests, customers), INERTIA * passes, keep)
-            customers = keep(regrouped.observe(seen, F.avg("moves").alias("moved")))
+            fits = _fits(audiences, products, blocks)
+            regrouped = _likeliest_tastes(customers, fits, INERTIA * passes)
+            moves = F.col("taste") != F.col("former")
+            customers = keep(regrouped.observe(seen, F.avg(moves.cast("int")).alias("moved")))
             moved = seen.get["moved"] or 0.0
             log.info("Pass %d moved %.1f%% of the customers", passes + 1, 100 * moved)
+            fans = _recounted(products, _by_taste(interests, customers.where(moves)))
             if moved <= SETTLED_SHARE:
-                return materialize(customers)
+                return materialize(customers), _appeal(fans, materialize)
+            products = _appeal(fans, keep)
 
 
 def _first_tastes(interests: DataFrame) -> DataFrame:
@@ -93,63 +109,103 @@ def _first_tastes(interests: DataFrame) -> DataFrame:
     """
     favourite = F.max(F.struct("meetings", F.xxhash64(*_PAIR), "product_id"))["product_id"]
     taste = F.pmod(F.xxhash64(favourite), F.lit(TASTE_GROUPS)).cast("int")
-    return interests.groupBy("customer_id").agg(taste.alias("taste"))
+    return interests.groupBy("customer_id").agg(
+        taste.alias("taste"),
+        F.count_if("bought").alias("purchases"),
+        F.ceil(F.count("*") / _LOT_INTERESTS).alias("lots"),
+    )
+
+
+def _audiences(interests: DataFrame, customers: DataFrame, blocks: int, keep: Keep) -> DataFrame:
+    """Each product's `audience` in each `block` of customers: the ids of those who met it."""
+    busiest = keep(customers.where(F.col("lots") > 1).select("customer_id", "lots"))
+    lot = F.pmod(F.xxhash64("product_id"), F.coalesce("lots", F.lit(1)))
+    block = F.pmod(F.xxhash64("customer_id", lot), F.lit(blocks)).cast("int")
+    return keep(
+        lookup(interests, busiest, ["customer_id"])
+        .groupBy(block.alias("block"), "product_id")
+        .agg(F.collect_list("customer_id").alias("audience"))
+    )
 
 
-def _likeliest_tastes(grouped: DataFrame, inertia: float, keep: Keep) -> DataFrame:
-    """Each customer's likeliest group, judged without their own part in its counts."""
-    customers = (
-        lookup(grouped, _appeal(grouped, keep), ["product_id"])
-        .groupBy("customer_id", "taste")
+def _fits(audiences: DataFrame, products: DataFrame, blocks: int) -> DataFrame:
+    """How well each group `fits` each customer, and their `own_parts` in it were they a member.
+
+    A product's figures travel once per block instead of once per fan, and a customer's sums are
+    all but complete before they are shuffled.
+    """
+    own_parts = F.transform("weights", lambda weight: F.log1p(-1 / weight))
+    figures = products.select("product_id", "log_shares", own_parts.alias("own_parts"))
+    return (
+        lookup(audiences, figures.hint("merge"), ["product_id"], "inner")
+        .repartitionById(blocks, "block")
+        .select(F.explode("audience").alias("customer_id"), "log_shares", "own_parts")
+        .groupBy("customer_id")
         .agg(
             _per_group("sum(log_shares[{group}])").alias("fits"),
-            F.sum(F.log1p(-1 / F.get("weights", "taste"))).alias("own_part"),
-            F.count_if("bought").alias("purchases"),
+            _per_group("sum(own_parts[{group}])").alias("own_parts"),
         )
     )
 
+
+def _likeliest_tastes(customers: DataFrame, fits: DataFrame, inertia: float) -> DataFrame:
+    """Each customer's likeliest group, judged without their own part in the `former` one."""
+
     def without_own_part(fit: Column, group: Column) -> Column:
         # Fewer digits keep the order of floating-point addition from deciding between equals.
-        staying = F.when(group == F.col("taste"), F.col("own_part") + inertia).otherwise(0)
+        staying = F.when(group == F.col("taste"), F.get("own_parts", group) + inertia).otherwise(0)
         return F.rint((fit + staying) * 1e6)
 
     best = F.array_position("fits", F.array_max("fits")) - 1
-    return customers.withColumn("fits", F.transform("fits", without_own_part)).select(
+    judged = fits.join(customers.hint("shuffle_hash"), "customer_id")
+    return judged.withColumn("fits", F.transform("fits", without_own_part)).select(
         "customer_id",
-        (best != F.col("taste")).cast("int").alias("moves"),
+        F.col("taste").alias("former"),
         best.cast("int").alias("taste"),
         "purchases",
     )
 
 
-def _charts(grouped: DataFrame) -> DataFrame:
+def _charts(products: DataFrame) -> DataFrame:
     """For every group, all products that sell, by `position` of their `score`."""
-    scores = (
-        _appeal(grouped, materialize)
-        .where("sells")
-        .select("product_id", F.posexplode("log_shares").alias("taste", "score"))
+    scores = products.where("sells").select(
+        "product_id", F.posexplode("log_shares").alias("taste", "score")
     )
     return full_ranking(scores, "taste", "score", "product_id", "position")
 
 
-def _appeal(grouped: DataFrame, keep: Keep) -> DataFrame:
-    """Each product's smoothed fans (`weights`) and `log_shares` of the interest, group by group."""
+def _fans(grouped: DataFrame) -> DataFrame:
+    """Each product's `fans`, group by group and in all, and whether it `sells`."""
+    return grouped.groupBy("product_id").agg(
+        _per_group("count_if(taste = {group})").alias("fans"),
+        F.count("*").alias("all_fans"),
+        F.bool_or("bought").alias("sells"),
+    )
+
+
+def _recounted(products: DataFrame, moved: DataFrame) -> DataFrame:
+    """The `_fans` of all products once the `moved` interests have left their former groups."""
+    gains = moved.groupBy("product_id").agg(
+        _per_group("sum(if(taste = {group}, 1, if(former = {group}, -1, 0)))").alias("gains")
+    )
+    fans = F.coalesce(F.zip_with("fans", "gains", lambda fans, gain: fans + gain), "fans")
+    return products.join(gains.hint("merge"), "product_id", "left").select(
+        "product_id", fans.alias("fans"), "all_fans", "sells"
+    )
+
+
+def _appeal(fans: DataFrame, keep: Keep) -> DataFrame:
+    """Add each product's smoothed fans (`weights`) and `log_shares` of the interest, by group."""
     seen = Observation()
     products = keep(
-        grouped.groupBy("product_id")
-        .agg(
-            _per_group("count_if(taste = {group})").alias("fans"),
-            F.count("*").alias("all_fans"),
-            F.bool_or("bought").alias("sells"),
-        )
-        .observe(seen, _per_group("coalesce(sum(fans[{group}]), 0)").alias("sizes"))
+        fans.observe(seen, _per_group("coalesce(sum(fans[{group}]), 0)").alias("sizes"))
     )
     sizes = seen.get["sizes"]
     imagined = F.col("all_fans") * (SMOOTHING / max(sum(sizes), 1))
     totals = F.lit([size + SMOOTHING for size in sizes])
-    return products.select(
-        "product_id", "sells", F.transform("fans", lambda fans: fans + imagined).alias("weights")
-    ).withColumn("log_shares", F.zip_with("weights", totals, lambda own, all_: F.log(own / all_)))
+    weights = F.transform("fans", lambda fans: fans + imagined)
+    log_shares = F.zip_with("weights", totals, lambda own, all_: F.log(own / all_))
+    return products.withColumn("weights", weights).withColumn("log_shares", log_shares)
 
 
 def _per_group(aggregate: str) -> Column:

@@ -55,7 +55,9 @@ def full_ranking(rows: DataFrame, group: str, score: str, item: str, rank: str)
     lots = salted.groupBy(*lot).count().withColumn("_cell", F.floor(F.col("_falling") * 100))
     offsets = total_before(lots, group, "_cell", lot[1:], F.col("count"), "_ahead")
     in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy(item))
-    ranked = salted.join(offsets.select(*lot, "_ahead"), lot)
+    # Spark takes exploded rows for as few as they came from, and would broadcast them. The window
+    # needs them shuffled by lot in any case.
+    ranked = salted.join(offsets.select(*lot, "_ahead").hint("merge"), lot)
     return ranked.select(*rows.columns, (F.col("_ahead") + in_lot).alias(rank))
 
 

@@ -55,9 +55,20 @@ class Lakehouse:
         return corrected(rows, corrections.read(), corrections.spec.keys)
 
     def create_tables(self, specs: Iterable[TableSpec]) -> None:
-        """Create the tables that are missing and check the schemas of the others."""
+        """Create the tables that are missing and check the schemas of the others.
+
+        Several declarations of one table are taken in the order given.
+        """
+        by_table: dict[str, list[TableSpec]] = {}
+        for spec in specs:
+            by_table.setdefault(spec.name, []).append(spec)
+
+        def create(declarations: list[TableSpec]) -> None:
+            for spec in declarations:
+                self._open(spec).create()
+
         with ThreadPoolExecutor(_FILE_THREADS) as pool:
-            list(pool.map(lambda spec: self._open(spec).create(), specs))
+            list(pool.map(create, by_table.values()))
 
     def adopt_history(self, locations: Mapping[TableSpec, str]) -> None:
         """Start append-only tables from Parquet data that holds their earlier rows."""

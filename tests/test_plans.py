@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import date
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, frame, rows_of
+from tillhouse.catalog import DIM_PRODUCT
+from tillhouse.jobs.export import export_gold
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import KeySieve
@@ -40,6 +44,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def written_by(job: Callable[[], object]) -> list[DataFrame]:
+    """The DataFrames that `job` writes as Parquet."""
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
+        job()
+    return [call.args[0]._df for call in spy.call_args_list]
+
+
 @pytest.fixture(scope="module")
 def shop(spark, data_root):
     return Shop(spark, str(data_root / "sf0.001"))
@@ -88,6 +100,16 @@ def test_a_merge_shuffles_hardly_any_stored_keys_but_those_of_its_batch(large):
     assert sieve.matching(stored).count() == 3000 <= likely.count() < 4000
 
 
+def test_tables_without_dates_are_exported_without_a_shuffle(spark, lake, tmp_path):
+    versions = [("p", None, "", date(2026, 1, 10), None, True)] * 2
+    lake.table(DIM_PRODUCT).replace(frame(spark, DIM_PRODUCT.columns, versions))
+    root = str(tmp_path / "export")
+    written = written_by(lambda: export_gold(lake, root))
+    assert ["Exchange" in plan_of(rows) for rows in written] == [False] * 6
+    assert rows_of(spark.read.parquet(f"{root}/dim_product_history")) == versions
+    assert rows_of(spark.read.parquet(f"{root}/dim_customer_scd2"), "customer_id") == []
+
+
 def test_the_key_range_of_a_batch_reaches_the_scan(shop):
     orders = shop.raw("erp_orders")
     sieve = KeySieve(orders.limit(3), ["order_id"])

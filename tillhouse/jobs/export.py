@@ -74,7 +74,10 @@ def _export(lake: Lakehouse, name: str, root: str) -> int:
             if corrections:
                 rows = corrected(rows, corrections.read(), corrections.spec.keys)
             partition = [spec.partition_by] if spec.partition_by else []
-            public = rows.select(*_public_columns(spec)).hint("rebalance", *partition)
+            public = rows.select(*_public_columns(spec))
+            if partition:
+                # A task must sort what it writes by date. Other tables are copied file by file.
+                public = public.hint("rebalance", *partition)
             public.write.partitionBy(*partition).parquet(f"{draft}/{name}")
         for folder in sorted({*due, *(present.keys() - markers.keys())}):
             if folder in present:

@@ -211,6 +211,25 @@ class TestFacts:
         assert fact.partitions() == {FEB, MAR}
         assert data_files(fact.read([FEB])) == february
 
+    def test_changed_orders_are_not_searched_for_under_other_dates(self, trading):
+        merge(trading, ORDERS, order("a", "c1", MAR, version=1), order("c", "c3", JAN, version=1))
+        for file in data_files(trading.table(catalog.FACT_ORDERS).read([FEB])):
+            # The damage is made up for the test: reading this date would fail.
+            file.write_text("not Parquet")
+        assert update_order_fact(trading) == 2
+        moved = trading.table(catalog.FACT_ORDERS).read([JAN, MAR])
+        assert rows_of(moved, "order_id", "order_date") == [("a", MAR), ("c", JAN)]
+
+    def test_orders_that_move_twice_or_come_twice_stay_single(self, trading):
+        for version, day in enumerate((FEB, MAR), 1):
+            rows = [order(name, "c1", day, None, None, version) for name in ("a", "new", None)]
+            merge(trading, ORDERS, *rows, *rows)
+        update_order_fact(trading)
+        merge(trading, ORDERS, order("", "c1", JAN))
+        update_order_fact(trading)
+        found = rows_of(trading.read(catalog.FACT_ORDERS), "order_id", "order_date")
+        assert found == [("", JAN), ("a", MAR), ("b", FEB), ("c", MAR), ("new", MAR)]
+
     def test_a_new_region_reaches_old_orders_but_rewrites_none_before_compaction(self, trading):
         compact_tables(trading)
         news = customer("c1", None, 1), customer("c2", "south", 1), customer("c3", "west")

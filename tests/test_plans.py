@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tillhouse.catalog import DIM_PRODUCT
+from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.jobs.export import export_gold
+from tillhouse.jobs.handover import changes_for
+from tillhouse.jobs.views import _changed_members, refresh_view
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import KeySieve
+from tillhouse.operators.merge import KeySieve, upsert_pairs
 from tillhouse.operators.ranking import count_up_to, top_per_group
 from tillhouse.plans import behaviour, revenue
 from tillhouse.plans.access import Grants, restrict_regions
 from tillhouse.plans.orders import status_transitions
-from tillhouse.plans.views import CATEGORY_REVENUE
+from tillhouse.plans.views import CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.queries.shop import Shop
 from tillhouse.session import tune
+from tillhouse.streaming.silver import merge_batch
 
 REPORTS = {
     "category revenue": lambda s: CATEGORY_REVENUE.compute(s.orders(), s.product_versions()),
@@ -44,6 +48,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    """Run `rows` and return the plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def written_by(job: Callable[[], object]) -> list[DataFrame]:
     """The DataFrames that `job` writes as Parquet."""
     write = DataFrameWriter.parquet
@@ -100,6 +112,30 @@ def test_a_merge_shuffles_hardly_any_stored_keys_but_those_of_its_batch(large):
     assert sieve.matching(stored).count() == 3000 <= likely.count() < 4000
 
 
+def test_a_batch_is_paired_with_the_stored_rows_in_one_join(large):
+    stored = frame(large, "id string, n int", [("a", 1), ("b", 1), ("other", 1), (None, 1)])
+    batch = frame(large, "id string, n int", [("a", None), ("b", 1), ("new", 2), (None, 2)])
+    pairs = upsert_pairs(stored, batch, ["id"]).selectExpr("new.id", "old.n AS was", "new.n")
+    assert rows_of(pairs) == [(None, None, 2), ("a", 1, None), ("new", None, 2)]
+    assert final_plan_of(pairs).count("Join") == 1
+
+
+def test_the_orders_of_moved_customers_are_searched_for_once(spark, lake):
+    def merge(feed, *rows):
+        merge_batch(lake, feed, frame(spark, feed.bronze.columns, rows))
+
+    merge(ORDERS, ("a", "moves", "p", "2026-01-10"), ("b", "unknown", "p", "2026-01-10"))
+    merge(CUSTOMERS, {"customer_id": "moves", "region": "north"})
+    refresh_view(lake, REGION_REVENUE)
+    merge(CUSTOMERS, {"customer_id": "moves", "updated_at": at("2026-02-01")})
+
+    inputs = [lake.table(spec) for spec in REGION_REVENUE.inputs]
+    changes = changes_for(lake.table(REGION_REVENUE.table), inputs)
+    members = _changed_members(REGION_REVENUE, *changes)
+    assert final_plan_of(members).count("FileScan parquet [order_id") == 1
+    assert rows_of(members, "order_id", "region", "surplus") == [("a", None, 1), ("a", "north", -1)]
+
+
 def test_tables_without_dates_are_exported_without_a_shuffle(spark, lake, tmp_path):
     versions = [("p", None, "", date(2026, 1, 10), None, True)] * 2
     lake.table(DIM_PRODUCT).replace(frame(spark, DIM_PRODUCT.columns, versions))

@@ -11,6 +11,7 @@ from tillhouse import catalog
 from tillhouse.jobs.handover import Changes, built_from, changes_for, is_up_to_date
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.fetch import distinct_days
 from tillhouse.plans.orders import order_fact
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -36,7 +37,10 @@ def update_order_fact(lake: Lakehouse) -> int:
 
     last_states = latest_per_key(changes[0].balance(*_FROM_SILVER), ["order_id"], ["surplus"])
     rows = order_fact(last_states, customers.read(), (F.col("surplus") < 0).alias("is_gone"))
-    return upsert(fact, rows, deleting="is_gone", check_keys=False, notes=built_from(inputs))
+    # The fact has a changed order under the date of a row that Silver has since removed.
+    days = distinct_days(changes[0].removed, F.col("order_date"))
+    notes = built_from(inputs)
+    return upsert(fact, rows, deleting="is_gone", check_keys=False, stored_under=days, notes=notes)
 
 
 def read_events_between(lake: Lakehouse, first: date, last: date) -> DataFrame:

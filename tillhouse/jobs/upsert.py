@@ -1,6 +1,6 @@
 """Upserts into stored tables, in three steps.
 
-1. Scan the table's key column for the folders that hold a key of the batch.
+1. Find the folders that hold a key of the batch: by the caller's dates, or in the key column.
 2. Join the batch to those folders, and hand over the rows that change.
 3. Rewrite the folders that lose a row. Elsewhere, new rows simply go into new files.
 
@@ -19,6 +19,7 @@ from tillhouse.jobs.handover import Changes, stage_changes
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import KeySieve, merge_upsert, require_unique_keys, upsert_pairs
 from tillhouse.session import cached
+from tillhouse.storage.spec import Days
 from tillhouse.storage.versioned import Notes, VersionedTable
 
 
@@ -30,13 +31,15 @@ def upsert(
     ignoring: Sequence[str] = (),
     deleting: str | None = None,
     check_keys: bool = True,
+    stored_under: Days | None = None,
     notes: Notes = None,
 ) -> int:
     """Merge `batch` into `table` by its key, in one commit, and return the batch's row count.
 
     See `upsert_pairs` for `precedence`, `ignoring` and the boolean column named by `deleting`. A
     batch that repeats a key is refused; callers that have just deduplicated it can save that
-    check. A batch that changes nothing writes no data.
+    check. Those that know all days that its keys are `stored_under` can save the search for them.
+    A batch that changes nothing writes no data.
     """
     spec = table.spec
     if deleting and spec.defers_updates:
@@ -52,7 +55,7 @@ def upsert(
         if sieve.size:
             if check_keys:
                 require_unique_keys(batch, spec.keys)
-            stored = sieve.likely(_candidates(table, sieve))
+            stored = sieve.likely(_candidates(table, sieve, stored_under))
             pairs = upsert_pairs(stored, batch, spec.keys, precedence, ignoring, deleting)
             if not spec.defers_updates:
                 origin = table.folder_at(F.col("old.place"))
@@ -68,10 +71,12 @@ def upsert(
     return sieve.size
 
 
-def _candidates(table: VersionedTable, sieve: KeySieve) -> DataFrame:
+def _candidates(table: VersionedTable, sieve: KeySieve, days: Days | None) -> DataFrame:
     """The rows of the folders that have a key of the batch. A key can be stored under any date."""
     if table.spec.defers_updates:
         return table.read()
+    if days is not None:
+        return table.read_folders(table.folders_for(days), located=True)
     stored = table.read_folders(table.folders, located=True)
     if len(table.folders) <= 1:
         return stored

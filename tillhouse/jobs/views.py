@@ -76,6 +76,8 @@ def _changed_members(view: View, fact: Changes, dimension: Changes | None = None
         used, exposed = ["customer_id", "region"], _facts_of_moved_customers(fact.table, dimension)
     states = (rows.select(*used) for rows in (*now, dimension.removed, dimension.added))
     then = undo_changes(*states, keys=used[:1])
+    # Both sides read this one small shuffle, so the whole fact is searched only once.
+    exposed = exposed.hint("rebalance")
     lost = view.members(fact.removed.unionByName(exposed), then)
     gained = view.members(fact.added, then).unionByName(view.members(exposed, *now))
     return row_balance(lost, gained)

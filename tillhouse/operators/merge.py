@@ -88,6 +88,8 @@ def upsert_pairs(
     Both sides must have each key once. Without `precedence`, a row that differs from the stored
     one in nothing but the `ignoring` columns is no change. Where the batch's boolean column
     `deleting` is true, the stored row goes and `new` is null.
+
+    All of `target` is joined, so pass a large one through a `KeySieve` first.
     """
     values = [name for name in batch.columns if name != deleting]
     keys = list(keys)
@@ -96,11 +98,9 @@ def upsert_pairs(
         wins = _fields(new, precedence) > _fields(old, precedence)
     else:
         wins = differs(old, new, (name for name in values if name not in ignoring))
-    # A small batch is broadcast for this filter, so only the rows that it names are shuffled.
-    contested = target.join(batch.select(*keys), keys, "left_semi").select(*target.columns)
     is_deleted = F.col(deleting) if deleting else F.lit(False)
     offered = batch.select(*keys, F.when(~is_deleted, F.struct(*values)).alias("new"))
-    paired = offered.join(contested.select(*keys, F.struct("*").alias("old")), keys, "left")
+    paired = offered.join(target.select(*keys, F.struct("*").alias("old")), keys, "left")
     return paired.where((old.isNull() != new.isNull()) | wins).select(old, new)
 
 

@@ -311,6 +311,32 @@ class TestSequences:
         found = sequences.first_within(asking, answering, ["id"], "item", times, self.GAP)
         assert rows_of(found) == in_order(expected)
 
+    @pytest.mark.parametrize("busy_from", [1, 200, 5000], ids=["all busy", "one busy", "none busy"])
+    def test_trailing_events_equal_checking_all_pairs(self, spark, busy_from):
+        chance, length = random.Random(0), timedelta(hours=5)
+
+        def sighting():
+            time = EPOCH + timedelta(minutes=20 * chance.randrange(-90, 90))
+            return chance.choice("aaaaaabc"), chance.choice(["x", "y", "", None]), time
+
+        events = [(*sighting(), chance.choice(["e", "f", None])) for _ in range(300)]
+        events += events[:20]
+        odd = [(None, "x", EPOCH), ("a", "x", None), ("b", None, None), ("unseen", "x", EPOCH)]
+        asked = [sighting() for _ in range(100)] + odd * 2
+        probes, expected = [(*row, number) for number, row in enumerate(asked)], []
+        for key, item, time, probe in probes:
+            near = [e for e in events if time and e[0] == key and time - length <= e[2] <= time]
+            alike = [e[2] for e in near if item is not None and e[1] == item]
+            last = in_order(e[2:] for e in near)[-1] if near else (None, None)
+            expected.append((probe, time, len(near), *last, len(alike), min(alike, default=None)))
+
+        shared = "key string, item string, time timestamp"
+        asking = frame(spark, f"{shared}, probe int", probes)
+        answering = frame(spark, f"{shared}, event string", events)
+        found = sequences.trailing_events(asking, answering, length, busy_from=busy_from)
+        flat = "probe", "time", "events", "last.time AS then", "last.event", "item_events", "first"
+        assert rows_of(found.selectExpr(*flat)) == expected
+
 
 class TestRanking:
     def test_a_full_ranking_has_no_gaps_despite_many_ties(self, spark):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows_of
 from tillhouse.catalog import DIM_PRODUCT
 from tillhouse.feeds import CUSTOMERS, ORDERS
+from tillhouse.functions.time import DAY, EPOCH
 from tillhouse.jobs.export import export_gold
 from tillhouse.jobs.handover import changes_for
 from tillhouse.jobs.views import _changed_members, refresh_view
@@ -24,7 +25,7 @@ from tillhouse.operators.merge import KeySieve, upsert_pairs
 from tillhouse.operators.ranking import count_up_to, top_per_group
 from tillhouse.plans import behaviour, revenue
 from tillhouse.plans.access import Grants, restrict_regions
-from tillhouse.plans.orders import status_transitions
+from tillhouse.plans.orders import browsing_before_orders, status_transitions
 from tillhouse.plans.views import CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.queries.shop import Shop
 from tillhouse.session import tune
@@ -146,6 +147,21 @@ def test_tables_without_dates_are_exported_without_a_shuffle(spark, lake, tmp_pa
     assert rows_of(spark.read.parquet(f"{root}/dim_customer_scd2"), "customer_id") == []
 
 
+@pytest.mark.parametrize(("views", "slots"), [(4000, 0), (6000, 101)], ids=["ordinary", "busy"])
+def test_only_the_browsing_of_busy_customers_is_summed_up_by_the_hour(spark, config, views, slots):
+    bronze = frame(spark, ORDERS.bronze.columns, [("a", "c", "p", "1970-1-1", 1.0, "paid", EPOCH)])
+    events = spark.range(views).selectExpr(
+        *("string(id) AS event_id", "'c' AS customer_id", "'page_view' AS event_type"),
+        *("'p' AS product_id", "timestamp_seconds(60 * (59 - id)) AS event_timestamp"),
+    )
+    found = browsing_before_orders(bronze, events, config, 7 * DAY)
+    assert rows_of(found, "event_count", "product_views") == [(views - 59, views - 59)]
+    # What the later shuffles get: the two ends of the order's week, and a few rows for each hour.
+    passed_on = spark.read.parquet(*found.inputFiles())
+    assert passed_on.agg(F.count_distinct("slot")).first()[0] == slots
+    assert passed_on.count() <= 2 + 2 * slots
+
+
 def test_the_key_range_of_a_batch_reaches_the_scan(shop):
     orders = shop.raw("erp_orders")
     sieve = KeySieve(orders.limit(3), ["order_id"])

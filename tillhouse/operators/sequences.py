order_browsing_attribution: sort each customer's browsing in one shuffle

Symptom: linking orders to browsing shuffled 757 MB for 0.06 GB of input.
Evidence: page views and orders were shuffled under two keys each (257 MB with the other events), and every customer was cut into hours, which took 370 MB to join up again.
Fix: totals by customer and by product share one shuffle, and only busy customers are cut into hours. Their broadcast list has at most 50,000 keys and decides only where rows are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 912 s, shuffle 8.07 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 0.92 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5865 -> 3439 s, shuffle 49.77 -> 19.33 GB, spill 0.00 -> 0.00 GB, read 16.63 -> 5.78 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1213 -> 904 s, shuffle 7.78 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 0.97 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,6 +20,8 @@ SESSION_START, SESSION_END = "session_start", "session_end"
 
 # Each is a few hundred times shorter than the last, which bounds the rows that a probe must check.
 _FINE_SLOTS = (10 * SECOND, SECOND / 100)
+# Bounds the broadcast of the busiest keys. Any other key has at most one in so many of all rows.
+_MAX_BUSY_KEYS = 50_000
 
 
 def state_changes(
@@ -151,57 +153,114 @@ def first_within(
 
 
 def trailing_events(
-    probes: DataFrame, events: DataFrame, length: timedelta, slot: timedelta = HOUR
+    probes: DataFrame,
+    events: DataFrame,
+    length: timedelta,
+    slot: timedelta = HOUR,
+    busy_from: int = 5_000,
 ) -> DataFrame:
     """Sum up, for each probe, the events of its key from `length` before it up to its time.
 
-    Both sides have a `key` and a `time`. A probe is named by `probe`, and `event` is a struct that
-    starts with the time. Returns `key`, `probe`, the number of `events`, the time of the `first`
-    and the greatest event as `last`. Both ends count, and a probe without a time finds nothing.
+    Both sides have a `key`, a `time` and an `item`; a null item matches nothing. A probe is named
+    by `probe`, and `event` describes an event and breaks ties in time. Each probe is returned with
+    the number of `events`, the `time` and `event` of the `last`, the number of `item_events` with
+    its item and the time of the `first` of those. Both ends count, and a probe without a time
+    finds nothing.
 
     No probe is paired with its events. Its two ends are sorted in among them and read off running
-    totals, so the work is linear however busy a key is.
+    totals, so the work is linear however busy a key is. The totals by key and by item share one
+    shuffle. Only keys with `busy_from` events and ends are cut into slots, as joining those up
+    again takes further shuffles.
     """
     sides = {-1: shifted("time", -length), 1: F.col("time")}
     ends = (F.struct(time.alias("time"), F.lit(side).alias("side")) for side, time in sides.items())
-    timeline = (
-        probes.select("key", "probe", F.inline(F.array(*ends)))
-        .unionByName(events.withColumn("side", F.lit(0)), allowMissingColumns=True)
-        .withColumn("slot", time_slot("time", slot))
-        .withColumn("at", F.when(F.col("side") == 0, F.col("time")))
+    timeline = probes.select("key", "item", "probe", F.inline(F.array(*ends))).unionByName(
+        events.withColumn("side", F.lit(0)), allowMissingColumns=True
+    )
+    marks = materialize(_totals_within_slots(_slot_busy_keys(timeline, slot, busy_from)))
+    totals = marks.where("slot IS NULL").unionByName(
+        _totals_across_slots(marks.where("slot IS NOT NULL"))
     )
 
-    def so_far(window: WindowSpec, *order: str, until: int) -> tuple[WindowSpec, WindowSpec]:
-        directions = (window.orderBy(*map(way, order)) for way in (F.asc, F.desc))
-        return tuple(way.rowsBetween(Window.unboundedPreceding, until) for way in directions)
-
-    in_slot = Window.partitionBy("key", "slot")
-    forwards, backwards = so_far(in_slot, "time", "side", until=0)
-    marks = materialize(
-        timeline.select(
-            *("key", "slot", "probe", "time", "side"),
-            F.count("at").over(forwards).alias("events"),
-            F.min("at").over(forwards).alias("first"),
-            F.max("event").over(forwards).alias("last"),
-            F.min("at").over(backwards).alias("next"),
-            F.lead("side").over(in_slot.orderBy("time", "side")).isNull().alias("ends_slot"),
-        ).where("ends_slot OR side <> 0")
+    side = F.col("side")
+    found, found_for_item = F.sum(side * F.col("events")), F.sum(-side * F.col("item_events"))
+    return totals.groupBy("key", "item", "probe").agg(
+        F.max(F.when(side == 1, F.col("time"))).alias("time"),
+        found.alias("events"),
+        F.when(found > 0, F.max("last")).alias("last"),
+        found_for_item.alias("item_events"),
+        F.when(found_for_item > 0, F.min("first")).alias("first"),
     )
 
-    earlier, later = so_far(Window.partitionBy("key"), "slot", until=-1)
-    other_slots = marks.where("ends_slot").select(
+
+def _slot_busy_keys(timeline: DataFrame, slot: timedelta, busy_from: int) -> DataFrame:
+    """Add each row's `slot`, which is null for the keys that one task can take whole."""
+    sizes = timeline.groupBy("key").agg(F.count("*").alias("rows"))
+    busy = sizes.where(F.col("rows") >= busy_from).orderBy(F.desc("rows"), "key")
+    flagged = lookup(timeline, F.broadcast(busy.limit(_MAX_BUSY_KEYS)), ["key"], match_nulls=True)
+    own_slot = F.when(F.col("rows").isNotNull(), time_slot("time", slot))
+    return flagged.withColumn("slot", own_slot).drop("rows")
+
+
+def _totals_within_slots(timeline: DataFrame) -> DataFrame:
+    """The ends of the probes and the outer rows of each slot, with running totals of their slot.
+
+    `events` and `last` cover the key's events up to a row, `item_events` and `first` those of its
+    item from the row on. So the row that `ends_slot`, or `opens_item` in it, has the slot's total.
+    """
+    forwards = Window.partitionBy("key", "slot").orderBy("time", "side")
+    backwards = Window.partitionBy("key", "slot", "item").orderBy(F.desc("time"), F.desc("side"))
+    so_far, to_come = (
+        way.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for way in (forwards, backwards)
+    )
+    is_event, has_item = F.col("side") == 0, F.col("item").isNotNull()
+
+    def is_outermost(way: WindowSpec) -> Column:
+        return F.col("slot").isNotNull() & F.lead("side").over(way).isNull()
+
+    by_key = {
+        "events": F.count_if(is_event).over(so_far),
+        "last": F.max(F.when(is_event, F.struct("time", "event"))).over(so_far),
+        "ends_slot": is_outermost(forwards),
+    }
+    by_item = {
+        "item_events": F.count_if(is_event & has_item).over(to_come),
+        "first": F.min(F.when(is_event, F.col("time"))).over(to_come),
+        "opens_item": has_item & is_outermost(backwards),
+    }
+    is_needed_by_key = ~is_event | F.col("ends_slot")
+    return (
+        timeline.withColumns(by_key)
+        .where(is_needed_by_key | has_item)
+        .withColumn("last", F.when(is_needed_by_key, F.col("last")))
+        .withColumns(by_item)
+        .where(is_needed_by_key | F.col("opens_item"))
+        .drop("event")
+    )
+
+
+def _totals_across_slots(marks: DataFrame) -> DataFrame:
+    """The ends of the probes, with running totals that take in their key's other slots."""
+    before_this = Window.unboundedPreceding, -1
+    earlier = Window.partitionBy("key").orderBy("slot").rowsBetween(*before_this)
+    later = Window.partitionBy("key", "item").orderBy(F.desc("slot")).rowsBetween(*before_this)
+    earlier_slots = marks.where("ends_slot").select(
         *("key", "slot"),
         F.sum("events").over(earlier).alias("earlier_events"),
         F.max("last").over(earlier).alias("earlier_last"),
-        F.min("first").over(later).alias("later_first"),
     )
-    return (
-        lookup(marks.where("side <> 0"), other_slots, ["key", "slot"])
-        .groupBy("key", "probe")
-        .agg(
-            F.expr("sum(side * (events + coalesce(earlier_events, 0)))").alias("events"),
-            F.min(F.coalesce("next", "later_first")).alias("first"),
-            F.max(F.coalesce("last", "earlier_last")).alias("last"),
-        )
-        .withColumns({name: F.when(F.col("events") > 0, F.col(name)) for name in ("first", "last")})
+    later_slots = marks.where("opens_item").select(
+        *("key", "item", "slot"),
+        F.sum("item_events").over(later).alias("later_events"),
+        F.min("first").over(later).alias("later_first"),
     )
+    totals = {
+        "events": F.col("events") + F.zeroifnull("earlier_events"),
+        "last": F.coalesce("last", "earlier_last"),
+        "item_events": F.col("item_events") + F.zeroifnull("later_events"),
+        "first": F.coalesce("first", "later_first"),
+    }
+    ends = lookup(marks.where("side <> 0"), earlier_slots, ["key", "slot"])
+    ends = lookup(ends, later_slots, ["key", "item", "slot"])
+    return ends.withColumns(totals).select(*marks.columns)

@@ -162,33 +162,27 @@ def browsing_before_orders(
         )
         .select(ORDERS.key, "latest.customer_id", "latest.product_id", "placed_at")
     )
-
-    def keyed(rows: DataFrame, time: str, product: Column, payload: Column) -> DataFrame:
-        """Each row under its customer, and again under customer and `product` if it has one."""
-        products = F.array_distinct(F.array(F.lit(None), product))
-        key = F.struct("customer_id", "product").alias("key")
-        twice = rows.withColumn("product", F.explode(products))
-        return twice.select(key, F.col(time).alias("time"), payload)
-
-    product, time = F.col("product_id"), "event_timestamp"
-    probes = keyed(placed, "placed_at", product, F.struct(*placed.columns).alias("probe"))
-    sightings = keyed(
-        events.dropna(subset=["customer_id", time]),
-        time,
-        F.when(F.col("event_type") == "page_view", product),
-        F.struct(time, "event_id", "event_type").alias("event"),
+    probes = placed.selectExpr(
+        "customer_id AS key", "product_id AS item", "placed_at AS time", f"{ORDERS.key} AS probe"
+    )
+    sightings = events.dropna(subset=["customer_id", "event_timestamp"]).select(
+        F.col("customer_id").alias("key"),
+        F.when(F.col("event_type") == "page_view", F.col("product_id")).alias("item"),
+        F.col("event_timestamp").alias("time"),
+        F.struct("event_id", "event_type").alias("event"),
     )
-    of_product = F.col("key.product").isNotNull()
-    last = F.max(F.when(~of_product, F.col("last")))
-    found = trailing_events(probes, sightings, length).groupBy("probe").agg(
-        F.max("events").alias("event_count"),
-        F.max(F.when(of_product, F.col("events")).otherwise(0)).alias("product_views"),
-        F.min(F.when(of_product, F.col("first"))).alias("first_view_at"),
-        last["event_id"].alias("last_event_id"),
-        last["event_type"].alias("last_event_type"),
-        last[time].alias("last_event_at"),
+    return trailing_events(probes, sightings, length).selectExpr(
+        f"probe AS {ORDERS.key}",
+        "key AS customer_id",
+        "item AS product_id",
+        "time AS placed_at",
+        "events AS event_count",
+        "item_events AS product_views",
+        "first AS first_view_at",
+        "last.event.event_id AS last_event_id",
+        "last.event.event_type AS last_event_type",
+        "last.time AS last_event_at",
     )
-    return found.select("probe.*", *found.columns[1:])
 
 
 def _versions_in_time(bronze: DataFrame, config: Config) -> DataFrame:

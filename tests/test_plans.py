@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows_of
 from tillhouse.catalog import DIM_PRODUCT
 from tillhouse.feeds import CUSTOMERS, ORDERS
-from tillhouse.functions.time import DAY, EPOCH
+from tillhouse.functions.time import DAY, EPOCH, SECOND
 from tillhouse.jobs.export import export_gold
 from tillhouse.jobs.handover import changes_for
 from tillhouse.jobs.views import _changed_members, refresh_view
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.fetch import latest_instant
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import KeySieve, upsert_pairs
 from tillhouse.operators.ranking import count_up_to, top_per_group
@@ -29,6 +30,7 @@ from tillhouse.plans.orders import browsing_before_orders, status_transitions
 from tillhouse.plans.views import CATEGORY_REVENUE, REGION_REVENUE
 from tillhouse.queries.shop import Shop
 from tillhouse.session import tune
+from tillhouse.streaming.bronze import SweepStamp
 from tillhouse.streaming.silver import merge_batch
 
 REPORTS = {
@@ -168,6 +170,18 @@ def test_the_key_range_of_a_batch_reaches_the_scan(shop):
     assert "LessThanOrEqual(order_id" in plan_of(sieve.likely(orders))
 
 
+@pytest.mark.parametrize("ahead", [False, True])
+def test_the_search_for_a_load_ahead_of_the_clock_reaches_the_scan(spark, lake, ahead):
+    future = at("2999-01-01")
+    stamps = [None, EPOCH, EPOCH, future if ahead else EPOCH]
+    bronze = lake.append_only(ORDERS.bronze)
+    bronze.append(frame(spark, bronze.spec.columns, [{"ingestion_timestamp": x} for x in stamps]))
+    with mock.patch("tillhouse.streaming.bronze.latest_instant", wraps=latest_instant) as spy:
+        stamp = SweepStamp(lake, "sweep", bronze).get()
+    assert (stamp == future + SECOND) if ahead else (EPOCH + SECOND < stamp < future)
+    assert "GreaterThan(ingestion_timestamp" in plan_of(spy.call_args.args[0])
+
+
 def test_counting_up_to_a_large_number_is_shared_between_tasks(large):
     counted = count_up_to(large.range(1), F.lit(300_000), "n")
     assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60_000

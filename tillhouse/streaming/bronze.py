@@ -75,5 +75,7 @@ def _next_load_time(bronze: AppendOnlyTable) -> datetime:
     now = datetime.now(UTC)
     if bronze.is_empty:
         return now
-    newest = latest_instant(bronze.read_last_load(), "ingestion_timestamp")
+    # The last load may be a whole adopted history. With this bound, the scan skips its old files.
+    recent = bronze.read_last_load().where(F.col("ingestion_timestamp") > now - SECOND)
+    newest = latest_instant(recent, "ingestion_timestamp")
     return now if newest is None else max(now, newest + SECOND)
